@@ -1,0 +1,59 @@
+"""Folders on any file system that Spark can reach: HDFS, object stores or a local disk."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that may or may not exist. It can be listed and added to, but not removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """What the folder holds, sorted; nothing if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small text file; None if there is no such file."""
+        path = self._hadoop_path.suffix(f"/{name}")
+        if not self._file_system.exists(path):
+            return None
+        stream = self._file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, which appears whole or not at all."""
+        draft = self._hadoop_path.suffix(f"/.{name}.draft")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, self._hadoop_path.suffix(f"/{name}")):
+            raise OSError(f"Could not write {name} in {self.path}")
+
+
+class NewFolder(Folder):
+    """A folder that didn't exist before this run, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

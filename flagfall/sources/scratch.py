@@ -1,0 +1,86 @@
+"""Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
+
+import atexit
+import contextlib
+import tempfile
+import threading
+import uuid
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from flagfall.functions.names import col, cols
+from flagfall.functions.numeric import add_up
+from flagfall.sources.folders import NewFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FIXED_BYTES_PER_VALUE = 16
+
+_lock = threading.Lock()
+_roots: dict[tuple[str, str], NewFolder] = {}
+_at_exit = contextlib.ExitStack()
+atexit.register(_at_exit.close)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. Whatever is written there is removed when the program ends."""
+    return f"{_scratch_root(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a large table once, as Parquet, so that later passes read only the columns they need."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(cols(df.columns))
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A table that has been computed, with its actual size."""
+
+    frame: DataFrame
+    rows: int
+    bytes: int
+
+
+def checkpoint(df: DataFrame) -> Measured:
+    """Compute a table once, as a reliable checkpoint, and measure it in the same pass."""
+    _scratch_root(df.sparkSession)
+    sizes = [F.lit(FIXED_BYTES_PER_VALUE * len(df.columns)).cast("long")]
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            sizes.append(F.coalesce(F.octet_length(col(field.name).cast("string")), F.lit(0)))
+    size = Observation()
+    frame = df.observe(size, F.count("*").alias("rows"), F.sum(add_up(sizes)).alias("bytes")).checkpoint()
+    measured = size.get
+    return Measured(frame, measured["rows"], measured["bytes"] or 0)
+
+
+def _scratch_root(spark: SparkSession) -> NewFolder:
+    """This program's own folder inside the shared one. Also makes sure that Spark can checkpoint."""
+    context = spark.sparkContext
+    with _lock:
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or ""
+        key = (context.applicationId, shared)
+        if key not in _roots:
+            parent = shared or context.getCheckpointDir() or _local_folder(context.master)
+            _roots[key] = NewFolder(spark, f"{parent}/flagfall-{uuid.uuid4().hex}")
+            _at_exit.callback(_remove_if_reachable, _roots[key])
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(f"{_roots[key].path}/checkpoints")
+        return _roots[key]
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return "file://" + _at_exit.enter_context(tempfile.TemporaryDirectory(prefix="flagfall-"))
+
+
+def _remove_if_reachable(folder: NewFolder) -> None:
+    """The JVM may be gone by the time Python exits."""
+    with contextlib.suppress(Py4JError, ConnectionError):
+        folder.remove()
