@@ -1,8 +1,8 @@
 """Strict checks and conversions for CSV records that are held as text.
 
-Spark's CSV reader forgives misplaced quotes and reads numbers and times leniently. A delivery with such
-lines has to be sent again, so they are told apart here with regular expressions, inside the JVM. The
-quantifiers are possessive: a match takes linear time and no stack, however long the line.
+Spark's ``from_csv`` forgives misplaced quotes, reads numbers and times leniently, and garbles some lines that
+hold a ``#``. So lines are checked and split here with regular expressions, inside the JVM. The quantifiers
+are possessive: a match takes linear time and no stack, however long the line.
 """
 
 from collections.abc import Mapping
@@ -38,15 +38,19 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+def split_fields(line: Column, blank_missing: bool = False) -> Column:
+    """The fields of a well-quoted line without their outer quotes; inner ones need :func:`undouble_quotes`.
 
+    Nothing is trimmed and backslashes are plain. With ``blank_missing``, every gap becomes empty text.
+    """
+    field = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+    gap = "|".join(MISSING_TOKENS)
+    pattern = f'(?:{gap}|"(?:{gap})"),|{field}' if blank_missing else field
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern), 1)
 
-def unquote(field: Column) -> Column:
-    """The text of one of :func:`split_fields`. Nothing is trimmed and backslashes are plain."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def is_readable(line: Column, schema: StructType) -> Column:

@@ -52,6 +52,15 @@ class Lookup:
             joined = self._salted_join(df)
         return joined.select(cols([*df.columns, *self.values]))
 
+    def narrow(self, df: DataFrame) -> DataFrame:
+        """At least those rows of ``df`` whose keys are here, to spare a later shuffle the others.
+
+        With too many keys to broadcast, narrowing would itself be a shuffle, so all rows stay.
+        """
+        if not self.is_small:
+            return df
+        return df.join(F.broadcast(self.frame), list(self.keys), "left_semi").select(cols(df.columns))
+
     def _salted_join(self, df: DataFrame) -> DataFrame:
         """Split each busy key into as many shares as its rows need, and copy only its own lookup row."""
         key_hash = F.xxhash64(*cols(self.keys))
@@ -68,14 +77,3 @@ class Lookup:
             *cols(self.frame.columns), F.explode(F.sequence(F.lit(0), share_count - 1)).alias("_share")
         )
         return rows.toDF(*df.columns, "_share").join(copies, [*self.keys, "_share"], "left")
-
-
-def narrow_to_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those rows of ``df`` whose keys occur in ``wanted``, to spare a later shuffle the others.
-
-    If the wanted keys are too many to broadcast, narrowing would itself be a shuffle, so all rows stay.
-    """
-    lookup = Lookup.of(wanted.select(cols(keys)).distinct(), keys)
-    if not lookup.is_small:
-        return df
-    return df.join(F.broadcast(lookup.frame), list(keys), "left_semi").select(cols(df.columns))

@@ -24,3 +24,13 @@ def summary_rows(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence[An
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def split_generated_code(df: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a Java method of their own.
+
+    Spark fuses a chain of projections and broadcast joins into one method. The JVM doesn't compile a method
+    of over 8,000 bytes, and such a stage runs several times slower. A generator starts a new method, and
+    this one yields every row exactly once.
+    """
+    return df.select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")

@@ -14,8 +14,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 
 from flagfall.concurrency import MAX_CONCURRENT_ACTIONS
+from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.statistics import Statistics
 
+JOINS_PER_METHOD = 5
+
 
 class AuditEntry(NamedTuple):
     """A substitution that readers of the cleaned table need to know about."""
@@ -83,8 +86,11 @@ def fit_rules(df: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -
 
 
 def apply_rules(df: DataFrame, fitted: Iterable[FittedRule]) -> DataFrame:
+    joins = 0
     for step in fitted:
-        df = step.apply(df)
+        if joins >= JOINS_PER_METHOD:
+            df, joins = split_generated_code(df), 0
+        df, joins = step.apply(df), joins + len(step.stats.lookups)
     return df
 
 

@@ -1,6 +1,5 @@
 """Exploring a raw green delivery before anything is cleaned."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from flagfall.operators.aggregates import OCCURRENCES, quantiles
 from flagfall.operators.columns import columns_of_type
 from flagfall.operators.reshape import cells
 from flagfall.plans.quality import reconcile_totals
+from flagfall.plans.reports import store_reports
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_TRIP, ROW_ID
 from flagfall.sources.scratch import checkpoint, materialize
@@ -26,27 +26,27 @@ PREVIEW_ROWS = 20
 
 def explore(trips: DataFrame, output_path: str) -> dict[str, Dataset]:
     """Write every report to the folder of its name under ``output_path``, and return them by name."""
-    counts = materialize(profile.value_counts(trips, GREEN_COLUMNS))
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "columns": partial(describe_columns, counts),
-        "column_modes": partial(profile.all_modes, counts),
-        "small_domains": partial(profile.small_domains, counts, SMALL_DOMAIN),
-        "category_counts": partial(category_counts, counts),
-        "correlation_matrix": partial(profile.correlations, trips, GREEN_MEASURES),
-        "total_reconciliation": partial(reconcile_totals, trips),
-        "ehail_fees_by_vendor": partial(ehail_fees_by_vendor, trips),
-        "extra_by_payment_and_rate": partial(extra_by_payment_and_rate, trips),
-        "mean_fare_by_category": partial(mean_fare_by_category, trips),
-        "frequency_classes": partial(frequency_classes, trips),
-        "fare_and_distance_histograms": partial(histograms, trips),
+    of_counts = {
+        "columns": describe_columns,
+        "column_modes": profile.all_modes,
+        "small_domains": partial(profile.small_domains, below=SMALL_DOMAIN),
+        "category_counts": category_counts,
     }
-    stored = {name: Dataset(trips.sparkSession, f"{output_path}/{name}") for name in reports}
-
-    def deliver(name: str) -> None:
-        stored[name].write(reports[name]())
-
-    together(trips.sparkSession, *(partial(deliver, name) for name in reports))
-    return stored
+    of_trips = {
+        "correlation_matrix": partial(profile.correlations, columns=GREEN_MEASURES),
+        "total_reconciliation": reconcile_totals,
+        "ehail_fees_by_vendor": ehail_fees_by_vendor,
+        "extra_by_payment_and_rate": extra_by_payment_and_rate,
+        "mean_fare_by_category": mean_fare_by_category,
+        "frequency_classes": frequency_classes,
+        "fare_and_distance_histograms": histograms,
+    }
+    from_counts, from_trips = together(
+        trips.sparkSession,
+        lambda: store_reports(materialize(profile.value_counts(trips, GREEN_COLUMNS)), of_counts, output_path),
+        lambda: store_reports(trips, of_trips, output_path),
+    )
+    return from_counts | from_trips
 
 
 def preview(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from flagfall.functions.geo import city_of
 from flagfall.functions.names import col
 from flagfall.operators.encode import label_from_indicators
 from flagfall.operators.impute import UNKNOWN
+from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import top_rows
 from flagfall.plans.green_encoding import DISTANCE_RANGES, TOTAL_RANGES
 from flagfall.sources.literal import literal_table
@@ -80,9 +81,18 @@ def distance_total_grid(trips: DataFrame) -> DataFrame:
         for total, total_label in enumerate(TOTAL_RANGES.labels)
     ]
     schema = f"{codes[0]} int, {codes[1]} int, distance_label string, total_label string"
-    return (
-        literal_table(trips.sparkSession, cells, schema)
-        .join(trips.groupBy(codes).agg(F.count("*").alias("trips")), codes, "left")
-        .fillna({"trips": 0})
-        .withColumn("share", F.try_divide("trips", F.sum("trips").over(Window.partitionBy(codes[0]))))
-    )
+    # Counted first, since the join would push a null test on both codes down through the whole cleaning.
+    counts = Lookup.of(trips.groupBy(codes).agg(F.count("*").alias("trips")), codes)
+    grid = counts.attach(literal_table(trips.sparkSession, cells, schema)).fillna({"trips": 0})
+    return grid.withColumn("share", F.try_divide("trips", F.sum("trips").over(Window.partitionBy(codes[0]))))
+
+
+REPORTS = {
+    "longest_trips": longest_trips,
+    "fare_by_payment": fare_by_payment,
+    "city_tip_extremes": city_tip_extremes,
+    "busiest_weekend_destination": busiest_weekend_destination,
+    "longest_trip_type": longest_trip_type,
+    "late_afternoon_fare": fare_in_daily_window,
+    "distance_total_grid": distance_total_grid,
+}

@@ -10,6 +10,7 @@ from flagfall.functions.names import col, cols
 from flagfall.operators.binning import EqualWidthRanges
 from flagfall.operators.encode import FixedCodes, Indicators, SharedLabels, indicator_columns, names_of_set_indicators
 from flagfall.operators.impute import FillConstant, FillMode
+from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.rules import AuditEntry, apply_rules, audit_entries, fit_rules
 from flagfall.operators.statistics import Statistics
 from flagfall.plans.green_cleaning import FILLS, correct_trips, fit_cleaning
@@ -47,8 +48,8 @@ def encode_trips(cleaned: DataFrame) -> Prepared:
         lambda: Indicators.fit(cleaned, CATEGORIES),
         lambda: SharedLabels.fit(cleaned, ROUTE),
     )
-    encoded = labels.apply(indicators.apply(add_week_features(apply_rules(cleaned, codes))), ROUTE)
-    return Prepared(encoded, audit_entries(codes))
+    featured = add_week_features(apply_rules(split_generated_code(cleaned), codes))
+    return Prepared(labels.apply(indicators.apply(featured), ROUTE), audit_entries(codes))
 
 
 def prepare_trips(trips: DataFrame, month: Month) -> Prepared:

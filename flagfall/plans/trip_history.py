@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.operators.lookup import narrow_to_keys
+from flagfall.operators.lookup import Lookup
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_PICKUP, GREEN_TRIP
@@ -51,8 +51,8 @@ class TripHistory:
         Of the other months, only trips that share a pickup time with a late trip enter the shuffle.
         """
         arrived = delivery.withColumn(MOVED, F.col(PICKUP_MONTH) != month).select(SCHEMA.names)
-        elsewhere = narrow_to_keys(self.table.read(pickup_months - {month}), arrived.where(MOVED), [GREEN_PICKUP])
-        held = self.table.read([month]).unionByName(elsewhere)
+        late_times = Lookup.of(arrived.where(MOVED).select(GREEN_PICKUP).distinct(), [GREEN_PICKUP])
+        held = self.table.read([month]).unionByName(late_times.narrow(self.table.read(pickup_months - {month})))
         merged = (
             held.withColumn("held", F.lit(True))
             .unionByName(arrived.withColumn("held", F.lit(False)))

@@ -46,3 +46,13 @@ def weekend_routes(trips: DataFrame) -> DataFrame:
     between_known = (F.col("pu_location") != UNKNOWN) & (F.col("do_location") != UNKNOWN)
     routes = trips.where(is_weekend(F.col(YELLOW_PICKUP)) & between_known).groupBy(*ROUTE)
     return with_rank(routes.agg(F.count("*").alias("trip_count")), "route_rank", "trip_count")
+
+
+REPORTS = {
+    "fare_by_payment": fare_by_payment,
+    "distance_by_weekend": distance_by_weekend,
+    "trips_by_day_of_month": trips_by_day_of_month,
+    "total_for_groups": total_for_groups,
+    "tip_single_vs_multiple": tip_single_vs_multiple,
+    "weekend_routes": weekend_routes,
+}

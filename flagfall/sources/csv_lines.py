@@ -5,13 +5,14 @@ Parsing and rejecting look at one line at a time, so they shuffle nothing and al
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flagfall.functions import csv_text
-from flagfall.functions.names import col, normal_name_of
+from flagfall.functions.names import normal_name_of
 from flagfall.functions.numeric import is_true
+from flagfall.operators.reshape import split_generated_code
 
 HEADER_LINE = 1
 
@@ -33,14 +34,16 @@ def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One typed row per readable line, after the columns in ``keep``."""
+
+    def value(place: int, field: StructField) -> Column:
+        text = F.nullif(F.get("_fields", place), F.lit(""))
+        typed = csv_text.undouble_quotes(text) if field.dataType == StringType() else text.cast(field.dataType)
+        return typed.alias(field.name)
+
     # Exploding a one-element array stops Spark from copying the split into every later filter.
-    split = F.explode(F.array(csv_text.split_fields(F.col("line_text")))).alias("_fields")
-    texts = [csv_text.unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(schema.names)]
-    values = [
-        F.when(~csv_text.is_missing(col(field.name)), col(field.name)).try_cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
-    return readable_lines(lines, schema).select(*keep, split).select(*keep, *texts).select(*keep, *values)
+    fields = F.explode(F.array(csv_text.split_fields(F.col("line_text"), blank_missing=True))).alias("_fields")
+    split = readable_lines(lines, schema).select(*keep, fields)
+    return split_generated_code(split.select(*keep, *(value(place, field) for place, field in enumerate(schema))))
 
 
 def count_lines_by_file(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -89,8 +92,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "position",
-            field.alias("raw_name"),
-            normal_name_of(field).alias("column_name"),
+            csv_text.undouble_quotes(field).alias("raw_name"),
+            normal_name_of(csv_text.undouble_quotes(field)).alias("column_name"),
             F.coalesce("missing", F.lit(0)).alias("missing"),
             inferred_type.alias("inferred_type"),
         )
@@ -105,8 +108,6 @@ def _fields(lines: DataFrame) -> DataFrame:
     """One row per field, with its position from 1 and the number of fields in its line."""
     return (
         lines.select("file_name", csv_text.split_fields(F.col("line_text")).alias("fields"))
-        .select("file_name", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("at", "raw"))
-        .select(
-            "file_name", "width", (F.col("at") + 1).alias("position"), csv_text.unquote(F.col("raw")).alias("field")
-        )
+        .select("file_name", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("at", "field"))
+        .withColumn("position", F.col("at") + 1)
     )

@@ -56,6 +56,10 @@ class Dataset:
         """The folders that hold the current files, for handing on to other tools."""
         return [f"{self._root.path}/{folder}" for folder in self._manifest().get("folders", [])]
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows."""
+        return {_partition_of(folder) for folder in self.folders()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, with the schema they were written with; optionally some partitions only."""
         manifest = self._manifest()

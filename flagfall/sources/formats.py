@@ -8,11 +8,16 @@ from pyspark.sql.types import TimestampNTZType
 
 from flagfall.functions.names import col
 
-# Standard CSV: inner quotes are doubled, backslashes are plain and nothing is trimmed.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A Unicode noncharacter, which no text holds, for the CSV options that can't be switched off.
+_NOT_TEXT = "\ufdd0"
 
-# Unicode noncharacters, which no text holds. Naming them as the reader's null keeps "" apart from a gap.
-_NOT_TEXT = "\ufdd0\ufdd1"
+# Standard CSV: inner quotes are doubled, backslashes are plain and nothing is trimmed.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": _NOT_TEXT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)

@@ -69,14 +69,15 @@ class CorrectedTripsStream(StreamJob):
         self.trips = DistinctTable(spark, f"{output_path}/trips", self._corrected(self.no_input()).schema, GREEN_PICKUP)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"trips": self._corrected(arriving).writeStream.foreachBatch(lambda rows, _: self.trips.insert(rows))}
+        received = rows_in_month(arriving, GREEN_PICKUP, self.month).drop(ROW_ID)
+        return {"trips": received.writeStream.foreachBatch(lambda rows, _: self.trips.insert(self._corrected(rows)))}
 
     def result(self) -> DataFrame:
         return self.trips.read().select(*GREEN_COLUMNS)
 
     def _corrected(self, trips: DataFrame) -> DataFrame:
         correctable = list(dict.fromkeys([*GREEN_MEASURES, *TYPING_ERRORS]))
-        received = rows_in_month(trips, GREEN_PICKUP, self.month).withColumn("_old", F.struct(*correctable))
+        received = trips.withColumn("_old", F.struct(*correctable))
         old = F.col("_old")
         changes = (F.when(old[name] != col(name), F.concat(F.lit(f"{name}="), old[name])) for name in correctable)
         return correct_values(received).select(*GREEN_COLUMNS, F.concat_ws(";", *changes).alias("as_received"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flagfall.functions.calendar import day_text
 from flagfall.functions.names import col
 from flagfall.operators.duplicates import rows_not_held
-from flagfall.operators.lookup import narrow_to_keys
+from flagfall.operators.lookup import Lookup
 from flagfall.sources.dataset import Dataset
 
 
@@ -60,14 +60,16 @@ class DistinctTable:
         self.dataset = Dataset(spark, path, partition_by=self.DAY, schema=stored)
         self.time_column = time_column
 
-    def insert(self, batch: DataFrame) -> list[str]:
+    def insert(self, batch: DataFrame) -> set[str]:
         """Add the rows that aren't held yet. Returns the days on which the batch has rows."""
-        arrived = batch.withColumn(self.DAY, day_text(col(self.time_column)))
-        (days,) = arrived.select(self.DAY).distinct().agg(F.collect_list(self.DAY)).first()
-        held = self.dataset.read(days)
-        if self.dataset.is_complete():
-            held = narrow_to_keys(held, arrived, [self.time_column])
-        self.dataset.append(rows_not_held(arrived, held).hint("rebalance", self.DAY))
+        day = day_text(col(self.time_column))
+        arrived = batch.withColumn(self.DAY, day)
+        if not self.dataset.is_complete():
+            self.dataset.append(arrived.distinct().hint("rebalance", self.DAY))
+            return self.dataset.partitions()
+        times = Lookup.of(batch.select(col(self.time_column)).distinct(), [self.time_column])
+        days = set(times.frame.agg(F.collect_set(day)).first()[0])
+        self.dataset.append(rows_not_held(arrived, times.narrow(self.dataset.read(days))).hint("rebalance", self.DAY))
         return days
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
