@@ -35,6 +35,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
+def rows_of(df: DataFrame) -> list[tuple]:
+    return _rows(df.toArrow())
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
