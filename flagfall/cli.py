@@ -124,7 +124,7 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 def learn_rules(spark: SparkSession, args: Namespace) -> None:
     """Learn the cleaning statistics from a month of green trips and save them."""
     corrected = green_cleaning.correct_trips(_trips(spark, args), args.month)
-    save_rules(spark, args.output, green_cleaning.fit_cleaning(corrected).fitted)
+    save_rules(spark, args.output, green_cleaning.learn_cleaning(corrected))
 
 
 def apply_rules(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType, DoubleType, StructType, TimestampNTZType
 # The spellings of a gap in a delivery.
 MISSING_TOKENS = ("", "NA", "NaN")
 
+# The type of a column without any fields.
+NO_EVIDENCE = "double"
+
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 NUMBER = r"-?\d++(?:\.\d++)?+"
 
@@ -28,9 +31,14 @@ def is_missing(field: Column) -> Column:
     return field.isin(*MISSING_TOKENS)
 
 
-def is_number(field: Column) -> Column:
-    """Digits with an optional leading minus and an optional decimal fraction."""
-    return field.rlike(rf"\A{NUMBER}\z")
+def inferred_type(field: Column) -> Column:
+    """Aggregate: ``bigint`` for whole numbers, ``double`` if there are also fractions or gaps, else ``string``."""
+    missing = is_missing(field)
+    return (
+        F.when(F.bool_or(~missing & ~field.rlike(rf"\A{NUMBER}\z")), "string")
+        .when(F.bool_or(missing | field.contains(".")), "double")
+        .otherwise("bigint")
+    )
 
 
 def is_well_quoted(line: Column) -> Column:

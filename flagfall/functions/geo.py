@@ -19,6 +19,11 @@ def city_of(location: Column) -> Column:
     return F.substring_index(location, ",", 1)
 
 
+def loose_spelling(location: Column) -> Column:
+    """The name without case or white space, which is what most variants of a zone differ in."""
+    return F.regexp_replace(F.lower(location), r"[\s\p{Z}]+", "")
+
+
 def is_unknown_place(location: Column) -> Column:
     return F.lower(location).contains("unknown")
 

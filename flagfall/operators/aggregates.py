@@ -1,7 +1,7 @@
-"""Exact statistics of a column, overall or per group. Nulls are skipped.
+"""Exact statistics of a column, overall or per group, from its tally. Nulls are skipped.
 
-Spark's own ``median``, ``percentile`` and ``mode`` hold all of a group's distinct values in one task.
-These versions first count each value, which spreads a busy group over the cluster.
+Spark's own ``median``, ``percentile`` and ``mode`` hold all of a group's distinct values in one task's
+memory. These versions spread even a single busy group over the cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,106 +9,128 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.names import col, cols
+from flagfall.functions.names import cols, quoted
 from flagfall.operators.ordering import BEFORE, TOTAL, with_running_total
+from flagfall.operators.statistics import Statistics
+from flagfall.operators.tally import OCCURRENCES, size_of
 
-OCCURRENCES = "occurrences"
 RIDGE = 1e-6
 
 
-def count_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The :data:`OCCURRENCES` of each non-null value."""
-    return df.where(col(column).isNotNull()).groupBy(cols([*by, column])).agg(F.count("*").alias(OCCURRENCES))
+def most_frequent(column: str) -> Column:
+    """Aggregate over one row per non-null value: the most frequent, the smallest on a tie."""
+    return F.expr(f"min_by({quoted(column)}, struct(-{OCCURRENCES}, {quoted(column)}))")
 
 
-def most_frequent(value: Column) -> Column:
-    """Aggregate over counted values: the most frequent that isn't null, the smallest on a tie."""
-    return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col(OCCURRENCES), value)))
-
-
-def mode(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def mode(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``mode``: the most frequent value, the smallest on a tie."""
-    return count_values(df, column, by).groupBy(cols(by)).agg(most_frequent(col(column)).alias("mode"))
+    return _per_value(counts, column, by).groupBy(cols(by)).agg(most_frequent("_x").alias("mode"))
 
 
-def median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def median(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``median``: the middle value, or the mean of the middle two."""
-    return quantiles(count_values(df, column, by), column, {"median": 0.5}, by)
+    return quantiles(counts, column, {"median": 0.5}, by)
 
 
 def quantiles(counts: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """A column per named fraction q, interpolated at position ``q * (n - 1)`` of the sorted values.
+    """A column per named fraction q, interpolated at position ``q * (n - 1)`` of the sorted values."""
 
-    ``counts`` is the result of :func:`count_values`.
-    """
-    placed = with_running_total(counts, [col(column)], F.col(OCCURRENCES), by)
-    through = F.col(BEFORE) + F.col(OCCURRENCES)
+    def quantile(fraction: float) -> str:
+        position = f"({TOTAL} - 1) * {fraction}D"
+        below = f"min(if({BEFORE} + {OCCURRENCES} > floor({position}), _x, NULL))"
+        above = f"min(if({BEFORE} + {OCCURRENCES} > ceil({position}), _x, NULL))"
+        share = f"max({position} % 1)"
+        return f"if({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})"
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col(TOTAL) - 1) * fraction
-        below = F.min(F.when(through > F.floor(position), col(column)))
-        above = F.min(F.when(through > F.ceil(position), col(column)))
-        share = F.max(position % 1)
-        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+    placed = with_running_total(_per_value(counts, column, by), ["_x"], F.col(OCCURRENCES), by, size_of(counts))
+    return _aggregate(placed, by, **{name: quantile(fraction) for name, fraction in fractions.items()})
 
-    return placed.groupBy(cols(by)).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
 
+def mean(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """``value_count`` and ``mean``."""
+    values = _present(counts, by, _x=column)
+    return _aggregate(values, by, value_count="coalesce(sum(_n), 0)", mean="sum(_n * double(_x)) / sum(_n)")
 
-def sigma_bounds(df: DataFrame, column: str, sigmas: float, by: Sequence[str] = ()) -> DataFrame:
+
+def sigma_bounds(counts: DataFrame, column: str, sigmas: float, by: Sequence[str] = ()) -> DataFrame:
     """``lower_bound`` and ``upper_bound``: the mean minus and plus so many sample standard deviations.
 
     Also ``value_count``, and ``varies``, which is false for equal values even where floating-point noise
     gives them a spread.
     """
-    value = col(column)
-    reach = sigmas * F.stddev_samp(value)
-    return df.groupBy(cols(by)).agg(
-        F.count(value).alias("value_count"),
-        (F.avg(value) - reach).alias("lower_bound"),
-        (F.avg(value) + reach).alias("upper_bound"),
-        (F.min(value) < F.max(value)).alias("varies"),
+    reach = f"{sigmas}D * sqrt(try_divide(sum(_n * _x_offset * _x_offset), sum(_n) - 1))"
+    return _aggregate(
+        _centred(counts, by, _x=column),
+        by,
+        value_count="coalesce(sum(_n), 0)",
+        lower_bound=f"max(_x_mean) - {reach}",
+        upper_bound=f"max(_x_mean) + {reach}",
+        varies="min(_x) < max(_x)",
     )
 
 
-def least_squares(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFrame:
+def least_squares(counts: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFrame:
     """The line of ``y`` on ``x`` over rows that have both: ``pairs``, ``slope``, ``intercept``, ``r_squared``.
 
     There is no line without two different values of ``x``, and no ``r_squared`` if ``y`` is constant.
     """
-    ys, xs = col(y), col(x)
-    x_varies, y_varies = F.min(xs) < F.max(xs), F.min(ys) < F.max(ys)
-    slope = F.try_divide(F.covar_pop(ys, xs), F.var_pop(xs))
-    intercept = F.avg(ys) - slope * F.avg(xs)
-    return (
-        df.where(ys.isNotNull() & xs.isNotNull())
-        .groupBy(cols(by))
-        .agg(
-            F.count("*").alias("pairs"),
-            F.when(x_varies, F.when(y_varies, slope).otherwise(0.0)).alias("slope"),
-            F.when(x_varies, F.when(y_varies, intercept).otherwise(F.min(ys))).alias("intercept"),
-            F.when(x_varies & y_varies, F.try_divide(slope * F.covar_pop(ys, xs), F.var_pop(ys))).alias("r_squared"),
-        )
+    xx, xy, yy = (f"sum(_n * _{a}_offset * _{b}_offset)" for a, b in ("xx", "xy", "yy"))
+    slope = f"try_divide({xy}, {xx})"
+
+    def of_line(usually: str, if_level: str) -> str:
+        return f"CASE WHEN min(_x) < max(_x) THEN if(min(_y) < max(_y), {usually}, {if_level}) END"
+
+    return _aggregate(
+        _centred(counts, by, _x=x, _y=y),
+        by,
+        pairs="coalesce(sum(_n), 0)",
+        slope=of_line(slope, if_level="0"),
+        intercept=of_line(f"max(_y_mean) - {slope} * max(_x_mean)", if_level="min(_y)"),
+        r_squared=of_line(f"{slope} * try_divide({xy}, {yy})", if_level="NULL"),
     )
 
 
 def weighted_plane(df: DataFrame, y: str, a: str, b: str, weight: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Weighted least squares of ``y`` on two columns: ``points``, ``base``, ``per_a`` and ``per_b``.
+    """Least squares of ``y`` on two columns, with a weight per row: ``points``, ``base``, ``per_a``, ``per_b``.
 
     A slight ridge keeps the plane defined where a column is constant or the two are proportional.
     """
-    w, va, vb, vy = F.col("_weight"), col(a), col(b), col(y)
-    terms = {"a": va, "b": vb, "y": vy, "aa": va * va, "bb": vb * vb, "ab": va * vb, "ay": va * vy, "by": vb * vy}
-    means = [(F.sum(w * term) / F.sum(w)).alias(f"_{name}") for name, term in terms.items()]
-    moments = df.withColumn("_weight", weight).groupBy(cols(by)).agg(F.count("*").alias("points"), *means)
-
-    def covariance(pair: str) -> Column:
-        return F.col(f"_{pair}") - F.col(f"_{pair[0]}") * F.col(f"_{pair[1]}")
-
-    var_a, var_b, ab = covariance("aa") + RIDGE, covariance("bb") + RIDGE, covariance("ab")
-    determinant = var_a * var_b - ab * ab
-    slopes = {
-        "per_a": F.try_divide(covariance("ay") * var_b - covariance("by") * ab, determinant),
-        "per_b": F.try_divide(covariance("by") * var_a - covariance("ay") * ab, determinant),
-    }
-    base = F.col("_y") - F.col("per_a") * F.col("_a") - F.col("per_b") * F.col("_b")
-    return moments.withColumns(slopes).select(*cols(by), "points", base.alias("base"), *slopes)
+
+    def average(*factors: str) -> str:
+        return f"(sum(_w * {' * '.join(factors)}) / sum(_w))"
+
+    def covariance(first: str, second: str) -> str:
+        return f"({average(first, second)} - {average(first)} * {average(second)} + {RIDGE * (first == second)}D)"
+
+    aa, ab, bb, ay, yb = (covariance(f"_{first}", f"_{second}") for first, second in ("aa", "ab", "bb", "ay", "yb"))
+    per_a = f"try_divide({ay} * {bb} - {yb} * {ab}, {aa} * {bb} - {ab} * {ab})"
+    per_b = f"try_divide({yb} * {aa} - {ay} * {ab}, {aa} * {bb} - {ab} * {ab})"
+    base = f"{average('_y')} - {per_a} * {average('_a')} - {per_b} * {average('_b')}"
+    points = df.select(*cols([*by, y, a, b]), weight).toDF(*by, "_y", "_a", "_b", "_w")
+    return _aggregate(points, by, points="count(*)", base=base, per_a=per_a, per_b=per_b)
+
+
+def _aggregate(df: DataFrame, by: Sequence[str], /, **formulas: str) -> DataFrame:
+    return df.groupBy(cols(by)).agg(*(F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()))
+
+
+def _present(counts: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
+    """The rows that have all the columns, under their short names and with their occurrences as ``_n``."""
+    renamed = (f"{quoted(column)} AS {short}" for short, column in {**columns, "_n": OCCURRENCES}.items())
+    return counts.selectExpr(*map(quoted, by), *renamed).dropna(subset=list(columns))
+
+
+def _per_value(counts: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    return _aggregate(_present(counts, by, _x=column), [*by, "_x"], **{OCCURRENCES: "sum(_n)"})
+
+
+def _centred(counts: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
+    """:func:`_present` with each column's group ``_mean`` and ``_offset`` from it.
+
+    Squaring offsets rather than values keeps a spread precise when it is small beside the mean.
+    """
+    values = _present(counts, by, **columns)
+    formulas = {short: f"sum(_n * double({short})) / sum(_n)" for short in columns}
+    means = Statistics().including(_aggregate(values, by, **formulas), by)
+    with_means = means.attach(values).withColumns({f"{short}_mean": means[short] for short in columns})
+    return with_means.selectExpr("*", *(f"{short} - {short}_mean AS {short}_offset" for short in columns))

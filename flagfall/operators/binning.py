@@ -33,9 +33,9 @@ class EqualWidthRanges(Rule):
     def output(self) -> str:
         return f"{self.column}_range"
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
         value = col(self.column)
-        extremes = df.groupBy(cols(scope)).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+        extremes = counts.groupBy(cols(scope)).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
         return Statistics().including(extremes, scope)
 
     def result(self, stats: Statistics) -> Column:

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols, normal_name, normal_name_of
-from flagfall.operators.aggregates import OCCURRENCES, count_values
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import with_position
-from flagfall.operators.reshape import cells
+from flagfall.operators.reshape import cells, count_cells
 from flagfall.operators.rules import AuditEntry, Rule
 from flagfall.operators.statistics import Statistics
 
@@ -23,6 +22,7 @@ class FixedCodes(Rule):
 
     column: str
     values: tuple[str, ...]
+    learns = False
 
     def result(self, stats: Statistics) -> Column:
         return F.coalesce(*(F.when(col(self.column) == value, code) for code, value in enumerate(self.values)))
@@ -43,7 +43,7 @@ class Indicators:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], limit: int = MAX_INDICATORS) -> "Indicators":
         """Learn the levels. Each becomes a column, so a table that needs over ``limit`` of them is refused."""
-        values = cells(df, columns).dropna().distinct()
+        values = cells(df.select(cols(columns)).distinct(), columns).dropna()
         found = values.select("column_name", normal_name_of(F.col("value"))).distinct().take(limit + 1)
         if len(found) > limit:
             raise ValueError(f"{', '.join(columns)} need over {limit} indicator columns; give them labels instead")
@@ -115,8 +115,8 @@ class FrequencyCodes:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "FrequencyCodes":
         """Learn all the columns in one scan."""
-        counts = count_values(cells(df, columns), "value", by=["column_name"])
-        ranked = with_position(counts, "code", [F.desc(OCCURRENCES), "value"], by=["column_name"], start=0)
+        counts = count_cells(df, columns).dropna(subset=["value"])
+        ranked = with_position(counts, "code", [F.desc("count"), "value"], by=["column_name"], start=0)
         entries = ranked.select(
             "column_name",
             F.col("value").alias("original_value"),

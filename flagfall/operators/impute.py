@@ -22,6 +22,7 @@ UNKNOWN = "Unknown"
 class FillConstant(Rule):
     column: str
     value: float | str
+    learns = False
 
     def result(self, stats: Statistics) -> Column:
         return F.coalesce(col(self.column), F.lit(self.value))
@@ -38,8 +39,8 @@ class FillMode(Rule):
     column: str
     gap: str = TEXT_GAP
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
-        return Statistics().including(mode(df, self.column, scope), scope)
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
+        return Statistics().including(mode(counts, self.column, scope), scope)
 
     def result(self, stats: Statistics) -> Column:
         return F.coalesce(col(self.column), stats["mode"])
@@ -61,9 +62,9 @@ class FillGroupMedian(Rule):
     def inputs(self) -> tuple[str, ...]:
         return (self.column, *self.by)
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
         groups = (*scope, *self.by)
-        return Statistics().including(median(df, self.column, groups), groups)
+        return Statistics().including(median(counts, self.column, groups), groups)
 
     def result(self, stats: Statistics) -> Column:
         return F.coalesce(col(self.column), stats["median"], F.lit(self.default))

@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import cols
 from flagfall.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_KEY_AND_TASK = 2_000_000
+ROWS_PER_KEY_AND_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -62,18 +62,23 @@ class Lookup:
         return df.join(F.broadcast(self.frame), list(self.keys), "left_semi").select(cols(df.columns))
 
     def _salted_join(self, df: DataFrame) -> DataFrame:
-        """Split each busy key into as many shares as its rows need, and copy only its own lookup row."""
-        key_hash = F.xxhash64(*cols(self.keys))
-        shares = F.ceil(F.count("*") / ROWS_PER_KEY_AND_TASK)
-        busy = checkpoint(df.groupBy(key_hash.alias("_key_hash")).agg(shares.alias("_shares")).where("_shares > 1"))
-        busy_keys = F.broadcast(busy.frame) if busy.bytes <= BROADCAST_BYTES else busy.frame
+        """Split each busy key into as many shares as its rows need, and copy only its own lookup row.
 
-        def with_shares(side: DataFrame) -> DataFrame:
-            return side.withColumn("_key_hash", key_hash).join(busy_keys, "_key_hash", "left")
+        Neither ``dropDuplicates`` drops anything. They prove to Spark that the joins add no rows, so that it
+        skips them in passes that don't use the values, such as the next lookup's search for busy keys.
+        """
+        key_hash, salted_keys = F.xxhash64(*cols(self.keys)), [*self.keys, "_share"]
+        shares = F.ceil(F.count("*") / ROWS_PER_KEY_AND_TASK).alias("_shares")
+        busy = checkpoint(df.groupBy(key_hash.alias("_key_hash")).agg(shares).where("_shares > 1"))
+        busy_keys = busy.frame.dropDuplicates(["_key_hash"])
+        if busy.bytes <= BROADCAST_BYTES:
+            busy_keys = F.broadcast(busy_keys)
+
+        def with_share(side: DataFrame, share: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", key_hash).join(busy_keys, "_key_hash", "left")
+            return marked.select(*cols(side.columns), share.alias("_share"))
 
         share_count = F.coalesce("_shares", F.lit(1))
-        rows = with_shares(df).select(*cols(df.columns), F.pmod(F.xxhash64(*cols(df.columns)), share_count))
-        copies = with_shares(self.frame).select(
-            *cols(self.frame.columns), F.explode(F.sequence(F.lit(0), share_count - 1)).alias("_share")
-        )
-        return rows.toDF(*df.columns, "_share").join(copies, [*self.keys, "_share"], "left")
+        rows = with_share(df, F.pmod(F.xxhash64(*cols(df.columns)), share_count))
+        copies = with_share(self.frame, F.explode(F.sequence(F.lit(0), share_count - 1)))
+        return rows.join(copies.dropDuplicates(salted_keys), salted_keys, "left")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
@@ -11,27 +11,36 @@ from flagfall.operators.lookup import Lookup
 from flagfall.sources.scratch import checkpoint
 
 BEFORE, TOTAL = "_before", "_total"
-ROWS_PER_RANGE = 1_000_000
+
+# Ranges are this small as long as that keeps more cores busy, and otherwise grow up to the maximum.
+ROWS_PER_RANGE = 200_000
+MAX_ROWS_PER_RANGE = 10_000_000
+
 INDEX_BLOCK_BITS = 15
 
 
 def with_running_total(
-    df: DataFrame, order_by: Sequence[Column | str], weight: Column, by: Sequence[str] = ()
+    df: DataFrame, order_by: Sequence[Column | str], weight: Column, by: Sequence[str] = (), max_rows: int | None = None
 ) -> DataFrame:
     """Add :data:`BEFORE`, the weight of the group's earlier rows, and :data:`TOTAL`, that of all its rows.
 
     The rows are cut into sorted ranges of bounded size. Each range is summed by one task, and only the
-    ranges' totals are added up across a group. ``order_by`` must not have ties within a group.
+    ranges' totals are added up across a group. ``order_by`` must not have ties within a group. Knowing
+    ``max_rows`` can save measuring the table.
     """
-    measured = checkpoint(df.withColumn("_weight", weight.cast("long")))
-    ranges = math.ceil(measured.rows / ROWS_PER_RANGE)
+    rows = df.withColumn("_weight", weight.cast("long"))
+    if max_rows is None or max_rows > ROWS_PER_RANGE:
+        measured = checkpoint(rows)
+        rows, max_rows = measured.frame, measured.rows
     in_range = Window.partitionBy("_range", *cols(by)).orderBy(*order_by)
-    if ranges <= 1:
-        rows = measured.frame.coalesce(1).withColumn("_range", F.spark_partition_id())
+    if max_rows <= ROWS_PER_RANGE:
+        rows = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
         return rows.select(*cols(df.columns), *_before_and_total("_weight", in_range))
 
     # Range bounds come from a sample, so they are pinned before two passes rely on them.
-    ranged = measured.frame.repartitionByRange(ranges, *cols(by), *order_by)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = math.ceil(max(min(max_rows / ROWS_PER_RANGE, cores), max_rows / MAX_ROWS_PER_RANGE))
+    ranged = rows.repartitionByRange(ranges, *cols(by), *order_by)
     rows = checkpoint(ranged.withColumn("_range", F.spark_partition_id())).frame
     piece = F.struct("_range", *cols(by)).alias("_piece")
     pieces = rows.groupBy("_range", *cols(by)).agg(F.sum("_weight").alias("_weight"))
@@ -47,9 +56,9 @@ def with_running_total(
 def with_position(
     df: DataFrame, name: str, order_by: Sequence[Column | str], by: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
-    """Number each group's rows in order, without gaps."""
+    """Put first a column that numbers each group's rows in order, without gaps."""
     placed = with_running_total(df, order_by, F.lit(1), by)
-    return placed.select(*cols(df.columns), (F.col(BEFORE) + start).cast("int").alias(name))
+    return placed.select((F.col(BEFORE) + start).cast("int").alias(name), *cols(df.columns))
 
 
 def with_rank(df: DataFrame, name: str, count: str) -> DataFrame:
@@ -76,13 +85,20 @@ def with_row_index(df: DataFrame, order_key: str, name: str = "index") -> DataFr
     )
 
 
+def row_index_of(df: DataFrame, order_key: str, keys: Sequence[int]) -> Column:
+    """:func:`with_row_index` for just a few keys, without a shuffle: each is a count of the smaller keys."""
+    key = col(order_key)
+    indexes = df.agg(*(F.count_if(key < wanted) for wanted in keys)).first() if keys else ()
+    return F.coalesce(*(F.when(key == k, index) for k, index in zip(keys, indexes)), F.lit(None).cast("long"))
+
+
 def top_rows(df: DataFrame, count: int, order_by: Sequence[Column | str], position: str = "position") -> DataFrame:
     """The first ``count`` rows in order, numbered from 1. Each task passes on only its own first rows."""
     top = df.orderBy(*order_by).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order_by)).alias(position), "*")
 
 
-def _before_and_total(weight: str, window: Window) -> tuple[Column, Column]:
+def _before_and_total(weight: str, window: WindowSpec) -> tuple[Column, Column]:
     through = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (through - F.col(weight)).alias(BEFORE), total.alias(TOTAL)

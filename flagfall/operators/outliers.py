@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
-from flagfall.functions.numeric import is_true, percentage
+from flagfall.functions.numeric import is_true, percentage, sum_or_zero
 from flagfall.operators.aggregates import least_squares, median, sigma_bounds
 from flagfall.operators.rules import Rule
 from flagfall.operators.statistics import Statistics
+from flagfall.operators.tally import OCCURRENCES, rows_where, tally
 
 
 class Detector(ABC):
@@ -23,19 +24,23 @@ class Detector(ABC):
         return (self.column, *self.by)
 
     @abstractmethod
-    def learn(self, df: DataFrame, scope: Sequence[str] = ()) -> Statistics:
-        """The statistics that :meth:`is_outlier` needs, for each group of ``scope`` on its own."""
+    def learn(self, counts: DataFrame, scope: Sequence[str] = ()) -> Statistics:
+        """From a tally of the inputs, what :meth:`is_outlier` needs, for each group of ``scope`` on its own."""
 
     @abstractmethod
     def is_outlier(self, stats: Statistics) -> Column:
         """True or false for every row, never null."""
 
-    def report(self, df: DataFrame) -> DataFrame:
-        """Per group: ``row_count``, ``outliers``, ``outlier_pct`` and the statistics that hold throughout."""
-        stats = self.learn(df)
-        outliers, rows = F.count_if(self.is_outlier(stats)), F.count("*")
-        counts = [rows.alias("row_count"), outliers.alias("outliers"), percentage(outliers, rows).alias("outlier_pct")]
-        grouped = stats.attach(df).groupBy(cols(self.by)).agg(*counts)
+    def fit(self, df: DataFrame) -> Statistics:
+        """:meth:`learn` from a table rather than from its tally."""
+        return self.learn(tally(df, self.inputs))
+
+    def report(self, counts: DataFrame) -> DataFrame:
+        """From a tally, per group: ``row_count``, ``outliers``, ``outlier_pct`` and the overall statistics."""
+        stats = self.learn(counts)
+        outliers, rows = rows_where(self.is_outlier(stats)), sum_or_zero(OCCURRENCES)
+        found = [rows.alias("row_count"), outliers.alias("outliers"), percentage(outliers, rows).alias("outlier_pct")]
+        grouped = stats.attach(counts).groupBy(cols(self.by)).agg(*found)
         return grouped.withColumns({name: stats[name] for name in stats.constants})
 
 
@@ -54,15 +59,15 @@ class Sigma(Detector):
         """The rows whose values set the bounds and can fall outside them."""
         return col(self.column).isNotNull()
 
-    def learn(self, df: DataFrame, scope: Sequence[str] = ()) -> Statistics:
-        return self._with_bounds(Statistics(), df, (*scope, *self.by))
+    def learn(self, counts: DataFrame, scope: Sequence[str] = ()) -> Statistics:
+        return self._with_bounds(Statistics(), counts, (*scope, *self.by))
 
     def is_outlier(self, stats: Statistics) -> Column:
         within = col(self.column).between(stats["lower_bound"], stats["upper_bound"])
         return is_true(stats["varies"] & self.is_judged(stats) & ~within)
 
-    def _with_bounds(self, stats: Statistics, df: DataFrame, groups: Sequence[str]) -> Statistics:
-        judged = stats.attach(df).where(self.is_judged(stats))
+    def _with_bounds(self, stats: Statistics, counts: DataFrame, groups: Sequence[str]) -> Statistics:
+        judged = stats.attach(counts).where(self.is_judged(stats))
         return stats.including(sigma_bounds(judged, self.column, self.sigmas, groups), groups)
 
 
@@ -81,9 +86,9 @@ class SigmaOffMedian(Sigma):
     def is_judged(self, stats: Statistics) -> Column:
         return col(self.column) != stats["median"]
 
-    def learn(self, df: DataFrame, scope: Sequence[str] = ()) -> Statistics:
+    def learn(self, counts: DataFrame, scope: Sequence[str] = ()) -> Statistics:
         groups = (*scope, *self.by)
-        return self._with_bounds(Statistics().including(median(df, self.column, groups), groups), df, groups)
+        return self._with_bounds(Statistics().including(median(counts, self.column, groups), groups), counts, groups)
 
 
 @dataclass(frozen=True)
@@ -99,9 +104,9 @@ class FarFromLine(Detector):
     def inputs(self) -> tuple[str, ...]:
         return (self.column, self.x, *self.by)
 
-    def learn(self, df: DataFrame, scope: Sequence[str] = ()) -> Statistics:
+    def learn(self, counts: DataFrame, scope: Sequence[str] = ()) -> Statistics:
         groups = (*scope, *self.by)
-        return Statistics().including(least_squares(df, self.column, self.x, groups), groups)
+        return Statistics().including(least_squares(counts, self.column, self.x, groups), groups)
 
     def prediction(self, stats: Statistics) -> Column:
         return stats["slope"] * col(self.x) + stats["intercept"]
@@ -129,8 +134,8 @@ class FlagOutliers(Rule):
     def output(self) -> str:
         return f"{self.column}_is_outlier"
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
-        return self.detector.learn(df, scope)
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
+        return self.detector.learn(counts, scope)
 
     def result(self, stats: Statistics) -> Column:
         return self.detector.is_outlier(stats)

@@ -12,10 +12,11 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import percentage
-from flagfall.operators.aggregates import OCCURRENCES, most_frequent, quantiles
+from flagfall.operators.aggregates import most_frequent, quantiles
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import with_position
-from flagfall.operators.reshape import cells, union_all
+from flagfall.operators.reshape import cells, count_cells, union_all
+from flagfall.operators.tally import OCCURRENCES
 from flagfall.sources.literal import literal_table
 
 # A value stands in one of these columns, by its type; the other two are null.
@@ -37,7 +38,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     for slot, slot_type in VALUE_TYPES.items():
         if names := [name for name in columns if _slot_for(df.schema[name].dataType) == slot]:
             alike = df.select(*cols(by), *(col(name).cast(slot_type) for name in names))
-            parts.append(in_slot(cells(alike, names, by).groupBy(*cols(by), "column_name", "value").count(), slot))
+            parts.append(in_slot(count_cells(alike, names, by), slot))
     if not parts:
         blanks = {"column_name": F.lit(""), "value": F.lit(""), "count": F.lit(0).cast("long")}
         return in_slot(df.limit(0).withColumns(blanks), "text_value")
@@ -94,7 +95,7 @@ def describe(counts: DataFrame, column_types: Sequence[tuple[str, str]]) -> Data
     )
     basics = Lookup.of(basics, ["column_name"])
     texts = counts.where(text.isNotNull()).groupBy("column_name")
-    commonest = texts.agg(most_frequent(text).alias("top_value"), F.max(weight).alias("top_count"))
+    commonest = texts.agg(most_frequent("text_value").alias("top_value"), F.max(weight).alias("top_count"))
 
     numbers = counts.where(number.isNotNull()).select("column_name", number, weight)
     n, deviation, varies = F.sum(weight).cast("double"), number - F.col("mean"), F.min(number) < F.max(number)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import round_half_even
-from flagfall.operators.aggregates import least_squares, median, mode
+from flagfall.operators.aggregates import least_squares, mean, median, mode
 from flagfall.operators.outliers import Detector, FarFromLine, Sigma
 from flagfall.operators.rules import Rule
 from flagfall.operators.statistics import Statistics
@@ -28,15 +28,15 @@ class Repair(Rule):
         return self.detector.inputs
 
     @abstractmethod
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
         """The detector's statistics together with those that :meth:`replacement` needs."""
 
     @abstractmethod
     def replacement(self, stats: Statistics) -> Column:
         """What an outlier becomes."""
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
-        return self.learn_replacement(df, self.detector.learn(df, scope), (*scope, *self.detector.by))
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
+        return self.learn_replacement(counts, self.detector.learn(counts, scope), (*scope, *self.detector.by))
 
     def result(self, stats: Statistics) -> Column:
         return F.when(self.detector.is_outlier(stats), self.replacement(stats)).otherwise(col(self.column))
@@ -51,8 +51,8 @@ class Repair(Rule):
 class ToMedian(Repair):
     """Use the median of the detector's group, outliers included."""
 
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
-        return stats if "median" in stats else stats.including(median(df, self.column, groups), groups)
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+        return stats if "median" in stats else stats.including(median(counts, self.column, groups), groups)
 
     def replacement(self, stats: Statistics) -> Column:
         return stats["median"]
@@ -64,9 +64,9 @@ class ToInlierMedian(Repair):
 
     detector: Sigma
 
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
         value = col(self.column)
-        inside = stats.attach(df).where((value > stats["lower_bound"]) & (value < stats["upper_bound"]))
+        inside = stats.attach(counts).where((value > stats["lower_bound"]) & (value < stats["upper_bound"]))
         return stats.including(median(inside, self.column, groups).toDF(*groups, "inlier_median"), groups)
 
     def replacement(self, stats: Statistics) -> Column:
@@ -79,8 +79,8 @@ class ToMode(Repair):
 
     detector: Sigma
 
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
-        judged = stats.attach(df).where(self.detector.is_judged(stats))
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+        judged = stats.attach(counts).where(self.detector.is_judged(stats))
         return stats.including(mode(judged, self.column, groups), groups)
 
     def replacement(self, stats: Statistics) -> Column:
@@ -103,15 +103,13 @@ class ToInlierMean(Repair):
     def inputs(self) -> tuple[str, ...]:
         return (*self.detector.inputs, *self.by)
 
-    def inlier_means(self, df: DataFrame, stats: Statistics, groups: Sequence[str] = ()) -> DataFrame:
-        """Per group, the number of ``inliers`` and their unrounded ``inlier_mean``."""
-        value = col(self.column)
-        is_inlier = value.isNotNull() & stats["lower_bound"].isNotNull() & ~self.detector.is_outlier(stats)
-        inliers = stats.attach(df).where(is_inlier).groupBy(cols([*groups, *self.by]))
-        return inliers.agg(F.count("*").alias("inliers"), F.avg(value).alias("inlier_mean"))
+    def inlier_means(self, counts: DataFrame, stats: Statistics, groups: Sequence[str] = ()) -> DataFrame:
+        """From a tally, per group: the number of ``inliers`` and their unrounded ``inlier_mean``."""
+        inliers = stats.attach(counts).where(stats["lower_bound"].isNotNull() & ~self.detector.is_outlier(stats))
+        return mean(inliers, self.column, [*groups, *self.by]).toDF(*groups, *self.by, "inliers", "inlier_mean")
 
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
-        return stats.including(self.inlier_means(df, stats, groups), (*groups, *self.by))
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+        return stats.including(self.inlier_means(counts, stats, groups), (*groups, *self.by))
 
     def replacement(self, stats: Statistics) -> Column:
         return round_half_even(stats["inlier_mean"], self.places)
@@ -128,8 +126,8 @@ class ToRefittedLine(Repair):
     detector: FarFromLine
     places: int
 
-    def learn_replacement(self, df: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
-        inliers = stats.attach(df).where(~self.detector.is_outlier(stats))
+    def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:
+        inliers = stats.attach(counts).where(~self.detector.is_outlier(stats))
         line = least_squares(inliers, self.column, self.detector.x, groups).select(*cols(groups), "slope", "intercept")
         return stats.including(line.toDF(*groups, "refitted_slope", "refitted_intercept"), groups)
 

@@ -15,6 +15,13 @@ def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Da
     return df.unpivot(cols(keep), cols(columns), "column_name", "value")
 
 
+def count_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each distinct row of :func:`cells`. Columns go by number until after the counting."""
+    numbered = df.select(*cols(by), F.posexplode_outer(F.array(*cols(columns))).alias("_place", "value"))
+    name = F.get(F.lit(list(columns)), F.col("_place")).alias("column_name")
+    return numbered.groupBy(*cols(by), "_place", "value").count().select(*cols(by), name, "value", "count")
+
+
 def summary_rows(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A small table whose cells are constants or aggregates over all of ``df``, computed in one pass."""
     structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row, strict=True))) for row in rows]

@@ -1,14 +1,14 @@
 """Rules: steps that learn statistics from a table and then use them to write one column.
 
 Learning and applying are separate, so that what one month taught can be saved and used on later data, and
-so that applying any number of rules is a single pass.
+so that any number of rules take one pass to fit and one to apply.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from flagfall.concurrency import MAX_CONCURRENT_ACTIONS
 from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.statistics import Statistics
+from flagfall.operators.tally import tallies
 
 JOINS_PER_METHOD = 5
 
@@ -30,6 +31,7 @@ class AuditEntry(NamedTuple):
 
 class Rule(ABC):
     column: str
+    learns: ClassVar[bool] = True
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -41,8 +43,8 @@ class Rule(ABC):
         """The column that the rule writes."""
         return self.column
 
-    def learn(self, df: DataFrame, scope: Sequence[str]) -> Statistics:
-        """The statistics that :meth:`result` needs, for each group of ``scope`` on its own."""
+    def learn(self, counts: DataFrame, scope: Sequence[str]) -> Statistics:
+        """From a tally of the inputs, what :meth:`result` needs, for each group of ``scope`` on its own."""
         return Statistics()
 
     @abstractmethod
@@ -53,7 +55,7 @@ class Rule(ABC):
         return []
 
     def fit(self, df: DataFrame, scope: Sequence[str] = ()) -> "FittedRule":
-        return FittedRule(self, self.learn(df, scope))
+        return fit_rules(df, [self], scope)[0]
 
 
 @dataclass(frozen=True)
@@ -68,20 +70,29 @@ class FittedRule:
 
 
 def fit_rules(df: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -> list[FittedRule]:
-    """Fit each rule on the result of those before it.
+    """Fit each rule on the result of those before it, in a single pass over ``df``.
 
-    A rule waits only for the earlier ones that affect its inputs. The rest learn at the same time, each
-    scanning just its own columns, so ``df`` should be cheap to read again: a Parquet table, say.
+    That pass tallies the columns behind each rule. A rule then learns from its tally, after the earlier
+    rules that affect its inputs have been applied to it; unrelated rules learn at the same time.
     """
+    earlier = [_places_affecting(rules[:place], rule.inputs) for place, rule in enumerate(rules)]
+    needs = {
+        place: {*scope, *rule.inputs, *inputs_of(rules[i] for i in earlier[place])}
+        for place, rule in enumerate(rules)
+        if rule.learns
+    }
+    counted = dict(zip(needs, tallies(df, needs.values())))
+    fitting: list[Future] = []
 
-    def fit(rule: Rule, earlier: list[Future]) -> FittedRule:
-        return rule.fit(apply_rules(df, (future.result() for future in earlier)), scope)
+    def fit(place: int) -> FittedRule:
+        if place not in counted:
+            return FittedRule(rules[place], Statistics())
+        counts = apply_rules(counted[place], (fitting[i].result() for i in earlier[place]))
+        return FittedRule(rules[place], rules[place].learn(counts, scope))
 
-    fitting: list[Future] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        for place, rule in enumerate(rules):
-            earlier = [fitting[i] for i in _places_affecting(rules[:place], rule.inputs)]
-            fitting.append(pool.submit(inheritable_thread_target(df.sparkSession)(fit), rule, earlier))
+        for place in range(len(rules)):
+            fitting.append(pool.submit(inheritable_thread_target(df.sparkSession)(fit), place))
         return [future.result() for future in fitting]
 
 
@@ -98,6 +109,10 @@ def audit_entries(fitted: Iterable[FittedRule]) -> list[AuditEntry]:
     return [entry for step in fitted for entry in step.rule.audit(step.stats)]
 
 
+def inputs_of(rules: Iterable[Rule]) -> set[str]:
+    return {name for rule in rules for name in rule.inputs}
+
+
 def rules_affecting(rules: Sequence[Rule], columns: Collection[str]) -> list[Rule]:
     """Only those rules on which the final values of ``columns`` depend, in their order."""
     return [rules[place] for place in _places_affecting(rules, columns)]

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.names import col, cols
-from flagfall.operators.aggregates import OCCURRENCES
+from flagfall.functions.names import col
 from flagfall.operators.reshape import summary_rows
-from flagfall.sources.scratch import checkpoint
+from flagfall.operators.tally import OCCURRENCES, tally
 
 # 2 ** 14 HyperLogLog buckets give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -22,7 +21,8 @@ def estimate_quantiles(value: Column, fractions: float | list[float], rank_error
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
     """Per ``column_name`` and ``quartile`` 1 to 3: the exact ``value_count`` and an ``estimate``."""
-    rows = [(name, F.count(col(name)), estimate_quantiles(col(name), [0.25, 0.5, 0.75], rank_error)) for name in columns]
+    quartiles = [0.25, 0.5, 0.75]
+    rows = [(name, F.count(col(name)), estimate_quantiles(col(name), quartiles, rank_error)) for name in columns]
     summary = summary_rows(df, ["column_name", "value_count", "estimates"], rows)
     return summary.withColumn("quartile", F.explode(F.lit([1, 2, 3]))).select(
         "column_name", "quartile", "value_count", F.get("estimates", F.col("quartile") - 1).alias("estimate")
@@ -46,5 +46,5 @@ def frequent_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame
     Tasks count their own keys before the shuffle, so one scan gives exact counts; a frequent-items sketch
     would need a second scan to count its candidates.
     """
-    counts = checkpoint(df.groupBy(cols(keys)).agg(F.count("*").alias(OCCURRENCES))).frame
+    counts = tally(df, keys)
     return counts.where(F.col(OCCURRENCES) >= share * counts.agg(F.sum(OCCURRENCES)).scalar())

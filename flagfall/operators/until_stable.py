@@ -1,30 +1,21 @@
 """Outlier tests that are repeated until they settle, since gross errors widen bounds and hide smaller ones.
 
-The table is scanned once, to count its distinct values. Every iteration is then one aggregation over those
-counts, which returns only a few sums. Sums are taken about a centre near the mean, so that subtracting
-them loses no precision; if the mean turns out to be far from the centre, they are taken again.
+The table is scanned once, for its tally. Which rows are left out follows from a few numbers, so every
+iteration starts from that same tally and no plan grows.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import together
 from flagfall.functions.names import col
-from flagfall.functions.numeric import sum_or_zero
-from flagfall.operators.aggregates import OCCURRENCES, count_values
 from flagfall.operators.outliers import FarFromLine, Sigma
-from flagfall.operators.statistics import Statistics
+from flagfall.operators.tally import rows_where, tallies, tally
 from flagfall.sources.literal import literal_table
-from flagfall.sources.scratch import checkpoint
-
-# A centre is near enough if moving it to the mean leaves this share of the sum of squares.
-WELL_CENTRED = 1e-3
-MAX_RECENTRINGS = 4
 
 
 def bounds_until_stable(df: DataFrame, detectors: Sequence[Sigma], max_iterations: int) -> DataFrame:
@@ -33,12 +24,13 @@ def bounds_until_stable(df: DataFrame, detectors: Sequence[Sigma], max_iteration
     One row per column, with the iterations run, whether the last removed nothing, its bounds, and the
     numbers of values kept and removed.
     """
-    rows = together(df.sparkSession, *(partial(_clip, df, detector, max_iterations) for detector in detectors))
+    counted = tallies(df, [detector.inputs for detector in detectors])
+    clips = (partial(_clip, counts, detector, max_iterations) for counts, detector in zip(counted, detectors))
     schema = (
         "column_name string, rounds int, converged boolean, lower_bound double, upper_bound double, "
         "kept bigint, removed bigint"
     )
-    return literal_table(df.sparkSession, rows, schema)
+    return literal_table(df.sparkSession, together(df.sparkSession, *clips), schema)
 
 
 def line_until_stable(df: DataFrame, detector: FarFromLine, max_iterations: int) -> DataFrame:
@@ -46,88 +38,31 @@ def line_until_stable(df: DataFrame, detector: FarFromLine, max_iterations: int)
 
     One row per iteration, with its line, the rows ``flagged`` after it and the rows whose flag it ``changed``.
     """
-    x, y = detector.x, detector.column
-    pairs = checkpoint(count_values(df.where(col(x).isNotNull()), y, by=[x])).frame
-    flagged = F.lit(False)
-    unflagged = _spread(pairs, x, y, ~flagged)
-    all_rows, history = unflagged.rows, []
-    while len(history) < max_iterations and unflagged.x_varies:
-        slope = unflagged.products / unflagged.squares
-        intercept = unflagged.mean_y - slope * unflagged.mean_x
-        flagged, before = detector.is_outlier(Statistics.of(slope=slope, intercept=intercept)), flagged
-        unflagged = _spread(pairs, x, y, ~flagged, near=unflagged, also_count=flagged != before)
-        history.append((len(history) + 1, slope, intercept, all_rows - unflagged.rows, unflagged.also_counted))
-        if not unflagged.also_counted:
+    counts, is_flagged, history = tally(df, detector.inputs), F.lit(False), []
+    for iteration in range(1, max_iterations + 1):
+        line = detector.learn(counts.where(~is_flagged))
+        if line.constants["slope"] is None:
+            break
+        is_flagged, was_flagged = detector.is_outlier(line), is_flagged
+        flagged, changed = counts.agg(rows_where(is_flagged), rows_where(is_flagged != was_flagged)).first()
+        history.append((iteration, line.constants["slope"], line.constants["intercept"], flagged, changed))
+        if not changed:
             break
     schema = "round_no int, slope double, intercept double, flagged bigint, changed bigint"
     return literal_table(df.sparkSession, history, schema)
 
 
-def _clip(df: DataFrame, detector: Sigma, max_iterations: int) -> tuple:
-    name = detector.column
-    counts = checkpoint(count_values(df, name)).frame
-    low, high = -math.inf, math.inf
-    everything = kept = _spread(counts, name, name, F.lit(True))
-    iterations, converged, lower, upper = 0, False, None, None
-    while iterations < max_iterations and not converged:
-        iterations += 1
-        before = kept
-        lower, upper = kept.bounds(detector.sigmas)
-        if kept.x_varies:
-            low, high = max(low, lower), min(high, upper)
-            kept = _spread(counts, name, name, col(name).between(low, high), near=kept)
-        converged = kept.rows == before.rows
-    return name, iterations, converged, lower, upper, kept.rows, everything.rows - kept.rows
-
-
-@dataclass(frozen=True)
-class _Spread:
-    """Of some rows: their means, and about these the sum of x's squares and of the products of x and y."""
-
-    rows: int = 0
-    also_counted: int = 0
-    x_varies: bool = False
-    mean_x: float = 0.0
-    mean_y: float = 0.0
-    squares: float = 0.0
-    products: float = 0.0
-
-    @classmethod
-    def from_sums(cls, sums: Row, centre: "_Spread") -> "_Spread":
-        shift_x, shift_y = sums.x / sums.rows, sums.y / sums.rows
-        means = centre.mean_x + shift_x, centre.mean_y + shift_y
-        squares = max(sums.xx - sums.x * shift_x, 0.0) if sums.x_varies else 0.0
-        return cls(sums.rows, sums.also_counted, sums.x_varies, *means, squares, sums.xy - sums.x * shift_y)
-
-    def bounds(self, sigmas: float) -> tuple[float | None, float | None]:
-        if self.rows < 2:
-            return None, None
-        reach = sigmas * math.sqrt(self.squares / (self.rows - 1))
-        return self.mean_x - reach, self.mean_x + reach
-
-
-def _spread(
-    counts: DataFrame, x: str, y: str, taken: Column, near: _Spread = _Spread(), also_count: Column | None = None
-) -> _Spread:
-    """The spread of the ``taken`` rows. The same pass counts the rows, taken or not, that meet ``also_count``."""
-    weighted = counts.select(
-        F.when(taken, col(x)).alias("x"),
-        col(y).alias("y"),
-        F.when(taken, F.col(OCCURRENCES)).alias("weight"),
-        F.when(F.lit(False) if also_count is None else also_count, F.col(OCCURRENCES)).alias("also"),
-    )
-    weight = F.col("weight")
-    for _ in range(MAX_RECENTRINGS):
-        dx, dy = F.col("x") - near.mean_x, F.col("y") - near.mean_y
-        terms = {"rows": weight, "x": weight * dx, "y": weight * dy, "xx": weight * dx * dx, "xy": weight * dx * dy}
-        sums = weighted.agg(
-            *(sum_or_zero(term).alias(name) for name, term in terms.items()),
-            sum_or_zero("also").alias("also_counted"),
-            (F.min("x") < F.max("x")).alias("x_varies"),
-        ).first()
-        if not sums.rows:
-            return _Spread(also_counted=sums.also_counted)
-        near = _Spread.from_sums(sums, near)
-        if not near.x_varies or near.squares >= sums.xx * WELL_CENTRED:
+def _clip(counts: DataFrame, detector: Sigma, max_iterations: int) -> tuple:
+    value, low, high, removed = col(detector.column), -math.inf, math.inf, 0
+    remaining = detector.learn(counts).constants
+    for iteration in range(1, max_iterations + 1):
+        judged = remaining
+        if judged["varies"]:
+            low, high = max(low, judged["lower_bound"]), min(high, judged["upper_bound"])
+            remaining = detector.learn(counts.where(value.between(low, high))).constants
+        fell_out = judged["value_count"] - remaining["value_count"]
+        removed += fell_out
+        if not fell_out:
             break
-    return near
+    bounds = judged["lower_bound"], judged["upper_bound"]
+    return detector.column, iteration, not fell_out, *bounds, remaining["value_count"], removed

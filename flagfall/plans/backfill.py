@@ -10,7 +10,7 @@ from flagfall.functions.calendar import Month, month_text
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.duplicates import drop_repeats
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips, with_file_month
-from flagfall.plans.green_cleaning import correct_values, fit_cleaning
+from flagfall.plans.green_cleaning import correct_values, fill_and_repair
 from flagfall.sources.csv_lines import readable_lines
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.literal import literal_table
@@ -47,8 +47,8 @@ class MonthlyBackfill:
         log.info("Cleaning %d months and skipping %d complete ones", len(pending), len(skipped))
         if pending or not self.table.is_complete():
             in_month = delivered_trips(lines).where(month_text(F.col(GREEN_PICKUP)) == F.col(FILE_MONTH))
-            cleaning = fit_cleaning(correct_values(drop_repeats(in_month, ROW_ID)), scope=[FILE_MONTH])
-            self.table.append(cleaning.trips, replacing=pending, readable_lines=complete | pending)
+            cleaned = fill_and_repair(correct_values(drop_repeats(in_month, ROW_ID)), scope=[FILE_MONTH])
+            self.table.append(cleaned, replacing=pending, readable_lines=complete | pending)
         return sorted(pending)
 
     def summary(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.calendar import DAY_NAMES, day_name, day_type, weekday
+from flagfall.concurrency import together
+from flagfall.functions.calendar import day_name, day_type, weekday
 from flagfall.functions.names import col
 from flagfall.operators.ordering import top_rows, with_position
 from flagfall.operators.reshape import union_all
@@ -42,9 +43,12 @@ def distance_by_day_type(trips: DataFrame) -> DataFrame:
 
 def dashboard_points(trips: DataFrame) -> DataFrame:
     """All five datasets in one table, a row per point: ``dataset``, ``position``, its label and ``value``."""
-    by_passengers = with_position(averages_by_passenger_count(trips), "position", ["passenger_count"])
-    weekdays = top_rows(trips_by_weekday(trips), len(DAY_NAMES), ["weekday"])
-    day_types = top_rows(distance_by_day_type(trips), 2, ["day_type"])
+    by_passengers, weekdays, day_types = together(
+        trips.sparkSession,
+        lambda: with_position(averages_by_passenger_count(trips), "position", ["passenger_count"]),
+        lambda: with_position(trips_by_weekday(trips), "position", ["weekday"]),
+        lambda: with_position(distance_by_day_type(trips), "position", ["day_type"]),
+    )
     return union_all(
         [
             _points("routes", busiest_routes(trips), "trip_count", label=F.col("route")),

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from flagfall.concurrency import together
 from flagfall.functions.calendar import month_in
-from flagfall.functions.numeric import percentage, sum_or_zero
-from flagfall.operators.aggregates import OCCURRENCES, quantiles
+from flagfall.functions.numeric import percentage
+from flagfall.operators.aggregates import quantiles
 from flagfall.operators.profile import value_counts
+from flagfall.operators.tally import OCCURRENCES, rows_where
 from flagfall.sources.csv_lines import parse_lines, rejected_lines
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.schemas import GREEN_MEASURES, GREEN_TRIP, ROW_ID
-from flagfall.sources.scratch import checkpoint
+from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_TRIP, ROW_ID
+from flagfall.sources.scratch import checkpoint, materialize
 
 FILE_MONTH = "file_month"
 
@@ -45,16 +46,38 @@ def delivered_trips(lines: DataFrame) -> DataFrame:
     return trips.withColumnRenamed("line_id", ROW_ID)
 
 
+def resent_trips_by_file(lines: DataFrame) -> DataFrame:
+    """Per file, its readable lines split into ``new_trips``, ``repeated_in_file`` and ``from_other_file``.
+
+    A trip is new in the file that brought it first. Its first line in any other file came from elsewhere,
+    and its further lines within a file are repeats.
+    """
+    trips = parse_lines(lines, GREEN_TRIP, keep=["line_id", "file_name"]).groupBy(*GREEN_COLUMNS, "file_name")
+    in_files = materialize(trips.agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line")))
+    origins = in_files.groupBy(*GREEN_COLUMNS).agg(F.min_by("file_name", "first_line").alias("file_name"))
+    files = in_files.groupBy("file_name").agg(F.sum("lines").alias("readable_lines"), F.count("*").alias("trips"))
+    new_trips = F.coalesce("count", F.lit(0))
+    return files.join(origins.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name",
+        "readable_lines",
+        new_trips.alias("new_trips"),
+        (F.col("readable_lines") - F.col("trips")).alias("repeated_in_file"),
+        (F.col("trips") - new_trips).alias("from_other_file"),
+    )
+
+
 def monthly_profile(trips: DataFrame) -> DataFrame:
     """The gaps and the median of every measure per file month, beside those of the month before."""
     groups, value = [FILE_MONTH, "column_name"], F.col("number_value")
     counts = checkpoint(value_counts(trips, GREEN_MEASURES, by=[FILE_MONTH])).frame
     gaps = counts.groupBy(groups).agg(
         F.sum(OCCURRENCES).alias("row_count"),
-        percentage(sum_or_zero(F.when(value.isNull(), F.col(OCCURRENCES))), F.sum(OCCURRENCES)).alias("missing_pct"),
+        percentage(rows_where(value.isNull()), F.sum(OCCURRENCES)).alias("missing_pct"),
     )
-    medians = quantiles(counts.where(value.isNotNull()), "number_value", {"median_value": 0.5}, groups)
+    medians = quantiles(counts, "number_value", {"median_value": 0.5}, groups)
     months = Window.partitionBy("column_name").orderBy(FILE_MONTH)
-    return gaps.join(medians, groups, "left").withColumns(
-        {"previous_missing_pct": F.lag("missing_pct").over(months), "previous_median": F.lag("median_value").over(months)}
+    return gaps.join(medians, groups, "left").select(
+        "*",
+        F.lag("missing_pct").over(months).alias("previous_missing_pct"),
+        F.lag("median_value").over(months).alias("previous_median"),
     )

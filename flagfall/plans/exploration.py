@@ -9,14 +9,15 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from flagfall.concurrency import together
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators import binning, profile
-from flagfall.operators.aggregates import OCCURRENCES, quantiles
+from flagfall.operators.aggregates import quantiles
 from flagfall.operators.columns import columns_of_type
 from flagfall.operators.reshape import cells
+from flagfall.operators.tally import OCCURRENCES, rows_where, tally
 from flagfall.plans.quality import reconcile_totals
 from flagfall.plans.reports import store_reports
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_TRIP, ROW_ID
-from flagfall.sources.scratch import checkpoint, materialize
+from flagfall.sources.scratch import materialize
 
 COUNTED_COLUMNS = ("payment_type", "trip_type", "rate_type", "passenger_count")
 BINS = {"fare_amount": 5, "trip_distance": 7}
@@ -63,7 +64,8 @@ def describe_columns(counts: DataFrame) -> DataFrame:
 def category_counts(counts: DataFrame) -> DataFrame:
     """The values of the :data:`COUNTED_COLUMNS`, commonest first, from their value counts."""
     ranked = profile.ranked_values(counts.where(F.col("column_name").isin(*COUNTED_COLUMNS)))
-    return ranked.select("column_name", "position", "text_value", "number_value", F.col(OCCURRENCES).alias("trip_count"))
+    trip_count = F.col(OCCURRENCES).alias("trip_count")
+    return ranked.select("column_name", "position", "text_value", "number_value", trip_count)
 
 
 def small_domains(trips: DataFrame) -> DataFrame:
@@ -74,20 +76,20 @@ def small_domains(trips: DataFrame) -> DataFrame:
 
 def ehail_fees_by_vendor(trips: DataFrame) -> DataFrame:
     """How often each vendor charged each e-hail fee."""
-    return trips.select("vendor", "ehail_fee").dropna().groupBy("vendor", "ehail_fee").agg(F.count("*").alias("trip_count"))
+    charged = trips.select("vendor", "ehail_fee").dropna()
+    return charged.groupBy(charged.columns).agg(F.count("*").alias("trip_count"))
 
 
 def extra_by_payment_and_rate(trips: DataFrame) -> DataFrame:
     """The gaps, sum and median of ``extra`` per payment and rate type, which show how it can be filled."""
     groups, extra, rows = ["payment_type", "rate_type"], F.col("extra"), F.col(OCCURRENCES)
-    counts = checkpoint(trips.dropna(subset=groups).groupBy(*groups, "extra").agg(F.count("*").alias(OCCURRENCES))).frame
+    counts = tally(trips.dropna(subset=groups), [*groups, "extra"])
     totals = counts.groupBy(groups).agg(
         F.sum(rows).alias("trip_count"),
-        sum_or_zero(F.when(extra.isNull(), rows)).alias("missing"),
+        rows_where(extra.isNull()).alias("missing"),
         sum_or_zero(extra * rows).alias("extra_sum"),
     )
-    medians = quantiles(counts.where(extra.isNotNull()), "extra", {"extra_median": 0.5}, groups)
-    return totals.join(medians, groups, "left")
+    return totals.join(quantiles(counts, "extra", {"extra_median": 0.5}, groups), groups, "left")
 
 
 def mean_fare_by_category(trips: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def evaluate_fare_model(trips: DataFrame, month: Month, held_back_from: date, ou
     paid = rows_in_month(trips, GREEN_PICKUP, month).where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     is_earlier = F.col(GREEN_PICKUP) < local_time(held_back_from.isoformat())
     earlier, detector = paid.where(is_earlier), FARE_REPAIR.detector
-    model, line = together(trips.sparkSession, partial(FareModel.fit, earlier), partial(detector.learn, earlier))
+    model, line = together(trips.sparkSession, partial(FareModel.fit, earlier), partial(detector.fit, earlier))
 
     later = model.predict(paid.where(~is_earlier & line["slope"].isNotNull()))
     predictions = later.select(ROW_ID, "fare_amount", "predicted_fare", detector.prediction(line).alias("line_fare"))

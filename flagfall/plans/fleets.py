@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from flagfall.functions.calendar import Month, week_start
 from flagfall.functions.geo import city_of
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.operators.aggregates import OCCURRENCES
 from flagfall.operators.columns import rows_in_month
 from flagfall.operators.duplicates import count_repeats
 from flagfall.operators.reshape import union_all
 from flagfall.operators.sketches import estimate_distinct, frequent_keys
+from flagfall.operators.tally import OCCURRENCES
 from flagfall.sources.schemas import GREEN_TRIP_KEY, ROUTE, ROW_ID, YELLOW_TRIP_KEY
 
 TRIP_KEYS = {"green": GREEN_TRIP_KEY, "yellow": YELLOW_TRIP_KEY}
@@ -47,12 +47,13 @@ def weekly_summary(green: DataFrame, yellow: DataFrame, month: Month) -> DataFra
         for fleet, trips in _by_fleet(green, yellow).items()
     )
     rides = rows_in_month(rows, "pickup", month).dropna(subset=["pu_location"]).distinct()
+    miles = F.abs("trip_distance")
     belongs = {fleet: F.col("fleet") == fleet for fleet in TRIP_KEYS}
     return (
         rides.groupBy(week_start(F.col("pickup")).alias("week_start"), city_of(F.col("pu_location")).alias("city"))
         .agg(
             *(F.count_if(own).alias(f"{fleet}_count") for fleet, own in belongs.items()),
-            *(sum_or_zero(F.when(own, F.abs("trip_distance"))).alias(f"{fleet}_miles") for fleet, own in belongs.items()),
+            *(sum_or_zero(F.when(own, miles)).alias(f"{fleet}_miles") for fleet, own in belongs.items()),
         )
         .withColumn("green_share", F.col("green_count") / (F.col("green_count") + F.col("yellow_count")))
     )

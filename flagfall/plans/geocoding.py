@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.geo import city_of, haversine_miles, is_on_earth, lookup_outcome
+from flagfall.functions.geo import city_of, haversine_miles, is_on_earth, lookup_outcome, loose_spelling
 from flagfall.functions.names import cols
 from flagfall.operators.encode import distinct_values
 from flagfall.operators.geocode import IS_NEW, add_coordinates, locate
@@ -35,18 +35,28 @@ def refresh_cache(cache: CoordinateCache, trips: DataFrame) -> DataFrame:
 
 def coverage_by_city(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Per city and lookup ``outcome``: how many ``locations``, ``pickups`` and ``dropoffs`` have it."""
-    is_pickup = F.col("column_name") == "pu_location"
-    ends = cells(trips, ROUTE).dropna().groupBy(F.col("value").alias("location"))
-    uses = checkpoint(ends.agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))).frame
-    outcome = lookup_outcome(F.col("latitude"), F.col("longitude"))
     return (
-        locate(uses.select("location"), known, geocoder)
-        .attach(uses)
-        .groupBy(city_of(F.col("location")).alias("city"), outcome.alias("outcome"))
+        _uses_and_outcomes(trips, known, geocoder)
+        .groupBy(city_of(F.col("location")).alias("city"), "outcome")
         .agg(F.count("*").alias("locations"), F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     )
 
 
+def unresolved_locations(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """The locations whose lookup failed or left gaps, since the cache never asks for these again.
+
+    Each comes with the ``trip_ends`` it affects, and as ``suggestion`` the most used located name that
+    differs from it only in case or white space.
+    """
+    ends = (F.col("pickups") + F.col("dropoffs")).alias("trip_ends")
+    spelling = loose_spelling(F.col("location")).alias("spelling")
+    places = _uses_and_outcomes(trips, known, geocoder).select("location", "outcome", ends, spelling)
+    most_used = F.min_by("location", F.struct(-F.col("trip_ends"), "location")).alias("suggestion")
+    suggestions = places.where(F.col("outcome") == "located").groupBy("spelling").agg(most_used)
+    unresolved = places.where(F.col("outcome").isin("failed", "missing"))
+    return Lookup.of(suggestions, ["spelling"]).attach(unresolved).drop("spelling")
+
+
 def detours_by_route(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Per route between two located places: its mean metered distance against the straight line.
 
@@ -62,3 +72,12 @@ def detours_by_route(trips: DataFrame, known: DataFrame, geocoder: Geocoder) ->
         .select(*routes.columns, haversine_miles(*ends).alias("straight_miles"))
         .withColumn("detour", F.try_divide("mean_distance", "straight_miles"))
     )
+
+
+def _uses_and_outcomes(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """Every trip ``location`` with its ``pickups``, ``dropoffs`` and lookup ``outcome``, from one scan."""
+    is_pickup = F.col("column_name") == "pu_location"
+    ends = cells(trips, ROUTE).dropna().groupBy(F.col("value").alias("location"))
+    uses = checkpoint(ends.agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))).frame
+    located = locate(uses.select("location"), known, geocoder).attach(uses)
+    return located.withColumn("outcome", lookup_outcome(F.col("latitude"), F.col("longitude")))

@@ -70,7 +70,7 @@ def run_green_batch(
         )
         together(
             spark,
-            lambda: finished.write(add_trip_coordinates(prepared.trips, coordinates)),
+            lambda: finished.write(add_trip_coordinates(prepared.encoded(), coordinates)),
             lambda: audit.write(prepared.audit),
         )
 

@@ -6,7 +6,6 @@ fitted on repaired distances.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,7 @@ from flagfall.operators.duplicates import drop_repeats
 from flagfall.operators.impute import NUMBER_GAP, FillConstant, FillGroupMedian, FillMode
 from flagfall.operators.outliers import FarFromLine, Sigma, SigmaOffMedian, SigmaOfNonZero
 from flagfall.operators.repair import ToInlierMean, ToInlierMedian, ToMedian, ToMode, ToRefittedLine
-from flagfall.operators.rules import FittedRule, apply_rules, fit_rules, rules_affecting
+from flagfall.operators.rules import FittedRule, apply_rules, fit_rules, inputs_of, rules_affecting
 from flagfall.sources.schemas import GREEN_PICKUP, ROW_ID
 from flagfall.sources.scratch import materialize
 
@@ -56,14 +55,6 @@ REPAIRS = (PASSENGER_REPAIR, MTA_TAX_REPAIR, EXTRA_REPAIR, TIP_REPAIR, TOLLS_REP
 RULES = (*FILLS, *REPAIRS)
 
 
-@dataclass(frozen=True)
-class Cleaning:
-    """Cleaned trips, and the rules as they were fitted to them."""
-
-    trips: DataFrame
-    fitted: Sequence[FittedRule]
-
-
 def correct_values(trips: DataFrame) -> DataFrame:
     """Drop the signs of all measures and correct the known typing errors."""
     return replace_values(absolute_values(trips), TYPING_ERRORS)
@@ -74,14 +65,9 @@ def correct_trips(trips: DataFrame, month: Month) -> DataFrame:
     return correct_values(drop_repeats(rows_in_month(trips, GREEN_PICKUP, month), ROW_ID))
 
 
-def fit_cleaning(corrected: DataFrame, scope: Sequence[str] = ()) -> Cleaning:
-    """Fill and repair corrected trips, each group of ``scope`` by its own statistics.
-
-    The trips are stored first, so that their de-duplication, the one large shuffle, runs only once.
-    """
-    stored = materialize(corrected)
-    fitted = fit_rules(stored, RULES, scope)
-    return Cleaning(apply_cleaning(stored, fitted), fitted)
+def learn_cleaning(corrected: DataFrame, scope: Sequence[str] = ()) -> list[FittedRule]:
+    """Fit the fills and repairs to corrected trips, each group of ``scope`` on its own."""
+    return fit_rules(corrected, RULES, scope)
 
 
 def apply_cleaning(corrected: DataFrame, fitted: Sequence[FittedRule]) -> DataFrame:
@@ -89,9 +75,15 @@ def apply_cleaning(corrected: DataFrame, fitted: Sequence[FittedRule]) -> DataFr
     return recompute_total(apply_rules(corrected, fitted), "total_amount", CHARGES)
 
 
+def fill_and_repair(corrected: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Learn from the trips and clean them. They are stored first, so that their de-duplication runs once."""
+    stored = materialize(corrected)
+    return apply_cleaning(stored, learn_cleaning(stored, scope))
+
+
 def clean_trips(trips: DataFrame, month: Month) -> DataFrame:
     """The month's trips, corrected, filled and repaired."""
-    return fit_cleaning(correct_trips(trips, month)).trips
+    return fill_and_repair(correct_trips(trips, month))
 
 
 def clean_columns(trips: DataFrame, month: Month, columns: Sequence[str]) -> DataFrame:
@@ -101,8 +93,7 @@ def clean_columns(trips: DataFrame, month: Month, columns: Sequence[str]) -> Dat
         return recompute_total(clean_columns(trips, month, list(parts)), "total_amount", CHARGES).select(*columns)
     corrected = correct_trips(trips, month)
     if rules := rules_affecting(RULES, columns):
-        needed = {*columns, *(name for rule in rules for name in rule.inputs)}
-        corrected = materialize(corrected.select(sorted(needed)))
+        corrected = materialize(corrected.select(sorted({*columns, *inputs_of(rules)})))
     return apply_rules(corrected, fit_rules(corrected, rules)).select(*columns)
 
 

@@ -1,5 +1,6 @@
 """Features and codes for cleaned green trips: ranges, weeks, indicators and location labels."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from flagfall.operators.binning import EqualWidthRanges
 from flagfall.operators.encode import FixedCodes, Indicators, SharedLabels, indicator_columns, names_of_set_indicators
 from flagfall.operators.impute import FillConstant, FillMode
 from flagfall.operators.reshape import split_generated_code
-from flagfall.operators.rules import AuditEntry, apply_rules, audit_entries, fit_rules
+from flagfall.operators.rules import AuditEntry, FittedRule, apply_rules, audit_entries, fit_rules
 from flagfall.operators.statistics import Statistics
-from flagfall.plans.green_cleaning import FILLS, correct_trips, fit_cleaning
+from flagfall.plans.green_cleaning import FILLS, apply_cleaning, correct_trips, learn_cleaning
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE
 from flagfall.sources.scratch import materialize
 
@@ -29,10 +30,22 @@ CATEGORIES = ("payment_type", "rate_type", "trip_type", "vendor")
 
 @dataclass(frozen=True)
 class Prepared:
-    """Encoded trips, and the audit entries that explain them."""
+    """A month's ``cleaned`` trips, and all that was learned from them."""
 
-    trips: DataFrame
-    audit: list[AuditEntry]
+    cleaned: DataFrame
+    cleaning: Sequence[FittedRule]
+    codes: Sequence[FittedRule]
+    indicators: Indicators
+    labels: SharedLabels
+
+    @property
+    def audit(self) -> list[AuditEntry]:
+        return audit_entries([*self.cleaning, *self.codes])
+
+    def encoded(self, rows: DataFrame | None = None) -> DataFrame:
+        """The cleaned trips, or just some ``rows`` of them, with their features and codes."""
+        coded = apply_rules(self.cleaned if rows is None else rows, self.codes)
+        return self.labels.apply(self.indicators.apply(add_week_features(coded)), ROUTE)
 
 
 def add_week_features(trips: DataFrame) -> DataFrame:
@@ -40,31 +53,30 @@ def add_week_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"week_number": iso_week(col(GREEN_PICKUP)), "date_range": week_range(col(GREEN_PICKUP))})
 
 
-def encode_trips(cleaned: DataFrame) -> Prepared:
-    """Add the features and codes, with ranges, indicators and labels learned from these same trips."""
-    codes, indicators, labels = together(
-        cleaned.sparkSession,
-        lambda: fit_rules(cleaned, CODE_RULES),
-        lambda: Indicators.fit(cleaned, CATEGORIES),
-        lambda: SharedLabels.fit(cleaned, ROUTE),
-    )
-    featured = add_week_features(apply_rules(split_generated_code(cleaned), codes))
-    return Prepared(labels.apply(indicators.apply(featured), ROUTE), audit_entries(codes))
-
-
 def prepare_trips(trips: DataFrame, month: Month) -> Prepared:
-    """Clean and encode a month of raw trips."""
-    cleaning = fit_cleaning(correct_trips(trips, month))
-    encoding = encode_trips(cleaning.trips)
-    return Prepared(encoding.trips, audit_entries(cleaning.fitted) + encoding.audit)
+    """Clean a month of raw trips, and learn the ranges, indicators and labels to encode them with."""
+    corrected = materialize(correct_trips(trips, month))
+
+    def clean_and_fit_codes() -> tuple[DataFrame, list[FittedRule], list[FittedRule]]:
+        cleaning = learn_cleaning(corrected)
+        cleaned = split_generated_code(apply_cleaning(corrected, cleaning))
+        return cleaned, cleaning, fit_rules(cleaned, CODE_RULES)
+
+    # Cleaning neither adds nor removes a category or a location, so these are learned alongside it.
+    cleaned_and_rules, indicators, labels = together(
+        trips.sparkSession,
+        clean_and_fit_codes,
+        lambda: Indicators.fit(corrected, CATEGORIES),
+        lambda: SharedLabels.fit(corrected, ROUTE),
+    )
+    return Prepared(*cleaned_and_rules, indicators, labels)
 
 
 def audit_only(trips: DataFrame, month: Month) -> list[AuditEntry]:
     """The audit entries of :func:`prepare_trips`, for which only the most frequent values must be learned."""
     fills = [rule for rule in FILLS if isinstance(rule, (FillConstant, FillMode))]
-    corrected = materialize(correct_trips(trips, month).select([rule.column for rule in fills]))
     codes = [entry for rule in CODE_RULES for entry in rule.audit(Statistics())]
-    return audit_entries(fit_rules(corrected, fills)) + codes
+    return audit_entries(fit_rules(correct_trips(trips, month), fills)) + codes
 
 
 def fold_indicators(encoded: DataFrame) -> DataFrame:

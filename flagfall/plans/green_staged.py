@@ -68,7 +68,7 @@ class GreenStagedJob:
             lambda: prepare_trips(trips, self.month),
             lambda: self.quarantine.write(rejected_lines(lines, GREEN_TRIP)),
         )
-        together(self.spark, lambda: self.cleaned.write(prepared.trips), lambda: self.audit.write(prepared.audit))
+        together(self.spark, lambda: self.cleaned.write(prepared.encoded()), lambda: self.audit.write(prepared.audit))
         return True
 
     def _geocode(self) -> bool:

@@ -53,9 +53,15 @@ class PaymentModel:
         classes = {"ml_attr": {"type": "nominal", "num_vals": CLASSES}}
         label = F.least(PREDICTED, F.lit(CLASSES - 1.0)).alias("label", metadata=classes)
         examples = _hasher().transform(types.encode(counts.frame)).select("features", label, "count")
-        leaf_share = min(MIN_TRIPS_PER_LEAF / total, 0.05)
-        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, weightCol="count", minWeightFractionPerNode=leaf_share, seed=0)
-        return cls(tree.setParams(rawPredictionCol="", probabilityCol="").fit(examples), types)
+        tree = DecisionTreeClassifier(
+            maxDepth=TREE_DEPTH,
+            weightCol="count",
+            minWeightFractionPerNode=min(MIN_TRIPS_PER_LEAF / total, 1 / 2**TREE_DEPTH),
+            rawPredictionCol="",
+            probabilityCol="",
+            seed=0,
+        )
+        return cls(tree.fit(examples), types)
 
     @property
     def commonest_type(self) -> str:

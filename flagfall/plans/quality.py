@@ -12,9 +12,12 @@ from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import any_of, is_true, sum_or_zero
 from flagfall.operators.columns import any_negative, total_adds_up
 from flagfall.operators.reshape import summary_rows, union_all
+from flagfall.operators.rules import inputs_of
+from flagfall.operators.tally import tallies
 from flagfall.plans import green_cleaning
-from flagfall.plans.green_cleaning import CHARGES, FILLS, TYPING_ERRORS
+from flagfall.plans.green_cleaning import CHARGES, FILLS, RULES, TYPING_ERRORS, apply_cleaning, learn_cleaning
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_PICKUP
+from flagfall.sources.scratch import materialize
 
 # Charges that a delivery leaves empty when they don't apply, and how close a total must come.
 OPTIONAL_CHARGES = ("extra", "ehail_fee", "congestion_surcharge")
@@ -73,9 +76,25 @@ def cleaning_checks(raw: DataFrame, cleaned: DataFrame, month: Month) -> DataFra
     return _count_defects(raw, defects, "raw_count").join(_count_defects(cleaned, defects, "clean_count"), "check_name")
 
 
+def cleaning_impact(corrected: DataFrame) -> DataFrame:
+    """Per measure: how many values the cleaning ``filled`` and ``replaced``, and its sum before and after."""
+    stored = materialize(corrected.select(sorted({*GREEN_MEASURES, *inputs_of(RULES)})))
+    cleaned = apply_cleaning(stored.withColumn("_before", F.struct(*GREEN_MEASURES)), learn_cleaning(stored))
+
+    def impact(name: str) -> tuple:
+        before, after = F.col("_before")[name], col(name)
+        filled, replaced = before.isNull() & after.isNotNull(), before.isNotNull() & ~before.eqNullSafe(after)
+        return name, F.count_if(filled), F.count_if(replaced), sum_or_zero(before), sum_or_zero(after)
+
+    names = ["column_name", "filled", "replaced", "sum_before", "sum_after"]
+    return summary_rows(cleaned, names, map(impact, GREEN_MEASURES))
+
+
 def outlier_bounds(trips: DataFrame) -> DataFrame:
     """The bounds and the number of outliers of each measure that is judged across the whole table."""
-    reports = together(trips.sparkSession, *(partial(rule.detector.report, trips) for rule in SIGMA_REPAIRS))
+    counted = tallies(trips, [rule.inputs for rule in SIGMA_REPAIRS])
+    judging = (partial(rule.detector.report, counts) for rule, counts in zip(SIGMA_REPAIRS, counted))
+    reports = together(trips.sparkSession, *judging)
     return union_all(
         report.select(F.lit(rule.column).alias("column_name"), "value_count", "lower_bound", "upper_bound", "outliers")
         for rule, report in zip(SIGMA_REPAIRS, reports)

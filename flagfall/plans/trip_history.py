@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import sum_or_zero
+from flagfall.operators.duplicates import rows_not_held
 from flagfall.operators.lookup import Lookup
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips
 from flagfall.sources.dataset import Dataset
@@ -51,13 +52,11 @@ class TripHistory:
         Of the other months, only trips that share a pickup time with a late trip enter the shuffle.
         """
         arrived = delivery.withColumn(MOVED, F.col(PICKUP_MONTH) != month).select(SCHEMA.names)
-        late_times = Lookup.of(arrived.where(MOVED).select(GREEN_PICKUP).distinct(), [GREEN_PICKUP])
-        held = self.table.read([month]).unionByName(late_times.narrow(self.table.read(pickup_months - {month})))
-        merged = (
-            held.withColumn("held", F.lit(True))
-            .unionByName(arrived.withColumn("held", F.lit(False)))
-            .groupBy(*GREEN_COLUMNS, PICKUP_MONTH)
-            .agg(F.bool_and(MOVED).alias(MOVED), F.bool_or("held").alias("held"))
-        )
-        changes = merged.where((F.col(PICKUP_MONTH) == month) | ~F.col("held"))
-        self.table.append(changes.select(SCHEMA.names), replacing=[month])
+        own_month = self.table.read([month]).unionByName(arrived.where(~F.col(MOVED)))
+        own_month = own_month.groupBy(*GREEN_COLUMNS, PICKUP_MONTH).agg(F.bool_and(MOVED).alias(MOVED))
+
+        late = arrived.where(MOVED).drop(MOVED)
+        late_times = Lookup.of(late.select(GREEN_PICKUP).distinct(), [GREEN_PICKUP])
+        held = late_times.narrow(self.table.read(pickup_months - {month})).drop(MOVED)
+        added = rows_not_held(late, held).withColumn(MOVED, F.lit(True)).hint("rebalance", PICKUP_MONTH)
+        self.table.append(own_month.unionByName(added).select(SCHEMA.names), replacing=[month])

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.calendar import is_weekend
 from flagfall.operators.impute import UNKNOWN
-from flagfall.operators.ordering import top_rows, with_rank
+from flagfall.operators.ordering import with_position, with_rank
 from flagfall.operators.reshape import summary_rows
 from flagfall.sources.schemas import ROUTE, YELLOW_PICKUP
 
-# The days of the longest month, and one more for trips without a pickup time.
-POSSIBLE_DAYS = 31 + 1
-
 
 def fare_by_payment(trips: DataFrame) -> DataFrame:
     return trips.groupBy("payment_type").agg(F.avg("fare_amount").alias("average_fare"))
@@ -25,7 +22,7 @@ def trips_by_day_of_month(trips: DataFrame) -> DataFrame:
     """Every day of the month, busiest first. Trips of other months count towards their day too."""
     day = F.dayofmonth(F.col(YELLOW_PICKUP).cast("date")).alias("day_of_month")
     counts = trips.groupBy(day).agg(F.count("*").alias("trip_count"))
-    return top_rows(counts, POSSIBLE_DAYS, [F.desc("trip_count"), F.asc_nulls_last("day_of_month")])
+    return with_position(counts, "position", [F.desc("trip_count"), F.asc_nulls_last("day_of_month")])
 
 
 def total_for_groups(trips: DataFrame, more_than: int = 2) -> DataFrame:

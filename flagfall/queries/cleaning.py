@@ -29,11 +29,16 @@ def green_cleaning_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_checks(raw, green_cleaning.clean_trips(raw, MONTH), MONTH)
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each measure the fills and repairs change, and what that does to its sum."""
+    return quality.cleaning_impact(green_cleaning.correct_trips(green_trips(spark, data_dir), MONTH))
+
+
 def clean_with_saved_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable CSV line, cleaned with the saved statistics of the month's trips and none of its own."""
     path = scratch_path(spark, "rules")
     corrected = green_cleaning.correct_trips(green_trips(spark, data_dir), MONTH)
-    save_rules(spark, path, green_cleaning.fit_cleaning(corrected).fitted)
+    save_rules(spark, path, green_cleaning.learn_cleaning(corrected))
 
     delivered = green_cleaning.correct_values(parse_lines(csv_lines(spark, data_dir), GREEN_TRIP))
     cleaned = green_cleaning.apply_cleaning(delivered, load_rules(spark, path, green_cleaning.RULES))

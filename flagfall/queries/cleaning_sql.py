@@ -187,3 +187,11 @@ WITH {CLEANED}
 SELECT check_name, r.found AS raw_count, c.found AS clean_count
 FROM {_CHECKS.format(rows="green")} r JOIN {_CHECKS.format(rows="cleaned")} c USING (check_name)
 """
+
+_IMPACT = """
+    SELECT '#' AS column_name, count(new.#) FILTER (old.# IS NULL) AS filled,
+        count(old.#) FILTER (old.# IS DISTINCT FROM new.#) AS replaced,
+        coalesce(sum(old.#), 0) AS sum_before, coalesce(sum(new.#), 0) AS sum_after
+    FROM step_0 old JOIN cleaned new USING (row_id)
+"""
+CLEANING_IMPACT = f"WITH {CLEANED} {each(_IMPACT, GREEN_MEASURES, 'UNION ALL')}"

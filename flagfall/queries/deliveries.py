@@ -26,6 +26,11 @@ def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_schemas(csv_lines(spark, data_dir))
 
 
+def resent_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each file is new and how much was sent before, which shows up files that came twice."""
+    return deliveries.resent_trips_by_file(csv_lines(spark, data_dir))
+
+
 def monthly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and median of every measure from month to month, to notice when a delivery changes."""
     return deliveries.monthly_profile(deliveries.delivered_trips(csv_lines(spark, data_dir)))

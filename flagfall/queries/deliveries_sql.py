@@ -61,3 +61,15 @@ SELECT pickup_month, count(*) AS trips, count(*) FILTER (NOT list_contains(came_
 FROM (SELECT *, strftime(lpep_pickup_datetime, '%Y-%m') AS pickup_month FROM history)
 GROUP BY ALL
 """
+
+RESENT_TRIPS_BY_FILE = f"""
+WITH {LINES}
+SELECT file_name, count(*) AS readable_lines, count(*) FILTER (overall = 1) AS new_trips,
+    count(*) FILTER (in_file > 1) AS repeated_in_file, count(*) FILTER (in_file = 1 AND overall > 1) AS from_other_file
+FROM (
+    SELECT file_name, row_number() OVER (PARTITION BY {TRIP_COLUMNS} ORDER BY line_id) AS overall,
+        row_number() OVER (PARTITION BY {TRIP_COLUMNS}, file_name ORDER BY line_id) AS in_file
+    FROM readable JOIN green_csv_lines USING (line_id)
+)
+GROUP BY ALL
+"""

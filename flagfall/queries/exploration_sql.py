@@ -7,7 +7,7 @@ _TEXTS = [field.name for field in GREEN_TRIP if field.dataType == TEXT]
 _TIMES = [field.name for field in GREEN_TRIP if field.dataType == TIME]
 _BY_NAME = " UNION ALL BY NAME "
 
-_GAPS = """'#' AS column_name, count(*) AS row_count, count(#) AS non_null, 100 * avg((# IS NULL)::INT) AS missing_pct"""
+_GAPS = "'#' AS column_name, count(*) AS row_count, count(#) AS non_null, 100 * avg((# IS NULL)::INT) AS missing_pct"
 _COMMONEST = "FROM green WHERE # IS NOT NULL GROUP BY # ORDER BY count(*) DESC, # LIMIT 1"
 _OF_TIME = f"SELECT 'timestamp_ntz' AS column_type, {_GAPS} FROM green"
 _OF_TEXT = f"""

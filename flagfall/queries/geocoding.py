@@ -26,6 +26,12 @@ def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.coverage_by_city(trips, known_coordinates(spark, data_dir), geocoder(spark, data_dir))
 
 
+def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list for mending the cache: locations without coordinates, and the spelling they may stand for."""
+    trips = green_trips(spark, data_dir)
+    return geocoding.unresolved_locations(trips, known_coordinates(spark, data_dir), geocoder(spark, data_dir))
+
+
 def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much longer than the straight line each route is, as a check on distances and coordinates."""
     trips = green_trips(spark, data_dir)

@@ -34,12 +34,13 @@ cached AS (
 ADD_COORDINATES = f"WITH {PLACES} FROM located"
 LOCATION_CACHE_UPSERT = f"WITH {PLACES} FROM places"
 
+_OUTCOME = """CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+    WHEN latitude = 360 AND longitude = 360 THEN 'unknown'
+    WHEN latitude = 0 AND longitude = 0 THEN 'failed' ELSE 'located' END"""
+
 GEOCODE_COVERAGE = f"""
 WITH {PLACES}
-SELECT split_part(location, ',', 1) AS city,
-    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
-        WHEN latitude = 360 AND longitude = 360 THEN 'unknown'
-        WHEN latitude = 0 AND longitude = 0 THEN 'failed' ELSE 'located' END AS outcome,
+SELECT split_part(location, ',', 1) AS city, {_OUTCOME} AS outcome,
     count(DISTINCT location) AS locations, count(*) FILTER (is_pickup) AS pickups,
     count(*) FILTER (NOT is_pickup) AS dropoffs
 FROM (
@@ -63,3 +64,17 @@ WHERE trip_distance > 0 AND pu_location <> do_location
     AND abs(do_latitude) <= 90 AND abs(do_longitude) <= 180 AND (do_latitude <> 0 OR do_longitude <> 0)
 GROUP BY pu_location, do_location
 """
+
+UNRESOLVED_LOCATIONS = rf"""
+WITH {PLACES}, used AS (
+    SELECT location, {_OUTCOME} AS outcome, count(*) AS trip_ends,
+        regexp_replace(lower(location), '[\s\pZ]', '', 'g') AS spelling
+    FROM (SELECT unnest([pu_location, do_location]) AS location FROM green_trips) JOIN places USING (location)
+    GROUP BY ALL
+)
+SELECT location, outcome, trip_ends, (
+    SELECT location FROM used WHERE spelling = u.spelling AND outcome = 'located'
+    ORDER BY trip_ends DESC, location LIMIT 1
+) AS suggestion
+FROM used u WHERE outcome IN ('failed', 'missing')
+"""

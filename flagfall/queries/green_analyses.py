@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.concurrency import together
 from flagfall.operators.encode import Indicators
 from flagfall.operators.geocode import locate
-from flagfall.operators.lookup import Lookup
-from flagfall.operators.ordering import with_row_index
+from flagfall.operators.ordering import row_index_of
 from flagfall.operators.rules import apply_rules, fit_rules
 from flagfall.plans import dashboard, green_analyses
 from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
@@ -14,15 +14,20 @@ from flagfall.plans.green_encoding import RANGES, fold_indicators, prepare_trips
 from flagfall.queries.inputs import MONTH, geocoder, green_trips, known_coordinates
 from flagfall.queries.jobs import FINISHED_COLUMNS
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE, ROW_ID
+from flagfall.sources.scratch import checkpoint
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty longest trips as the monthly job would load them. Only they are geocoded."""
-    trips = prepare_trips(green_trips(spark, data_dir), MONTH).trips
-    longest = Lookup.of(fold_indicators(green_analyses.longest_trips(trips)), [ROW_ID])
-    coordinates = locate(trip_locations(longest.frame), known_coordinates(spark, data_dir), geocoder(spark, data_dir))
-    indexed = longest.attach(with_row_index(trips.select(ROW_ID), ROW_ID)).dropna(subset=["position"])
-    return add_trip_coordinates(indexed, coordinates).select("position", *FINISHED_COLUMNS)
+    """The twenty longest trips as the monthly job would load them. Only they are encoded and geocoded."""
+    prepared = prepare_trips(green_trips(spark, data_dir), MONTH)
+    longest = checkpoint(green_analyses.longest_trips(prepared.cleaned)).frame
+    index, coordinates = together(
+        spark,
+        lambda: row_index_of(prepared.cleaned, ROW_ID, [row[ROW_ID] for row in longest.select(ROW_ID).collect()]),
+        lambda: locate(trip_locations(longest), known_coordinates(spark, data_dir), geocoder(spark, data_dir)),
+    )
+    finished = add_trip_coordinates(prepared.encoded(longest), coordinates).withColumn("index", index)
+    return fold_indicators(finished).select("position", *FINISHED_COLUMNS)
 
 
 def fare_by_payment_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.aggregates import least_squares
 from flagfall.operators.columns import rows_outside_month
+from flagfall.operators.tally import tally
 from flagfall.operators.until_stable import bounds_until_stable, line_until_stable
 from flagfall.plans import quality
 from flagfall.plans.green_cleaning import (
@@ -45,27 +46,28 @@ def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def extra_outliers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of rate and payment type that have unusual extras."""
     detector = EXTRA_REPAIR.detector
-    report = detector.report(green_trips(spark, data_dir)).where(F.col("outliers") > 0)
+    report = detector.report(tally(green_trips(spark, data_dir), detector.inputs)).where(F.col("outliers") > 0)
     return report.select(*detector.by, "outliers", F.col("row_count").alias("trip_count"), "outlier_pct")
 
 
 def trimmed_tip_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tip per payment type without the extreme tips."""
-    trips = green_trips(spark, data_dir)
-    means = TIP_REPAIR.inlier_means(trips.dropna(subset=["payment_type"]), TIP_REPAIR.detector.learn(trips))
+    counts = tally(green_trips(spark, data_dir), TIP_REPAIR.inputs)
+    means = TIP_REPAIR.inlier_means(counts.dropna(subset=["payment_type"]), TIP_REPAIR.detector.learn(counts))
     return means.toDF("payment_type", "tips", "mean_tip")
 
 
 def fare_distance_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of fare on distance, and how many fares lie far from it."""
-    report = FARE_REPAIR.detector.report(green_trips(spark, data_dir))
+    report = FARE_REPAIR.detector.report(tally(green_trips(spark, data_dir), FARE_REPAIR.inputs))
     return report.select("pairs", "slope", "intercept", "outliers", "outlier_pct")
 
 
 def fare_lines_by_rate_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare line per rate type, since flat and agreed fares don't follow the meter."""
     trips = absolute_fares(green_trips(spark, data_dir)).dropna(subset=["rate_type"])
-    return least_squares(trips, "fare_amount", "trip_distance", by=["rate_type"])
+    counts = tally(trips, ["rate_type", *FARE_REPAIR.inputs])
+    return least_squares(counts, "fare_amount", "trip_distance", by=["rate_type"])
 
 
 def outlier_bounds_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

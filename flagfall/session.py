@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile larger methods; Spark's per-operator code is then the faster choice.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint small lookups in every batch; let Spark drop the unused ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than building the expression.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
 from flagfall.functions.calendar import parse_time
-from flagfall.functions.csv_text import is_missing
-from flagfall.functions.names import col, cols
+from flagfall.functions.csv_text import NO_EVIDENCE, inferred_type, is_missing
+from flagfall.functions.names import col, cols, quoted
 from flagfall.operators.columns import columns_of_type, nan_to_null, normalize_names
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import BEFORE, with_running_total
+from flagfall.operators.reshape import cells
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import CSV_DIALECT, Csv
 from flagfall.sources.scratch import materialize
@@ -31,8 +32,7 @@ def read_csv(
     job. ``row_id`` names an order key, taken from the files if they have it and else numbered from 1.
     Pass ``multi_line`` if fields hold line breaks; such files can't be split between tasks.
     """
-    raw = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, mode="FAILFAST")
-    text = normalize_names(raw.select("*", *_origin()))
+    text = normalize_names(_read_text_fields(spark, path, multi_line).select("*", *_origin()))
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
     typed = [_strictly_typed(col(field.name), field.dataType).alias(field.name) for field in schema]
@@ -44,6 +44,14 @@ def read_csv(
     return numbered.select(F.col("_overall").alias(row_id), *cols(schema.names))
 
 
+def infer_csv_schema(spark: SparkSession, path: str, multi_line: bool = False) -> StructType:
+    """A schema for :func:`read_csv`, from one pass over all the values: bigint, double or string columns."""
+    text = normalize_names(_read_text_fields(spark, path, multi_line))
+    fields = cells(text, text.columns).fillna({"value": ""})
+    types = dict(fields.groupBy("column_name").agg(inferred_type(F.col("value"))).collect())
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {types.get(name, NO_EVIDENCE)}" for name in text.columns))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of text files: ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
     lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("file_name"), *_origin())
@@ -71,6 +79,10 @@ class CsvExport:
         return self.dataset.read()
 
 
+def _read_text_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, mode="FAILFAST")
+
+
 def _strictly_typed(field: Column, data_type: DataType) -> Column:
     text = F.when(~is_missing(field), field)
     if data_type == StringType():

@@ -60,31 +60,20 @@ def count_lines_by_file(lines: DataFrame, schema: StructType) -> DataFrame:
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """One row per file and header field: its raw and normal name, its gaps and the type its values suggest.
 
-    A column is ``bigint`` if it holds whole numbers only, ``double`` if it also has fractions or gaps, and
-    otherwise ``string``. Lines that are badly quoted or differ from their header in width say nothing.
+    Lines that are badly quoted or differ from their header in width say nothing.
     """
-    lines = lines.where(csv_text.is_well_quoted(F.col("line_text")))
+    well_quoted = csv_text.is_well_quoted(F.col("line_text"))
     headers = (
-        lines.where(F.col("line_no") == HEADER_LINE)
+        lines.where((F.col("line_no") == HEADER_LINE) & well_quoted)
         .groupBy("file_name")
         .agg(F.min_by("line_text", "line_id").alias("line_text"))
     )
     place = ["file_name", "width", "position"]
     field = F.col("field")
-    missing = csv_text.is_missing(field)
     evidence = (
-        _fields(lines.where(F.col("line_no") > HEADER_LINE))
+        _fields(lines.where((F.col("line_no") > HEADER_LINE) & well_quoted))
         .groupBy(place)
-        .agg(
-            F.count_if(missing).alias("missing"),
-            F.bool_or(~missing & ~csv_text.is_number(field)).alias("has_text"),
-            F.bool_or(field.contains(".")).alias("has_fraction"),
-        )
-    )
-    inferred_type = (
-        F.when(F.col("has_text"), "string")
-        .when((F.col("missing") == 0) & ~F.col("has_fraction"), "bigint")
-        .otherwise("double")
+        .agg(F.count_if(csv_text.is_missing(field)).alias("missing"), csv_text.inferred_type(field).alias("type"))
     )
     return (
         _fields(headers)
@@ -95,7 +84,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             csv_text.undouble_quotes(field).alias("raw_name"),
             normal_name_of(csv_text.undouble_quotes(field)).alias("column_name"),
             F.coalesce("missing", F.lit(0)).alias("missing"),
-            inferred_type.alias("inferred_type"),
+            F.coalesce("type", F.lit(csv_text.NO_EVIDENCE)).alias("inferred_type"),
         )
     )
 

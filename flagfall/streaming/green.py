@@ -35,6 +35,7 @@ class CsvIngestStream(StreamJob):
     """Sort arriving CSV lines into typed ``trips`` and a ``quarantine``, with running ``counts`` per file."""
 
     input_schema = CSV_LINES
+    state_partitions = 8
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
@@ -87,6 +88,7 @@ class RouteCountsStream(StreamJob):
     """Keep one month's running count, mean tip and total, and latest pickup of every route."""
 
     input_schema = GREEN_TRIPS
+    state_partitions = 64
 
     def __init__(self, spark: SparkSession, output_path: str, month: Month):
         super().__init__(spark, output_path)
@@ -113,6 +115,7 @@ class DailyQualityStream(StreamJob):
     """Keep a count of the known defects per pickup day. A late row updates its own day."""
 
     input_schema = GREEN_TRIPS
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)

@@ -3,7 +3,10 @@
 None of the jobs sets a watermark. Trips arrive days late and are resent at any time, and every one counts.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +16,9 @@ from flagfall.operators.columns import nan_to_null
 from flagfall.sources.literal import literal_table
 
 BYTES_PER_BATCH = 256 * 2**30
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -31,6 +37,9 @@ class StreamJob(ABC):
 
     input_schema: StructType
 
+    # Every batch commits one state file per shuffle partition, so jobs that keep few keys ask for few.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
         self.output_path = output_path
@@ -43,14 +52,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it stands."""
 
-    def start(self, input_path: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
+    def start(
+        self, input_path: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> list[StreamingQuery]:
         """Process what has arrived and stop, or with an interval such as ``"1 minute"``, keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         arriving = read_stream(self.spark, input_path, self.input_schema, files_per_batch)
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.output_path}/checkpoints/{name}").start()
-            for name, writer in self.writers(arriving).items()
-        ]
+        with _at_most_partitions(self.spark, self.state_partitions):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.output_path}/checkpoints/{name}")
+                for name, writer in self.writers(arriving).items()
+            ]
 
     def run(self, input_path: str, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """Start, wait for the end, and return the result. If one of the queries fails, all are stopped."""
@@ -67,3 +79,15 @@ class StreamJob(ABC):
     def no_input(self) -> DataFrame:
         """An empty table like the input, from which the schemas of the outputs follow."""
         return literal_table(self.spark, [], self.input_schema)
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session gets its own value back after."""
+    with _starting:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from flagfall.operators import lookup, ordering
+from flagfall.operators import lookup, ordering, tally
 from flagfall.session import build_session
 from tests import samples
 
@@ -55,6 +55,7 @@ def large_scale(monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_KEY_AND_TASK", 20)
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 7)
     monkeypatch.setattr(ordering, "INDEX_BLOCK_BITS", 3)
+    monkeypatch.setattr(tally, "ROWS_FOR_ONE_TASK", 0)
 
 
 @pytest.fixture(params=["small_scale", "large_scale"])

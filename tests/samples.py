@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flagfall.plans.green_cleaning import CHARGES
 from flagfall.sources import schemas
 from flagfall.sources.literal import literal_table
 from flagfall.sources.tables import SCHEMAS, table_path
@@ -21,7 +22,7 @@ HEADER = ",".join(name.replace("_", " ").title() for name in schemas.GREEN_COLUM
 PLACES = [
     *("Ashby,Mill", "Ashby,Quay", "Bexley,Park", "Bexley,Docks", "ashby,mill", "Ashby,Mill ", " Ashby,Quay"),
     *("Unknown,Unknown", "Bexley,UNKNOWN", "Nowhere", ",Edge", "", "NA", "A,B,C", 'The "Old" Pier,Gate #4'),
-    *("Back\\slash,\\", "Two\nlines,Up\r\nDown", "Café,Row", "Café,Row", "～,Wide", "\U0001f695,Rank"),
+    *("Back\\slash,\\", "Two\nlines,Up\r\nDown", "Café,Row", "Cafe\u0301,Row", "\uff5e,Wide", "\U0001f695,Rank"),
 ]
 
 
@@ -76,7 +77,8 @@ def reply_body(latitude, longitude):
 
 def frame(spark, name, records):
     """Records as a DataFrame with the schema of the named input table."""
-    return literal_table(spark, [[record[column] for column in SCHEMAS[name].names] for record in records], SCHEMAS[name])
+    schema = SCHEMAS[name]
+    return literal_table(spark, [[record[column] for column in schema.names] for record in records], schema)
 
 
 def write_data_dir(folder, **tables):
@@ -125,13 +127,13 @@ def awkward_trips(count, seed):
             payment_type=mostly("Credit card" if by_card else "Cash", "Uknown", "Unknown", "CASH", "Dispute"),
             trip_type=mostly("Street-hail", "Dispatch", "DISPATCH", "Unknown"),
         )
-        charges = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge")
-        trip["total_amount"] = round(sum(trip[name] or 0 for name in charges) + mostly(0, 0.01), 2)
+        trip["total_amount"] = round(sum(trip[name] or 0 for name in CHARGES) + mostly(0, 0.01), 2)
         for name in schemas.GREEN_COLUMNS:
             if chance.random() < 0.03:
                 trip[name] = chance.choice([None, math.nan]) if name in schemas.GREEN_MEASURES else None
-        refund = {name: -trip[name] for name in (*charges, "total_amount") if trip[name] is not None}
-        trips += [trip, *mostly([], [trip], [trip | refund], [trip | {"tip_amount": 2.25}], [trip | {"extra": math.nan}])]
+        refund = {name: -trip[name] for name in (*CHARGES, "total_amount") if trip[name] is not None}
+        resent = mostly([], [trip], [trip | refund], [trip | {"tip_amount": 2.25}], [trip | {"extra": math.nan}])
+        trips += [trip, *resent]
     trips += [green_trip(0)] * (count - len(trips))
     chance.shuffle(trips)
     row_ids = [-(2**63), -5, 2**63 - 1, *chance.sample(range(count * 3), count - 3)]
@@ -162,6 +164,11 @@ def awkward_lines():
     return as_lines(files) + [line | {"line_id": 10_000 + i} for i, line in enumerate(extra)]
 
 
+def numbered_backwards(schema, rows):
+    """Records with rising ids, stored last first so that file order can't stand in for the id."""
+    return [dict(zip(schema.names, (i, *row))) for i, row in enumerate(rows)][::-1]
+
+
 def awkward_tables():
     cache = [
         *(("Ashby,Mill", 33.5, -41.5), ("Ashby,Mill", 1.0, 1.0), ("ashby,mill", 33.5, -41.5), ("Nowhere", 0.0, 0.0)),
@@ -180,18 +187,18 @@ def awkward_tables():
         ("Ashby,Mill ", 200, reply_body("33.9", -41.9)),
         (" Ashby,Quay", 200, reply_body(33.9, -41.9)[:-3]),
         ("Café,Row", 200, reply_body(33.9, -41.9) + " trailing"),
-        ("Café,Row", None, reply_body(33.9, -41.9)),
+        ("Cafe\u0301,Row", None, reply_body(33.9, -41.9)),
         ("Two\nlines,Up\r\nDown", 200, "\n" + reply_body(-33.9, 138.1) + "\n"),
         ("Back\\slash,\\", 200, "<html></html>"),
-        ("～,Wide", 200, None),
+        ("\uff5e,Wide", 200, None),
         (None, 200, reply_body(1.0, 1.0)),
     ]
     return {
         "green_trips": awkward_trips(900, seed=0),
         "yellow_trips": [as_yellow(trip) for trip in awkward_trips(600, seed=1)],
         "green_csv_lines": awkward_lines(),
-        "location_cache": [dict(zip(schemas.LOCATION_CACHE.names, (i, *row))) for i, row in enumerate(cache)][::-1],
-        "geocoder_replies": [dict(zip(schemas.GEOCODER_REPLIES.names, (i, *row))) for i, row in enumerate(replies)][::-1],
+        "location_cache": numbered_backwards(schemas.LOCATION_CACHE, cache),
+        "geocoder_replies": numbered_backwards(schemas.GEOCODER_REPLIES, replies),
     }
 
 

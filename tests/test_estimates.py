@@ -11,6 +11,7 @@ from flagfall.plans.fare_model import FareModel, evaluate_fare_model
 from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.queries import estimates
 from flagfall.queries.inputs import MONTH
+from flagfall.sources.schemas import ROUTE
 from flagfall.sources.tables import read_table, table_path
 from tests.samples import frame, green_trip
 
@@ -61,7 +62,7 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 
 def test_frequent_routes_are_those_over_the_share(spark, data_dir):
-    counts = pd.concat([fleet(data_dir, name)[["pu_location", "do_location"]] for name in ("green", "yellow")]).value_counts()
+    counts = pd.concat([fleet(data_dir, name)[list(ROUTE)] for name in ("green", "yellow")]).value_counts()
     found = {(start, end): trips for start, end, trips in estimates.approx_frequent_routes(spark, data_dir).collect()}
     assert found == counts[counts >= 0.002 * counts.sum()].to_dict()
 
@@ -77,7 +78,8 @@ def test_the_fare_model_beats_the_plain_line(spark, data_dir):
     assert sorted(predicted["row_id"]) == sorted(later["row_id"])
     assert np.isfinite(predicted["predicted_fare"]).all()
     line = np.polyval(np.polyfit(earlier["trip_distance"], earlier["fare_amount"], 1), later["trip_distance"])
-    assert (predicted["predicted_fare"] - predicted["fare_amount"]).abs().mean() < (line - later["fare_amount"]).abs().mean()
+    line_error = (line - later["fare_amount"]).abs().mean()
+    assert (predicted["predicted_fare"] - predicted["fare_amount"]).abs().mean() < line_error
 
 
 def test_the_fare_model_recovers_tariffs_despite_gross_errors(spark):
@@ -85,7 +87,8 @@ def test_the_fare_model_recovers_tariffs_despite_gross_errors(spark):
 
     def trip(row_id, rate_type, miles, minutes, fare):
         dropoff = None if minutes is None else start + timedelta(minutes=minutes)
-        return green_trip(row_id, rate_type=rate_type, trip_distance=miles, lpep_dropoff_datetime=dropoff, fare_amount=fare)
+        readings = {"trip_distance": miles, "lpep_dropoff_datetime": dropoff}
+        return green_trip(row_id, rate_type=rate_type, fare_amount=fare, **readings)
 
     readings = [(chance.uniform(1, 9), chance.randint(10, 40)) for _ in range(200)]
     trips = [trip(0, "Metered", miles, minutes, 3 + 2 * miles + 0.5 * minutes) for miles, minutes in readings]
@@ -95,7 +98,8 @@ def test_the_fare_model_recovers_tariffs_despite_gross_errors(spark):
 
     asked = [trip(1, "Metered", 4.0, 20, None), trip(2, "Flat", 4.0, 20, None), trip(3, "Unseen", 4.0, 20, None)]
     asked += [trip(4, None, 4.0, None, None), trip(5, "Metered", 1e300, 18, None)]
-    fares = [row.predicted_fare for row in model.predict(frame(spark, "green_trips", asked)).orderBy("row_id").collect()]
+    predicted = model.predict(frame(spark, "green_trips", asked)).orderBy("row_id")
+    fares = [row.predicted_fare for row in predicted.collect()]
     assert fares == pytest.approx([21, 46, 21, 20, 20], abs=0.2)
 
 

@@ -78,7 +78,8 @@ def test_month_in_finds_the_first_real_month(evaluate):
 
 @pytest.mark.parametrize("text", ["2018-11-31 10:00:00", "2018-11-05", "05/11/2018 10:00:00"])
 def test_parse_time_fails_on_anything_but_a_full_real_time(evaluate, text):
-    assert evaluate(["2018-11-04 00:30:00", None], "string", calendar.parse_time) == [datetime(2018, 11, 4, 0, 30), None]
+    parsed = evaluate(["2018-11-04 00:30:00", None], "string", calendar.parse_time)
+    assert parsed == [datetime(2018, 11, 4, 0, 30), None]
     with pytest.raises(PySparkException, match="Not a time"):
         evaluate([text], "string", calendar.parse_time)
 

@@ -11,8 +11,9 @@ from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.folders import Folder
 from flagfall.sources.geocoders import http_geocoder
 from flagfall.sources.literal import literal_table
+from flagfall.sources.schemas import LOCATION_CACHE
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import frame, reply_body
+from tests.samples import reply_body
 from tests.stops import stop_at
 
 ODD_NAME = "Café & Bar,Pier #4?"
@@ -53,7 +54,7 @@ def locations(spark, *names):
 
 
 def test_each_new_location_is_asked_for_once(spark, new_cache, requests_log):
-    inherited = frame(spark, "location_cache", [{"entry_id": 1, "location": "Failed", "latitude": 0.0, "longitude": 0.0}])
+    inherited = literal_table(spark, [(1, "Failed", 0.0, 0.0)], LOCATION_CACHE)
     wanted = locations(spark, ODD_NAME, "Refused", "Failed", "Far,UNKNOWN")
     located = new_cache(inherited).update(wanted)
     expected = [(ODD_NAME, 33.5, -41.5), ("Refused", 0, 0), ("Failed", 0, 0), ("Far,UNKNOWN", 360, 360)]

@@ -49,7 +49,8 @@ def test_the_green_job_resumes_and_then_skips_its_work(spark, awkward_dir, tmp_p
     audit = audit.toDF("seq", "column_name", "original_value", "imputed_value")
     assert_matches_sql(audit.withColumn("seq", audit.seq.cast("int")), jobs_sql.GREEN_AUDIT_LOOKUP, awkward_dir)
     (lookup_file,) = tmp_path.glob("audit_lookup/version=2/*.csv")
-    assert lookup_file.read_text().startswith("Column name,Original value,Imputed value\ncongestion_surcharge,NaN,0.0\n")
+    first_lines = lookup_file.read_text().splitlines()[:2]
+    assert first_lines == ["Column name,Original value,Imputed value", "congestion_surcharge,NaN,0.0"]
 
     assert_matches_sql(green_analyses.fare_by_payment(loaded), green_analyses_sql.FARE_BY_PAYMENT_LABEL, awkward_dir)
     assert_matches_sql(green_analyses.longest_trip_type(loaded), green_analyses_sql.LONGEST_TRIP_TYPE, awkward_dir)
@@ -86,7 +87,8 @@ def test_the_yellow_job_resumes_and_its_code_book_decodes_it(spark, awkward_dir,
     assert_matches_sql(encoded, yellow_sql.YELLOW_BATCH_JOB, awkward_dir)
     assert_matches_sql(job().missing_report.read(), yellow_sql.YELLOW_MISSING_REPORT, awkward_dir)
     kept = encoded.count()
-    assert_same_rows(rows_of(job().repeats_report.read()), [("before", 600, kept, 600 - kept), ("after", kept, kept, 0)])
+    repeats = [("before", 600, kept, 600 - kept), ("after", kept, kept, 0)]
+    assert_same_rows(rows_of(job().repeats_report.read()), repeats)
 
     cleaned, book = job().cleaned_trips(), job().code_book
     assert not any("column_name" in file.read_text() for file in Path(book.folders()[0]).glob("*.csv"))

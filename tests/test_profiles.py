@@ -74,7 +74,8 @@ def refit_by_hand(x, y, limit):
         slope, at_centre = np.polyfit(x[~flags] - centre, y[~flags], 1).tolist()
         expected = slope * (x - centre) + at_centre
         flags, before = (expected > 0) & (abs(y - expected) > 0.8 * expected), flags
-        history.append((len(history) + 1, slope, float(at_centre - slope * centre), flags.sum(), (flags != before).sum()))
+        intercept = float(at_centre - slope * centre)
+        history.append((len(history) + 1, slope, intercept, flags.sum(), (flags != before).sum()))
         if (flags == before).all():
             break
     return history

@@ -32,7 +32,8 @@ class TestEveryQuery:
 
 
 @pytest.mark.parametrize(
-    "name", ["green_batch_job", "yellow_batch_job", "green_exploration_report", "yellow_weekend_routes", "late_trip_merge"]
+    "name",
+    ["green_batch_job", "yellow_batch_job", "green_exploration_report", "yellow_weekend_routes", "late_trip_merge"],
 )
 def test_results_are_the_same_when_nothing_is_small(spark, awkward_dir, large_scale, name):
     query, sql = QUERIES[name]

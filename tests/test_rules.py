@@ -73,7 +73,8 @@ def test_gaps_and_outliers_take_the_mean_of_their_own_group(outcome):
 
 
 def test_only_a_positive_prediction_can_flag_a_fare(spark):
-    table = literal_table(spark, [(19.0, 10.0), (17.0, 10.0), (5.0, 0.0), (100.0, -1.0), (None, 1.0)], "y double, x double")
+    rows = [(19.0, 10.0), (17.0, 10.0), (5.0, 0.0), (100.0, -1.0), (None, 1.0)]
+    table = literal_table(spark, rows, "y double, x double")
     flags = table.select(FarFromLine("y", "x", 0.8).is_outlier(Statistics.of(slope=1.0, intercept=0.0)))
     assert [flag for (flag,) in flags.collect()] == [True, False, False, False, False]
 
@@ -117,15 +118,17 @@ def test_free_text_is_refused_for_indicators(spark):
 
 
 def test_shared_labels_follow_code_points(spark, either_scale):
-    places = ["b", "a", "c", "B", "～", "\U0001f695", "", "a ", "é"]
-    table = literal_table(spark, [(place, None) for place in places[:5]] + [("a", p) for p in places], "x string, y string")
+    places = ["b", "a", "c", "B", "\uff5e", "\U0001f695", "", "a ", "é"]
+    rows = [(place, None) for place in places[:5]] + [("a", place) for place in places]
+    table = literal_table(spark, rows, "x string, y string")
     labelled = encode.SharedLabels.fit(table, ["x", "y"]).apply(table, ["x", "y"])
     code = {place: i for i, place in enumerate(sorted(places))}
     assert_same_rows(rows_of(labelled), [(x, y, code[x], code.get(y)) for x, y in rows_of(table)])
 
 
 def test_frequency_codes_put_the_commonest_first_and_decode_again(spark, either_scale):
-    table = literal_table(spark, [(1, "b", "z"), (2, "a", "z"), (3, "c", "z"), (4, "c", "a")], "i int, x string, y string")
+    rows = [(1, "b", "z"), (2, "a", "z"), (3, "c", "z"), (4, "c", "a")]
+    table = literal_table(spark, rows, "i int, x string, y string")
     codes = encode.FrequencyCodes.fit(table, ["x", "y"])
     assert_same_rows(rows_of(codes.encode(table)), [(1, 2, 0), (2, 1, 0), (3, 0, 0), (4, 0, 1)])
     assert_same_rows(rows_of(codes.decode(codes.encode(table))), rows_of(table))

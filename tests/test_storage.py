@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.sources import scratch
-from flagfall.sources.csv_files import CsvExport, read_csv, read_lines
+from flagfall.sources.csv_files import CsvExport, infer_csv_schema, read_csv, read_lines
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.folders import Folder, NewFolder
 from flagfall.sources.formats import Csv
@@ -63,7 +62,7 @@ def test_partitions_are_added_replaced_and_read_on_their_own(spark, tmp_path):
 
 
 def test_csv_keeps_every_short_text_and_other_readers_agree(spark, tmp_path):
-    characters = 'a",\\ \n\r\0#\t﻿'
+    characters = 'a",\\ \n\r\0#\t\ufeff'
     texts = ["".join(parts) for length in range(4) for parts in itertools.product(characters, repeat=length)]
     rows = [(text, i, text) for i, text in enumerate([*texts, None, "NA", "NaN", "None"])]
     dataset = Dataset(spark, str(tmp_path), Csv(rows_per_file=100))
@@ -96,6 +95,13 @@ def test_delivered_csv_is_matched_by_normalised_names(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("unused double")).collect()
 
 
+def test_column_types_can_be_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Whole No.,With Gap,Fraction,Price,Empty\n1,2,3,4,\n-5,NA,0.5,$7,\n")
+    schema = infer_csv_schema(spark, str(tmp_path))
+    assert schema.simpleString() == "struct<whole_no.:bigint,with_gap:double,fraction:double,price:string,empty:double>"
+    assert rows_of(read_csv(spark, str(tmp_path), schema)) == [(1, 2, 3, "4", None), (-5, None, 0.5, "$7", None)]
+
+
 def test_rows_and_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, either_scale):
     files = {"a.csv": range(40), "b.csv": range(40, 900), "c.csv": range(0)}
     for name, values in files.items():

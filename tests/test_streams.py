@@ -67,8 +67,10 @@ def test_daily_quality(spark, awkward_dir, feed):
 def test_geocoding(spark, awkward_dir, feed):
     cache = new_cache(spark, awkward_dir)
     job = feed("green_trips", lambda output: green.GeocodingStream(spark, output, cache))
-    assert_matches_sql(job.result().select("row_id", *TRIP_COORDINATES), streams_sql.STREAM_ADD_COORDINATES, awkward_dir)
-    assert_matches_sql(cache.read(), f"SELECT * EXCLUDE (is_new) FROM ({geocoding_sql.LOCATION_CACHE_UPSERT})", awkward_dir)
+    located = job.result().select("row_id", *TRIP_COORDINATES)
+    assert_matches_sql(located, streams_sql.STREAM_ADD_COORDINATES, awkward_dir)
+    entries = f"SELECT * EXCLUDE (is_new) FROM ({geocoding_sql.LOCATION_CACHE_UPSERT})"
+    assert_matches_sql(cache.read(), entries, awkward_dir)
 
 
 def test_fare_alerts_keep_their_first_line(spark, awkward_dir, feed):
@@ -100,4 +102,5 @@ def test_a_running_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches_sql(job.result().select("row_id", *TRIP_COORDINATES), streams_sql.STREAM_ADD_COORDINATES, awkward_dir)
+    located = job.result().select("row_id", *TRIP_COORDINATES)
+    assert_matches_sql(located, streams_sql.STREAM_ADD_COORDINATES, awkward_dir)

@@ -14,6 +14,7 @@ from flagfall.functions.calendar import Month
 from flagfall.operators import aggregates, columns, duplicates, lookup, ordering
 from flagfall.operators.impute import fill_numbers, fill_text
 from flagfall.operators.lookup import Lookup
+from flagfall.operators.tally import tallies, tally
 from flagfall.sources.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -56,7 +57,8 @@ def test_text_that_mentions_unknown_becomes_unknown(spark):
 
 
 def test_repeats_keep_their_lowest_order_key(spark):
-    table = literal_table(spark, [(3, None, 0.0), (1, None, -0.0), (2, "a", 0.0), (4, "A", 0.0)], "id int, t string, n double")
+    rows = [(3, None, 0.0), (1, None, -0.0), (2, "a", 0.0), (4, "A", 0.0)]
+    table = literal_table(spark, rows, "id int, t string, n double")
     assert_same_rows(rows_of(duplicates.drop_repeats(table, "id")), [(1, None, 0.0), (2, "a", 0.0), (4, "A", 0.0)])
     assert rows_of(duplicates.count_repeats(table, ["t", "n"])) == [(4, 3, 1)]
 
@@ -120,17 +122,27 @@ def test_tied_rows_share_a_rank(spark, either_scale):
     assert_same_rows(rows_of(ranked), [(i, n, 1 + sum(other > n for _, other in rows)) for i, n in rows])
 
 
+def test_tallies_of_one_pass_keep_real_nulls_apart(spark, either_scale):
+    rows = [("a", None, 1), ("a", None, None), (None, 2.0, None)]
+    table = literal_table(spark, rows, "t string, `d.x` double, i int")
+    pairs, texts, numbers = tallies(table, [["t", "d.x"], ["t"], ["i"]])
+    assert texts is pairs
+    assert_same_rows(rows_of(pairs), [(None, "a", 2), (2.0, None, 1)])
+    assert_same_rows(rows_of(numbers), [(1, 1), (None, 2)])
+
+
 def test_quantiles_and_modes_are_exact(spark, either_scale):
     chance = random.Random(1)
-    groups = {size: [chance.choice([0.5, round(chance.gauss(0, 3), 1)]) for _ in range(size)] for size in (1, 2, 5, 200)}
+    groups = {n: [chance.choice([0.5, round(chance.gauss(0, 3), 1)]) for _ in range(n)] for n in (1, 2, 5, 200)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
-    table = literal_table(spark, rows, "g int, v double")
+    counts = tally(literal_table(spark, rows, "g int, v double"), ["g", "v"])
     fractions = {"least": 0.0, "q25": 0.25, "q50": 0.5, "q90": 0.9, "greatest": 1.0}
 
-    found = aggregates.quantiles(aggregates.count_values(table, "v", ["g"]), "v", fractions, ["g"])
-    assert_same_rows(rows_of(found), [(g, *np.quantile(vs, list(fractions.values())).tolist()) for g, vs in groups.items()])
+    found = aggregates.quantiles(counts, "v", fractions, ["g"])
+    expected = [(g, *np.quantile(values, list(fractions.values())).tolist()) for g, values in groups.items()]
+    assert_same_rows(rows_of(found), expected)
     modes = [(g, Counter(sorted(values)).most_common(1)[0][0]) for g, values in groups.items()]
-    assert_same_rows(rows_of(aggregates.mode(table, "v", ["g"])), modes)
+    assert_same_rows(rows_of(aggregates.mode(counts, "v", ["g"])), modes)
 
 
 def test_weighted_plane_matches_numpy(spark):
