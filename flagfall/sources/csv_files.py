@@ -14,7 +14,7 @@ from flagfall.functions.names import col, cols, quoted
 from flagfall.operators.columns import columns_of_type, nan_to_null, normalize_names
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import BEFORE, with_running_total
-from flagfall.operators.reshape import cells
+from flagfall.operators.reshape import cells, split_generated_code
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import CSV_DIALECT, Csv
 from flagfall.sources.scratch import materialize
@@ -35,6 +35,8 @@ def read_csv(
     text = normalize_names(_read_text_fields(spark, path, multi_line).select("*", *_origin()))
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
+    present = {name: F.when(~is_missing(col(name)), col(name)) for name in schema.names}
+    text = split_generated_code(text.withColumns(present))
     typed = [_strictly_typed(col(field.name), field.dataType).alias(field.name) for field in schema]
     if row_id is None:
         return text.select(typed)
@@ -83,8 +85,7 @@ def _read_text_fields(spark: SparkSession, path: str, multi_line: bool) -> DataF
     return spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, mode="FAILFAST")
 
 
-def _strictly_typed(field: Column, data_type: DataType) -> Column:
-    text = F.when(~is_missing(field), field)
+def _strictly_typed(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return text
     if data_type == TimestampNTZType():

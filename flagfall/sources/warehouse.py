@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.sources.folders import Folder
+
 
 class Warehouse(ABC):
     @abstractmethod
@@ -41,7 +43,7 @@ class CatalogWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
         self.spark = spark
-        self.path = path
+        self.path = Folder(spark, path).path
         self.prefix = prefix
 
     def has(self, name: str) -> bool:

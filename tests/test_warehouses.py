@@ -1,5 +1,6 @@
 """Loading named tables. The database is a stand-in that records what it is asked; its login is made up."""
 
+import os
 from contextlib import nullcontext
 from unittest.mock import MagicMock
 
@@ -17,6 +18,12 @@ def test_an_existing_table_is_left_alone(spark, tmp_path):
     assert spark.sql("SELECT count(*) FROM loaded_once").first()[0] == 3
 
 
+def test_tables_can_be_kept_under_a_relative_path(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, os.path.relpath(tmp_path / "with space"))
+    warehouse.load_if_absent("loaded_nearby", lambda: spark.range(3))
+    assert warehouse.read("loaded_nearby").count() == 3
+
+
 def test_a_stopped_load_leaves_no_table(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, str(tmp_path))
     with stop_at(Catalog, "createTable"):
