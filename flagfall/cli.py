@@ -218,15 +218,15 @@ def _cache(spark: SparkSession, args: Namespace) -> CoordinateCache:
 
 def _warehouse_options(options: ArgumentParser) -> None:
     options.add_argument("--jdbc-url", help="load into this database instead of Spark's catalog")
-    options.add_argument("--jdbc-user-env", metavar="NAME", help="the environment variable with the user name")
+    options.add_argument("--jdbc-options", nargs="+", default=[], metavar="KEY=VALUE", help="Spark's JDBC options")
     options.add_argument("--jdbc-password-env", metavar="NAME", help="the environment variable with the password")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.jdbc_url:
         return CatalogWarehouse(spark, f"{args.output}/tables")
-    login = _secret("user", args.jdbc_user_env) | _secret("password", args.jdbc_password_env)
-    return JdbcWarehouse(spark, args.jdbc_url, login)
+    options = dict(option.split("=", 1) for option in args.jdbc_options)
+    return JdbcWarehouse(spark, args.jdbc_url, options | _secret("password", args.jdbc_password_env))
 
 
 def _secret(option: str, variable: str | None) -> dict[str, str]:

@@ -27,10 +27,10 @@ def read_csv(
 ) -> DataFrame:
     """CSV files with a header, as the columns of ``schema``.
 
-    Header names are normalised before they are matched, and all files must have the first file's column
-    order. Empty fields, ``NA`` and ``NaN`` are null; any other value that doesn't fit its type fails the
-    job. ``row_id`` names an order key, taken from the files if they have it and else numbered from 1.
-    Pass ``multi_line`` if fields hold line breaks; such files can't be split between tasks.
+    Header names are normalised before they are matched, and the files' headers may differ only in case.
+    Empty fields, ``NA`` and ``NaN`` are null; any other value that doesn't fit its type fails the job.
+    ``row_id`` names an order key, taken from the files if they have it and else numbered from 1. Pass
+    ``multi_line`` if fields hold line breaks; such files can't be split between tasks.
     """
     text = normalize_names(_read_text_fields(spark, path, multi_line).select("*", *_origin()))
     if absent := [name for name in schema.names if name not in text.columns]:
@@ -82,7 +82,8 @@ class CsvExport:
 
 
 def _read_text_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    return spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT)
+    return reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line, mode="FAILFAST")
 
 
 def _strictly_typed(text: Column, data_type: DataType) -> Column:

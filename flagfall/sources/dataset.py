@@ -6,6 +6,8 @@ adding a manifest that names the folders now in force. A version without a manif
 """
 
 import json
+import re
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -14,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from flagfall.functions.names import cols
 from flagfall.sources.folders import Folder, NewFolder
-from flagfall.sources.formats import Csv, Parquet
+from flagfall.sources.formats import FileFormat, Parquet, format_from_json, format_to_json
 from flagfall.sources.literal import literal_table
 
 MANIFEST = "_manifest.json"
 VERSION = "version="
+FOLDERS_PER_PARTITION = 100
 
 
 class Dataset:
@@ -26,22 +29,26 @@ class Dataset:
 
     ``partition_by`` names a text column with plain values, such as a month, by which rows are filed. With a
     ``schema``, a dataset that was never written reads as empty. ``notes`` passed to a write are committed
-    together with its rows. Replaced versions are removed if this same object wrote them; those of earlier
-    runs stay in place and are no longer read.
+    together with its rows.
+
+    Replaced versions that this same object wrote are removed, except the newest ``keep_replaced``, which
+    readers may still be using. Those of earlier runs stay in place and are no longer read.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        file_format: Parquet | Csv = Parquet(),
+        file_format: FileFormat = Parquet(),
         partition_by: str | None = None,
         schema: StructType | None = None,
+        keep_replaced: int = 0,
     ):
         self.spark = spark
         self.file_format = file_format
         self.partition_by = partition_by
         self.schema = schema
+        self.keep_replaced = keep_replaced
         self._root = Folder(spark, path)
         self._own_versions: dict[str, NewFolder] = {}
 
@@ -61,7 +68,7 @@ class Dataset:
         return {_partition_of(folder) for folder in self.folders()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, with the schema they were written with; optionally some partitions only."""
+        """The current rows, in the format and schema they were written in; optionally some partitions only."""
         manifest = self._manifest()
         schema = StructType.fromJson(manifest["schema"]) if manifest else self.schema
         if schema is None:
@@ -72,7 +79,7 @@ class Dataset:
         reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", self._root.path)
-        rows = self.file_format.read(reader, [f"{self._root.path}/{folder}" for folder in folders])
+        rows = format_from_json(manifest["format"]).read(reader, [f"{self._root.path}/{folder}" for folder in folders])
         return rows.select(cols(schema.names)) if self.partition_by else rows
 
     def write(self, df: DataFrame, **notes: Any) -> None:
@@ -90,6 +97,12 @@ class Dataset:
         """Add rows, and in the same step withdraw the earlier rows of the partitions in ``replacing``."""
         self._commit(df, lambda folder: _partition_of(folder) not in replacing, notes)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over :data:`FOLDERS_PER_PARTITION` folders."""
+        folders = Counter(map(_partition_of, self.folders()))
+        if scattered := [partition for partition, count in folders.items() if count >= FOLDERS_PER_PARTITION]:
+            self.append(self.read(scattered), replacing=scattered)
+
     def _commit(self, df: DataFrame, keeps: Callable[[str], bool], notes: dict[str, Any]) -> None:
         previous = self._manifest()
         name = f"{VERSION}{max(self._versions(), default=0) + 1}"
@@ -100,15 +113,22 @@ class Dataset:
         if self.partition_by:
             written = [f"{name}/{entry}" for entry in version.names() if entry.startswith(f"{self.partition_by}=")]
         folders = [*filter(keeps, previous.get("folders", [])), *written]
-        manifest = {"schema": df.schema.jsonValue(), "folders": folders, "notes": previous.get("notes", {}) | notes}
+        manifest = {
+            "format": format_to_json(self.file_format),
+            "folders": folders,
+            "notes": previous.get("notes", {}) | notes,
+            "schema": df.schema.jsonValue(),
+        }
         version.write_text(MANIFEST, json.dumps(manifest, indent=1))
 
-        for replaced in self._own_versions.keys() - {folder.split("/")[0] for folder in folders}:
-            self._own_versions.pop(replaced).remove()
+        in_force = {folder.split("/")[0] for folder in folders}
+        replaced = [own for own in reversed(self._own_versions) if own not in in_force]
+        for own in replaced[self.keep_replaced :]:
+            self._own_versions.pop(own).remove()
         self._own_versions[name] = version
 
     def _versions(self) -> list[int]:
-        return [int(name.removeprefix(VERSION)) for name in self._root.names() if name.startswith(VERSION)]
+        return [int(name.removeprefix(VERSION)) for name in self._root.names() if re.fullmatch(rf"{VERSION}\d+", name)]
 
     def _manifest(self) -> dict[str, Any]:
         for number in sorted(self._versions(), reverse=True):

@@ -4,16 +4,15 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may or may not exist. It can be listed and added to, but not removed.
-
-    Its ``path`` is absolute, since Spark's catalog would resolve a relative one against the warehouse.
-    """
+    """A folder that may or may not exist. It can be listed and added to, but not removed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._hadoop_path = self._file_system.makeQualified(given)
-        self.path: str = self._hadoop_path.toString()
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute_path(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

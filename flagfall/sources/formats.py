@@ -1,7 +1,7 @@
 """The file formats of stored outputs. Both read back exactly what was written."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import TimestampNTZType
@@ -53,3 +53,14 @@ class Csv:
 
     def _options(self) -> dict:
         return {**CSV_DIALECT, "header": self.header, "lineSep": "\n"}
+
+
+FileFormat = Parquet | Csv
+
+
+def format_to_json(file_format: FileFormat) -> dict:
+    return {"name": type(file_format).__name__.lower(), "options": asdict(file_format)}
+
+
+def format_from_json(saved: dict) -> FileFormat:
+    return {"parquet": Parquet, "csv": Csv}[saved["name"]](**saved["options"])

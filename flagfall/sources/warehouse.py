@@ -43,7 +43,8 @@ class CatalogWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
         self.spark = spark
-        self.path = Folder(spark, path).path
+        # The catalog would resolve a relative path against its own folder, not the one the files go to.
+        self.path = Folder(spark, path).absolute_path()
         self.prefix = prefix
 
     def has(self, name: str) -> bool:
@@ -99,11 +100,11 @@ class JdbcWarehouse(Warehouse):
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.options.items():
-            properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        """Opened by Spark's own dialect, which finds JDBC libraries that were added with ``--jars``."""
+        jvm = self.spark._jvm
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "any", jvm.PythonUtils.toScalaMap(self.options))
+        with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
             yield connection
 
     @staticmethod

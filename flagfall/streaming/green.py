@@ -15,7 +15,6 @@ from flagfall.plans.green_cleaning import FARE_REPAIR, TYPING_ERRORS, absolute_f
 from flagfall.plans.quality import defects_by_day
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_lines import count_lines_by_file, parse_lines, rejected_lines
-from flagfall.sources.dataset import Dataset
 from flagfall.sources.saved_rules import has_saved_rules, load_rules, save_rules
 from flagfall.sources.schemas import (
     CSV_LINES,
@@ -28,7 +27,7 @@ from flagfall.sources.schemas import (
     ROW_ID,
 )
 from flagfall.streaming.job import StreamJob
-from flagfall.streaming.sinks import AppendTable, DistinctTable, SummaryTable
+from flagfall.streaming.sinks import AppendTable, BatchLogTable, DistinctTable, SummaryTable
 
 
 class CsvIngestStream(StreamJob):
@@ -136,8 +135,8 @@ class GeocodingStream(StreamJob):
     def __init__(self, spark: SparkSession, output_path: str, cache: CoordinateCache):
         super().__init__(spark, output_path)
         self.cache = cache
-        schema = self.no_input().withColumns(dict.fromkeys(TRIP_COORDINATES, F.lit(None).cast("double"))).schema
-        self.trips = Dataset(spark, f"{output_path}/trips", schema=schema)
+        located = self.no_input().withColumns(dict.fromkeys(TRIP_COORDINATES, F.lit(None).cast("double")))
+        self.trips = BatchLogTable(spark, f"{output_path}/trips", located.schema)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         return {"trips": arriving.writeStream.foreachBatch(self._add_batch)}
@@ -146,10 +145,8 @@ class GeocodingStream(StreamJob):
         return self.trips.read()
 
     def _add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        """The batch's number is committed with its rows, which tells a replayed batch from a new one."""
-        if batch_id > self.trips.notes().get("last_batch", -1):
-            coordinates = self.cache.update(trip_locations(trips))
-            self.trips.append(add_trip_coordinates(trips, coordinates), last_batch=batch_id)
+        if not self.trips.has(batch_id):
+            self.trips.append(add_trip_coordinates(trips, self.cache.update(trip_locations(trips))), batch_id)
 
 
 class FareAlertStream(StreamJob):

@@ -11,7 +11,10 @@ from flagfall.functions.calendar import day_text
 from flagfall.functions.names import col
 from flagfall.operators.duplicates import rows_not_held
 from flagfall.operators.lookup import Lookup
-from flagfall.sources.dataset import Dataset
+from flagfall.sources.dataset import FOLDERS_PER_PARTITION, Dataset
+
+# A table is read while its stream runs, so this many replaced versions are kept.
+VERSIONS_FOR_READERS = 10
 
 
 class AppendTable:
@@ -29,6 +32,29 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+class BatchLogTable:
+    """Appends from ``foreachBatch``. A batch's number is committed with its rows, which shows up a replay.
+
+    Rows are filed by runs of consecutive batches, and each run is compacted once, when it is full.
+    """
+
+    RUN = "batch_run"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.dataset = _filed_by(self.RUN, spark, path, schema)
+
+    def has(self, batch_id: int) -> bool:
+        return batch_id <= self.dataset.notes().get("last_batch", -1)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        run = F.lit(str(batch_id // FOLDERS_PER_PARTITION))
+        self.dataset.append(rows.withColumn(self.RUN, run), last_batch=batch_id)
+        self.dataset.compact()
+
+    def read(self) -> DataFrame:
+        return self.dataset.read().drop(self.RUN)
+
+
 class SummaryTable:
     """The current rows of a streaming aggregation, replaced as a whole after every batch.
 
@@ -36,7 +62,7 @@ class SummaryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.dataset = Dataset(spark, path, schema=schema)
+        self.dataset = Dataset(spark, path, schema=schema, keep_replaced=VERSIONS_FOR_READERS)
 
     def writer(self, summary: DataFrame) -> DataStreamWriter:
         return summary.writeStream.outputMode("complete").foreachBatch(lambda rows, _: self.dataset.write(rows))
@@ -56,8 +82,7 @@ class DistinctTable:
     DAY = "day"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
-        stored = StructType([*schema, StructField(self.DAY, StringType())])
-        self.dataset = Dataset(spark, path, partition_by=self.DAY, schema=stored)
+        self.dataset = _filed_by(self.DAY, spark, path, schema)
         self.time_column = time_column
 
     def insert(self, batch: DataFrame) -> set[str]:
@@ -70,7 +95,13 @@ class DistinctTable:
         times = Lookup.of(batch.select(col(self.time_column)).distinct(), [self.time_column])
         days = set(times.frame.agg(F.collect_set(day)).first()[0])
         self.dataset.append(rows_not_held(arrived, times.narrow(self.dataset.read(days))).hint("rebalance", self.DAY))
+        self.dataset.compact()
         return days
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         return self.dataset.read(days).drop(self.DAY)
+
+
+def _filed_by(partition: str, spark: SparkSession, path: str, schema: StructType) -> Dataset:
+    stored = StructType([*schema, StructField(partition, StringType())])
+    return Dataset(spark, path, partition_by=partition, schema=stored, keep_replaced=VERSIONS_FOR_READERS)

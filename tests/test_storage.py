@@ -61,13 +61,24 @@ def test_partitions_are_added_replaced_and_read_on_their_own(spark, tmp_path):
     assert dataset.notes() == {"source": "first"}
 
 
+def test_scattered_partitions_are_compacted_and_recent_files_stay_for_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flagfall.sources.dataset.FOLDERS_PER_PARTITION", 3)
+    dataset, rows = Dataset(spark, str(tmp_path), partition_by="day", keep_replaced=1), list(zip("abaa", range(4)))
+    for row in rows:
+        dataset.append(literal_table(spark, [row], "day string, n int"))
+        dataset.compact()
+    assert_same_rows(rows_of(dataset.read()), rows)
+    assert dataset.folders() == [f"{tmp_path}/version=2/day=b", f"{tmp_path}/version=5/day=a"]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["version=2", "version=4", "version=5"]
+
+
 def test_csv_keeps_every_short_text_and_other_readers_agree(spark, tmp_path):
     characters = 'a",\\ \n\r\0#\t\ufeff'
     texts = ["".join(parts) for length in range(4) for parts in itertools.product(characters, repeat=length)]
     rows = [(text, i, text) for i, text in enumerate([*texts, None, "NA", "NaN", "None"])]
     dataset = Dataset(spark, str(tmp_path), Csv(rows_per_file=100))
     dataset.write(literal_table(spark, rows, "`first, text` string, i int, last string"))
-    assert_same_rows(rows_of(dataset.read()), rows)
+    assert_same_rows(rows_of(Dataset(spark, str(tmp_path)).read()), rows)
 
     plain = []
     for file in Path(dataset.folders()[0]).glob("*.csv"):
@@ -95,6 +106,26 @@ def test_delivered_csv_is_matched_by_normalised_names(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("unused double")).collect()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_delivered_csv_keeps_every_short_text(spark, tmp_path, multi_line):
+    characters = 'a",\\ #\t' + "\n" * multi_line
+    texts = ["".join(parts) for length in range(1, 5) for parts in itertools.product(characters, repeat=length)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("A", "B"), *zip(texts, texts)])
+    table = read_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string"), multi_line=multi_line)
+    assert rows_of(table) == list(zip(texts, texts))
+
+
+def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path):
+    schema = StructType.fromDDL("fare double, tip double")
+    (tmp_path / "a.csv").write_text("Fare,Tip\n9,1\n")
+    (tmp_path / "b.csv").write_text("FARE,tip\n8,2\n")
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path), schema)), [(9, 1), (8, 2)])
+    (tmp_path / "c.csv").write_text("Tip,Fare\n3,7\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schema).collect()
+
+
 def test_column_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Whole No.,With Gap,Fraction,Price,Empty\n1,2,3,4,\n-5,NA,0.5,$7,\n")
     schema = infer_csv_schema(spark, str(tmp_path))

@@ -5,6 +5,7 @@ from contextlib import nullcontext
 from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Catalog, DataFrameWriter
 
 from flagfall.sources.warehouse import CatalogWarehouse, JdbcWarehouse
@@ -75,3 +76,8 @@ def test_a_database_table_needs_a_plain_name(spark, database):
     with pytest.raises(ValueError, match="plain name"):
         load(spark, "two words")
     database.spark_writes.assert_not_called()
+
+
+def test_a_database_without_its_jdbc_library_is_reported(spark):
+    with pytest.raises(Py4JJavaError, match="SQLException: No suitable"):
+        load(spark, "trips")
