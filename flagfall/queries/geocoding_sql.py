@@ -1,11 +1,11 @@
 """The results of :mod:`flagfall.queries.geocoding` in DuckDB's SQL."""
 
-from flagfall.queries.inputs_sql import GREEN
+from flagfall.queries.inputs_sql import GREEN, NAN_AS_NULL, each
 
 # places is the cache after the run, and located the raw trips' ids with their coordinates.
-PLACES = """
+PLACES = f"""
 cached AS (
-    SELECT location, if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude
+    SELECT location, {each(NAN_AS_NULL, ["latitude", "longitude"])}
     FROM location_cache WHERE location IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY location ORDER BY entry_id) = 1
 ), first_replies AS MATERIALIZED (

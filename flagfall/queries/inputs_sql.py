@@ -13,7 +13,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.replace("#", name) for name in names)
 
 
-NAN_AS_NULL = "if(isnan(#), NULL, #) AS #"
+# DuckDB may optimise isnan away, because it trusts Parquet's statistics and those leave NaN out.
+NAN_AS_NULL = "if(#::TEXT LIKE '%nan', NULL, #) AS #"
 GREEN = f"green AS (SELECT * REPLACE ({each(NAN_AS_NULL, GREEN_MEASURES)}) FROM green_trips)"
 YELLOW = f"yellow AS (SELECT * REPLACE ({each(NAN_AS_NULL, YELLOW_MEASURES)}) FROM yellow_trips)"
 

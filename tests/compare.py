@@ -32,7 +32,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Doubles may differ in their last digits, since sums are added up in another order."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+        differences = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair)]
+        assert not differences, f"(actual, expected) {differences} in the row {got}"
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
