@@ -16,7 +16,7 @@ from flagfall.plans.green_staged import STAGES, GreenStagedJob
 from flagfall.plans.reports import store_reports
 from flagfall.plans.trip_history import TripHistory
 from flagfall.plans.yellow_batch import YellowBatchJob
-from flagfall.session import build_session
+from flagfall.runtime.session import build_session
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_files import read_csv, read_lines
 from flagfall.sources.csv_lines import infer_file_schemas

@@ -16,7 +16,7 @@ from flagfall.functions.numeric import add_up
 from flagfall.operators.reshape import summary_rows
 from flagfall.operators.rules import AuditEntry, Rule
 from flagfall.operators.statistics import Statistics
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 
 
 @dataclass(frozen=True)

@@ -1,34 +1,43 @@
 """Finding the coordinates of place names, asking a geocoder about each new name just once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.geo import FAILED_LOOKUP, UNKNOWN_PLACE, is_unknown_place, reply_coordinates
 from flagfall.operators.lookup import Lookup
-from flagfall.operators.reshape import union_all
-from flagfall.sources.geocoders import Geocoder
-from flagfall.sources.scratch import checkpoint
+from flagfall.runtime.scratch import checkpoint
+
+# Takes a table of distinct ``location`` names, and adds each one's reply as ``http_status`` and ``body``.
+Geocoder = Callable[[DataFrame], DataFrame]
 
 IS_NEW = "is_new"
 
 
-def locate(locations: DataFrame, known: DataFrame, geocoder: Geocoder) -> Lookup:
+def locate(
+    locations: DataFrame,
+    known: DataFrame,
+    geocoder: Geocoder,
+    if_unknown: float | None = UNKNOWN_PLACE,
+    if_failed: float | None = FAILED_LOOKUP,
+) -> Lookup:
     """``latitude``, ``longitude`` and :data:`IS_NEW` for each of the distinct ``locations``.
 
-    What is ``known`` wins, whatever it holds. Of the other names, unknown places get their placeholder
-    without a request, and so does a lookup that fails. The result is checkpointed, so that reusing it or
-    losing an executor doesn't ask the geocoder again.
+    What is ``known`` wins, whatever it holds. Of the other names, unknown places get ``if_unknown`` without
+    a request, and those whose lookup fails get ``if_failed``. The result is checkpointed, so that reusing
+    it or losing an executor doesn't ask the geocoder again.
     """
     matched = locations.join(known.withColumn("_known", F.lit(True)), "location", "left")
     matched = checkpoint(matched.withColumn(IS_NEW, F.col("_known").isNull()).drop("_known")).frame
     new = matched.where(IS_NEW).select("location")
     is_unknown = is_unknown_place(F.col("location"))
 
-    answer = F.coalesce(reply_coordinates(F.col("http_status"), F.col("body")), _placeholder(FAILED_LOOKUP))
+    answer = F.coalesce(reply_coordinates(F.col("http_status"), F.col("body")), _placeholder(if_failed))
     asked = geocoder(new.where(~is_unknown)).select("location", answer.alias("point"))
-    unknown = new.where(is_unknown).select("location", _placeholder(UNKNOWN_PLACE).alias("point"))
+    unknown = new.where(is_unknown).select("location", _placeholder(if_unknown).alias("point"))
     resolved = asked.unionByName(unknown).select("location", "point.*", F.lit(True).alias(IS_NEW))
-    return Lookup.of(union_all([matched.where(~F.col(IS_NEW)), resolved]), ["location"])
+    return Lookup.of(matched.where(~F.col(IS_NEW)).unionByName(resolved), ["location"])
 
 
 def add_coordinates(df: DataFrame, coordinates: Lookup, column: str, prefix: str) -> DataFrame:
@@ -37,5 +46,6 @@ def add_coordinates(df: DataFrame, coordinates: Lookup, column: str, prefix: str
     return coordinates.renamed(names).attach(df)
 
 
-def _placeholder(value: float) -> Column:
-    return F.struct(F.lit(value).alias("latitude"), F.lit(value).alias("longitude"))
+def _placeholder(value: float | None) -> Column:
+    coordinate = F.lit(value).cast("double")
+    return F.struct(coordinate.alias("latitude"), coordinate.alias("longitude"))

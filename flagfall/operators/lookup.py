@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import cols
-from flagfall.sources.scratch import checkpoint
+from flagfall.runtime.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_KEY_AND_TASK = 500_000

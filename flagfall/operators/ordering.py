@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
 from flagfall.operators.lookup import Lookup
-from flagfall.sources.scratch import checkpoint
+from flagfall.runtime.scratch import checkpoint
 
 BEFORE, TOTAL = "_before", "_total"
 

@@ -17,7 +17,7 @@ from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import with_position
 from flagfall.operators.reshape import cells, count_cells, union_all
 from flagfall.operators.tally import OCCURRENCES
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 
 # A value stands in one of these columns, by its type; the other two are null.
 VALUE_TYPES = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}

@@ -13,10 +13,10 @@ from typing import ClassVar, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 
-from flagfall.concurrency import MAX_CONCURRENT_ACTIONS
 from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.statistics import Statistics
 from flagfall.operators.tally import tallies
+from flagfall.runtime.concurrency import MAX_CONCURRENT_ACTIONS
 
 JOINS_PER_METHOD = 5
 

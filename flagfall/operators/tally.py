@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.names import cols
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.sources.scratch import checkpoint
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import checkpoint
 
 OCCURRENCES = "occurrences"
 

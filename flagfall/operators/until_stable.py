@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.names import col
 from flagfall.operators.outliers import FarFromLine, Sigma
 from flagfall.operators.tally import rows_where, tallies, tally
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.literal import literal_table
 
 
 def bounds_until_stable(df: DataFrame, detectors: Sequence[Sigma], max_iterations: int) -> DataFrame:

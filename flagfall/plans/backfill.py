@@ -11,9 +11,9 @@ from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.duplicates import drop_repeats
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips, with_file_month
 from flagfall.plans.green_cleaning import correct_values, fill_and_repair
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.csv_lines import readable_lines
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.literal import literal_table
 from flagfall.sources.schemas import GREEN_PICKUP, GREEN_TRIP, ROW_ID
 
 log = logging.getLogger(__name__)

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import day_name, day_type, weekday
 from flagfall.functions.names import col
 from flagfall.operators.ordering import top_rows, with_position
 from flagfall.operators.reshape import union_all
+from flagfall.runtime.concurrency import together
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE
 
 ROUTES_SHOWN = 10

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import month_in
 from flagfall.functions.numeric import percentage
 from flagfall.operators.aggregates import quantiles
 from flagfall.operators.profile import value_counts
 from flagfall.operators.tally import OCCURRENCES, rows_where
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import checkpoint, materialize
 from flagfall.sources.csv_lines import parse_lines, rejected_lines
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_TRIP, ROW_ID
-from flagfall.sources.scratch import checkpoint, materialize
 
 FILE_MONTH = "file_month"
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
-from flagfall.concurrency import together
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators import binning, profile
 from flagfall.operators.aggregates import quantiles
@@ -15,9 +14,10 @@ from flagfall.operators.reshape import cells
 from flagfall.operators.tally import OCCURRENCES, rows_where, tally
 from flagfall.plans.quality import reconcile_totals
 from flagfall.plans.reports import store_reports
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_TRIP, ROW_ID
-from flagfall.sources.scratch import materialize
 
 COUNTED_COLUMNS = ("payment_type", "trip_type", "rate_type", "passenger_count")
 BINS = {"fare_amount": 5, "trip_distance": 7}

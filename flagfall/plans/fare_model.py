@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import Month, local_time, minutes_between
 from flagfall.functions.numeric import is_true
 from flagfall.operators.aggregates import weighted_plane
@@ -20,8 +19,9 @@ from flagfall.operators.columns import rows_in_month
 from flagfall.operators.statistics import Statistics
 from flagfall.plans.evaluation import Evaluation, store_evaluation
 from flagfall.plans.green_cleaning import FARE_REPAIR
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.schemas import GREEN_DROPOFF, GREEN_PICKUP, ROW_ID
-from flagfall.sources.scratch import materialize
 
 # Readings outside these limits are taken for faults, and estimated from the other reading at a usual pace.
 PLAUSIBLE_MINUTES = (0.5, 240.0)

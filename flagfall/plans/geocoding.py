@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from flagfall.functions.geo import city_of, haversine_miles, is_on_earth, lookup_outcome, loose_spelling
 from flagfall.functions.names import cols
 from flagfall.operators.encode import distinct_values
-from flagfall.operators.geocode import IS_NEW, add_coordinates, locate
+from flagfall.operators.geocode import IS_NEW, Geocoder, add_coordinates, locate
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.reshape import cells
+from flagfall.runtime.scratch import checkpoint
 from flagfall.sources.coordinate_cache import CoordinateCache
-from flagfall.sources.geocoders import Geocoder
 from flagfall.sources.schemas import ROUTE
-from flagfall.sources.scratch import checkpoint
 
 TRIP_COORDINATES = ("pu_latitude", "pu_longitude", "do_latitude", "do_longitude")
 

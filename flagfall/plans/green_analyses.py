@@ -13,7 +13,7 @@ from flagfall.operators.impute import UNKNOWN
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import top_rows
 from flagfall.plans.green_encoding import DISTANCE_RANGES, TOTAL_RANGES
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.schemas import GREEN_PICKUP, ROW_ID
 
 # The label that reports show for each indicator; a row with none of them is shown as unknown.

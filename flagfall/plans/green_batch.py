@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import Month
 from flagfall.operators.columns import rows_in_month
 from flagfall.operators.ordering import with_row_index
 from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
 from flagfall.plans.green_encoding import prepare_trips
+from flagfall.runtime.concurrency import together
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_files import read_csv

@@ -16,8 +16,8 @@ from flagfall.operators.impute import NUMBER_GAP, FillConstant, FillGroupMedian,
 from flagfall.operators.outliers import FarFromLine, Sigma, SigmaOffMedian, SigmaOfNonZero
 from flagfall.operators.repair import ToInlierMean, ToInlierMedian, ToMedian, ToMode, ToRefittedLine
 from flagfall.operators.rules import FittedRule, apply_rules, fit_rules, inputs_of, rules_affecting
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.schemas import GREEN_PICKUP, ROW_ID
-from flagfall.sources.scratch import materialize
 
 # Known typing errors, and what was meant.
 TYPING_ERRORS = {"payment_type": {"Uknown": "Unknown"}, "passenger_count": {333.0: 3.0}}

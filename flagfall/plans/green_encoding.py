@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import Month, iso_week, week_range
 from flagfall.functions.names import col, cols
 from flagfall.operators.binning import EqualWidthRanges
@@ -15,8 +14,9 @@ from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.rules import AuditEntry, FittedRule, apply_rules, audit_entries, fit_rules
 from flagfall.operators.statistics import Statistics
 from flagfall.plans.green_cleaning import FILLS, apply_cleaning, correct_trips, learn_cleaning
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE
-from flagfall.sources.scratch import materialize
 
 # The names of the ranges and the flag's values, in the order of their codes.
 DISTANCE_RANGES = EqualWidthRanges("trip_distance", ("Short", "Medium", "Long", "Very Long", "Extremely Long"))

@@ -12,7 +12,6 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import local_time
 from flagfall.functions.geo import city_of
 from flagfall.functions.numeric import is_true
@@ -20,8 +19,9 @@ from flagfall.operators.columns import replace_values
 from flagfall.operators.encode import FrequencyCodes
 from flagfall.plans.evaluation import Evaluation, store_evaluation
 from flagfall.plans.green_cleaning import TYPING_ERRORS
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import checkpoint
 from flagfall.sources.schemas import GREEN_PICKUP, ROW_ID
-from flagfall.sources.scratch import checkpoint
 
 PREDICTED = "predicted_type"
 HASHED_TRAITS = 512

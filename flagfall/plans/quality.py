@@ -6,18 +6,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.calendar import Month, day_text
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import any_of, is_true, sum_or_zero
-from flagfall.operators.columns import any_negative, total_adds_up
+from flagfall.operators.columns import any_negative, rows_in_month, total_adds_up
+from flagfall.operators.outliers import Sigma
 from flagfall.operators.reshape import summary_rows, union_all
 from flagfall.operators.rules import inputs_of
 from flagfall.operators.tally import tallies
-from flagfall.plans import green_cleaning
-from flagfall.plans.green_cleaning import CHARGES, FILLS, RULES, TYPING_ERRORS, apply_cleaning, learn_cleaning
+from flagfall.plans.green_cleaning import (
+    CHARGES,
+    FILLS,
+    REPAIRS,
+    RULES,
+    TYPING_ERRORS,
+    apply_cleaning,
+    correct_values,
+    learn_cleaning,
+)
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES, GREEN_PICKUP
-from flagfall.sources.scratch import materialize
 
 # Charges that a delivery leaves empty when they don't apply, and how close a total must come.
 OPTIONAL_CHARGES = ("extra", "ehail_fee", "congestion_surcharge")
@@ -25,14 +34,6 @@ TOTAL_TOLERANCE = 1e-5
 
 REQUIRED_DETAILS = ("payment_type", "passenger_count", "store_and_fwd_flag")
 
-SIGMA_REPAIRS = (
-    green_cleaning.PASSENGER_REPAIR,
-    green_cleaning.MTA_TAX_REPAIR,
-    green_cleaning.TIP_REPAIR,
-    green_cleaning.TOLLS_REPAIR,
-    green_cleaning.DISTANCE_REPAIR,
-)
-
 
 def has_negative_measure() -> Column:
     return any_negative(GREEN_MEASURES)
@@ -63,8 +64,14 @@ def defects_by_day(trips: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_checks(raw: DataFrame, cleaned: DataFrame, month: Month) -> DataFrame:
-    """Per ``check_name``, the rows with that defect before (``raw_count``) and after (``clean_count``)."""
+def cleaning_checks(trips: DataFrame, month: Month) -> DataFrame:
+    """Per ``check_name``, the rows with that defect before (``raw_count``) and after cleaning (``clean_count``).
+
+    Counting the raw rows' copies also removes their repeats, so the cleaning goes on from those counts.
+    """
+    raw = materialize(_with_copies(trips))
+    corrected = correct_values(rows_in_month(raw, GREEN_PICKUP, month))
+    cleaned = _with_copies(apply_cleaning(corrected, learn_cleaning(corrected)))
     defects = {
         "negative": has_negative_measure(),
         "misspelt_payment": has_typing_error("payment_type"),
@@ -92,18 +99,20 @@ def cleaning_impact(corrected: DataFrame) -> DataFrame:
 
 def outlier_bounds(trips: DataFrame) -> DataFrame:
     """The bounds and the number of outliers of each measure that is judged across the whole table."""
-    counted = tallies(trips, [rule.inputs for rule in SIGMA_REPAIRS])
-    judging = (partial(rule.detector.report, counts) for rule, counts in zip(SIGMA_REPAIRS, counted))
-    reports = together(trips.sparkSession, *judging)
+    tests = [rule.detector for rule in REPAIRS if isinstance(rule.detector, Sigma) and not rule.detector.by]
+    counted = tallies(trips, [test.inputs for test in tests])
+    reports = together(trips.sparkSession, *(partial(test.report, counts) for test, counts in zip(tests, counted)))
     return union_all(
-        report.select(F.lit(rule.column).alias("column_name"), "value_count", "lower_bound", "upper_bound", "outliers")
-        for rule, report in zip(SIGMA_REPAIRS, reports)
+        report.select(F.lit(test.column).alias("column_name"), "value_count", "lower_bound", "upper_bound", "outliers")
+        for test, report in zip(tests, reports)
     )
 
 
-def _count_defects(trips: DataFrame, defects: Mapping[str, Column], name: str) -> DataFrame:
-    """Grouping equal rows finds the repeats; the other checks then run on the groups, in the same pass."""
+def _with_copies(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*GREEN_COLUMNS).agg(F.count("*").alias("_copies"))
+
+
+def _count_defects(groups: DataFrame, defects: Mapping[str, Column], name: str) -> DataFrame:
     copies = F.col("_copies")
     counted = {"rows": copies, "repeated": copies - 1} | {check: F.when(has, copies) for check, has in defects.items()}
-    groups = trips.groupBy(*GREEN_COLUMNS).agg(F.count("*").alias("_copies"))
     return summary_rows(groups, ["check_name", name], [(check, sum_or_zero(rows)) for check, rows in counted.items()])

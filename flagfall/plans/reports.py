@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from flagfall.concurrency import together
+from flagfall.runtime.concurrency import together
 from flagfall.sources.dataset import Dataset
 
 Report = Callable[[DataFrame], DataFrame]

@@ -9,9 +9,9 @@ from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.duplicates import rows_not_held
 from flagfall.operators.lookup import Lookup
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_PICKUP, GREEN_TRIP
-from flagfall.sources.scratch import materialize
 
 PICKUP_MONTH = "pickup_month"
 

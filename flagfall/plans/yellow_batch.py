@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.operators.duplicates import count_repeats
 from flagfall.operators.reshape import union_all
 from flagfall.plans.yellow_cleaning import add_features, distinct_trips, fill_gaps, fit_codes, missing_report
+from flagfall.runtime.concurrency import together
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
 from flagfall.sources.schemas import YELLOW_TRIP_KEY

@@ -35,8 +35,15 @@ def add_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(trips: DataFrame) -> DataFrame:
-    """The distinct trips of all months, filled and with their features."""
+def clean_trips(trips: DataFrame, up_to: str | None = None) -> DataFrame:
+    """The distinct trips of all months, filled and with their features.
+
+    A caller that reads no column after ``up_to`` can say so. Rows are compared in table order, so the later
+    columns can't change what is kept of the earlier ones, and need not be read or shuffled.
+    """
+    if up_to:
+        later = trips.columns[trips.columns.index(up_to) + 1 :]
+        trips = trips.drop(*(name for name in later if name not in YELLOW_TRIP_KEY))
     return add_features(fill_gaps(distinct_trips(trips)))
 
 

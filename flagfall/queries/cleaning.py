@@ -6,11 +6,11 @@ from flagfall.operators.repair import Repair
 from flagfall.operators.rules import apply_rules, audit_entries, fit_rules
 from flagfall.plans import green_cleaning, quality
 from flagfall.queries.inputs import MONTH, csv_lines, green_trips
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.csv_lines import parse_lines
 from flagfall.sources.saved_rules import load_rules, save_rules
 from flagfall.sources.schemas import GREEN_MEASURES, GREEN_TRIP, ROW_ID
-from flagfall.sources.scratch import scratch_path
 
 
 def green_correct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def green_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_cleaning_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known defect counted before and after the cleaning, to show that it worked."""
-    raw = green_trips(spark, data_dir)
-    return quality.cleaning_checks(raw, green_cleaning.clean_trips(raw, MONTH), MONTH)
+    return quality.cleaning_checks(green_trips(spark, data_dir), MONTH)
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from flagfall.plans import deliveries
 from flagfall.plans.backfill import MonthlyBackfill
 from flagfall.plans.trip_history import TripHistory
 from flagfall.queries.inputs import csv_lines
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.csv_lines import infer_file_schemas
-from flagfall.sources.scratch import scratch_path
 
 
 def green_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

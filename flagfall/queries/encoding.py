@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.operators.encode import Indicators, SharedLabels
 from flagfall.operators.rules import apply_rules, audit_entries, fit_rules
 from flagfall.plans.green_encoding import CATEGORIES, FLAG_CODES, RANGES, add_week_features, fold_indicators
 from flagfall.queries.inputs import green_trips
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import ROUTE, ROW_ID
-from flagfall.sources.scratch import scratch_path
 
 
 def bin_distance_and_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from flagfall.plans import fleets
 from flagfall.plans.fare_model import evaluate_fare_model
 from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.queries.inputs import MONTH, green_trips, yellow_trips
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.schemas import GREEN_MEASURES
-from flagfall.sources.scratch import scratch_path
 
 QUARTILE_RANK_ERROR = 0.001
 MEDIAN_RANK_ERROR = 0.01

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators import profile
 from flagfall.plans import exploration
 from flagfall.queries.inputs import green_trips
+from flagfall.runtime.scratch import checkpoint, scratch_path
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES
-from flagfall.sources.scratch import checkpoint, scratch_path
 
 
 def green_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.concurrency import together
 from flagfall.operators.encode import Indicators
 from flagfall.operators.geocode import locate
 from flagfall.operators.ordering import row_index_of
@@ -13,8 +12,9 @@ from flagfall.plans.green_cleaning import clean_columns
 from flagfall.plans.green_encoding import RANGES, fold_indicators, prepare_trips
 from flagfall.queries.inputs import MONTH, geocoder, green_trips, known_coordinates
 from flagfall.queries.jobs import FINISHED_COLUMNS
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import checkpoint
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE, ROW_ID
-from flagfall.sources.scratch import checkpoint
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.calendar import Month
+from flagfall.operators.geocode import Geocoder
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.coordinate_cache import CoordinateCache, first_entries
-from flagfall.sources.geocoders import Geocoder, recorded_geocoder
-from flagfall.sources.scratch import scratch_path
+from flagfall.sources.geocoders import recorded_geocoder
 from flagfall.sources.tables import read_table
 from flagfall.sources.warehouse import CatalogWarehouse
 

@@ -9,10 +9,10 @@ from flagfall.plans.green_batch import audit_table, run_green_batch, trips_table
 from flagfall.plans.green_encoding import audit_only, fold_indicators
 from flagfall.plans.green_staged import GreenStagedJob
 from flagfall.queries.inputs import MONTH, csv_lines, green_trips, new_cache, new_warehouse
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.csv_files import CsvExport
 from flagfall.sources.schemas import GREEN_DROPOFF, GREEN_MEASURES, GREEN_PICKUP, ROUTE, ROW_ID
-from flagfall.sources.scratch import scratch_path
 from flagfall.sources.tables import table_path
 
 # The loaded table's columns, with the indicators folded into one.

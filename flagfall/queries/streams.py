@@ -9,8 +9,8 @@ from flagfall.functions.calendar import local_time
 from flagfall.operators.columns import rows_in_month
 from flagfall.plans.geocoding import TRIP_COORDINATES
 from flagfall.queries.inputs import MONTH, green_trips, new_cache
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.schemas import GREEN_PICKUP, ROW_ID
-from flagfall.sources.scratch import scratch_path
 from flagfall.sources.tables import table_path
 from flagfall.streaming import green, yellow
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from flagfall.plans import yellow_analyses, yellow_cleaning
 from flagfall.plans.yellow_batch import CODE_BOOK_FORMAT, YellowBatchJob
 from flagfall.queries.inputs import yellow_trips
+from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.scratch import scratch_path
 from flagfall.sources.tables import table_path
 
 
@@ -18,13 +18,13 @@ def yellow_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yellow_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ride, filled, with its duration, day type and week of the month."""
-    return yellow_cleaning.clean_trips(yellow_trips(spark, data_dir))
+    return _cleaned(spark, data_dir)
 
 
 def yellow_code_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every category value, as read back from its CSV file."""
     book = Dataset(spark, scratch_path(spark, "code_book"), CODE_BOOK_FORMAT)
-    book.write_if_absent(lambda: yellow_cleaning.fit_codes(yellow_clean_trips(spark, data_dir)).table)
+    book.write_if_absent(lambda: yellow_cleaning.fit_codes(_cleaned(spark, data_dir, up_to="payment_type")).table)
     return book.read()
 
 
@@ -40,29 +40,33 @@ def yellow_same_location_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yellow_fare_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fare per payment type."""
-    return yellow_analyses.fare_by_payment(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.fare_by_payment(_cleaned(spark, data_dir, up_to="fare_amount"))
 
 
 def yellow_distance_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance on weekdays and on weekends."""
-    return yellow_analyses.distance_by_weekend(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.distance_by_weekend(_cleaned(spark, data_dir))
 
 
 def yellow_trips_by_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the month, busiest first."""
-    return yellow_analyses.trips_by_day_of_month(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.trips_by_day_of_month(_cleaned(spark, data_dir))
 
 
 def yellow_total_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean total of trips with more than two passengers."""
-    return yellow_analyses.total_for_groups(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.total_for_groups(_cleaned(spark, data_dir, up_to="total_amount"))
 
 
 def yellow_tip_single_vs_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tip of single riders and of groups."""
-    return yellow_analyses.tip_single_vs_multiple(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.tip_single_vs_multiple(_cleaned(spark, data_dir, up_to="tip_amount"))
 
 
 def yellow_weekend_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekend routes between known places, ranked by their trips."""
-    return yellow_analyses.weekend_routes(yellow_clean_trips(spark, data_dir))
+    return yellow_analyses.weekend_routes(_cleaned(spark, data_dir))
+
+
+def _cleaned(spark: SparkSession, data_dir: str, up_to: str | None = None) -> DataFrame:
+    return yellow_cleaning.clean_trips(yellow_trips(spark, data_dir), up_to)

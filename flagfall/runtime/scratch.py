@@ -14,7 +14,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import add_up
-from flagfall.sources.folders import NewFolder
+from flagfall.runtime.folders import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FIXED_BYTES_PER_VALUE = 16

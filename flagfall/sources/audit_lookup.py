@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flagfall.operators.rules import AuditEntry
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
-from flagfall.sources.literal import literal_table
 
 # The header that readers of the file expect.
 HEADER = ("Column name", "Original value", "Imputed value")

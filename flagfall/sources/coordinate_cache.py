@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.duplicates import keep_first
-from flagfall.operators.geocode import IS_NEW, locate
+from flagfall.operators.geocode import IS_NEW, Geocoder, locate
 from flagfall.operators.lookup import Lookup
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
-from flagfall.sources.geocoders import Geocoder
 from flagfall.sources.schemas import COORDINATES
 
 

@@ -15,9 +15,9 @@ from flagfall.operators.columns import columns_of_type, nan_to_null, normalize_n
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import BEFORE, with_running_total
 from flagfall.operators.reshape import cells, split_generated_code
+from flagfall.runtime.scratch import materialize
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import CSV_DIALECT, Csv
-from flagfall.sources.scratch import materialize
 
 _SPLIT = ("_file", "_split_start")
 

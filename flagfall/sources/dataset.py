@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flagfall.functions.names import cols
-from flagfall.sources.folders import Folder, NewFolder
+from flagfall.runtime.folders import Folder, NewFolder
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.formats import FileFormat, Parquet, format_from_json, format_to_json
-from flagfall.sources.literal import literal_table
 
 MANIFEST = "_manifest.json"
 VERSION = "version="

@@ -1,4 +1,4 @@
-"""Geocoders: they take a table of distinct ``location`` names and add ``http_status`` and ``body``."""
+"""Geocoders: a web service, and a table of its recorded replies."""
 
 import time
 import urllib.error
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.duplicates import keep_first
-
-Geocoder = Callable[[DataFrame], DataFrame]
+from flagfall.operators.geocode import Geocoder
 
 # Statuses that mean "try again later".
 BUSY_STATUSES = (429, 500, 502, 503, 504)

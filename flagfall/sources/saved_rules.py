@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from flagfall.concurrency import together
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.rules import FittedRule, Rule
 from flagfall.operators.statistics import Statistics
-from flagfall.sources.folders import Folder
+from flagfall.runtime.concurrency import together
+from flagfall.runtime.folders import Folder
 
 RULES_FILE = "rules.json"
 

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources.folders import Folder
+from flagfall.runtime.folders import Folder
 
 
 class Warehouse(ABC):

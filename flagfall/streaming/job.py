@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flagfall.operators.columns import nan_to_null
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 
 BYTES_PER_BATCH = 256 * 2**30
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from flagfall.operators import lookup, ordering, tally
-from flagfall.session import build_session
+from flagfall.runtime.session import build_session
 from tests import samples
 
 

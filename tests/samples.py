@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flagfall.plans.green_cleaning import CHARGES
+from flagfall.runtime.literal import literal_table
 from flagfall.sources import schemas
-from flagfall.sources.literal import literal_table
 from flagfall.sources.tables import SCHEMAS, table_path
 
 HEADER = ",".join(name.replace("_", " ").title() for name in schemas.GREEN_COLUMNS)

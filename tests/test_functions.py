@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from flagfall.functions import calendar, csv_text, geo
 from flagfall.functions.calendar import Month
 from flagfall.functions.numeric import round_half_even
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 from tests.samples import reply_body
 
 

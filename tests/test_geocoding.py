@@ -7,11 +7,12 @@ import urllib.parse
 import pytest
 from pyspark.errors import PythonException
 
+from flagfall.operators.geocode import locate
+from flagfall.runtime.folders import Folder
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.coordinate_cache import CoordinateCache
-from flagfall.sources.folders import Folder
-from flagfall.sources.geocoders import http_geocoder
-from flagfall.sources.literal import literal_table
-from flagfall.sources.schemas import LOCATION_CACHE
+from flagfall.sources.geocoders import http_geocoder, recorded_geocoder
+from flagfall.sources.schemas import COORDINATES, GEOCODER_REPLIES, LOCATION_CACHE
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import reply_body
 from tests.stops import stop_at
@@ -84,3 +85,9 @@ def test_a_stop_while_saving_loses_no_entry(spark, new_cache):
     with stop_at(Folder, "write_text"):
         new_cache().update(locations(spark, "Second"))
     assert rows_of(new_cache().read()) == [("First", 33.5, -41.5)]
+
+
+def test_placeholders_can_be_nulls(spark):
+    nothing_known, no_replies = literal_table(spark, [], COORDINATES), literal_table(spark, [], GEOCODER_REPLIES)
+    located = locate(locations(spark, "Unknown", "Lost"), nothing_known, recorded_geocoder(no_replies), None, None)
+    assert_same_rows(rows_of(located.frame), [("Unknown", None, None, True), ("Lost", None, None, True)])

@@ -18,7 +18,7 @@ from flagfall.plans.yellow_batch import YellowBatchJob
 from flagfall.queries import deliveries_sql, green_analyses_sql, jobs_sql, yellow_sql
 from flagfall.queries.inputs import MONTH, csv_lines, new_cache
 from flagfall.queries.jobs import FINISHED_COLUMNS
-from flagfall.sources.folders import Folder
+from flagfall.runtime.folders import Folder
 from flagfall.sources.tables import table_path
 from flagfall.sources.warehouse import CatalogWarehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of

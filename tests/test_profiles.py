@@ -9,9 +9,9 @@ from flagfall.operators.outliers import FarFromLine, Sigma
 from flagfall.operators.until_stable import bounds_until_stable, line_until_stable
 from flagfall.plans import exploration
 from flagfall.queries import quality
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
+from flagfall.runtime.scratch import checkpoint
 from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_MEASURES
-from flagfall.sources.scratch import checkpoint
 from flagfall.sources.tables import read_table, table_path
 from tests.catalogue import all_queries
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of

@@ -11,7 +11,7 @@ from flagfall.operators.repair import ToInlierMean, ToInlierMedian, ToMedian, To
 from flagfall.operators.rules import apply_rules, fit_rules, rules_affecting
 from flagfall.operators.statistics import Statistics
 from flagfall.plans import green_cleaning
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.saved_rules import load_rules, save_rules
 from flagfall.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of

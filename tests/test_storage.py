@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from flagfall.sources import scratch
+from flagfall.runtime import scratch
+from flagfall.runtime.folders import Folder, NewFolder
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.csv_files import CsvExport, infer_csv_schema, read_csv, read_lines
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.folders import Folder, NewFolder
 from flagfall.sources.formats import Csv
-from flagfall.sources.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import stop_at
 

@@ -15,7 +15,7 @@ from flagfall.operators import aggregates, columns, duplicates, lookup, ordering
 from flagfall.operators.impute import fill_numbers, fill_text
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.tally import tallies, tally
-from flagfall.sources.literal import literal_table
+from flagfall.runtime.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
 
 
