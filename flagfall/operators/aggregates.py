@@ -90,24 +90,27 @@ def least_squares(counts: DataFrame, y: str, x: str, by: Sequence[str] = ()) ->
     )
 
 
-def weighted_plane(df: DataFrame, y: str, a: str, b: str, weight: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Least squares of ``y`` on two columns, with a weight per row: ``points``, ``base``, ``per_a``, ``per_b``.
+def weighted_plane(counts: DataFrame, y: str, a: str, b: str, weight: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Weighted least squares of ``y`` on two columns: ``points``, ``base``, ``per_a`` and ``per_b``.
 
     A slight ridge keeps the plane defined where a column is constant or the two are proportional.
     """
 
-    def average(*factors: str) -> str:
-        return f"(sum(_w * {' * '.join(factors)}) / sum(_w))"
-
-    def covariance(first: str, second: str) -> str:
-        return f"({average(first, second)} - {average(first)} * {average(second)} + {RIDGE * (first == second)}D)"
-
-    aa, ab, bb, ay, yb = (covariance(f"_{first}", f"_{second}") for first, second in ("aa", "ab", "bb", "ay", "yb"))
-    per_a = f"try_divide({ay} * {bb} - {yb} * {ab}, {aa} * {bb} - {ab} * {ab})"
-    per_b = f"try_divide({yb} * {aa} - {ay} * {ab}, {aa} * {bb} - {ab} * {ab})"
-    base = f"{average('_y')} - {per_a} * {average('_a')} - {per_b} * {average('_b')}"
-    points = df.select(*cols([*by, y, a, b]), weight).toDF(*by, "_y", "_a", "_b", "_w")
-    return _aggregate(points, by, points="count(*)", base=base, per_a=per_a, per_b=per_b)
+    def average(term: str) -> str:
+        return f"(sum(_n * _w * {term}) / sum(_n * _w))"
+
+    points = counts.select(*cols([*by, y, a, b, OCCURRENCES]), weight).toDF(*by, "_y", "_a", "_b", "_n", "_w")
+    means = {name: average(name) for name in ("_y", "_a", "_b")}
+    covariances = {
+        f"_{u}{v}": f"{average(f'_{u} * _{v}')} - {average(f'_{u}')} * {average(f'_{v}')} + {RIDGE if u == v else 0}D"
+        for u, v in ("aa", "ab", "bb", "ay", "by")
+    }
+    solved = _aggregate(points, by, points="coalesce(sum(_n), 0)", **means, **covariances).selectExpr(
+        "*",
+        "try_divide(_ay * _bb - _by * _ab, _aa * _bb - _ab * _ab) AS per_a",
+        "try_divide(_by * _aa - _ay * _ab, _aa * _bb - _ab * _ab) AS per_b",
+    )
+    return solved.selectExpr(*map(quoted, by), "points", "_y - per_a * _a - per_b * _b AS base", "per_a", "per_b")
 
 
 def _aggregate(df: DataFrame, by: Sequence[str], /, **formulas: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A meter charges a base fare plus a price per mile and per minute, and each rate type has its own tariff, so
 that is the model. Raw fares hold gross errors, so it is fitted for least absolute error, by reweighted
-least squares. An iteration scans four columns and shuffles a few sums per rate type.
+least squares. The trips are scanned once, into a tally of slightly coarsened readings that the iterations share.
 """
 
 from dataclasses import dataclass
@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.calendar import Month, local_time, minutes_between
-from flagfall.functions.numeric import is_true
+from flagfall.functions.numeric import is_true, round_half_even
 from flagfall.operators.aggregates import weighted_plane
 from flagfall.operators.columns import rows_in_month
 from flagfall.operators.statistics import Statistics
+from flagfall.operators.tally import tally
 from flagfall.plans.evaluation import Evaluation, store_evaluation
 from flagfall.plans.green_cleaning import FARE_REPAIR
 from flagfall.runtime.concurrency import together
-from flagfall.runtime.scratch import materialize
 from flagfall.sources.schemas import GREEN_DROPOFF, GREEN_PICKUP, ROW_ID
 
 # Readings outside these limits are taken for faults, and estimated from the other reading at a usual pace.
@@ -45,7 +45,8 @@ class FareModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "FareModel":
-        examples = materialize(_with_readings(trips).select("rate_type", "_miles", "_minutes", "fare_amount"))
+        coarse = {"_miles": round_half_even(F.col("_miles"), 1), "_minutes": round_half_even(F.col("_minutes"), 0)}
+        examples = tally(_with_readings(trips).withColumns(coarse), ["rate_type", *coarse, "fare_amount"])
         fits = (partial(_fit_tariffs, examples, by) for by in ((), ("rate_type",)))
         return cls(*together(trips.sparkSession, *fits))
 

@@ -146,9 +146,10 @@ def test_quantiles_and_modes_are_exact(spark, either_scale):
 
 
 def test_weighted_plane_matches_numpy(spark):
-    points = np.random.default_rng(0).uniform(1, 9, (50, 4))
+    points = np.random.default_rng(0).uniform(1, 9, (50, 4)).repeat([1, 3] * 25, axis=0)
     a, b, y, weight = points.T
     root = np.sqrt(weight)
     expected = np.linalg.lstsq(np.column_stack([root, a * root, b * root]), y * root)[0]
-    table = literal_table(spark, points.tolist(), "a double, b double, y double, w double")
-    assert aggregates.weighted_plane(table, "y", "a", "b", F.col("w")).first()[1:] == pytest.approx(expected, rel=1e-4)
+    counts = tally(literal_table(spark, points.tolist(), "a double, b double, y double, w double"), "abyw")
+    plane = aggregates.weighted_plane(counts, "y", "a", "b", F.col("w")).first()
+    assert tuple(plane) == pytest.approx((len(points), *expected), rel=1e-4)
