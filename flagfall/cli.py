@@ -2,7 +2,8 @@
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.calendar import Month
 from flagfall.plans import deliveries, exploration, green_analyses, green_cleaning, yellow_analyses
 from flagfall.plans.backfill import MonthlyBackfill
+from flagfall.plans.fare_model import evaluate_fare_model
 from flagfall.plans.green_batch import INPUT_FORMATS, read_green_trips, run_green_batch
 from flagfall.plans.green_staged import STAGES, GreenStagedJob
+from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.plans.reports import store_reports
 from flagfall.plans.trip_history import TripHistory
 from flagfall.plans.yellow_batch import YellowBatchJob
@@ -60,6 +63,9 @@ def build_parser() -> ArgumentParser:
     command(merge_history, _line_options)
     command(learn_rules, _trip_options, _month_option)
     command(apply_rules, _trip_options).add_argument("--rules", required=True, help="the output of learn-rules")
+    models = command(evaluate_models, _trip_options, _month_option)
+    models.add_argument("--held-back-from", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command(query).add_argument("name", type=_ready_made_query, help="for example green_analyses.busiest_routes")
 
     command(stream_ingest, _stream_options)
     command(stream_correct, _stream_options, _month_option)
@@ -134,6 +140,20 @@ def apply_rules(spark: SparkSession, args: Namespace) -> None:
     Dataset(spark, args.output).write(green_cleaning.apply_cleaning(corrected, fitted))
 
 
+def evaluate_models(spark: SparkSession, args: Namespace) -> None:
+    """Learn expected fares and payment types from earlier green trips, and score them on the later ones."""
+    trips = _trips(spark, args)
+    evaluate_fare_model(trips, args.month, args.held_back_from, f"{args.output}/fares")
+    evaluate_payment_model(trips, args.held_back_from, f"{args.output}/payment_types")
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of input tables, and store its result."""
+    result = Dataset(spark, args.output)
+    result.write(args.name(spark, args.input))
+    result.read().show()
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Sort arriving CSV lines into trips and a quarantine."""
     green.CsvIngestStream(spark, args.output).run(args.input, args.every)
@@ -170,6 +190,13 @@ def stream_yellow_hours(spark: SparkSession, args: Namespace) -> None:
     yellow.HourlyTripsStream(spark, args.output).run(args.input, args.every)
 
 
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"flagfall.queries.{name}")
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"flagfall.queries has no {name}") from error
+
+
 def _month_option(options: ArgumentParser) -> None:
     options.add_argument("--month", required=True, type=Month.parse, metavar="YYYY-MM")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col
-from flagfall.operators.reshape import summary_rows
+from flagfall.operators.reshape import split_generated_code, summary_rows
 from flagfall.operators.tally import OCCURRENCES, tally
 
 # 2 ** 14 HyperLogLog buckets give a standard error of about 0.8%.
@@ -31,13 +31,13 @@ def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float)
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the exact number ``non_null`` and a ``distinct_estimate``."""
-
-    def estimate(value: Column) -> Column:
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch)
-
-    rows = [(name, F.count(col(name)), estimate(col(name))) for name in columns]
-    return summary_rows(df, ["column_name", "non_null", "distinct_estimate"], rows)
+    # Sketches are updated outside generated code, so the hashing is kept in a step of its own before them.
+    hashes = df.select([F.when(col(name).isNotNull(), F.xxhash64(col(name))).alias(name) for name in columns])
+    rows = [
+        (name, F.count(col(name)), F.hll_sketch_estimate(F.hll_sketch_agg(col(name), DISTINCT_SKETCH_BITS)))
+        for name in columns
+    ]
+    return summary_rows(split_generated_code(hashes), ["column_name", "non_null", "distinct_estimate"], rows)
 
 
 def frequent_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:

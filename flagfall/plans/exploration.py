@@ -51,9 +51,14 @@ def explore(trips: DataFrame, output_path: str) -> dict[str, Dataset]:
 
 
 def preview(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The times and text of the delivery's first rows, each with the delivery's ``total_rows``."""
+    """The times and text of the delivery's first rows, each with the delivery's ``total_rows``.
+
+    The last id to show is found from the ids alone, which lets Parquet skip nearly all of the other columns.
+    """
     shown = [ROW_ID, *columns_of_type(trips, TimestampNTZType), *columns_of_type(trips, StringType)]
-    return trips.select(shown).orderBy(ROW_ID).limit(rows).withColumn("total_rows", trips.agg(F.count("*")).scalar())
+    (last_id,) = trips.select(ROW_ID).orderBy(ROW_ID).limit(rows).agg(F.max(ROW_ID)).first()
+    first_rows = trips.where(F.col(ROW_ID) <= last_id).select(shown).orderBy(ROW_ID).limit(rows)
+    return first_rows.withColumn("total_rows", trips.agg(F.count("*")).scalar())
 
 
 def describe_columns(counts: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.duplicates import count_repeats
-from flagfall.operators.reshape import union_all
 from flagfall.plans.yellow_cleaning import add_features, distinct_trips, fill_gaps, fit_codes, missing_report
 from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import checkpoint
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
 from flagfall.sources.schemas import YELLOW_TRIP_KEY
@@ -46,10 +46,11 @@ class YellowBatchJob:
         return read_parquet(self.spark, self.input_path)
 
     def _repeats(self) -> DataFrame:
-        return union_all(
-            count_repeats(trips, YELLOW_TRIP_KEY).select(F.lit(moment).alias("moment"), "*")
-            for moment, trips in (("before", self._raw()), ("after", self.distinct.read()))
-        )
+        """The kept rows are searched for repeats again; the raw rows need only be counted."""
+        after = checkpoint(count_repeats(self.distinct.read(), YELLOW_TRIP_KEY)).frame
+        raw_rows = self._raw().agg(F.count("*")).scalar()
+        before = after.withColumns({"row_count": raw_rows, "surplus": raw_rows - F.col("distinct_count")})
+        return before.select(F.lit("before").alias("moment"), "*").union(after.select(F.lit("after"), "*"))
 
     def _encode(self) -> None:
         if self.encoded.is_complete() and self.code_book.is_complete():

@@ -82,10 +82,13 @@ def frame(spark, name, records):
 
 
 def write_data_dir(folder, **tables):
-    """A data folder with these records in their tables; the other tables are empty."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
+    """A data folder with these records dealt out over three files per table; the other tables are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), table_path(folder, name))
+        files = Path(table_path(folder, name))
+        files.mkdir(parents=True)
+        for part in range(3):
+            records = tables.get(name, [])[part::3]
+            pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), files / f"{part}.parquet")
     return str(folder)
 
 

@@ -108,6 +108,22 @@ def test_explore_prints_the_column_report(small_dir, tmp_path, capsys):
     assert "congestion_surcharge" in capsys.readouterr().out
 
 
+def test_models_store_their_scores(spark, small_dir, tmp_path):
+    split = ["--month", "2018-11", "--held-back-from", "2018-11-24"]
+    run("evaluate-models", "--input", table_path(small_dir, "green_trips"), "--output", tmp_path, *split)
+    fares = Dataset(spark, f"{tmp_path}/fares/scores").read().first()
+    assert 0 < fares.model_mean_absolute_error < fares.line_mean_absolute_error
+    payments = Dataset(spark, f"{tmp_path}/payment_types/scores").read().first()
+    assert 0 < payments.commonest_type_accuracy < payments.model_accuracy
+
+
+def test_a_ready_made_query_runs_by_name(spark, small_dir, tmp_path):
+    run("query", "green_analyses.busiest_routes", "--input", small_dir, "--output", tmp_path)
+    assert_matches_sql(Dataset(spark, str(tmp_path)).read(), green_analyses_sql.BUSIEST_ROUTES, small_dir)
+    with pytest.raises(SystemExit):
+        run("query", "green_analyses.no_such_query", "--input", small_dir, "--output", tmp_path)
+
+
 def test_every_stream_runs_to_the_end_of_its_input(small_dir, tmp_path, cache_options):
     month, trips = ["--month", "2018-11"], table_path(small_dir, "green_trips")
     commands = {
