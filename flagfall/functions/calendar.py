@@ -70,6 +70,7 @@ def month_in(text: Column) -> Column:
 
 
 def iso_week(moment: Column) -> Column:
+    """The ISO 8601 week of the year, 1 to 53."""
     return F.weekofyear(moment.cast("date"))
 
 
@@ -101,6 +102,7 @@ def day_name(weekday_number: Column) -> Column:
 
 
 def is_weekend(moment: Column) -> Column:
+    """Whether it is Saturday or Sunday; null for a null time."""
     return weekday(moment) >= DAY_NAMES.index("Saturday")
 
 

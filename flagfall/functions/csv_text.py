@@ -28,6 +28,7 @@ REAL_TIME = rf"(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29) (?:[01]
 
 
 def is_missing(field: Column) -> Column:
+    """Whether the field is one of the spellings of a gap."""
     return field.isin(*MISSING_TOKENS)
 
 
@@ -58,6 +59,7 @@ def split_fields(line: Column, blank_missing: bool = False) -> Column:
 
 
 def undouble_quotes(field: Column) -> Column:
+    """Inside a quoted field, two quotes stand for one."""
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 

@@ -25,6 +25,7 @@ def loose_spelling(location: Column) -> Column:
 
 
 def is_unknown_place(location: Column) -> Column:
+    """Whether the name says, in any case, that the place is unknown."""
     return F.lower(location).contains("unknown")
 
 

@@ -23,10 +23,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def is_true(condition: Column) -> Column:
     """The condition with null taken as false, so that it can be negated and counted safely."""
     return F.coalesce(condition, F.lit(False))

@@ -48,6 +48,7 @@ def replace_values(df: DataFrame, replacements: Mapping[str, Mapping[Any, Any]])
 
 
 def rows_in_month(df: DataFrame, column: str, month: Month) -> DataFrame:
+    """The rows whose time lies in the month."""
     return df.where(month.contains(col(column)))
 
 

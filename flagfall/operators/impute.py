@@ -20,6 +20,8 @@ UNKNOWN = "Unknown"
 
 @dataclass(frozen=True)
 class FillConstant(Rule):
+    """Fill with a fixed value."""
+
     column: str
     value: float | str
     learns = False

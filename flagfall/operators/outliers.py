@@ -16,6 +16,8 @@ from flagfall.operators.tally import OCCURRENCES, rows_where, tally
 
 
 class Detector(ABC):
+    """Judges ``column``, each group of ``by`` on its own."""
+
     column: str
     by: tuple[str, ...]
 
@@ -117,8 +119,8 @@ class FarFromLine(Detector):
 
 
 @dataclass(frozen=True)
-class FlagOutliers(Rule):
-    """Add ``<column>_is_outlier`` and change nothing else."""
+class DetectorRule(Rule):
+    """A rule about the values that a detector flags."""
 
     detector: Detector
 
@@ -130,6 +132,11 @@ class FlagOutliers(Rule):
     def inputs(self) -> tuple[str, ...]:
         return self.detector.inputs
 
+
+@dataclass(frozen=True)
+class FlagOutliers(DetectorRule):
+    """Add ``<column>_is_outlier`` and change nothing else."""
+
     @property
     def output(self) -> str:
         return f"{self.column}_is_outlier"

@@ -10,22 +10,13 @@ from pyspark.sql import functions as F
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import round_half_even
 from flagfall.operators.aggregates import least_squares, mean, median, mode
-from flagfall.operators.outliers import Detector, FarFromLine, Sigma
-from flagfall.operators.rules import Rule
+from flagfall.operators.outliers import DetectorRule, FarFromLine, Sigma
 from flagfall.operators.statistics import Statistics
 
 
 @dataclass(frozen=True)
-class Repair(Rule):
-    detector: Detector
-
-    @property
-    def column(self) -> str:
-        return self.detector.column
-
-    @property
-    def inputs(self) -> tuple[str, ...]:
-        return self.detector.inputs
+class Repair(DetectorRule):
+    """Replaces each outlier by a value that is learned after the detector's own statistics."""
 
     @abstractmethod
     def learn_replacement(self, counts: DataFrame, stats: Statistics, groups: Sequence[str]) -> Statistics:

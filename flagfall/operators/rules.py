@@ -30,6 +30,8 @@ class AuditEntry(NamedTuple):
 
 
 class Rule(ABC):
+    """Rules are plain values. One that needs no statistics says so with ``learns``, and costs no pass."""
+
     column: str
     learns: ClassVar[bool] = True
 
@@ -60,6 +62,8 @@ class Rule(ABC):
 
 @dataclass(frozen=True)
 class FittedRule:
+    """A rule together with what it has learned."""
+
     rule: Rule
     stats: Statistics
 
@@ -97,6 +101,7 @@ def fit_rules(df: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -
 
 
 def apply_rules(df: DataFrame, fitted: Iterable[FittedRule]) -> DataFrame:
+    """Apply the rules in order, as projections and lookups."""
     joins = 0
     for step in fitted:
         if joins >= JOINS_PER_METHOD:
@@ -106,10 +111,12 @@ def apply_rules(df: DataFrame, fitted: Iterable[FittedRule]) -> DataFrame:
 
 
 def audit_entries(fitted: Iterable[FittedRule]) -> list[AuditEntry]:
+    """The rules' audit entries, in order."""
     return [entry for step in fitted for entry in step.rule.audit(step.stats)]
 
 
 def inputs_of(rules: Iterable[Rule]) -> set[str]:
+    """All the columns that the rules read."""
     return {name for rule in rules for name in rule.inputs}
 
 

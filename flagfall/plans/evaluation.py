@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
+    """The stored predictions, and the model's and its baseline's scores by name."""
+
     predictions: DataFrame
     scores: Mapping[str, float | None]
 

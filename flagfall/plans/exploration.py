@@ -108,8 +108,10 @@ def mean_fare_by_category(trips: DataFrame) -> DataFrame:
 
 
 def frequency_classes(trips: DataFrame) -> DataFrame:
+    """Fares and distances in classes that hold their upper edge."""
     return binning.frequency_classes(trips, BINS).withColumnsRenamed({"bin_no": "class_no", "row_count": "trip_count"})
 
 
 def histograms(trips: DataFrame) -> DataFrame:
+    """Fares and distances in bins that leave no value out."""
     return binning.histograms(trips, BINS).withColumnRenamed("row_count", "trip_count")

@@ -25,10 +25,12 @@ INPUT_FORMATS = ("parquet", "csv", "multiline-csv")
 
 
 def trips_table(month: Month) -> str:
+    """The name of the month's loaded trips."""
     return f"green_trips_{month.year}_{month.month:02d}"
 
 
 def audit_table(month: Month) -> str:
+    """The name of the month's loaded audit lookup."""
     return f"green_audit_lookup_{month.year}_{month.month:02d}"
 
 

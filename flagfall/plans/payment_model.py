@@ -34,6 +34,8 @@ CLASSES = 32
 
 @dataclass(frozen=True)
 class PaymentModel:
+    """A tree over the traits of a trip, and the code book of the types that it predicts."""
+
     tree: DecisionTreeClassificationModel
     types: FrequencyCodes
 

@@ -35,8 +35,10 @@ class TripHistory:
         """Merge the deliveries in these lines, one file month after another."""
         dated = delivered_trips(lines).dropna(subset=[GREEN_PICKUP])
         trips = materialize(dated.withColumn(PICKUP_MONTH, month_text(F.col(GREEN_PICKUP))), partition_by=FILE_MONTH)
-        for file_month, pickup_months in sorted(trips.groupBy(FILE_MONTH).agg(F.collect_set(PICKUP_MONTH)).collect()):
-            self._merge_delivery(trips.where(F.col(FILE_MONTH) == file_month), file_month, set(pickup_months))
+        month_pairs = trips.select(FILE_MONTH, PICKUP_MONTH).distinct().collect()
+        for file_month in sorted({delivered for delivered, _ in month_pairs}):
+            pickup_months = {picked_up for delivered, picked_up in month_pairs if delivered == file_month}
+            self._merge_delivery(trips.where(F.col(FILE_MONTH) == file_month), file_month, pickup_months)
 
     def summary(self) -> DataFrame:
         """Per pickup month: its ``trips``, the ``moved_trips`` among them, and the sum of their totals."""

@@ -11,10 +11,12 @@ from flagfall.sources.schemas import ROUTE, YELLOW_PICKUP
 
 
 def fare_by_payment(trips: DataFrame) -> DataFrame:
+    """The mean fare per payment type; misspelt types stay types of their own."""
     return trips.groupBy("payment_type").agg(F.avg("fare_amount").alias("average_fare"))
 
 
 def distance_by_weekend(trips: DataFrame) -> DataFrame:
+    """The mean distance on weekdays and on weekends."""
     return trips.groupBy("is_weekend").agg(F.avg("trip_distance").alias("average_distance"))
 
 

@@ -35,6 +35,7 @@ def _outside(value: str) -> str:
 
 
 def line_of(source: str, keys: str = "part") -> str:
+    """The line of fare on distance for each group of ``source`` that has two different distances."""
     return f"""(
         SELECT {keys}, regr_slope(fare_amount, trip_distance) AS slope,
             regr_intercept(fare_amount, trip_distance) AS intercept

@@ -29,10 +29,12 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's cache, one row per location."""
     return first_entries(read_table(spark, data_dir, "location_cache"))
 
 
 def geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
+    """Answers from the data folder's recorded replies."""
     return recorded_geocoder(read_table(spark, data_dir, "geocoder_replies"))
 
 

@@ -22,6 +22,8 @@ CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class Parquet:
+    """Parquet, for outputs that Spark or other columnar tools read."""
+
     def write(self, df: DataFrame, path: str, partition_by: str | None) -> None:
         df.write.parquet(path, partitionBy=partition_by)
 

@@ -15,6 +15,8 @@ from flagfall.runtime.folders import Folder
 
 
 class Warehouse(ABC):
+    """Where the jobs load their finished tables."""
+
     @abstractmethod
     def has(self, name: str) -> bool:
         """Whether the table exists."""

@@ -16,6 +16,10 @@ from flagfall.operators.columns import nan_to_null
 from flagfall.runtime.literal import literal_table
 
 BYTES_PER_BATCH = 256 * 2**30
+
+# By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
+MAX_FILE_AGE = "36500d"
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _starting = threading.Lock()
@@ -29,7 +33,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # Spark streams from folders and patterns only, so the last part of the path is written as a pattern.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return nan_to_null(spark.readStream.schema(schema).options(**limit).parquet(f"{folder}{slash}{{{name}}}"))
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit)
+    return nan_to_null(reader.parquet(f"{folder}{slash}{{{name}}}"))
 
 
 class StreamJob(ABC):

@@ -1,6 +1,8 @@
 """Each stream, fed in shuffled pieces over several runs, ends with what SQL gives for the whole input."""
 
+import os
 import random
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -15,10 +17,12 @@ from flagfall.streaming import green, yellow
 from tests.compare import assert_matches_sql
 from tests.stops import stop_at
 
+A_YEAR_AGO = time.time() - 365 * 86_400
+
 
 @pytest.fixture
 def feed(awkward_dir, tmp_path):
-    """Runs a new job object after each of three arrivals, and has the second run's batch replayed."""
+    """Runs a new job object after each of three arrivals. The second is replayed and the third is an old file."""
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
 
@@ -27,6 +31,8 @@ def feed(awkward_dir, tmp_path):
         order = random.Random(0).sample(range(table.num_rows), table.num_rows)
         for piece in range(3):
             pq.write_table(table.take(order[piece::3]), inbox / f"{piece}.parquet")
+            if piece == 2:
+                os.utime(inbox / f"{piece}.parquet", (A_YEAR_AGO, A_YEAR_AGO))
             if piece == 1 and stop:
                 with stop:
                     new_job(str(output)).run(str(inbox))
