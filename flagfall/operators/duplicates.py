@@ -6,23 +6,35 @@ so a row that was sent a billion times costs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import sum_or_zero
+from flagfall.operators.columns import columns_of_type
+
+
+def group_equal_rows(df: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Group by many columns, the times first.
+
+    An aggregation that outgrows its memory sorts by its first key, and a time settles nearly every
+    comparison on its own. With a category first instead, a spilling de-duplication takes half as long again.
+    """
+    times = columns_of_type(df, TimestampNTZType, TimestampType)
+    return df.groupBy(cols(sorted(columns, key=lambda name: name not in times)))
 
 
 def drop_repeats(df: DataFrame, order_key: str) -> DataFrame:
     """Of rows equal in everything but ``order_key``, keep the one where that is lowest."""
     content = [name for name in df.columns if name != order_key]
-    return df.groupBy(cols(content)).agg(F.min(col(order_key)).alias(order_key)).select(cols(df.columns))
+    return group_equal_rows(df, content).agg(F.min(col(order_key)).alias(order_key)).select(cols(df.columns))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One whole row per key: the one with the lowest ``order_by``."""
     rest = F.struct(cols(name for name in df.columns if name not in keys))
-    kept = df.groupBy(cols(keys)).agg(F.min_by(rest, col(order_by)).alias("_kept"))
+    kept = group_equal_rows(df, keys).agg(F.min_by(rest, col(order_by)).alias("_kept"))
     return kept.select(*cols(keys), "_kept.*").select(cols(df.columns))
 
 
@@ -32,19 +44,19 @@ def keep_greatest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     This picks the same survivor on every run for tables that have no order of their own.
     """
     rest = F.struct(cols(name for name in df.columns if name not in keys))
-    kept = df.groupBy(cols(keys)).agg(F.max(rest).alias("_kept"))
+    kept = group_equal_rows(df, keys).agg(F.max(rest).alias("_kept"))
     return kept.select(*cols(keys), "_kept.*").select(cols(df.columns))
 
 
 def rows_not_held(arrived: DataFrame, held: DataFrame) -> DataFrame:
     """The distinct rows of ``arrived`` that ``held`` lacks. Unlike ``subtract``, copies never reach a join."""
     both = arrived.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)))
-    rows = both.groupBy(cols(arrived.columns)).agg(F.bool_or("_held").alias("_held"))
-    return rows.where(~F.col("_held")).drop("_held")
+    rows = group_equal_rows(both, arrived.columns).agg(F.bool_or("_held").alias("_held"))
+    return rows.where(~F.col("_held")).select(cols(arrived.columns))
 
 
 def count_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``row_count``, the ``distinct_count`` of keys, and the ``surplus`` of rows over keys."""
-    copies = df.groupBy(cols(keys)).agg(F.count("*").alias("_copies"))
+    copies = group_equal_rows(df, keys).agg(F.count("*").alias("_copies"))
     counts = copies.agg(sum_or_zero("_copies").alias("row_count"), F.count("*").alias("distinct_count"))
     return counts.withColumn("surplus", F.col("row_count") - F.col("distinct_count"))

@@ -19,7 +19,7 @@ def count_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     """The ``count`` of each distinct row of :func:`cells`. Columns go by number until after the counting."""
     numbered = df.select(*cols(by), F.posexplode_outer(F.array(*cols(columns))).alias("_place", "value"))
     name = F.get(F.lit(list(columns)), F.col("_place")).alias("column_name")
-    return numbered.groupBy(*cols(by), "_place", "value").count().select(*cols(by), name, "value", "count")
+    return numbered.groupBy("value", "_place", *cols(by)).count().select(*cols(by), name, "value", "count")
 
 
 def summary_rows(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence[Any]]) -> DataFrame:

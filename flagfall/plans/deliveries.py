@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.calendar import month_in
 from flagfall.functions.numeric import percentage
 from flagfall.operators.aggregates import quantiles
+from flagfall.operators.duplicates import group_equal_rows
 from flagfall.operators.profile import value_counts
 from flagfall.operators.tally import OCCURRENCES, rows_where
 from flagfall.runtime.concurrency import together
@@ -52,9 +53,10 @@ def resent_trips_by_file(lines: DataFrame) -> DataFrame:
     A trip is new in the file that brought it first. Its first line in any other file came from elsewhere,
     and its further lines within a file are repeats.
     """
-    trips = parse_lines(lines, GREEN_TRIP, keep=["line_id", "file_name"]).groupBy(*GREEN_COLUMNS, "file_name")
-    in_files = materialize(trips.agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line")))
-    origins = in_files.groupBy(*GREEN_COLUMNS).agg(F.min_by("file_name", "first_line").alias("file_name"))
+    trips = parse_lines(lines, GREEN_TRIP, keep=["line_id", "file_name"])
+    copies = group_equal_rows(trips, [*GREEN_COLUMNS, "file_name"])
+    in_files = materialize(copies.agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line")))
+    origins = group_equal_rows(in_files, GREEN_COLUMNS).agg(F.min_by("file_name", "first_line").alias("file_name"))
     files = in_files.groupBy("file_name").agg(F.sum("lines").alias("readable_lines"), F.count("*").alias("trips"))
     new_trips = F.coalesce("count", F.lit(0))
     return files.join(origins.groupBy("file_name").count(), "file_name", "left").select(

@@ -43,7 +43,7 @@ def frequent_routes(green: DataFrame, yellow: DataFrame, share: float = NOTABLE_
 def weekly_summary(green: DataFrame, yellow: DataFrame, month: Month) -> DataFrame:
     """Both fleets' rides and miles per week and pickup city, and the green share of the rides."""
     rows = union_all(
-        trips.select(F.lit(fleet), *TRIP_KEYS[fleet]).toDF("fleet", "pickup", "dropoff", *ROUTE, "trip_distance")
+        trips.select(*TRIP_KEYS[fleet], F.lit(fleet)).toDF("pickup", "dropoff", *ROUTE, "trip_distance", "fleet")
         for fleet, trips in _by_fleet(green, yellow).items()
     )
     rides = rows_in_month(rows, "pickup", month).dropna(subset=["pu_location"]).distinct()

@@ -10,6 +10,7 @@ from flagfall.functions.calendar import Month, day_text
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import any_of, is_true, sum_or_zero
 from flagfall.operators.columns import any_negative, rows_in_month, total_adds_up
+from flagfall.operators.duplicates import group_equal_rows
 from flagfall.operators.outliers import Sigma
 from flagfall.operators.reshape import summary_rows, union_all
 from flagfall.operators.rules import inputs_of
@@ -109,7 +110,7 @@ def outlier_bounds(trips: DataFrame) -> DataFrame:
 
 
 def _with_copies(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(*GREEN_COLUMNS).agg(F.count("*").alias("_copies"))
+    return group_equal_rows(trips, GREEN_COLUMNS).agg(F.count("*").alias("_copies"))
 
 
 def _count_defects(groups: DataFrame, defects: Mapping[str, Column], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.operators.duplicates import rows_not_held
+from flagfall.operators.duplicates import group_equal_rows, rows_not_held
 from flagfall.operators.lookup import Lookup
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips
 from flagfall.runtime.scratch import materialize
@@ -55,7 +55,7 @@ class TripHistory:
         """
         arrived = delivery.withColumn(MOVED, F.col(PICKUP_MONTH) != month).select(SCHEMA.names)
         own_month = self.table.read([month]).unionByName(arrived.where(~F.col(MOVED)))
-        own_month = own_month.groupBy(*GREEN_COLUMNS, PICKUP_MONTH).agg(F.bool_and(MOVED).alias(MOVED))
+        own_month = group_equal_rows(own_month, [*GREEN_COLUMNS, PICKUP_MONTH]).agg(F.bool_and(MOVED).alias(MOVED))
 
         late = arrived.where(MOVED).drop(MOVED)
         late_times = Lookup.of(late.select(GREEN_PICKUP).distinct(), [GREEN_PICKUP])

@@ -88,15 +88,14 @@ class DistinctTable:
     def insert(self, batch: DataFrame) -> set[str]:
         """Add the rows that aren't held yet. Returns the days on which the batch has rows."""
         day = day_text(col(self.time_column))
-        arrived = batch.withColumn(self.DAY, day)
-        if not self.dataset.is_complete():
-            self.dataset.append(arrived.distinct().hint("rebalance", self.DAY))
-            return self.dataset.partitions()
-        times = Lookup.of(batch.select(col(self.time_column)).distinct(), [self.time_column])
-        days = set(times.frame.agg(F.collect_set(day)).first()[0])
-        self.dataset.append(rows_not_held(arrived, times.narrow(self.dataset.read(days))).hint("rebalance", self.DAY))
+        held, days = self.dataset.read(partitions=()), None
+        if self.dataset.is_complete():
+            times = Lookup.of(batch.select(col(self.time_column)).distinct(), [self.time_column])
+            days = {text for (text,) in times.frame.select(day).distinct().collect()}
+            held = times.narrow(self.dataset.read(days))
+        self.dataset.append(rows_not_held(batch.withColumn(self.DAY, day), held).hint("rebalance", self.DAY))
         self.dataset.compact()
-        return days
+        return self.dataset.partitions() if days is None else days
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         return self.dataset.read(days).drop(self.DAY)
