@@ -69,17 +69,19 @@ def with_rank(df: DataFrame, name: str, count: str) -> DataFrame:
     return Lookup.of(placed.select(col(count), (F.col(BEFORE) + 1).cast("int").alias(name)), [count]).attach(rows)
 
 
-def with_row_index(df: DataFrame, order_key: str, name: str = "index") -> DataFrame:
+def with_row_index(df: DataFrame, order_key: str, name: str = "index", keys: DataFrame | None = None) -> DataFrame:
     """Put first a column that numbers the rows from 0, without gaps, by a unique integer key.
 
     Keys that share their high bits form a block, which can't hold more rows than it has key values. The
-    blocks' sizes come from the key column alone, and the wide rows are shuffled just once, by block.
+    wide rows are shuffled just once, by block. The blocks' sizes come from the key column alone, or from
+    ``keys``, a table with the same keys that is cheaper to read.
     """
-    rows = df.withColumn("_block", F.shiftright(col(order_key).cast("long"), INDEX_BLOCK_BITS))
-    blocks = with_running_total(rows.groupBy("_block").count(), ["_block"], F.col("count"))
+    block = F.shiftright(col(order_key).cast("long"), INDEX_BLOCK_BITS).alias("_block")
+    blocks = with_running_total((df if keys is None else keys).groupBy(block).count(), ["_block"], F.col("count"))
     within = F.row_number().over(Window.partitionBy("_block").orderBy(col(order_key))) - 1
     return (
-        rows.withColumn("_within", within)
+        df.select("*", block)
+        .withColumn("_within", within)
         .join(blocks.select("_block", BEFORE), "_block", "left")
         .select((F.col(BEFORE) + F.col("_within")).alias(name), *cols(df.columns))
     )

@@ -61,6 +61,7 @@ def run_green_batch(
     finished = Dataset(spark, f"{output_path}/trips", Csv())
     audit = AuditLookup(spark, f"{output_path}/audit_lookup")
 
+    row_ids = None
     if finished.is_complete() and audit.is_complete():
         log.info("The cleaned trips of %s and their audit lookup exist; skipping the cleaning", month)
     else:
@@ -75,10 +76,14 @@ def run_green_batch(
             lambda: finished.write(add_trip_coordinates(prepared.encoded(), coordinates)),
             lambda: audit.write(prepared.audit),
         )
+        row_ids = prepared.row_ids
+
+    def indexed() -> DataFrame:
+        return with_row_index(finished.read(), ROW_ID, keys=row_ids)
 
     together(
         spark,
-        lambda: warehouse.load_if_absent(trips_table(month), lambda: with_row_index(finished.read(), ROW_ID)),
+        lambda: warehouse.load_if_absent(trips_table(month), indexed),
         lambda: warehouse.load_if_absent(audit_table(month), audit.read),
     )
     return warehouse.read(trips_table(month))

@@ -16,7 +16,7 @@ from flagfall.operators.statistics import Statistics
 from flagfall.plans.green_cleaning import FILLS, apply_cleaning, correct_trips, learn_cleaning
 from flagfall.runtime.concurrency import together
 from flagfall.runtime.scratch import materialize
-from flagfall.sources.schemas import GREEN_PICKUP, ROUTE
+from flagfall.sources.schemas import GREEN_PICKUP, ROUTE, ROW_ID
 
 # The names of the ranges and the flag's values, in the order of their codes.
 DISTANCE_RANGES = EqualWidthRanges("trip_distance", ("Short", "Medium", "Long", "Very Long", "Extremely Long"))
@@ -30,8 +30,9 @@ CATEGORIES = ("payment_type", "rate_type", "trip_type", "vendor")
 
 @dataclass(frozen=True)
 class Prepared:
-    """A month's ``cleaned`` trips, and all that was learned from them."""
+    """A month's ``cleaned`` trips, and all that was learned from them. ``row_ids`` is cheap to read."""
 
+    row_ids: DataFrame
     cleaned: DataFrame
     cleaning: Sequence[FittedRule]
     codes: Sequence[FittedRule]
@@ -69,7 +70,7 @@ def prepare_trips(trips: DataFrame, month: Month) -> Prepared:
         lambda: Indicators.fit(corrected, CATEGORIES),
         lambda: SharedLabels.fit(corrected, ROUTE),
     )
-    return Prepared(*cleaned_and_rules, indicators, labels)
+    return Prepared(corrected.select(ROW_ID), *cleaned_and_rules, indicators, labels)
 
 
 def audit_only(trips: DataFrame, month: Month) -> list[AuditEntry]:

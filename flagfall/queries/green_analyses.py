@@ -23,7 +23,7 @@ def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = checkpoint(green_analyses.longest_trips(prepared.cleaned)).frame
     index, coordinates = together(
         spark,
-        lambda: row_index_of(prepared.cleaned, ROW_ID, [row[ROW_ID] for row in longest.select(ROW_ID).collect()]),
+        lambda: row_index_of(prepared.row_ids, ROW_ID, [row[ROW_ID] for row in longest.select(ROW_ID).collect()]),
         lambda: locate(trip_locations(longest), known_coordinates(spark, data_dir), geocoder(spark, data_dir)),
     )
     finished = add_trip_coordinates(prepared.encoded(longest), coordinates).withColumn("index", index)
