@@ -19,7 +19,7 @@ from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.plans.reports import store_reports
 from flagfall.plans.trip_history import TripHistory
 from flagfall.plans.yellow_batch import YellowBatchJob
-from flagfall.runtime.session import build_session
+from flagfall.runtime.session import build_session, size_shuffles_for
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_files import read_csv, read_lines
 from flagfall.sources.csv_lines import infer_file_schemas
@@ -36,7 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    if not args.is_stream:
+        size_shuffles_for(spark, args.input)
+    args.run(spark, args)
 
 
 def build_parser() -> ArgumentParser:
@@ -45,7 +48,7 @@ def build_parser() -> ArgumentParser:
 
     def command(run: Callable[[SparkSession, Namespace], None], *option_groups: Callable) -> ArgumentParser:
         options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, is_stream=False)
         options.add_argument("--input", required=True, help="a file, folder or pattern")
         options.add_argument("--output", required=True, help="the folder for the job's outputs")
         for add_options in option_groups:
@@ -206,6 +209,7 @@ def _analyses_option(options: ArgumentParser) -> None:
 
 
 def _stream_options(options: ArgumentParser) -> None:
+    options.set_defaults(is_stream=True)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
 
 

@@ -23,6 +23,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path, which may be a pattern."""
+        matches = self._file_system.globStatus(self._hadoop_path) or []
+        return sum(
+            match.getLen() if match.isFile() else self._file_system.getContentSummary(match.getPath()).getLength()
+            for match in matches
+        )
+
     def read_text(self, name: str) -> str | None:
         """The content of a small text file; None if there is no such file."""
         path = self._hadoop_path.suffix(f"/{name}")

@@ -4,13 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from flagfall.runtime.folders import Folder
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+# Trips take about ten times their Parquet size in memory, so this keeps a task's rows under a gigabyte.
+INPUT_BYTES_PER_TASK = 64 * 2**20
+
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM doesn't compile larger methods; Spark's per-operator code is then the faster choice.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One job generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint small lookups in every batch; let Spark drop the unused ones.
@@ -19,8 +23,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where the user or the cluster hasn't chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": INPUT_BYTES_PER_TASK,
+    # The JVM doesn't compile larger methods; Spark's per-operator code is then the faster choice.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("flagfall").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("flagfall").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        _set_unless_chosen(spark, name, value)
+    return spark
+
+
+def size_shuffles_for(spark: SparkSession, input_path: str) -> None:
+    """Give shuffles enough partitions for this input. Spark merges those that turn out small, but adds none."""
+    needed = min(Folder(spark, input_path).size() // INPUT_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS)
+    _set_unless_chosen(spark, SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
+def _set_unless_chosen(spark: SparkSession, name: str, value: int) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

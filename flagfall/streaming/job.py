@@ -14,14 +14,13 @@ from pyspark.sql.types import StructType
 
 from flagfall.operators.columns import nan_to_null
 from flagfall.runtime.literal import literal_table
+from flagfall.runtime.session import SHUFFLE_PARTITIONS
 
 BYTES_PER_BATCH = 256 * 2**30
 
 # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
 MAX_FILE_AGE = "36500d"
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 _starting = threading.Lock()
 
 

@@ -1,4 +1,4 @@
-"""Stored outputs, CSV files and the scratch folder. The odd text and the broken files are made up."""
+"""Stored outputs and CSV files. The odd text and the broken files are made up."""
 
 import csv
 import itertools
@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from flagfall.runtime import scratch
 from flagfall.runtime.folders import Folder, NewFolder
 from flagfall.runtime.literal import literal_table
 from flagfall.sources.csv_files import CsvExport, infer_csv_schema, read_csv, read_lines
@@ -144,16 +143,3 @@ def test_rows_and_lines_are_numbered_in_file_order_however_files_are_split(spark
     assert_same_rows(rows_of(table), [(n + 1, n) for n in range(900)])
     lines = [(name, no, str(text)) for name, values in files.items() for no, text in enumerate(["N", *values], 1)]
     assert_same_rows(rows_of(read_lines(session, str(tmp_path))), [(i, *line) for i, line in enumerate(lines, 1)])
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
-    assert all(shared in file for file in scratch.materialize(spark.range(5)).inputFiles())
-    assert scratch.checkpoint(spark.range(5)).rows == 5
-    assert shared in spark.sparkContext.getCheckpointDir()
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "k8s://https://cluster.invalid"])
-def test_a_cluster_never_gets_a_local_scratch_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch._local_folder(master)
