@@ -18,6 +18,9 @@ from flagfall.sources.schemas import GREEN_PICKUP, GREEN_TRIP, ROW_ID
 
 log = logging.getLogger(__name__)
 
+# Every task writes a file per month. With more months than this, a shuffle by month keeps the files large.
+MONTHS_PER_TASK = 6
+
 CONTROL_SUMS = {
     "distance_sum": "trip_distance",
     "fare_sum": "fare_amount",
@@ -48,6 +51,8 @@ class MonthlyBackfill:
         if pending or not self.table.is_complete():
             in_month = delivered_trips(lines).where(month_text(F.col(GREEN_PICKUP)) == F.col(FILE_MONTH))
             cleaned = fill_and_repair(correct_values(drop_repeats(in_month, ROW_ID)), scope=[FILE_MONTH])
+            if len(pending) > MONTHS_PER_TASK:
+                cleaned = cleaned.hint("rebalance", FILE_MONTH)
             self.table.append(cleaned, replacing=pending, readable_lines=complete | pending)
         return sorted(pending)
 

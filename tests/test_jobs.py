@@ -114,6 +114,20 @@ def test_a_backfill_skips_complete_months_and_keeps_them_apart(spark, awkward_di
     assert_matches_sql(backfill().summary(), deliveries_sql.MONTHLY_BACKFILL, awkward_dir)
 
 
+def test_years_of_months_are_each_filled_from_their_own_trips(spark, tmp_path):
+    def month_of_trips(year, month):
+        trips = [green_trip(0, lpep_pickup_datetime=datetime(year, month, day)) for day in (1, 2, 3)]
+        tips = (float(month), float(month), None)
+        return [as_csv_line(trip | {"tip_amount": tip}) for trip, tip in zip(trips, tips)]
+
+    months = [Month(year, month) for year in (2018, 2019) for month in range(1, 13)]
+    lines = as_lines({f"green_{month}_1.csv": month_of_trips(month.year, month.month) for month in months})
+    backfill = MonthlyBackfill(spark, str(tmp_path))
+    backfill.run(frame(spark, "green_csv_lines", lines))
+    tips = backfill.summary().select("file_month", "tip_sum")
+    assert_same_rows(rows_of(tips), [(str(month), 3 * month.month) for month in months])
+
+
 @pytest.mark.parametrize("order", [("11", "12", "11"), ("12", "12", "11")])
 def test_the_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path, order):
     def line(month, day, total):
