@@ -1,7 +1,7 @@
 """Exact profiles of a table's columns.
 
-Most of them start from :func:`value_counts`, one row per column and distinct value. That takes a single
-scan, is usually far smaller than the table, and can be stored and shared by several profiles.
+Most of them start from :func:`value_counts`, one row per column and distinct value. That reads each
+column once, is usually far smaller than the table, and can be stored and shared by several profiles.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from flagfall.functions.names import col, cols
-from flagfall.functions.numeric import percentage
+from flagfall.functions.numeric import any_of, percentage
 from flagfall.operators.aggregates import most_frequent, quantiles
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import with_position
-from flagfall.operators.reshape import cells, count_cells, union_all
-from flagfall.operators.tally import OCCURRENCES
+from flagfall.operators.reshape import cells, count_cells
+from flagfall.operators.tally import OCCURRENCES, rows_where
 from flagfall.runtime.literal import literal_table
 
 # A value stands in one of these columns, by its type; the other two are null.
@@ -29,20 +29,14 @@ NO_CORRELATION = 1e-9
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``column_name``, value and ``occurrences`` for each distinct value of the columns, null included."""
-
-    def in_slot(counts: DataFrame, slot: str) -> DataFrame:
-        slots = [F.lit(F.col("value") if s == slot else None).cast(t).alias(s) for s, t in VALUE_TYPES.items()]
-        return counts.select(*cols(by), "column_name", *slots, F.col("count").alias(OCCURRENCES))
-
-    parts = []
+    layout = {"column_name": "string", **VALUE_TYPES, OCCURRENCES: "bigint"}
+    counts = df.limit(0).select(*cols(by), *(F.lit(None).cast(kind).alias(name) for name, kind in layout.items()))
     for slot, slot_type in VALUE_TYPES.items():
         if names := [name for name in columns if _slot_for(df.schema[name].dataType) == slot]:
             alike = df.select(*cols(by), *(col(name).cast(slot_type) for name in names))
-            parts.append(in_slot(count_cells(alike, names, by), slot))
-    if not parts:
-        blanks = {"column_name": F.lit(""), "value": F.lit(""), "count": F.lit(0).cast("long")}
-        return in_slot(df.limit(0).withColumns(blanks), "text_value")
-    return union_all(parts)
+            counted = count_cells(alike, names, by).withColumnsRenamed({"value": slot, "count": OCCURRENCES})
+            counts = counts.unionByName(counted, allowMissingColumns=True)
+    return counts
 
 
 def ranked_values(counts: DataFrame) -> DataFrame:
@@ -82,33 +76,14 @@ def describe(counts: DataFrame, column_types: Sequence[tuple[str, str]]) -> Data
     ``counts`` is read several times, so it should be stored. Quartiles are exact; standard deviation and
     skewness are the sample versions.
     """
-    number, text, weight = F.col("number_value"), F.col("text_value"), F.col(OCCURRENCES)
-    is_present = number.isNotNull() | text.isNotNull() | F.col("time_value").isNotNull()
-    non_null = F.sum(F.when(is_present, weight))
-    basics = counts.groupBy("column_name").agg(
-        F.sum(weight).alias("row_count"),
-        non_null.alias("non_null"),
-        F.count(text).alias("distinct_values"),
-        (F.sum(number * weight) / non_null).alias("mean"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-    )
-    basics = Lookup.of(basics, ["column_name"])
-    texts = counts.where(text.isNotNull()).groupBy("column_name")
-    commonest = texts.agg(most_frequent("text_value").alias("top_value"), F.max(weight).alias("top_count"))
-
-    numbers = counts.where(number.isNotNull()).select("column_name", number, weight)
-    n, deviation, varies = F.sum(weight).cast("double"), number - F.col("mean"), F.min(number) < F.max(number)
-    squares, cubes = F.sum(weight * deviation**2), F.sum(weight * deviation**3)
-    skewness = F.try_divide(cubes / n, (squares / n) ** 1.5) * F.sqrt(n * (n - 1)) / (n - 2)
-    shape = basics.attach(numbers).groupBy("column_name")
-    shape = shape.agg(
-        F.when(n > 1, F.when(varies, F.sqrt(squares / (n - 1))).otherwise(0.0)).alias("std"),
-        F.when(n > 2, F.when(varies, skewness).otherwise(0.0)).alias("skewness"),
-    )
-
+    basics = Lookup.of(_counts_and_means(counts), ["column_name"])
     report = literal_table(counts.sparkSession, column_types, "column_name string, column_type string")
-    for part in (basics.frame, commonest, shape, quantiles(numbers, "number_value", QUARTILES, ["column_name"])):
+    for part in (
+        basics.frame,
+        _commonest_text(counts),
+        _spread_and_skew(basics.attach(counts)),
+        quantiles(counts, "number_value", QUARTILES, by=["column_name"]),
+    ):
         report = report.join(part, "column_name", "left")
     return report.fillna(0, ["row_count", "non_null", "distinct_values"]).select(
         *("column_name", "column_type", "row_count", "non_null"),
@@ -156,6 +131,37 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _counts_and_means(counts: DataFrame) -> DataFrame:
+    number = F.col("number_value")
+    non_null = rows_where(any_of(value.isNotNull() for value in cols(VALUE_TYPES)))
+    return counts.groupBy("column_name").agg(
+        F.sum(OCCURRENCES).alias("row_count"),
+        non_null.alias("non_null"),
+        F.count("text_value").alias("distinct_values"),
+        F.try_divide(F.sum(number * F.col(OCCURRENCES)), non_null).alias("mean"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+    )
+
+
+def _commonest_text(counts: DataFrame) -> DataFrame:
+    texts = counts.where(F.col("text_value").isNotNull()).groupBy("column_name")
+    return texts.agg(most_frequent("text_value").alias("top_value"), F.max(OCCURRENCES).alias("top_count"))
+
+
+def _spread_and_skew(counts_with_means: DataFrame) -> DataFrame:
+    """Both are exactly 0 for equal values, whose computed mean may be off in its last digit."""
+    number, weight = F.col("number_value"), F.col(OCCURRENCES)
+    n, deviation, varies = F.sum(weight).cast("double"), number - F.col("mean"), F.min(number) < F.max(number)
+    squares, cubes = F.sum(weight * deviation**2), F.sum(weight * deviation**3)
+    skewness = F.try_divide(cubes / n, (squares / n) ** 1.5) * F.sqrt(n * (n - 1)) / (n - 2)
+    numbers = counts_with_means.where(number.isNotNull()).groupBy("column_name")
+    return numbers.agg(
+        F.when(n > 1, F.when(varies, F.sqrt(squares / (n - 1))).otherwise(0.0)).alias("std"),
+        F.when(n > 2, F.when(varies, skewness).otherwise(0.0)).alias("skewness"),
+    )
+
+
 def _slot_for(data_type: DataType) -> str:
     if isinstance(data_type, NumericType):
         return "number_value"
