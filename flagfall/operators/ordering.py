@@ -96,8 +96,8 @@ def row_index_of(df: DataFrame, order_key: str, keys: Sequence[int]) -> Column:
 
 def top_rows(df: DataFrame, count: int, order_by: Sequence[Column | str], position: str = "position") -> DataFrame:
     """The first ``count`` rows in order, numbered from 1. Each task passes on only its own first rows."""
-    top = df.orderBy(*order_by).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order_by)).alias(position), "*")
+    placed = with_running_total(df.orderBy(*order_by).limit(count), order_by, F.lit(1), max_rows=count)
+    return placed.select((F.col(BEFORE) + 1).cast("int").alias(position), *cols(df.columns))
 
 
 def _before_and_total(weight: str, window: WindowSpec) -> tuple[Column, Column]:
