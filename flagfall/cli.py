@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.calendar import Month
+from flagfall.operators.ordering import with_row_index
 from flagfall.plans import deliveries, exploration, green_analyses, green_cleaning, yellow_analyses
 from flagfall.plans.backfill import MonthlyBackfill
 from flagfall.plans.fare_model import evaluate_fare_model
-from flagfall.plans.green_batch import INPUT_FORMATS, read_green_trips, run_green_batch
+from flagfall.plans.green_batch import INPUT_FORMATS, TableNames, read_green_trips, run_green_batch
 from flagfall.plans.green_staged import STAGES, GreenStagedJob
 from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.plans.reports import store_reports
@@ -21,12 +22,12 @@ from flagfall.plans.trip_history import TripHistory
 from flagfall.plans.yellow_batch import YellowBatchJob
 from flagfall.runtime.session import build_session, size_shuffles_for
 from flagfall.sources.coordinate_cache import CoordinateCache
-from flagfall.sources.csv_files import read_csv, read_lines
+from flagfall.sources.csv_files import CsvExport, read_csv, read_lines
 from flagfall.sources.csv_lines import infer_file_schemas
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.geocoders import http_geocoder, recorded_geocoder
 from flagfall.sources.saved_rules import load_rules, save_rules
-from flagfall.sources.schemas import COORDINATES
+from flagfall.sources.schemas import COORDINATES, ROW_ID
 from flagfall.sources.tables import read_parquet
 from flagfall.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from flagfall.streaming import green, yellow
@@ -55,15 +56,18 @@ def build_parser() -> ArgumentParser:
             add_options(options)
         return options
 
+    monthly = (_month_option, _cache_options, _warehouse_options, _table_name_options)
     command(explore, _trip_options)
-    command(green_batch, _trip_options, _month_option, _cache_options, _warehouse_options, _analyses_option)
-    staged = command(green_staged, _line_options, _month_option, _cache_options, _warehouse_options)
+    command(green_batch, _trip_options, *monthly, _analyses_option)
+    staged = command(green_staged, _line_options, *monthly)
     staged.add_argument("--stage", choices=STAGES, help="run only this stage")
     command(yellow_batch, _analyses_option)
     command(ingest, _line_options)
     again = {"type": Month.parse, "nargs": "+", "default": [], "metavar": "YYYY-MM", "help": "redo these months"}
     command(backfill, _line_options).add_argument("--again", **again)
     command(merge_history, _line_options)
+    command(export, _trip_options)
+    command(load, _trip_options, _warehouse_options).add_argument("--table", required=True, help="the table's name")
     command(learn_rules, _trip_options, _month_option)
     command(apply_rules, _trip_options).add_argument("--rules", required=True, help="the output of learn-rules")
     models = command(evaluate_models, _trip_options, _month_option)
@@ -89,16 +93,17 @@ def explore(spark: SparkSession, args: Namespace) -> None:
 
 def green_batch(spark: SparkSession, args: Namespace) -> None:
     """Clean, encode, geocode and load a month of green trips."""
-    cache, warehouse = _cache(spark, args), _warehouse(spark, args)
-    loaded = run_green_batch(spark, args.month, args.input, args.output, cache, warehouse, args.format)
+    cache, warehouse, tables = _cache(spark, args), _warehouse(spark, args), _table_names(args)
+    loaded = run_green_batch(spark, args.month, args.input, args.output, cache, warehouse, args.format, tables)
     if args.analyses:
         store_reports(loaded, green_analyses.REPORTS, f"{args.output}/analyses")
 
 
 def green_staged(spark: SparkSession, args: Namespace) -> None:
     """Take green CSV deliveries through stored stages to the dashboard's data."""
-    cache, warehouse = _cache(spark, args), _warehouse(spark, args)
-    GreenStagedJob(spark, args.month, lambda: _lines(spark, args), args.output, cache, warehouse).run(args.stage)
+    cache, warehouse, tables = _cache(spark, args), _warehouse(spark, args), _table_names(args)
+    job = GreenStagedJob(spark, args.month, lambda: _lines(spark, args), args.output, cache, warehouse, tables)
+    job.run(args.stage)
 
 
 def yellow_batch(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +135,16 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
     history.summary().show()
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Hand green trips on as CSV files that replace the last export, and print their folder."""
+    print(CsvExport(spark, args.output).write(_trips(spark, args)))
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load green trips as they are into a table with a row index, unless it exists."""
+    _warehouse(spark, args).load_if_absent(args.table, lambda: with_row_index(_trips(spark, args), ROW_ID))
+
+
 def learn_rules(spark: SparkSession, args: Namespace) -> None:
     """Learn the cleaning statistics from a month of green trips and save them."""
     corrected = green_cleaning.correct_trips(_trips(spark, args), args.month)
@@ -247,6 +262,14 @@ def _cache(spark: SparkSession, args: Namespace) -> CoordinateCache:
     return CoordinateCache(spark, args.cache, geocoder, inherited)
 
 
+def _table_name_options(options: ArgumentParser) -> None:
+    options.add_argument("--tables", nargs=2, metavar=("TRIPS", "AUDIT"), help="by default named after the month")
+
+
+def _table_names(args: Namespace) -> TableNames:
+    return TableNames(*args.tables) if args.tables else TableNames.of(args.month)
+
+
 def _warehouse_options(options: ArgumentParser) -> None:
     options.add_argument("--jdbc-url", help="load into this database instead of Spark's catalog")
     options.add_argument("--jdbc-options", nargs="+", default=[], metavar="KEY=VALUE", help="Spark's JDBC options")

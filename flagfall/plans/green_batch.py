@@ -1,6 +1,7 @@
 """The monthly green job: from raw trips to CSV files and loaded tables."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,16 @@ log = logging.getLogger(__name__)
 INPUT_FORMATS = ("parquet", "csv", "multiline-csv")
 
 
-def trips_table(month: Month) -> str:
-    """The name of the month's loaded trips."""
-    return f"green_trips_{month.year}_{month.month:02d}"
+class TableNames(NamedTuple):
+    """What the loaded trips and their audit lookup are called."""
 
+    trips: str
+    audit: str
 
-def audit_table(month: Month) -> str:
-    """The name of the month's loaded audit lookup."""
-    return f"green_audit_lookup_{month.year}_{month.month:02d}"
+    @classmethod
+    def of(cls, month: Month) -> "TableNames":
+        suffix = f"{month.year}_{month.month:02d}"
+        return cls(f"green_trips_{suffix}", f"green_audit_lookup_{suffix}")
 
 
 def read_green_trips(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
@@ -51,13 +54,15 @@ def run_green_batch(
     cache: CoordinateCache,
     warehouse: Warehouse,
     input_format: str = "parquet",
+    tables: TableNames | None = None,
 ) -> DataFrame:
     """Clean, encode and geocode a month of trips, and return the loaded table.
 
     The trips and their audit lookup are written as CSV to ``trips`` and ``audit_lookup`` under
-    ``output_path``, and loaded from there. Work whose output is complete is skipped, so the job can be
-    run again after a stop.
+    ``output_path``, and loaded from there into ``tables``, by default named after the month. Work whose
+    output is complete is skipped, so the job can be run again after a stop.
     """
+    tables = tables or TableNames.of(month)
     finished = Dataset(spark, f"{output_path}/trips", Csv())
     audit = AuditLookup(spark, f"{output_path}/audit_lookup")
 
@@ -83,7 +88,7 @@ def run_green_batch(
 
     together(
         spark,
-        lambda: warehouse.load_if_absent(trips_table(month), indexed),
-        lambda: warehouse.load_if_absent(audit_table(month), audit.read),
+        lambda: warehouse.load_if_absent(tables.trips, indexed),
+        lambda: warehouse.load_if_absent(tables.audit, audit.read),
     )
-    return warehouse.read(trips_table(month))
+    return warehouse.read(tables.trips)

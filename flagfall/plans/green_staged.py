@@ -8,7 +8,7 @@ from flagfall.functions.calendar import Month
 from flagfall.operators.ordering import with_row_index
 from flagfall.plans.dashboard import dashboard_points
 from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
-from flagfall.plans.green_batch import audit_table, trips_table
+from flagfall.plans.green_batch import TableNames
 from flagfall.plans.green_encoding import prepare_trips
 from flagfall.runtime.concurrency import together
 from flagfall.sources.audit_lookup import AuditLookup
@@ -37,12 +37,14 @@ class GreenStagedJob:
         output_path: str,
         cache: CoordinateCache,
         warehouse: Warehouse,
+        tables: TableNames | None = None,
     ):
         self.spark = spark
         self.month = month
         self.lines = lines
         self.cache = cache
         self.warehouse = warehouse
+        self.tables = tables or TableNames.of(month)
         self.quarantine = Dataset(spark, f"{output_path}/quarantine")
         self.cleaned = Dataset(spark, f"{output_path}/cleaned")
         self.audit = AuditLookup(spark, f"{output_path}/audit_lookup")
@@ -79,11 +81,10 @@ class GreenStagedJob:
         return self.geocoded.write_if_absent(geocoded)
 
     def _load_trips(self) -> bool:
-        name = trips_table(self.month)
-        return self.warehouse.load_if_absent(name, lambda: with_row_index(self.geocoded.read(), ROW_ID))
+        return self.warehouse.load_if_absent(self.tables.trips, lambda: with_row_index(self.geocoded.read(), ROW_ID))
 
     def _load_lookup(self) -> bool:
-        return self.warehouse.load_if_absent(audit_table(self.month), self.audit.read)
+        return self.warehouse.load_if_absent(self.tables.audit, self.audit.read)
 
     def _report(self) -> bool:
         return self.dashboard.write_if_absent(lambda: dashboard_points(self.geocoded.read()))

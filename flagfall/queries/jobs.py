@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.ordering import with_row_index
 from flagfall.plans.geocoding import TRIP_COORDINATES
-from flagfall.plans.green_batch import audit_table, run_green_batch, trips_table
+from flagfall.plans.green_batch import run_green_batch
 from flagfall.plans.green_encoding import audit_only, fold_indicators
 from flagfall.plans.green_staged import GreenStagedJob
 from flagfall.queries.inputs import MONTH, csv_lines, green_trips, new_cache, new_warehouse
@@ -42,8 +42,8 @@ def green_audit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monthly job fills in and what its codes mean, written as CSV and loaded from there."""
     audit, warehouse = AuditLookup(spark, scratch_path(spark, "audit_lookup")), new_warehouse(spark)
     audit.write(audit_only(green_trips(spark, data_dir), MONTH))
-    warehouse.load_if_absent(audit_table(MONTH), audit.read)
-    loaded = warehouse.read(audit_table(MONTH)).withColumn("index", F.col("index").cast("int"))
+    warehouse.load_if_absent("audit_lookup", audit.read)
+    loaded = warehouse.read("audit_lookup").withColumn("index", F.col("index").cast("int"))
     return loaded.toDF("seq", "column_name", "original_value", "imputed_value")
 
 
@@ -51,8 +51,8 @@ def green_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips in a table with a dense index, after loading twice; the second load does nothing."""
     warehouse = new_warehouse(spark)
     for _ in range(2):
-        warehouse.load_if_absent(trips_table(MONTH), lambda: with_row_index(green_trips(spark, data_dir), ROW_ID))
-    return warehouse.read(trips_table(MONTH))
+        warehouse.load_if_absent("raw_trips", lambda: with_row_index(green_trips(spark, data_dir), ROW_ID))
+    return warehouse.read("raw_trips")
 
 
 def green_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 In both, the name appears only after the last row is written, so a stopped load never passes for a table.
 """
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.runtime.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse(ABC):
     """Where the jobs load their finished tables."""
@@ -32,8 +35,10 @@ class Warehouse(ABC):
     def load_if_absent(self, name: str, rows: Callable[[], DataFrame]) -> bool:
         """Compute the rows and load them, unless the table exists. Tells whether it loaded."""
         if self.has(name):
+            log.info("The table %s exists and is left alone", name)
             return False
         self.create(name, rows())
+        log.info("Loaded the table %s", name)
         return True
 
 

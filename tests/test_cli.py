@@ -67,7 +67,9 @@ def test_green_staged_from_delivered_files(spark, small_dir, tmp_path, cache_opt
     arguments = ["green-staged", "--input", delivered_files, "--output", tmp_path, "--month", "2018-11", *cache_options]
     run(*arguments, "--stage", "clean")
     assert not (tmp_path / "geocoded").exists()
-    run(*arguments)
+    run(*arguments, "--tables", "november", "november_lookup")
+    assert spark.table("november").count() == Dataset(spark, f"{tmp_path}/geocoded").read().count() > 0
+    assert spark.table("november_lookup").count() == 17
     assert_matches_sql(Dataset(spark, f"{tmp_path}/dashboard").read(), jobs_sql.GREEN_STAGED_JOB, small_dir)
 
 
@@ -103,6 +105,13 @@ def test_saved_rules_reproduce_the_cleaning_of_their_own_month(spark, small_dir,
     assert_matches_sql(in_month.drop("row_id").distinct(), expected, small_dir)
 
 
+def test_an_export_loads_into_a_table_without_loss(spark, small_dir, tmp_path, capsys):
+    run("export", "--input", table_path(small_dir, "green_trips"), "--output", tmp_path / "export")
+    folder = capsys.readouterr().out.strip()
+    run("load", "--input", folder, "--format", "multiline-csv", "--output", tmp_path, "--table", "handed_on")
+    assert_matches_sql(spark.table("handed_on"), jobs_sql.GREEN_TABLE_LOAD, small_dir)
+
+
 def test_explore_prints_the_column_report(small_dir, tmp_path, capsys):
     run("explore", "--input", table_path(small_dir, "green_trips"), "--output", tmp_path)
     assert "congestion_surcharge" in capsys.readouterr().out

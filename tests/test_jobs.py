@@ -10,7 +10,7 @@ from flagfall.functions.calendar import Month
 from flagfall.operators.encode import FrequencyCodes
 from flagfall.plans import green_analyses
 from flagfall.plans.backfill import MonthlyBackfill
-from flagfall.plans.green_batch import audit_table, run_green_batch
+from flagfall.plans.green_batch import TableNames, run_green_batch
 from flagfall.plans.green_encoding import fold_indicators
 from flagfall.plans.green_staged import STAGES, GreenStagedJob
 from flagfall.plans.trip_history import TripHistory
@@ -44,7 +44,7 @@ def test_the_green_job_resumes_and_then_skips_its_work(spark, awkward_dir, tmp_p
     loaded = run_green_batch(spark, MONTH, "no/input/is/needed/now", str(tmp_path), cache, warehouse)
 
     assert_matches_sql(fold_indicators(loaded).select(*FINISHED_COLUMNS), jobs_sql.GREEN_BATCH_JOB, awkward_dir)
-    audit = warehouse.read(audit_table(MONTH))
+    audit = warehouse.read(TableNames.of(MONTH).audit)
     assert audit.columns == ["index", "Column name", "Original value", "Imputed value"]
     audit = audit.toDF("seq", "column_name", "original_value", "imputed_value")
     assert_matches_sql(audit.withColumn("seq", audit.seq.cast("int")), jobs_sql.GREEN_AUDIT_LOOKUP, awkward_dir)
