@@ -1,8 +1,8 @@
 """Strict checks and conversions for CSV records that are held as text.
 
 Spark's ``from_csv`` forgives misplaced quotes, reads numbers and times leniently, and garbles some lines that
-hold a ``#``. So lines are checked and split here with regular expressions, inside the JVM. The quantifiers
-are possessive: a match takes linear time and no stack, however long the line.
+hold a ``#``. So lines are checked and split here with regular expressions, inside the JVM. No repetition
+backtracks, so a match takes linear time and no stack, however long the line.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,9 @@ MISSING_TOKENS = ("", "NA", "NaN")
 # The type of a column without any fields.
 NO_EVIDENCE = "double"
 
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_INSIDE_QUOTES = '(?>[^"]*)(?:""[^"]*)*+'
+_UNQUOTED = '(?>[^",]*)'
+FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 NUMBER = r"-?\d++(?:\.\d++)?+"
 
 _DAY_OF_ANY_YEAR = (
@@ -52,7 +54,7 @@ def split_fields(line: Column, blank_missing: bool = False) -> Column:
 
     Nothing is trimmed and backslashes are plain. With ``blank_missing``, every gap becomes empty text.
     """
-    field = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+    field = f'"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+,'
     gap = "|".join(MISSING_TOKENS)
     pattern = f'(?:{gap}|"(?:{gap})"),|{field}' if blank_missing else field
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern), 1)
