@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach: HDFS, object stores or a local disk."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,11 +45,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Add a small text file, which appears whole or not at all."""
-        draft = self._hadoop_path.suffix(f"/.{name}.draft")
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all. A draft left by a stopped run is in nobody's way."""
+        draft = self._hadoop_path.suffix(f"/.{name}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._hadoop_path.suffix(f"/{name}")):
