@@ -1,0 +1,127 @@
+"""A page as its blocks of visible text, each with the element that holds it. Broken markup is tolerated."""
+
+import re
+from collections import Counter
+from dataclasses import dataclass
+from html.parser import HTMLParser
+
+# Groups of HTML elements: without content, never shown as text, flowing within a block, and so on.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
+# Elements whose end tag may be left out, by the start tag that then ends them.
+ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDED_BY |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
+
+# Words by which a class, an id or an ARIA role names the furniture around an article.
+FURNITURE_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo recommended related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar widget".split()
+)
+# A class such as "has-sidebar" or "tag-cookies" describes content rather than naming furniture.
+DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """``signature`` is the tag with its class. ``furniture`` holds the words by which markup calls it furniture."""
+
+    tag: str
+    signature: str
+    parent: "Element | None"
+    furniture: frozenset[str] = frozenset()
+    is_content: bool = False
+    is_unseen: bool = False
+    block_holder: "Element | None" = None
+
+
+@dataclass(eq=False, slots=True)
+class Block:
+    words: list[str]
+    element: Element
+    linked_share: float
+
+
+def parse_page(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements, parents before children, and the blocks in page order. Character references are decoded."""
+    parser = _BlockParser()
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser.elements, parser.blocks
+
+
+class _BlockParser(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.current = Element("html", "html", None)
+        self.elements, self.blocks = [self.current], []
+        self.open_tags: Counter[str] = Counter()
+        self.pieces, self.linked = [], 0
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in INLINE and tag not in UNSEEN and not self.current.is_unseen:
+            self.end_block()
+            while tag not in VOID and (self._holder().tag == "p" or self._holder().tag in ENDED_BY.get(tag, ())):
+                self.handle_endtag(self._holder().tag)
+        if tag in VOID:
+            return
+        element = _element(tag, {name: value or "" for name, value in attrs}, self.current)
+        if element.is_unseen or (tag in INLINE and not element.furniture):
+            element.block_holder = self._holder()
+        else:
+            self.end_block()
+        self.current = element
+        self.elements.append(element)
+        self.open_tags[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        still_open = self.open_tags[tag] - 1
+        while self.open_tags[tag] > still_open >= 0:
+            if self.current.block_holder is None:
+                self.end_block()
+            self.open_tags[self.current.tag] -= 1
+            self.current = self.current.parent
+
+    def handle_data(self, data: str) -> None:
+        if not self.current.is_unseen:
+            self.pieces.append(data)
+            self.linked += len(data) if self.open_tags["a"] else 0
+
+    def end_block(self) -> None:
+        if self.pieces:
+            text = "".join(self.pieces)
+            if words := text.split():
+                self.blocks.append(Block(words, self._holder(), min(self.linked / len(text.strip()), 1)))
+            self.pieces, self.linked = [], 0
+
+    def _holder(self) -> Element:
+        return self.current.block_holder or self.current
+
+
+def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
+    element = Element(tag, tag, parent, FURNITURE & {tag}, tag in ("article", "main"), parent.is_unseen or tag in UNSEEN)
+    if attributes.keys() - {"href"} and tag not in ("html", "body"):
+        classes, role = attributes.get("class", "").split(), attributes.get("role", "")
+        element.signature = ".".join([tag, *classes])
+        element.is_content |= role in ("main", "article") or attributes.get("itemprop") == "articleBody"
+        element.is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        # A heading's id usually repeats its text.
+        for name in [*classes, role, "" if tag in HEADINGS else attributes.get("id", "")]:
+            words = {word.lower() for word in _WORD.findall(name)}
+            if tag != "main" and DESCRIBING_WORDS.isdisjoint(words) and not _GENERATED_NAME.search(name):
+                element.furniture |= words & FURNITURE_WORDS
+    return element
