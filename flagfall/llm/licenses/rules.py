@@ -3,6 +3,7 @@
 A rule is a label, its keywords and a regular expression. It is tried only on texts that have one of the keywords
 as a word. Expressions match whole words of a text that is lower-cased, with a single space for all punctuation
 and spacing, so "Apache-2.0" reads "apache 2 0". Names in braces stand for the ``FRAGMENTS``.
+A group named ``lead`` must precede a match without being part of it.
 """
 
 import math
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 FRAGMENTS = {
     "UNDER": "(?:under|subject to|governed by|covered by) (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?",
-    "SPDX": "spdx {LICENSE} identifier (?:(?:[^ ]+ ){1,5}(?:or|and) )?",
+    "SPDX": "(?P<lead>spdx {LICENSE} identifier(?:(?: [^ ]+){1,5} (?:or|and))?) ",
     "LICENSE": "licen[cs]e",
     "LICENSED": "licen[cs]ed",
     "V": "(?:version |ver |v ?)?",

@@ -64,19 +64,26 @@ class Scanner:
         matches = []
         for number in sorted({number for keyword in keywords for number in self._rules_by_keyword[keyword]}):
             rule, pattern = self._rules[number]
-            matches += [Finding(rule.label, *match.span(), rule.confidence) for match in pattern.finditer(spaced)]
+            for match in pattern.finditer(spaced):
+                start = match.end("lead") if "lead" in pattern.groupindex else match.start()
+                matches.append(Finding(rule.label, start, match.end(), rule.confidence))
         return len(words), _in_words(phrases, spaced), _in_words(resolve_overlaps(matches), spaced)
 
 
 def resolve_overlaps(matches: list[Finding]) -> list[Finding]:
-    """Drop what overlaps a stronger match, or lies within an equally strong one. Among equals, the first stays."""
+    """Drop what overlaps a stronger match or one with its label, and what lies within an equally strong one.
+
+    Of equally strong matches the longer goes first, and then the earlier in the list.
+    """
     kept: list[Finding] = []
     for match in sorted(matches, key=lambda match: (-match.confidence, match.start - match.end)):
         # No kept match contains another, so they are ordered by their ends as well as by their starts.
         first = bisect.bisect_right(kept, match.start, key=lambda other: other.end)
         overlapping = kept[first : bisect.bisect_left(kept, match.end, key=lambda other: other.start)]
         if not any(
-            other.confidence > match.confidence or (other.start <= match.start and match.end <= other.end)
+            other.confidence > match.confidence
+            or other.label == match.label
+            or (other.start <= match.start and match.end <= other.end)
             for other in overlapping
         ):
             bisect.insort(kept, match, key=lambda other: other.start)
