@@ -14,7 +14,7 @@ from flagfall.llm.main_text.blocks import HEADINGS, Block, Element
 from flagfall.llm.support.arrays import true_runs
 
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-# A page whose weightiest block is this long, and yet part of the template, is a copy of other pages.
+# A page whose longest block is this long, and yet part of the template, is a copy of other pages.
 ARTICLE_WORDS = 30
 # The share of a page's own text that an element must hold to be the article: if the markup says so, and if not.
 DECLARED_SHARE, INFERRED_SHARE = 0.15, 0.35
@@ -50,9 +50,9 @@ def article_text(
     def repeats(block: Block, pages: float) -> bool:
         return np.count_nonzero(sharing[block] >= pages) >= repetition.covered_share * len(block.words)
 
-    weightiest = max(blocks, key=weights.get)
+    weightiest, longest = max(blocks, key=weights.get), max(blocks, key=lambda block: len(block.words))
     template_pages = max(repetition.min_template_pages, repetition.template_share * host_pages)
-    if len(weightiest.words) >= ARTICLE_WORDS and np.median(sharing[weightiest]) >= template_pages:
+    if len(longest.words) >= ARTICLE_WORDS and np.median(sharing[longest]) >= template_pages:
         template_pages = np.inf
     prose = PROSE | {block.element.signature for block in blocks if block is weightiest or not repeats(block, 2)}
 

@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" describes content rather than naming furniture.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,7 +60,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents before children, and the blocks in page order. Character references are decoded."""
     parser = _BlockParser()
-    parser.feed(html)
+    cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    parser.feed(_ENDLESS_REFERENCE.sub("&#65533", html[: cut_off_tag.start()] if cut_off_tag else html))
     parser.close()
     parser.end_block()
     return parser.elements, parser.blocks
@@ -101,6 +104,10 @@ class _BlockParser(HTMLParser):
             self.pieces.append(data)
             self.linked += len(data) if self.open_tags["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` as the start of a comment. Some versions of Python fail on it."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self.pieces:
             text = "".join(self.pieces)
