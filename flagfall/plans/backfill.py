@@ -12,6 +12,7 @@ from flagfall.operators.duplicates import drop_repeats
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips, with_file_month
 from flagfall.plans.green_cleaning import correct_values, fill_and_repair
 from flagfall.runtime.literal import literal_table
+from flagfall.runtime.scratch import temporary_tables
 from flagfall.sources.csv_lines import readable_lines
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import GREEN_PICKUP, GREEN_TRIP, ROW_ID
@@ -50,10 +51,11 @@ class MonthlyBackfill:
         log.info("Cleaning %d months and skipping %d complete ones", len(pending), len(skipped))
         if pending or not self.table.is_complete():
             in_month = delivered_trips(lines).where(month_text(F.col(GREEN_PICKUP)) == F.col(FILE_MONTH))
-            cleaned = fill_and_repair(correct_values(drop_repeats(in_month, ROW_ID)), scope=[FILE_MONTH])
-            if len(pending) > MONTHS_PER_TASK:
-                cleaned = cleaned.hint("rebalance", FILE_MONTH)
-            self.table.append(cleaned, replacing=pending, readable_lines=complete | pending)
+            with temporary_tables(self.table.spark):
+                cleaned = fill_and_repair(correct_values(drop_repeats(in_month, ROW_ID)), scope=[FILE_MONTH])
+                if len(pending) > MONTHS_PER_TASK:
+                    cleaned = cleaned.hint("rebalance", FILE_MONTH)
+                self.table.append(cleaned, replacing=pending, readable_lines=complete | pending)
         return sorted(pending)
 
     def summary(self) -> DataFrame:

@@ -11,6 +11,7 @@ from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
 from flagfall.plans.green_batch import TableNames
 from flagfall.plans.green_encoding import prepare_trips
 from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import temporary_tables
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_lines import LineSource, parse_lines, rejected_lines
@@ -56,7 +57,8 @@ class GreenStagedJob:
         if only not in (None, *STAGES):
             raise ValueError(f"The stage must be one of {', '.join(STAGES)}")
         steps = zip(STAGES, (self._clean, self._geocode, self._load_trips, self._load_lookup, self._report))
-        worked = [stage for stage, step in steps if only in (None, stage) and step()]
+        with temporary_tables(self.spark):
+            worked = [stage for stage, step in steps if only in (None, stage) and step()]
         log.info("Stages that ran for %s: %s", self.month, ", ".join(worked) or "none")
         return worked
 

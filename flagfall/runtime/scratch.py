@@ -5,6 +5,7 @@ import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -18,6 +19,8 @@ from flagfall.runtime.folders import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FIXED_BYTES_PER_VALUE = 16
+# A local property of the Spark context, which threads inherit from the one that starts them.
+TEMPORARY_FOLDER = "flagfall.temporaryFolder"
 
 _lock = threading.Lock()
 _roots: dict[tuple[str, str], NewFolder] = {}
@@ -30,11 +33,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` stores within the block when that ends, rather than with the program."""
+    context, folder = spark.sparkContext, NewFolder(spark, scratch_path(spark, "tables"))
+    outer = context.getLocalProperty(TEMPORARY_FOLDER)
+    context.setLocalProperty(TEMPORARY_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(TEMPORARY_FOLDER, outer)
+        folder.remove()
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a large table once, as Parquet, so that later passes read only the columns they need."""
-    path = scratch_path(df.sparkSession, "table")
+    spark = df.sparkSession
+    folder = spark.sparkContext.getLocalProperty(TEMPORARY_FOLDER)
+    path = f"{folder}/{uuid.uuid4().hex[:12]}" if folder else scratch_path(spark, "table")
     df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(cols(df.columns))
+    return spark.read.schema(df.schema).parquet(path).select(cols(df.columns))
 
 
 @dataclass(frozen=True)
