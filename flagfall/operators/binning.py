@@ -4,17 +4,17 @@ Values are compared with explicit edges. Dividing by the width instead would put
 exactly on an edge on its wrong side.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import add_up
 from flagfall.operators.reshape import summary_rows
-from flagfall.operators.rules import AuditEntry, Rule
+from flagfall.operators.rules import AuditEntry, FittedRule, Rule
 from flagfall.operators.statistics import Statistics
 from flagfall.runtime.literal import literal_table
 
@@ -48,6 +48,12 @@ class EqualWidthRanges(Rule):
         return [AuditEntry(self.output, label, str(code)) for code, label in enumerate(self.labels)]
 
 
+def fit_ranges(df: DataFrame, rules: Sequence[EqualWidthRanges]) -> list[FittedRule]:
+    """Fit ranges to a whole table. Extremes need no tally, so each task shuffles a single row."""
+    extremes = _extremes(df, [rule.column for rule in rules])
+    return [FittedRule(rule, Statistics.of(least=low, greatest=high)) for rule, (low, high) in zip(rules, extremes)]
+
+
 def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Count each column's values in so many bins from its least value to its greatest.
 
@@ -89,12 +95,15 @@ def _count_between_edges(
     holds: Callable[[Column, float, float, bool], Column],
 ) -> DataFrame:
     """One pass finds the extremes and a second counts; empty bins appear and empty columns don't."""
-    extremes = df.agg(*(F.array(F.min(value), F.max(value)).cast("array<double>") for value in cols(counts))).first()
     bins = []
-    for name, (least, greatest) in zip(counts, extremes):
+    for name, (least, greatest) in zip(counts, _extremes(df, counts)):
         spans = [] if least is None else list(pairwise(edges(least, greatest, counts[name])))
         for number, (lower, upper) in enumerate(spans, start=1):
             bins.append((name, number, lower, upper, F.count_if(holds(col(name), lower, upper, number == len(spans)))))
     schema = "column_name string, bin_no int, lower_edge double, upper_edge double, row_count bigint"
     nothing = literal_table(df.sparkSession, [], schema)
     return summary_rows(df, nothing.columns, bins) if bins else nothing
+
+
+def _extremes(df: DataFrame, columns: Iterable[str]) -> Row:
+    return df.agg(*(F.array(F.min(value), F.max(value)).cast("array<double>") for value in cols(columns))).first()

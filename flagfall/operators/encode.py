@@ -6,15 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.names import col, cols, normal_name, normal_name_of
+from flagfall.functions.names import col, cols, normal_name, normal_name_of, quoted
 from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import with_position
 from flagfall.operators.reshape import cells, count_cells
 from flagfall.operators.rules import AuditEntry, Rule
 from flagfall.operators.statistics import Statistics
 
-MAX_INDICATORS = 10_000
-
 
 @dataclass(frozen=True)
 class FixedCodes(Rule):
@@ -41,12 +39,10 @@ class Indicators:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], limit: int = MAX_INDICATORS) -> "Indicators":
-        """Learn the levels. Each becomes a column, so a table that needs over ``limit`` of them is refused."""
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Indicators":
+        """Learn all the levels. Only their distinct names are fetched, which the table's schema must hold anyway."""
         values = cells(df.select(cols(columns)).distinct(), columns).dropna()
-        found = values.select("column_name", normal_name_of(F.col("value"))).distinct().take(limit + 1)
-        if len(found) > limit:
-            raise ValueError(f"{', '.join(columns)} need over {limit} indicator columns; give them labels instead")
+        found = values.select("column_name", normal_name_of(F.col("value"))).distinct().collect()
         return cls({name: sorted(level for owner, level in found if owner == name) for name in columns})
 
     @classmethod
@@ -54,6 +50,9 @@ class Indicators:
         """Just these indicators of a column, whether or not their values occur."""
         return cls({column: [name.removeprefix(f"{normal_name(column)}_") for name in names]})
 
+    def including(self, levels: Mapping[str, Sequence[str]]) -> "Indicators":
+        return Indicators({name: sorted({*own, *levels.get(name, ())}) for name, own in self.levels.items()})
+
     @property
     def names(self) -> list[str]:
         return [f"{normal_name(name)}_{level}" for name, levels in self.levels.items() for level in levels]
@@ -61,9 +60,14 @@ class Indicators:
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the category columns by their indicators. A null or unseen value sets none."""
         normalised = df.withColumns({name: normal_name_of(col(name)) for name in self.levels})
-        tests = [col(name).eqNullSafe(level) for name, levels in self.levels.items() for level in levels]
-        others = cols(name for name in df.columns if name not in self.levels)
-        return normalised.select(*others, *(test.cast("int").alias(name) for test, name in zip(tests, self.names)))
+        tests = [f"{quoted(name)} <=> {_sql_text(level)}" for name, levels in self.levels.items() for level in levels]
+        others = [quoted(name) for name in df.columns if name not in self.levels]
+        return normalised.selectExpr(*others, *(f"int({test}) {quoted(name)}" for test, name in zip(tests, self.names)))
+
+
+def _sql_text(text: str) -> str:
+    """A literal for any text. For thousands of indicators, SQL is far quicker to build than columns are."""
+    return f"string(x'{text.encode().hex()}')"
 
 
 def indicator_columns(df: DataFrame, categories: Sequence[str]) -> list[str]:
@@ -73,7 +77,14 @@ def indicator_columns(df: DataFrame, categories: Sequence[str]) -> list[str]:
 
 def names_of_set_indicators(indicators: Sequence[str], separator: str = "|") -> Column:
     """The names of the indicators that are 1, as one text: a view whose schema doesn't depend on the data."""
-    return F.concat_ws(separator, *(F.when(col(name) == 1, name) for name in indicators))
+    names = [f"if({quoted(name)} = 1, {_sql_text(name)}, NULL)" for name in indicators]
+    return F.expr(f"concat_ws({', '.join([_sql_text(separator), *names])})")
+
+
+def names_of_own_indicators(categories: Sequence[str], separator: str = "|") -> Column:
+    """:func:`names_of_set_indicators` straight from a row's categories, for which no levels need be learned."""
+    names = (F.concat(F.lit(f"{normal_name(name)}_"), normal_name_of(col(name))) for name in categories)
+    return F.concat_ws(separator, *names)
 
 
 def label_from_indicators(df: DataFrame, labels: Mapping[str, str], default: str) -> Column:
@@ -95,8 +106,12 @@ class SharedLabels:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "SharedLabels":
-        numbered = with_position(distinct_values(df, columns, "value"), "label", ["value"], start=0)
-        return cls(Lookup.of(numbered, ["value"]))
+        return cls.of(distinct_values(df, columns, "value"))
+
+    @classmethod
+    def of(cls, values: DataFrame) -> "SharedLabels":
+        """The labels for a single column of distinct values."""
+        return cls(Lookup.of(with_position(values.toDF("value"), "label", ["value"], start=0), ["value"]))
 
     def apply(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_labels`` beside each column; null for a null or unseen value."""

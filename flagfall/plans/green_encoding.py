@@ -1,21 +1,30 @@
 """Features and codes for cleaned green trips: ranges, weeks, indicators and location labels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from flagfall.functions.calendar import Month, iso_week, week_range
 from flagfall.functions.names import col, cols
-from flagfall.operators.binning import EqualWidthRanges
-from flagfall.operators.encode import FixedCodes, Indicators, SharedLabels, indicator_columns, names_of_set_indicators
+from flagfall.operators.binning import EqualWidthRanges, fit_ranges
+from flagfall.operators.encode import (
+    FixedCodes,
+    Indicators,
+    SharedLabels,
+    indicator_columns,
+    names_of_own_indicators,
+    names_of_set_indicators,
+)
 from flagfall.operators.impute import FillConstant, FillMode
+from flagfall.operators.lookup import Lookup
 from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.rules import AuditEntry, FittedRule, apply_rules, audit_entries, fit_rules
 from flagfall.operators.statistics import Statistics
+from flagfall.plans.geocoding import trip_locations
 from flagfall.plans.green_cleaning import FILLS, apply_cleaning, correct_trips, learn_cleaning
 from flagfall.runtime.concurrency import together
-from flagfall.runtime.scratch import materialize
+from flagfall.runtime.scratch import checkpoint, materialize
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE, ROW_ID
 
 # The names of the ranges and the flag's values, in the order of their codes.
@@ -36,8 +45,9 @@ class Prepared:
     cleaned: DataFrame
     cleaning: Sequence[FittedRule]
     codes: Sequence[FittedRule]
-    indicators: Indicators
     labels: SharedLabels
+    coordinates: Lookup | None
+    indicators: Indicators | None
 
     @property
     def audit(self) -> list[AuditEntry]:
@@ -45,8 +55,8 @@ class Prepared:
 
     def encoded(self, rows: DataFrame | None = None) -> DataFrame:
         """The cleaned trips, or just some ``rows`` of them, with their features and codes."""
-        coded = apply_rules(self.cleaned if rows is None else rows, self.codes)
-        return self.labels.apply(self.indicators.apply(add_week_features(coded)), ROUTE)
+        coded = add_week_features(apply_rules(self.cleaned if rows is None else rows, self.codes))
+        return self.labels.apply(self.indicators.apply(coded) if self.indicators else fold_categories(coded), ROUTE)
 
 
 def add_week_features(trips: DataFrame) -> DataFrame:
@@ -54,23 +64,30 @@ def add_week_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"week_number": iso_week(col(GREEN_PICKUP)), "date_range": week_range(col(GREEN_PICKUP))})
 
 
-def prepare_trips(trips: DataFrame, month: Month) -> Prepared:
-    """Clean a month of raw trips, and learn the ranges, indicators and labels to encode them with."""
-    corrected = materialize(correct_trips(trips, month))
+def prepare_trips(
+    trips: DataFrame, month: Month, locate: Callable[[DataFrame], Lookup] | None = None, folded: bool = False
+) -> Prepared:
+    """Clean a month of raw trips, and learn the ranges, indicators and labels to encode them with.
+
+    ``locate`` is given the same distinct locations as the labels. With ``folded``, no indicators are learned,
+    and encoded rows name theirs as :func:`fold_indicators` would.
+    """
+    spark, corrected = trips.sparkSession, materialize(correct_trips(trips, month))
 
     def clean_and_fit_codes() -> tuple[DataFrame, list[FittedRule], list[FittedRule]]:
         cleaning = learn_cleaning(corrected)
         cleaned = split_generated_code(apply_cleaning(corrected, cleaning))
-        return cleaned, cleaning, fit_rules(cleaned, CODE_RULES)
+        return cleaned, cleaning, [*fit_ranges(cleaned, RANGES), FLAG_CODES.fit(cleaned)]
+
+    def label_and_locate() -> list:
+        locations = checkpoint(trip_locations(corrected)).frame
+        return together(spark, lambda: SharedLabels.of(locations), lambda: locate(locations) if locate else None)
 
     # Cleaning neither adds nor removes a category or a location, so these are learned alongside it.
-    cleaned_and_rules, indicators, labels = together(
-        trips.sparkSession,
-        clean_and_fit_codes,
-        lambda: Indicators.fit(corrected, CATEGORIES),
-        lambda: SharedLabels.fit(corrected, ROUTE),
+    cleaned_and_rules, labels_and_coordinates, indicators = together(
+        spark, clean_and_fit_codes, label_and_locate, lambda: None if folded else Indicators.fit(corrected, CATEGORIES)
     )
-    return Prepared(corrected.select(ROW_ID), *cleaned_and_rules, indicators, labels)
+    return Prepared(corrected.select(ROW_ID), *cleaned_and_rules, *labels_and_coordinates, indicators)
 
 
 def audit_only(trips: DataFrame, month: Month) -> list[AuditEntry]:
@@ -85,3 +102,8 @@ def fold_indicators(encoded: DataFrame) -> DataFrame:
     indicators = indicator_columns(encoded, CATEGORIES)
     others = cols(name for name in encoded.columns if name not in indicators)
     return encoded.select(*others, names_of_set_indicators(indicators).alias("indicators"))
+
+
+def fold_categories(trips: DataFrame) -> DataFrame:
+    """What :func:`fold_indicators` gives for the encoded trips, without encoding them."""
+    return trips.withColumn("indicators", names_of_own_indicators(CATEGORIES)).drop(*CATEGORIES)

@@ -28,9 +28,6 @@ HASHED_TRAITS = 512
 TREE_DEPTH = 4
 MIN_TRIPS_PER_LEAF = 20
 
-# The tree tells this many types apart. Any rarer ones are learned together with the last of them.
-CLASSES = 32
-
 
 @dataclass(frozen=True)
 class PaymentModel:
@@ -52,8 +49,8 @@ class PaymentModel:
         if not counts.rows:
             return None
         (total,) = counts.frame.agg(F.sum("count")).first()
-        classes = {"ml_attr": {"type": "nominal", "num_vals": CLASSES}}
-        label = F.least(PREDICTED, F.lit(CLASSES - 1.0)).alias("label", metadata=classes)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(types.table.count(), 2)}}
+        label = F.col(PREDICTED).alias("label", metadata=classes)
         examples = _hasher().transform(types.encode(counts.frame)).select("features", label, "count")
         tree = DecisionTreeClassifier(
             maxDepth=TREE_DEPTH,

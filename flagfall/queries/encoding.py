@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.operators.binning import fit_ranges
 from flagfall.operators.encode import Indicators, SharedLabels
-from flagfall.operators.rules import apply_rules, audit_entries, fit_rules
-from flagfall.plans.green_encoding import CATEGORIES, FLAG_CODES, RANGES, add_week_features, fold_indicators
+from flagfall.operators.rules import apply_rules, audit_entries
+from flagfall.plans.green_encoding import CATEGORIES, FLAG_CODES, RANGES, add_week_features, fold_categories
 from flagfall.queries.inputs import green_trips
 from flagfall.runtime.concurrency import together
 from flagfall.runtime.scratch import scratch_path
@@ -17,7 +18,7 @@ from flagfall.sources.schemas import ROUTE, ROW_ID
 def bin_distance_and_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's distance and total as one of five ranges, whose names go to an audit lookup."""
     trips = green_trips(spark, data_dir)
-    ranges = fit_rules(trips, RANGES)
+    ranges = fit_ranges(trips, RANGES)
     AuditLookup(spark, scratch_path(spark, "audit_lookup")).write(audit_entries(ranges))
     return apply_rules(trips, ranges).select(ROW_ID, *(rule.output for rule in RANGES))
 
@@ -28,7 +29,7 @@ def week_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's coded flag and the indicators it sets, read from a table with a column per indicator."""
+    """Each trip's coded flag and the indicators it sets, after storing a table with a column per indicator."""
     trips = green_trips(spark, data_dir)
     flag, indicators = FLAG_CODES.fit(trips), Indicators.fit(trips, CATEGORIES)
     encoded = Dataset(spark, scratch_path(spark, "encoded"))
@@ -38,7 +39,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: AuditLookup(spark, scratch_path(spark, "audit_lookup")).write(audit_entries([flag])),
     )
     count = F.lit(len(indicators.names)).alias("indicator_count")
-    return fold_indicators(encoded.read()).select(ROW_ID, FLAG_CODES.column, "indicators", count)
+    return fold_categories(flag.apply(trips)).select(ROW_ID, FLAG_CODES.column, "indicators", count)
 
 
 def encode_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from flagfall.plans.fare_model import FareModel, evaluate_fare_model
-from flagfall.plans.payment_model import evaluate_payment_model
+from flagfall.plans.payment_model import PaymentModel, evaluate_payment_model
 from flagfall.queries import estimates
 from flagfall.queries.inputs import MONTH
 from flagfall.sources.schemas import ROUTE
@@ -119,6 +119,13 @@ def test_the_payment_model_beats_the_commonest_type(spark, data_dir):
     assert accuracy > baseline or accuracy == baseline == 1
 
 
+def test_the_rarest_of_many_payment_types_is_learned(spark):
+    common = [green_trip(0, payment_type=f"Type {n}", tip_amount=0.0) for n in range(40) for _ in range(50 - n // 4)]
+    rare = [green_trip(0, payment_type="Rare", tip_amount=2.0)] * 30
+    model = PaymentModel.fit(frame(spark, "green_trips", common + rare))
+    assert model.predict(frame(spark, "green_trips", rare[:1])).first().predicted_type == "Rare"
+
+
 def test_both_models_report_their_scores(spark, small_dir, tmp_path):
     trips, split = read_table(spark, small_dir, "green_trips"), date(2018, 11, 24)
     fares = evaluate_fare_model(trips, MONTH, split, str(tmp_path / "fares")).scores

@@ -112,9 +112,11 @@ def test_values_with_the_same_name_share_an_indicator(spark):
     assert [label for (label,) in decoded.collect()] == ["Tick", "Tick", "Unknown", "Unknown"]
 
 
-def test_free_text_is_refused_for_indicators(spark):
-    with pytest.raises(ValueError, match="labels instead"):
-        encode.Indicators.fit(spark.range(50).select(F.col("id").cast("string")), ["id"], limit=10)
+def test_every_level_gets_an_indicator_however_many_there_are(spark):
+    vendors = spark.range(10_001).select(F.col("id").cast("string").alias("vendor"))
+    encoded = encode.Indicators.fit(vendors, ["vendor"]).apply(literal_table(spark, [("10000",)], "vendor string"))
+    assert len(encoded.columns) == 10_001
+    assert rows_of(encoded.select(encode.names_of_set_indicators(encoded.columns).alias("set"))) == [("vendor_10000",)]
 
 
 def test_shared_labels_follow_code_points(spark, either_scale):
