@@ -38,12 +38,12 @@ def geocoder(spark: SparkSession, data_dir: str) -> Geocoder:
     return recorded_geocoder(read_table(spark, data_dir, "geocoder_replies"))
 
 
-def new_cache(spark: SparkSession, data_dir: str) -> CoordinateCache:
-    """A coordinate cache in the scratch folder that starts from the data folder's entries."""
+def new_cache(spark: SparkSession, data_dir: str, path: str | None = None) -> CoordinateCache:
+    """A coordinate cache, by default in the scratch folder, that starts from the data folder's entries."""
     inherited = read_table(spark, data_dir, "location_cache")
-    return CoordinateCache(spark, scratch_path(spark, "coordinates"), geocoder(spark, data_dir), inherited)
+    return CoordinateCache(spark, path or scratch_path(spark, "coordinates"), geocoder(spark, data_dir), inherited)
 
 
-def new_warehouse(spark: SparkSession) -> CatalogWarehouse:
-    """Catalog tables in the scratch folder, under names that no earlier run has used."""
-    return CatalogWarehouse(spark, scratch_path(spark, "tables"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+def new_warehouse(spark: SparkSession, path: str | None = None) -> CatalogWarehouse:
+    """Catalog tables, by default in the scratch folder, under names that no earlier run has used."""
+    return CatalogWarehouse(spark, path or scratch_path(spark, "tables"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")

@@ -57,7 +57,7 @@ def green_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips read back from CSV, after exporting twice; the second export replaces the first."""
-    export = CsvExport(spark, scratch_path(spark, "export"))
+    path = scratch_path(spark, "export")
     for _ in range(2):
-        export.write(green_trips(spark, data_dir))
-    return export.read()
+        CsvExport(spark, path).write(green_trips(spark, data_dir))
+    return CsvExport(spark, path).read()

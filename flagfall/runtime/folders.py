@@ -44,6 +44,12 @@ class Folder:
         finally:
             stream.close()
 
+    def hide(self, name: str) -> None:
+        """Keep an entry under a name with a leading dot, which Spark, Hive, Arrow and the shell pass over."""
+        entry, hidden = (self._hadoop_path.suffix(f"/{prefix}{name}") for prefix in ("", f".{uuid.uuid4().hex[:8]}."))
+        if not self._file_system.rename(entry, hidden):
+            raise OSError(f"Could not hide {name} in {self.path}")
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 

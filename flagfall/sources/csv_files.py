@@ -19,7 +19,7 @@ from flagfall.runtime.scratch import materialize
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import CSV_DIALECT, Csv
 
-_SPLIT = ("_file", "_split_start")
+SPLIT = ("_file", "_split_start")
 
 
 def read_csv(
@@ -32,7 +32,7 @@ def read_csv(
     ``row_id`` names an order key, taken from the files if they have it and else numbered from 1. Pass
     ``multi_line`` if fields hold line breaks; such files can't be split between tasks.
     """
-    text = normalize_names(_read_text_fields(spark, path, multi_line).select("*", *_origin()))
+    text = normalize_names(_read_text_fields(spark, path, multi_line).select("*", *origin()))
     if absent := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
     present = {name: F.when(~is_missing(col(name)), col(name)) for name in schema.names}
@@ -42,7 +42,7 @@ def read_csv(
         return text.select(typed)
     if row_id in text.columns:
         return text.select(col(row_id).cast("long"), *typed)
-    numbered = _numbered(text.select(*typed, *_SPLIT, "_sequence"))
+    numbered = _numbered(text.select(*typed, *SPLIT, "_sequence"))
     return numbered.select(F.col("_overall").alias(row_id), *cols(schema.names))
 
 
@@ -56,7 +56,7 @@ def infer_csv_schema(spark: SparkSession, path: str, multi_line: bool = False) -
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of text files: ``line_id``, ``file_name``, ``line_no`` and ``line_text``."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("file_name"), *_origin())
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("file_name"), *origin())
     return _numbered(lines).select(
         F.col("_overall").alias("line_id"),
         "file_name",
@@ -72,9 +72,13 @@ class CsvExport:
         self.dataset = Dataset(spark, path, Csv())
 
     def write(self, df: DataFrame) -> str:
-        """Replace the export, and return the folder that holds the new files."""
+        """Replace the export, and return the folder that holds the new files.
+
+        Exports of earlier runs are hidden rather than removed, so a plain read of ``path`` finds just the new one.
+        """
         texts = {name: F.nullif(col(name), F.lit("")) for name in columns_of_type(df, StringType)}
         self.dataset.write(nan_to_null(df).withColumns(texts))
+        self.dataset.hide_replaced()
         return self.dataset.folders()[0]
 
     def read(self) -> DataFrame:
@@ -95,7 +99,7 @@ def _strictly_typed(text: Column, data_type: DataType) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), failure))
 
 
-def _origin() -> list[Column]:
+def origin() -> list[Column]:
     """Where a row was read. Within one split of a file, the sequence rises in steps of one."""
     return [
         F.col("_metadata.file_path").alias("_file"),
@@ -107,10 +111,10 @@ def _origin() -> list[Column]:
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add each row's number from 1, ``_overall`` and ``_in_file``, without shuffling the rows."""
     rows = materialize(rows)
-    splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.min("_sequence").alias("_first"))
-    splits = with_running_total(splits, order_by=_SPLIT, weight=F.col("_rows"))
+    splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("_rows"), F.min("_sequence").alias("_first"))
+    splits = with_running_total(splits, order_by=SPLIT, weight=F.col("_rows"))
     files = splits.groupBy("_file").agg(F.min(BEFORE).alias("_before_file"))
-    starts = splits.join(files, "_file").select(*_SPLIT, "_first", BEFORE, "_before_file")
+    starts = splits.join(files, "_file").select(*SPLIT, "_first", BEFORE, "_before_file")
     overall = F.col(BEFORE) + F.col("_sequence") - F.col("_first") + 1
     numbers = {"_overall": overall, "_in_file": overall - F.col("_before_file")}
-    return Lookup.of(starts, _SPLIT).attach(rows).withColumns(numbers)
+    return Lookup.of(starts, SPLIT).attach(rows).withColumns(numbers)

@@ -59,9 +59,9 @@ class Dataset:
     def notes(self) -> dict[str, Any]:
         return self._manifest().get("notes", {})
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current files, for handing on to other tools."""
-        return [f"{self._root.path}/{folder}" for folder in self._manifest().get("folders", [])]
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current files, for handing on to other tools; optionally of some partitions."""
+        return self._folders(self._manifest(), partitions)
 
     def partitions(self) -> set[str]:
         """The values of the partition column that have rows."""
@@ -73,24 +73,24 @@ class Dataset:
         schema = StructType.fromJson(manifest["schema"]) if manifest else self.schema
         if schema is None:
             raise FileNotFoundError(f"No complete output in {self._root.path}")
-        folders = [f for f in manifest.get("folders", []) if partitions is None or _partition_of(f) in partitions]
+        folders = self._folders(manifest, partitions)
         if not folders:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema).option("maxColumns", len(schema) + 1)
         if self.partition_by:
             reader = reader.option("basePath", self._root.path)
-        rows = format_from_json(manifest["format"]).read(reader, [f"{self._root.path}/{folder}" for folder in folders])
+        rows = format_from_json(manifest["format"]).read(reader, folders)
         return rows.select(cols(schema.names)) if self.partition_by else rows
 
     def write(self, df: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
         self._commit(df, lambda folder: False, notes)
 
-    def write_if_absent(self, rows: Callable[[], DataFrame]) -> bool:
+    def write_if_absent(self, rows: Callable[[], DataFrame], **notes: Any) -> bool:
         """Compute and write the rows, unless complete output exists. Tells whether it wrote."""
         if self.is_complete():
             return False
-        self.write(rows())
+        self.write(rows(), **notes)
         return True
 
     def append(self, df: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
@@ -103,6 +103,12 @@ class Dataset:
         if scattered := [partition for partition, count in folders.items() if count >= FOLDERS_PER_PARTITION]:
             self.append(self.read(scattered), replacing=scattered)
 
+    def hide_replaced(self) -> None:
+        """Put the versions that are no longer in force out of sight of tools that know no manifests. All are kept."""
+        in_force = {folder.split("/")[0] for folder in self._manifest()["folders"]}
+        for name in {f"{VERSION}{number}" for number in sorted(self._versions())[:-1]} - in_force:
+            self._root.hide(name)
+
     def _commit(self, df: DataFrame, keeps: Callable[[str], bool], notes: dict[str, Any]) -> None:
         previous = self._manifest()
         name = f"{VERSION}{max(self._versions(), default=0) + 1}"
@@ -127,6 +133,10 @@ class Dataset:
             self._own_versions.pop(own).remove()
         self._own_versions[name] = version
 
+    def _folders(self, manifest: dict[str, Any], partitions: Collection[str] | None) -> list[str]:
+        wanted = (f for f in manifest.get("folders", []) if partitions is None or _partition_of(f) in partitions)
+        return [f"{self._root.path}/{folder}" for folder in wanted]
+
     def _versions(self) -> list[int]:
         return [int(name.removeprefix(VERSION)) for name in self._root.names() if re.fullmatch(rf"{VERSION}\d+", name)]
 

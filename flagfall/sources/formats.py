@@ -1,5 +1,6 @@
 """The file formats of stored outputs. Both read back exactly what was written."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -8,13 +9,10 @@ from pyspark.sql.types import TimestampNTZType
 
 from flagfall.functions.names import col
 
-# A Unicode noncharacter, which no text holds, for the CSV options that can't be switched off.
-_NOT_TEXT = "\ufdd0"
-
 # Standard CSV: inner quotes are doubled, backslashes are plain and nothing is trimmed.
 CSV_DIALECT = {
     "escape": '"',
-    "charToEscapeQuoteEscaping": _NOT_TEXT,
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -49,9 +47,9 @@ class Csv:
         writer.save(path, format="csv", partitionBy=partition_by)
 
     def read(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-        return reader.options(**self._options()).csv(
-            list(paths), multiLine=True, nullValue=_NOT_TEXT, mode="FAILFAST"
-        )
+        # Spark reads "" as null unless some other text stands for null. A fresh random one is in no file.
+        no_text = uuid.uuid4().hex
+        return reader.options(**self._options()).csv(list(paths), multiLine=True, nullValue=no_text, mode="FAILFAST")
 
     def _options(self) -> dict:
         return {**CSV_DIALECT, "header": self.header, "lineSep": "\n"}

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.runtime.folders import Folder
+from flagfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,9 @@ class Warehouse(ABC):
 class CatalogWarehouse(Warehouse):
     """Parquet tables in the session's catalog, with their files under ``path``.
 
-    ``prefix`` goes before every name, for example to choose a database with ``"taxi."``.
+    A catalog without a metastore forgets its tables on exit. A finished load is then found under ``path`` and
+    registered again, so to load a table anew, drop it and clear its folder. ``prefix`` goes before every name in
+    the catalog, for example to choose a database with ``"taxi."``.
     """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
@@ -55,15 +58,26 @@ class CatalogWarehouse(Warehouse):
         self.prefix = prefix
 
     def has(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.prefix + name)
+        return self._register(name)
 
     def read(self, name: str) -> DataFrame:
+        self._register(name)
         return self.spark.table(self.prefix + name)
 
     def create(self, name: str, df: DataFrame) -> None:
-        files = f"{self.path}/{name}/load-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(files)
-        self.spark.catalog.createTable(self.prefix + name, path=files, source="parquet", schema=df.schema)
+        Dataset(self.spark, f"{self.path}/{name}").write(df)
+        self._register(name)
+
+    def _register(self, name: str) -> bool:
+        """Make a finished load known to the catalog. Tells whether the catalog has the name afterwards."""
+        if self.spark.catalog.tableExists(self.prefix + name):
+            return True
+        stored = Dataset(self.spark, f"{self.path}/{name}")
+        if not stored.is_complete():
+            return False
+        (files,) = stored.folders()
+        self.spark.catalog.createTable(self.prefix + name, path=files, source="parquet", schema=stored.read().schema)
+        return True
 
 
 class JdbcWarehouse(Warehouse):

@@ -4,13 +4,17 @@ import csv
 import itertools
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from flagfall.runtime.concurrency import together
 from flagfall.runtime.folders import Folder, NewFolder
 from flagfall.runtime.literal import literal_table
+from flagfall.runtime.scratch import materialize, temporary_tables
 from flagfall.sources.csv_files import CsvExport, infer_csv_schema, read_csv, read_lines
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
@@ -72,7 +76,7 @@ def test_scattered_partitions_are_compacted_and_recent_files_stay_for_readers(sp
 
 
 def test_csv_keeps_every_short_text_and_other_readers_agree(spark, tmp_path):
-    characters = 'a",\\ \n\r\0#\t\ufeff'
+    characters = 'a",\\ \n\r\0#\t\ufeff\ufdd0'
     texts = ["".join(parts) for length in range(4) for parts in itertools.product(characters, repeat=length)]
     rows = [(text, i, text) for i, text in enumerate([*texts, None, "NA", "NaN", "None"])]
     dataset = Dataset(spark, str(tmp_path), Csv(rows_per_file=100))
@@ -95,6 +99,36 @@ def test_an_export_keeps_numbers_and_times_in_full(spark, tmp_path):
     assert [str(entry) for entry in tmp_path.iterdir()] == [folder]
 
 
+def test_a_plain_read_of_an_export_finds_only_the_last_one(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("someone else's file")
+    CsvExport(spark, str(tmp_path)).write(spark.range(5))
+    with stop_at(Folder, "write_text"):
+        CsvExport(spark, str(tmp_path)).write(spark.range(4))
+    for rows in (2, 3):
+        CsvExport(spark, str(tmp_path)).write(spark.range(rows))
+    assert sorted(row.id for row in spark.read.csv(str(tmp_path), header=True).collect()) == ["0", "1", "2"]
+    assert len(list(tmp_path.glob(".*version=*"))) == 3 and (tmp_path / "_notes.txt").exists()
+
+
+def test_a_stop_between_draft_and_rename_blocks_no_later_write(spark, tmp_path):
+    stopped = Folder(spark, str(tmp_path))
+    stopped._file_system = SimpleNamespace(create=stopped._file_system.create, rename=lambda *paths: False)
+    with pytest.raises(OSError):
+        stopped.write_text("rules.json", "first")
+    Folder(spark, str(tmp_path)).write_text("rules.json", "second")
+    assert (tmp_path / "rules.json").read_text() == "second"
+
+
+def test_temporary_tables_go_when_their_job_ends(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_tables(spark):
+        copies = together(spark, lambda: materialize(lasting), lambda: materialize(lasting))
+        files = [Path(urlsplit(file).path) for copy in copies for file in copy.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert lasting.count() == materialize(lasting).count() == 3
+
+
 def test_delivered_csv_is_matched_by_normalised_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Fare Amount,Unused,PU Location\r\n7.5,x," A,""B"""\r\nNA,x,NaN\r\n,x,""\r\n')
     table = read_csv(spark, str(tmp_path), StructType.fromDDL("pu_location string, fare_amount double"), "row_id")
@@ -107,7 +141,7 @@ def test_delivered_csv_is_matched_by_normalised_names(spark, tmp_path):
 
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_delivered_csv_keeps_every_short_text(spark, tmp_path, multi_line):
-    characters = 'a",\\ #\t' + "\n" * multi_line
+    characters = 'a",\\ #\t\ufdd0' + "\n" * multi_line
     texts = ["".join(parts) for length in range(1, 5) for parts in itertools.product(characters, repeat=length)]
     with (tmp_path / "a.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("A", "B"), *zip(texts, texts)])

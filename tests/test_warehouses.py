@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Catalog, DataFrameWriter
 
+from flagfall.runtime.folders import Folder
 from flagfall.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.stops import stop_at
 
@@ -27,13 +28,22 @@ def test_tables_can_be_kept_under_a_relative_path(spark, tmp_path):
 
 def test_a_stopped_load_leaves_no_table(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, str(tmp_path))
-    with stop_at(Catalog, "createTable"):
+    with stop_at(Folder, "write_text"):
         warehouse.load_if_absent("loaded_again", lambda: spark.range(10))
     assert not warehouse.has("loaded_again")
     warehouse.load_if_absent("loaded_again", lambda: spark.range(3))
     assert warehouse.read("loaded_again").count() == 3
 
 
+def test_a_finished_load_is_found_again_by_a_catalog_that_lacks_it(spark, tmp_path):
+    with stop_at(Catalog, "createTable"):
+        CatalogWarehouse(spark, str(tmp_path)).load_if_absent("loaded_before", lambda: spark.range(3))
+    later_run = CatalogWarehouse(spark, str(tmp_path))
+    assert not later_run.load_if_absent("loaded_before", lambda: pytest.fail("a finished table must not be loaded"))
+    assert spark.sql("SELECT * FROM loaded_before").count() == 3
+    assert len(list((tmp_path / "loaded_before").iterdir())) == 1
+
+
 @pytest.fixture
 def database(monkeypatch):
     """Holds one table, EXISTING, and answers the count of a draft's rows and indexes with 3 and 3."""
