@@ -13,6 +13,8 @@ FAILED_LOOKUP = 0.0
 GOOD_STATUSES = (200, 298)
 BEST_MATCH = "results[0].geometry.location"
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def city_of(location: Column) -> Column:
     """The part of ``City,Zone`` before the first comma, or all of it without one."""
@@ -56,17 +58,17 @@ def haversine_miles(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
 def reply_coordinates(status: Column, body: Column) -> Column:
     """The (latitude, longitude) of a geocoder reply's best match.
 
-    Null unless the status is good, the whole body is valid JSON and both coordinates are JSON numbers.
+    Null unless the status is good, the whole body is valid JSON and both coordinates are JSON numbers. Keys may
+    repeat, as JSON allows.
     """
-    # Spark stops reading after the first JSON value and overlooks trailing text. Only a body that is
-    # exactly one value parses both as an array element and as an object member.
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
 
-    def number(field: str) -> Column:
-        # As JSON text, a quoted "33.4" keeps its quotes and so fails the cast.
-        return F.to_json(F.try_variant_get(in_array, f"$[0].{BEST_MATCH}.{field}", "variant")).try_cast("double")
+    def parses_between(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('{"body":' + before), body, F.lit(after + ',"parsed":true}'))
+        return F.from_json(wrapped, "parsed boolean", STRICT_JSON)["parsed"]
 
-    latitude, longitude = number("lat"), number("lng")
-    usable = status.between(*GOOD_STATUSES) & in_object.isNotNull() & latitude.isNotNull() & longitude.isNotNull()
-    return F.when(usable, F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
+    # Spark stops reading after the first JSON value and overlooks trailing text. Only a body that is
+    # exactly one value parses both as an array element and as an object member.
+    is_json = parses_between("[", "]") & parses_between("", "")
+    point = F.from_json(F.get_json_object(body, f"$.{BEST_MATCH}"), "lat double, lng double", STRICT_JSON)
+    usable = status.between(*GOOD_STATUSES) & is_json & point["lat"].isNotNull() & point["lng"].isNotNull()
+    return F.when(usable, F.struct(point["lat"].alias("latitude"), point["lng"].alias("longitude")))

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.geo import city_of, haversine_miles, is_on_earth, lookup_outcome, loose_spelling
+from flagfall.functions.geo import (
+    city_of,
+    haversine_miles,
+    is_on_earth,
+    is_unknown_place,
+    lookup_outcome,
+    loose_spelling,
+)
 from flagfall.functions.names import cols
 from flagfall.operators.encode import distinct_values
 from flagfall.operators.geocode import IS_NEW, Geocoder, add_coordinates, locate
@@ -32,6 +39,21 @@ def refresh_cache(cache: CoordinateCache, trips: DataFrame) -> DataFrame:
     return located.renamed({"location": "location", IS_NEW: IS_NEW}).attach(cache.read()).fillna({IS_NEW: False})
 
 
+def retry_failed_lookups(cache: CoordinateCache) -> DataFrame:
+    """Ask again about the cache's failed locations, and return all its entries with their ``outcome``.
+
+    That is ``kept`` for those not asked about, and otherwise ``unknown``, ``recovered`` or still ``failed``.
+    """
+    retried = cache.retry_failed().renamed({"location": "location", IS_NEW: "outcome"})
+    outcome = (
+        F.when(F.col("outcome").isNull(), "kept")
+        .when(is_unknown_place(F.col("location")), "unknown")
+        .when(lookup_outcome(F.col("latitude"), F.col("longitude")) == "failed", "failed")
+        .otherwise("recovered")
+    )
+    return retried.attach(cache.read()).withColumn("outcome", outcome)
+
+
 def coverage_by_city(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Per city and lookup ``outcome``: how many ``locations``, ``pickups`` and ``dropoffs`` have it."""
     return (
@@ -42,7 +64,7 @@ def coverage_by_city(trips: DataFrame, known: DataFrame, geocoder: Geocoder) ->
 
 
 def unresolved_locations(trips: DataFrame, known: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """The locations whose lookup failed or left gaps, since the cache never asks for these again.
+    """The locations whose lookup failed or left gaps, which the cache doesn't ask for again by itself.
 
     Each comes with the ``trip_ends`` it affects, and as ``suggestion`` the most used located name that
     differs from it only in case or white space.

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators.geocode import locate
 from flagfall.plans import geocoding
 from flagfall.queries.inputs import geocoder, green_trips, known_coordinates, new_cache
+from flagfall.runtime.scratch import scratch_path
+from flagfall.sources.coordinate_cache import CoordinateCache
+from flagfall.sources.geocoders import recorded_retries
 from flagfall.sources.schemas import ROUTE, ROW_ID
+from flagfall.sources.tables import read_table
 
 
 def add_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +24,14 @@ def location_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.refresh_cache(new_cache(spark, data_dir), green_trips(spark, data_dir))
 
 
+def retry_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up-to-date cache after asking again about every location at (0, 0), with what came of each entry."""
+    path = scratch_path(spark, "coordinates")
+    new_cache(spark, data_dir, path).update(geocoding.trip_locations(green_trips(spark, data_dir)))
+    retries = recorded_retries(read_table(spark, data_dir, "geocoder_replies"))
+    return geocoding.retry_failed_lookups(CoordinateCache(spark, path, retries))
+
+
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many trip ends have real coordinates and how many only a placeholder."""
     trips = green_trips(spark, data_dir)

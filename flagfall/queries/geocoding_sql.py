@@ -34,6 +34,26 @@ cached AS (
 ADD_COORDINATES = f"WITH {PLACES} FROM located"
 LOCATION_CACHE_UPSERT = f"WITH {PLACES} FROM places"
 
+RETRY_FAILED_LOOKUPS = f"""
+WITH {PLACES}, attempts AS MATERIALIZED (
+    SELECT address, reply_id, try(json_extract(body, '$.results[0].geometry.location')) AS point
+    FROM geocoder_replies WHERE http_status BETWEEN 200 AND 298
+), successes AS (
+    SELECT address AS location, try_cast(point ->> 'lat' AS DOUBLE) AS lat, try_cast(point ->> 'lng' AS DOUBLE) AS lng
+    FROM attempts
+    WHERE json_type(point, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+        AND json_type(point, '$.lng') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND (lat <> 0 OR lng <> 0)
+    QUALIFY row_number() OVER (PARTITION BY address ORDER BY reply_id) = 1
+), judged AS (
+    SELECT *, CASE WHEN (latitude = 0 AND longitude = 0) IS NOT TRUE THEN 'kept'
+        WHEN location ILIKE '%unknown%' THEN 'unknown' WHEN lat IS NULL THEN 'failed' ELSE 'recovered' END AS outcome
+    FROM places LEFT JOIN successes USING (location)
+)
+SELECT location, CASE outcome WHEN 'unknown' THEN 360 WHEN 'recovered' THEN lat ELSE latitude END AS latitude,
+    CASE outcome WHEN 'unknown' THEN 360 WHEN 'recovered' THEN lng ELSE longitude END AS longitude, outcome
+FROM judged
+"""
+
 _OUTCOME = """CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
     WHEN latitude = 360 AND longitude = 360 THEN 'unknown'
     WHEN latitude = 0 AND longitude = 0 THEN 'failed' ELSE 'located' END"""

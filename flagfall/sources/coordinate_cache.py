@@ -1,7 +1,9 @@
 """The stored coordinates of every location seen so far, so that none is looked up twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions.geo import lookup_outcome
 from flagfall.operators.duplicates import keep_first
 from flagfall.operators.geocode import IS_NEW, Geocoder, locate
 from flagfall.operators.lookup import Lookup
@@ -41,3 +43,11 @@ class CoordinateCache:
         if not (self.dataset.is_complete() and new.isEmpty()):
             self.dataset.write(known.unionByName(new).hint("rebalance"))
         return located
+
+    def retry_failed(self) -> Lookup:
+        """Resolve the locations at (0, 0) anew, save what has changed, and return their coordinates."""
+        known, has_failed = self.read(), lookup_outcome(F.col("latitude"), F.col("longitude")) == "failed"
+        retried = locate(known.where(has_failed).select("location"), known.limit(0), self.geocoder)
+        if not (self.dataset.is_complete() and retried.frame.where(~has_failed).isEmpty()):
+            self.dataset.write(known.where(~has_failed).unionByName(retried.frame.drop(IS_NEW)).hint("rebalance"))
+        return retried

@@ -10,11 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.geo import lookup_outcome, reply_coordinates
 from flagfall.operators.duplicates import keep_first
 from flagfall.operators.geocode import Geocoder
 
-# Statuses that mean "try again later".
-BUSY_STATUSES = (429, 500, 502, 503, 504)
+# Statuses that mean "try again later", and those that refuse the caller. Neither says anything about a location.
+BUSY_STATUSES = frozenset({408, 429, *range(500, 600)})
+DENIED_STATUSES = frozenset({401, 402, 403, 407})
 
 
 def recorded_geocoder(replies: DataFrame) -> Geocoder:
@@ -24,6 +26,12 @@ def recorded_geocoder(replies: DataFrame) -> Geocoder:
     return lambda locations: locations.join(answers, "location", "left")
 
 
+def recorded_retries(replies: DataFrame) -> Geocoder:
+    """Answer as if asking again and again: an address's earliest recorded reply that locates it counts."""
+    point = reply_coordinates(F.col("http_status"), F.col("body"))
+    return recorded_geocoder(replies.where(~lookup_outcome(point.latitude, point.longitude).isin("missing", "failed")))
+
+
 def http_geocoder(
     url: str,
     parameters: Mapping[str, str] | None = None,
@@ -38,8 +46,8 @@ def http_geocoder(
     """Ask a web service, from the executors, with ``GET url?address=<location>&<parameters>``.
 
     The locations are shared among ``connections`` tasks, which together stay under the request rate. A
-    busy service is asked again after growing pauses. One that can't be reached at all fails the job, so
-    that an outage isn't remembered as a failed lookup of every new location.
+    busy service is asked again after growing pauses. One that stays busy, can't be reached or refuses the
+    key fails the job, so that an outage isn't remembered as a failed lookup of every new location.
     """
     fixed = dict(parameters or {})
     pause = connections / requests_per_second
@@ -50,6 +58,10 @@ def http_geocoder(
             with open_url(request, timeout=timeout_seconds) as response:
                 return response.status, response.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
+            if refusal.code in DENIED_STATUSES:
+                raise RuntimeError(f"The geocoding service denied access with status {refusal.code}") from None
+            if refusal.code in BUSY_STATUSES:
+                raise ConnectionError(f"The geocoding service is unavailable, with status {refusal.code}") from None
             return refusal.code, ""
 
     def ask(location: str) -> tuple[int, str]:
@@ -57,12 +69,9 @@ def http_geocoder(
         time.sleep(pause)
         for attempt in range(attempts - 1):
             try:
-                status, body = get(request)
+                return get(request)
             except OSError:
-                status = None
-            if status is not None and status not in BUSY_STATUSES:
-                return status, body
-            time.sleep(backoff_seconds * 2**attempt)
+                time.sleep(backoff_seconds * 2**attempt)
         return get(request)
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

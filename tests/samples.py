@@ -23,7 +23,9 @@ PLACES = [
     *("Ashby,Mill", "Ashby,Quay", "Bexley,Park", "Bexley,Docks", "ashby,mill", "Ashby,Mill ", " Ashby,Quay"),
     *("Unknown,Unknown", "Bexley,UNKNOWN", "Nowhere", ",Edge", "", "NA", "A,B,C", 'The "Old" Pier,Gate #4'),
     *("Back\\slash,\\", "Two\nlines,Up\r\nDown", "Café,Row", "Cafe\u0301,Row", "\uff5e,Wide", "\U0001f695,Rank"),
+    *("\ufdd0", 'Odd\ufdd0"End,\ufdd0'),
 ]
+RARE_PAYMENTS = ("Uknown", "Unknown", "CASH", "Dispute", "Credit_card", "no_charge")
 
 
 def green_trip(row_id, **changes):
@@ -127,7 +129,7 @@ def awkward_trips(count, seed):
             tip_amount=rarely(round(chance.uniform(0, 5), 2) if by_card else 0.0, 150.0),
             tolls_amount=rarely(chance.choice([0.0, 0.0, 5.76, 2.56]), 95.0),
             ehail_fee=mostly(None, 0.0, 1.95, -1.95),
-            payment_type=mostly("Credit card" if by_card else "Cash", "Uknown", "Unknown", "CASH", "Dispute"),
+            payment_type=mostly("Credit card" if by_card else "Cash", *RARE_PAYMENTS),
             trip_type=mostly("Street-hail", "Dispatch", "DISPATCH", "Unknown"),
         )
         trip["total_amount"] = round(sum(trip[name] or 0 for name in CHARGES) + mostly(0, 0.01), 2)
@@ -176,7 +178,7 @@ def awkward_tables():
     cache = [
         *(("Ashby,Mill", 33.5, -41.5), ("Ashby,Mill", 1.0, 1.0), ("ashby,mill", 33.5, -41.5), ("Nowhere", 0.0, 0.0)),
         *(("Bexley,UNKNOWN", 33.1, -41.1), ("A,B,C", None, -41.0), ("NA", math.nan, 2.0), (None, 5.0, 5.0)),
-        *(("Unused,Place", 30.0, -40.0), (",Edge", 91.0, 10.0)),
+        *(("Unused,Place", 30.0, -40.0), (",Edge", 91.0, 10.0), ("Once,unknown", 0.0, 0.0)),
     ]
     replies = [
         ("Ashby,Quay", 200, reply_body(33.25, -41.75)),
@@ -194,7 +196,10 @@ def awkward_tables():
         ("Two\nlines,Up\r\nDown", 200, "\n" + reply_body(-33.9, 138.1) + "\n"),
         ("Back\\slash,\\", 200, "<html></html>"),
         ("\uff5e,Wide", 200, None),
+        ("\ufdd0", 200, '{"status": "OK", "status": "OK", ' + reply_body(33.3, -41.3)[1:]),
         (None, 200, reply_body(1.0, 1.0)),
+        ("Café,Row", 200, reply_body(0, 0)),
+        ("Café,Row", 200, reply_body(0, 7.5)),
     ]
     return {
         "green_trips": awkward_trips(900, seed=0),

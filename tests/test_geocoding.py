@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from flagfall.operators.geocode import locate
+from flagfall.plans.geocoding import retry_failed_lookups
 from flagfall.runtime.folders import Folder
 from flagfall.runtime.literal import literal_table
 from flagfall.sources.coordinate_cache import CoordinateCache
@@ -40,6 +41,8 @@ def new_cache(spark, tmp_path, requests_log):
             log.write(address + "\n")
         if address == "Unreachable":
             raise urllib.error.URLError("no route to host")
+        if address.isdigit():
+            raise urllib.error.HTTPError(url, int(address), "no", None, None)
         if address == "Refused" or (address == "Busy" and address not in earlier):
             raise urllib.error.HTTPError(url, 400 if address == "Refused" else 429, "no", None, None)
         response = io.BytesIO(body)
@@ -74,12 +77,28 @@ def test_a_busy_service_is_asked_again(spark, new_cache, requests_log):
     assert requests_log.read_text().splitlines() == ["Busy", "Busy"]
 
 
-def test_an_outage_fails_the_job_and_caches_nothing(spark, new_cache):
-    with pytest.raises(PythonException, match="no route to host"):
-        new_cache().update(locations(spark, "Unreachable"))
+@pytest.mark.parametrize(
+    ("address", "message"), [("Unreachable", "no route to host"), ("503", "unavailable"), ("403", "denied access")]
+)
+def test_an_outage_or_a_bad_key_fails_the_job_and_caches_nothing(spark, new_cache, address, message):
+    with pytest.raises(PythonException, match=message):
+        new_cache().update(locations(spark, address))
     assert rows_of(new_cache().read()) == []
 
 
+def test_a_retry_asks_only_about_failed_locations(spark, new_cache, requests_log):
+    entries = [("Failed", 0.0, 0.0), ("Refused", 0.0, 0.0), ("Unknown", 0.0, 0.0), ("Gap", None, 0.0), ("Far", 0.0, 9.0)]
+    inherited = literal_table(spark, [(1, *entry) for entry in entries], LOCATION_CACHE)
+    retried = [("Failed", 33.5, -41.5, "recovered"), ("Refused", 0, 0, "failed"), ("Unknown", 360, 360, "unknown")]
+    outcomes = retry_failed_lookups(new_cache(inherited))
+    assert_same_rows(rows_of(outcomes), [*retried, *((*entry, "kept") for entry in entries[3:])])
+    assert sorted(requests_log.read_text().splitlines()) == ["Failed", "Refused"]
+
+    saved = new_cache().dataset.folders()
+    new_cache().retry_failed()
+    assert new_cache().dataset.folders() == saved
+
+
 def test_a_stop_while_saving_loses_no_entry(spark, new_cache):
     new_cache().update(locations(spark, "First"))
     with stop_at(Folder, "write_text"):
