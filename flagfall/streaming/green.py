@@ -11,23 +11,15 @@ from flagfall.functions.names import col
 from flagfall.operators.columns import rows_in_month
 from flagfall.operators.outliers import FlagOutliers
 from flagfall.plans.geocoding import TRIP_COORDINATES, add_trip_coordinates, trip_locations
-from flagfall.plans.green_cleaning import FARE_REPAIR, TYPING_ERRORS, absolute_fares, correct_values
+from flagfall.plans.green_cleaning import FARE_REPAIR, absolute_fares, correct_values
 from flagfall.plans.quality import defects_by_day
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_lines import count_lines_by_file, parse_lines, rejected_lines
 from flagfall.sources.saved_rules import has_saved_rules, load_rules, save_rules
-from flagfall.sources.schemas import (
-    CSV_LINES,
-    GREEN_COLUMNS,
-    GREEN_MEASURES,
-    GREEN_PICKUP,
-    GREEN_TRIP,
-    GREEN_TRIPS,
-    ROUTE,
-    ROW_ID,
-)
+from flagfall.sources.schemas import CSV_LINES, GREEN_PICKUP, GREEN_TRIP, GREEN_TRIPS, ROUTE, ROW_ID
+from flagfall.streaming.distinct import first_arrivals
 from flagfall.streaming.job import StreamJob
-from flagfall.streaming.sinks import AppendTable, BatchLogTable, DistinctTable, SummaryTable
+from flagfall.streaming.sinks import AppendTable, BatchLogTable, KeyedSummaryTable, SummaryTable
 
 
 class CsvIngestStream(StreamJob):
@@ -57,42 +49,35 @@ class CsvIngestStream(StreamJob):
 class CorrectedTripsStream(StreamJob):
     """Keep a table of one month's corrected trips, each delivered record once.
 
-    Beside the corrected values, ``as_received`` lists the originals of those that changed. That keeps a
-    refund apart from its trip when repeats are looked for, without storing every record twice.
+    Repeats are found before anything is corrected, so a trip and its refund both stay.
     """
 
     input_schema = GREEN_TRIPS
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, output_path: str, month: Month):
         super().__init__(spark, output_path)
         self.month = month
-        self.trips = DistinctTable(spark, f"{output_path}/trips", self._corrected(self.no_input()).schema, GREEN_PICKUP)
+        self.trips = BatchLogTable(spark, f"{output_path}/trips", GREEN_TRIP)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        received = rows_in_month(arriving, GREEN_PICKUP, self.month).drop(ROW_ID)
-        return {"trips": received.writeStream.foreachBatch(lambda rows, _: self.trips.insert(self._corrected(rows)))}
+        new = first_arrivals(rows_in_month(arriving, GREEN_PICKUP, self.month).drop(ROW_ID))
+        return {"trips": correct_values(new).writeStream.outputMode("update").foreachBatch(self.trips.append)}
 
     def result(self) -> DataFrame:
-        return self.trips.read().select(*GREEN_COLUMNS)
-
-    def _corrected(self, trips: DataFrame) -> DataFrame:
-        correctable = list(dict.fromkeys([*GREEN_MEASURES, *TYPING_ERRORS]))
-        received = trips.withColumn("_old", F.struct(*correctable))
-        old = F.col("_old")
-        changes = (F.when(old[name] != col(name), F.concat(F.lit(f"{name}="), old[name])) for name in correctable)
-        return correct_values(received).select(*GREEN_COLUMNS, F.concat_ws(";", *changes).alias("as_received"))
+        return self.trips.read()
 
 
 class RouteCountsStream(StreamJob):
     """Keep one month's running count, mean tip and total, and latest pickup of every route."""
 
     input_schema = GREEN_TRIPS
-    state_partitions = 64
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, output_path: str, month: Month):
         super().__init__(spark, output_path)
         self.month = month
-        self.routes = SummaryTable(spark, f"{output_path}/routes", self._by_route(self.no_input()).schema)
+        self.routes = KeyedSummaryTable(spark, f"{output_path}/routes", self._by_route(self.no_input()).schema, ROUTE)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         return {"routes": self.routes.writer(self._by_route(arriving))}

@@ -5,7 +5,7 @@ None of the jobs sets a watermark. Trips arrive days late and are resent at any
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,15 @@ BYTES_PER_BATCH = 256 * 2**30
 # By default Spark ignores a file that is a week older than the newest, as a late delivery may well be.
 MAX_FILE_AGE = "36500d"
 
+# State that grows with the data lies on disk rather than on the heap, and a batch uploads only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+LARGE_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _starting = threading.Lock()
 
 
@@ -42,7 +51,9 @@ class StreamJob(ABC):
     input_schema: StructType
 
     # Every batch commits one state file per shuffle partition, so jobs that keep few keys ask for few.
+    # The others take the session's number at their first start, and keep it from then on.
     state_partitions: int | None = None
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
@@ -62,7 +73,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or with an interval such as ``"1 minute"``, keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         arriving = read_stream(self.spark, input_path, self.input_schema, files_per_batch)
-        with _at_most_partitions(self.spark, self.state_partitions):
+        with _starting, _while_starting(self.spark, self._settings()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output_path}/checkpoints/{name}")
                 for name, writer in self.writers(arriving).items()
@@ -84,14 +95,26 @@ class StreamJob(ABC):
         """An empty table like the input, from which the schemas of the outputs follow."""
         return literal_table(self.spark, [], self.input_schema)
 
+    def _settings(self) -> dict[str, str]:
+        """What this job's queries need set. State store settings that the user has chosen are left alone."""
+        conf, wanted = self.spark.conf, LARGE_STATE_SETTINGS if self.has_large_state else {}
+        settings = {name: value for name, value in wanted.items() if conf.get(name, None) is None}
+        if self.state_partitions and self.state_partitions < int(conf.get(SHUFFLE_PARTITIONS)):
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        return settings
+
 
 @contextmanager
-def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session gets its own value back after."""
-    with _starting:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session gets its own values back after."""
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,21 +1,20 @@
 """Stored tables that streams write to. A batch that is replayed after a stop changes none of them twice."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from flagfall.functions.calendar import day_text
-from flagfall.functions.names import col
-from flagfall.operators.duplicates import rows_not_held
-from flagfall.operators.lookup import Lookup
-from flagfall.sources.dataset import FOLDERS_PER_PARTITION, Dataset
+from flagfall.operators.duplicates import keep_first
+from flagfall.sources.dataset import Dataset
 
 # A table is read while its stream runs, so this many replaced versions are kept.
 VERSIONS_FOR_READERS = 10
 
+FOLDERS_PER_LEVEL = 16
+
 
 class AppendTable:
     """Parquet files behind Spark's own commit log, which makes appends exactly-once."""
@@ -35,28 +34,61 @@ class AppendTable:
 class BatchLogTable:
     """Appends from ``foreachBatch``. A batch's number is committed with its rows, which shows up a replay.
 
-    Rows are filed by runs of consecutive batches, and each run is compacted once, when it is full.
+    A batch writes only its own rows, as a folder of level 0. When a level is full, its folders become one of the
+    next, so a row is rewritten once per level and a reader opens few folders. ``merge``, if given, reduces the
+    rows of several batches to the current ones, both then and for readers.
     """
 
-    RUN = "batch_run"
+    LEVEL = "level"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.dataset = _filed_by(self.RUN, spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        stored = StructType([*schema, StructField(self.LEVEL, StringType())])
+        self.dataset = Dataset(spark, path, partition_by=self.LEVEL, schema=stored, keep_replaced=VERSIONS_FOR_READERS)
+        self.merge = merge
 
     def has(self, batch_id: int) -> bool:
         return batch_id <= self.dataset.notes().get("last_batch", -1)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        run = F.lit(str(batch_id // FOLDERS_PER_PARTITION))
-        self.dataset.append(rows.withColumn(self.RUN, run), last_batch=batch_id)
-        self.dataset.compact()
+        if self.has(batch_id):
+            # Spark saves a stream's state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        self.dataset.append(rows.withColumn(self.LEVEL, F.lit("0")), last_batch=batch_id)
+        level = 0
+        while len(self.dataset.folders([str(level)])) >= FOLDERS_PER_LEVEL:
+            merged = self.read([str(level)]).withColumn(self.LEVEL, F.lit(str(level + 1)))
+            self.dataset.append(merged, replacing=[str(level)])
+            level += 1
+
+    def read(self, levels: Sequence[str] | None = None) -> DataFrame:
+        rows = self.dataset.read(levels).drop(self.LEVEL)
+        return self.merge(rows) if self.merge else rows
+
+
+class KeyedSummaryTable:
+    """The current rows of a streaming aggregation with many keys. A batch writes only the rows that it changed."""
+
+    AGE = "_age"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        aged = StructType([*schema, StructField(self.AGE, LongType())])
+        self.changes = BatchLogTable(spark, path, aged, lambda rows: keep_first(rows, keys, order_by=self.AGE))
+
+    def writer(self, summary: DataFrame) -> DataStreamWriter:
+        def add_batch(rows: DataFrame, batch_id: int) -> None:
+            self.changes.append(rows.withColumn(self.AGE, F.lit(-batch_id).cast("long")), batch_id)
+
+        return summary.writeStream.outputMode("update").foreachBatch(add_batch)
 
     def read(self) -> DataFrame:
-        return self.dataset.read().drop(self.RUN)
+        return self.changes.read().drop(self.AGE)
 
 
 class SummaryTable:
-    """The current rows of a streaming aggregation, replaced as a whole after every batch.
+    """The current rows of a streaming aggregation with few keys, replaced as a whole after every batch.
 
     Spark keeps a few running sums per key, and tasks add up their own rows first, so a busy key is no burden.
     """
@@ -69,38 +101,3 @@ class SummaryTable:
 
     def read(self) -> DataFrame:
         return self.dataset.read()
-
-
-class DistinctTable:
-    """A table that holds each distinct row once, however far apart its copies arrive.
-
-    ``dropDuplicates`` would keep every row in the state store for ever, and send all copies of a row to one
-    task. Here the table itself is the memory. It is filed by the day of ``time_column``, which must not be
-    null, and a batch is compared only with the stored rows of its own days and times.
-    """
-
-    DAY = "day"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
-        self.dataset = _filed_by(self.DAY, spark, path, schema)
-        self.time_column = time_column
-
-    def insert(self, batch: DataFrame) -> set[str]:
-        """Add the rows that aren't held yet. Returns the days on which the batch has rows."""
-        day = day_text(col(self.time_column))
-        held, days = self.dataset.read(partitions=()), None
-        if self.dataset.is_complete():
-            times = Lookup.of(batch.select(col(self.time_column)).distinct(), [self.time_column])
-            days = {text for (text,) in times.frame.select(day).distinct().collect()}
-            held = times.narrow(self.dataset.read(days))
-        self.dataset.append(rows_not_held(batch.withColumn(self.DAY, day), held).hint("rebalance", self.DAY))
-        self.dataset.compact()
-        return self.dataset.partitions() if days is None else days
-
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        return self.dataset.read(days).drop(self.DAY)
-
-
-def _filed_by(partition: str, spark: SparkSession, path: str, schema: StructType) -> Dataset:
-    stored = StructType([*schema, StructField(partition, StringType())])
-    return Dataset(spark, path, partition_by=partition, schema=stored, keep_replaced=VERSIONS_FOR_READERS)

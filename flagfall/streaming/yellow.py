@@ -4,49 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.calendar import day_text, hour_start, month_text
+from flagfall.functions.calendar import hour_start
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.impute import known_or_unknown
-from flagfall.sources.dataset import Dataset
 from flagfall.sources.schemas import YELLOW_PICKUP, YELLOW_TRIP_KEY, YELLOW_TRIPS
+from flagfall.streaming.distinct import first_arrivals
 from flagfall.streaming.job import StreamJob
-from flagfall.streaming.sinks import DistinctTable
+from flagfall.streaming.sinks import BatchLogTable
 
 
 class HourlyTripsStream(StreamJob):
     """Keep the rides and miles per hour and pickup zone, counting a resent or rebilled ride once.
 
-    The keys of all rides are stored. Each batch adds its new ones and counts the days it touched again, so
-    replaying it after a stop gives the same figures.
+    Each batch stores only the sums of its new rides, and the table adds these up.
     """
 
     input_schema = YELLOW_TRIPS
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
-        rides = self.no_input().select(*YELLOW_TRIP_KEY)
-        self.rides = DistinctTable(spark, f"{output_path}/rides", rides.schema, YELLOW_PICKUP)
-        self.hours = Dataset(spark, f"{output_path}/hours", partition_by="month", schema=_by_hour(rides).schema)
+        self.hours = BatchLogTable(spark, f"{output_path}/hours", _by_hour(self.no_input()).schema, merge=_added_up)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        rides = arriving.select(*YELLOW_TRIP_KEY).dropna(subset=[YELLOW_PICKUP])
-        return {"hours": rides.writeStream.foreachBatch(lambda batch, _: self._add_batch(batch))}
+        rides = first_arrivals(arriving.select(*YELLOW_TRIP_KEY).dropna(subset=[YELLOW_PICKUP]))
+        writer = rides.writeStream.outputMode("update")
+        return {"hours": writer.foreachBatch(lambda new, batch_id: self.hours.append(_by_hour(new), batch_id))}
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("month")
-
-    def _add_batch(self, rides: DataFrame) -> None:
-        days = self.rides.insert(rides)
-        months = {day.rpartition("-")[0] for day in days}
-        untouched = self.hours.read(months).where(~day_text(F.col("pickup_hour")).isin(days))
-        hours = untouched.unionByName(_by_hour(self.rides.read(days)))
-        self.hours.append(hours.hint("rebalance", "month"), replacing=months)
+        return self.hours.read()
 
 
 def _by_hour(rides: DataFrame) -> DataFrame:
-    hour = hour_start(F.col(YELLOW_PICKUP)).alias("pickup_hour")
-    return (
-        rides.groupBy(hour, known_or_unknown(F.col("pu_location")).alias("pu_location"))
-        .agg(F.count("*").alias("trip_count"), sum_or_zero(F.abs("trip_distance")).alias("distance_sum"))
-        .withColumn("month", month_text(F.col("pickup_hour")))
+    return _added_up(
+        rides.select(
+            hour_start(F.col(YELLOW_PICKUP)).alias("pickup_hour"),
+            known_or_unknown(F.col("pu_location")).alias("pu_location"),
+            F.lit(1).alias("trip_count"),
+            F.abs("trip_distance").alias("distance_sum"),
+        )
     )
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    totals = (sum_or_zero(name).alias(name) for name in ("trip_count", "distance_sum"))
+    return sums.groupBy("pickup_hour", "pu_location").agg(*totals)

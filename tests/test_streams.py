@@ -3,18 +3,21 @@
 import os
 import random
 import time
-from datetime import date
+from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flagfall.plans.geocoding import TRIP_COORDINATES
 from flagfall.queries import deliveries_sql, geocoding_sql, streams_sql
 from flagfall.queries.inputs import MONTH, green_trips, new_cache
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.tables import table_path
-from flagfall.streaming import green, yellow
+from flagfall.streaming import green, sinks, yellow
 from tests.compare import assert_matches_sql
+from tests.samples import as_yellow, green_trip
 from tests.stops import stop_at
 
 A_YEAR_AGO = time.time() - 365 * 86_400
@@ -55,12 +58,15 @@ def test_csv_ingest(spark, awkward_dir, feed):
     assert_matches_sql(job.quarantine.read(), deliveries_sql.GREEN_CSV_REJECTS, awkward_dir)
 
 
-def test_corrected_trips(spark, awkward_dir, feed, either_scale):
+@pytest.mark.parametrize("folders_per_level", [2, 16])
+def test_corrected_trips(spark, awkward_dir, feed, monkeypatch, folders_per_level):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_LEVEL", folders_per_level)
     job = feed("green_trips", lambda output: green.CorrectedTripsStream(spark, output, MONTH))
     assert_matches_sql(job.result(), streams_sql.STREAM_CORRECT_TRIPS, awkward_dir)
 
 
-def test_route_counts(spark, awkward_dir, feed):
+def test_route_counts(spark, awkward_dir, feed, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_LEVEL", 2)
     job = feed("green_trips", lambda output: green.RouteCountsStream(spark, output, MONTH))
     assert_matches_sql(job.result(), streams_sql.STREAM_ROUTE_COUNTS, awkward_dir)
 
@@ -95,6 +101,36 @@ def test_yellow_hours(spark, awkward_dir, feed, stop_between_outputs):
     assert_matches_sql(job.result(), streams_sql.STREAM_YELLOW_HOURLY_TRIPS, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("new_job", "as_record", "rows_written"),
+    [
+        (lambda *args: green.CorrectedTripsStream(*args, MONTH), dict, 1),
+        (lambda *args: green.RouteCountsStream(*args, MONTH), dict, 2),
+        (yellow.HourlyTripsStream, as_yellow, 1),
+    ],
+    ids=["corrected", "routes", "hours"],
+)
+def test_a_batch_costs_what_arrived_and_not_what_is_held(spark, tmp_path, monkeypatch, new_job, as_record, rows_written):
+    """After 300 trips, each batch brings one of them again and one late trip, both on days that are full."""
+    trips = [green_trip(n, lpep_pickup_datetime=datetime(2018, 11, 1 + n % 3), pu_location=str(n)) for n in range(303)]
+    job, inbox = new_job(spark, str(tmp_path / "output")), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, batch in enumerate([trips[:300], *([trips[late], trips[300 + late]] for late in range(3))]):
+        table = pa.Table.from_pylist(list(map(as_record, batch)), to_arrow_schema(job.input_schema))
+        pq.write_table(table, inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (A_YEAR_AGO + number,) * 2)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Dataset, "read", None)
+        (query,) = job.start(str(inbox), files_per_batch=1)
+        query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [300, 2, 2, 2]
+    for version in (2, 3, 4):
+        files = tmp_path.glob(f"output/*/version={version}/*/*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == rows_written
+    assert job.result().count() == 303
+
+
 def test_a_running_stream_takes_files_as_they_come(spark, awkward_dir, tmp_path):
     inbox, table = tmp_path / "inbox", pq.read_table(table_path(awkward_dir, "green_trips"))
     inbox.mkdir()
