@@ -6,14 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.calendar import Month
-from flagfall.operators.columns import rows_in_month
 from flagfall.operators.ordering import with_row_index
-from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
+from flagfall.plans.geocoding import add_trip_coordinates
 from flagfall.plans.green_encoding import prepare_trips
 from flagfall.runtime.concurrency import together
+from flagfall.runtime.scratch import temporary_tables
 from flagfall.sources.audit_lookup import AuditLookup
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_files import read_csv
+from flagfall.sources.csv_lines import parse_lines, rejected_lines
+from flagfall.sources.csv_records import read_records
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.formats import Csv
 from flagfall.sources.schemas import GREEN_PICKUP, GREEN_TRIP, GREEN_TRIPS, ROW_ID
@@ -22,7 +24,7 @@ from flagfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-INPUT_FORMATS = ("parquet", "csv", "multiline-csv")
+INPUT_FORMATS = ("parquet", "csv", "multiline-csv", "delivery")
 
 
 class TableNames(NamedTuple):
@@ -37,13 +39,24 @@ class TableNames(NamedTuple):
         return cls(f"green_trips_{suffix}", f"green_audit_lookup_{suffix}")
 
 
-def read_green_trips(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """Raw green trips with normalised column names. CSV files without a ``row_id`` are numbered in order."""
+def read_green_trips(
+    spark: SparkSession, path: str, input_format: str = "parquet", quarantine: Dataset | None = None
+) -> DataFrame:
+    """Raw green trips with normalised column names. CSV files without a ``row_id`` are numbered in order.
+
+    The CSV formats fail at the first bad value. A ``delivery`` is CSV files that may hold unreadable records,
+    which are numbered like the others, left out, and written to ``quarantine`` if there is one.
+    """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"The input format must be one of {', '.join(INPUT_FORMATS)}")
     if input_format == "parquet":
         return read_parquet(spark, path).select(GREEN_TRIPS.names).to(GREEN_TRIPS)
-    return read_csv(spark, path, GREEN_TRIP, ROW_ID, multi_line=input_format == "multiline-csv")
+    if input_format != "delivery":
+        return read_csv(spark, path, GREEN_TRIP, ROW_ID, multi_line=input_format == "multiline-csv")
+    records = read_records(spark, path)
+    if quarantine:
+        quarantine.write(rejected_lines(records, GREEN_TRIP).withColumnRenamed("line_id", ROW_ID))
+    return parse_lines(records, GREEN_TRIP).withColumnRenamed("line_id", ROW_ID)
 
 
 def run_green_batch(
@@ -59,36 +72,33 @@ def run_green_batch(
     """Clean, encode and geocode a month of trips, and return the loaded table.
 
     The trips and their audit lookup are written as CSV to ``trips`` and ``audit_lookup`` under
-    ``output_path``, and loaded from there into ``tables``, by default named after the month. Work whose
-    output is complete is skipped, so the job can be run again after a stop.
+    ``output_path``, and loaded from there into ``tables``, by default named after the month. A delivery's
+    unreadable records go to ``quarantine``. Work whose output is complete is skipped, so the job can be run
+    again after a stop.
     """
     tables = tables or TableNames.of(month)
     finished = Dataset(spark, f"{output_path}/trips", Csv())
     audit = AuditLookup(spark, f"{output_path}/audit_lookup")
 
-    row_ids = None
-    if finished.is_complete() and audit.is_complete():
-        log.info("The cleaned trips of %s and their audit lookup exist; skipping the cleaning", month)
-    else:
-        raw = read_green_trips(spark, input_path, input_format)
-        prepared, coordinates = together(
-            spark,
-            lambda: prepare_trips(raw, month),
-            lambda: cache.update(trip_locations(rows_in_month(raw, GREEN_PICKUP, month))),
-        )
+    def clean() -> DataFrame | None:
+        """Returns the ids of the cleaned trips, if they are at hand."""
+        if finished.is_complete() and audit.is_complete():
+            log.info("The cleaned trips of %s and their audit lookup exist; skipping the cleaning", month)
+            return None
+        raw = read_green_trips(spark, input_path, input_format, Dataset(spark, f"{output_path}/quarantine"))
+        prepared = prepare_trips(raw, month, cache.update)
         together(
             spark,
-            lambda: finished.write(add_trip_coordinates(prepared.encoded(), coordinates)),
+            lambda: finished.write(add_trip_coordinates(prepared.encoded(), prepared.coordinates)),
             lambda: audit.write(prepared.audit),
         )
-        row_ids = prepared.row_ids
+        return prepared.row_ids
 
-    def indexed() -> DataFrame:
-        return with_row_index(finished.read(), ROW_ID, keys=row_ids)
-
-    together(
-        spark,
-        lambda: warehouse.load_if_absent(tables.trips, indexed),
-        lambda: warehouse.load_if_absent(tables.audit, audit.read),
-    )
+    with temporary_tables(spark):
+        ids = clean()
+        together(
+            spark,
+            lambda: warehouse.load_if_absent(tables.trips, lambda: with_row_index(finished.read(), ROW_ID, keys=ids)),
+            lambda: warehouse.load_if_absent(tables.audit, audit.read),
+        )
     return warehouse.read(tables.trips)

@@ -68,6 +68,7 @@ YELLOW_TRIPS = _schema(
 )
 
 CSV_LINES = _schema(line_id=ID, file_name=TEXT, line_no=ID, line_text=TEXT)
+CSV_FILES = _schema(file_id=ID, file_name=TEXT, content=TEXT)
 COORDINATES = _schema(location=TEXT, latitude=NUMBER, longitude=NUMBER)
 LOCATION_CACHE = StructType([StructField("entry_id", ID), *COORDINATES])
 GEOCODER_REPLIES = _schema(reply_id=ID, address=TEXT, http_status=IntegerType(), body=TEXT)

@@ -12,6 +12,7 @@ SCHEMAS = {
     "green_trips": schemas.GREEN_TRIPS,
     "yellow_trips": schemas.YELLOW_TRIPS,
     "green_csv_lines": schemas.CSV_LINES,
+    "green_csv_files": schemas.CSV_FILES,
     "location_cache": schemas.LOCATION_CACHE,
     "geocoder_replies": schemas.GEOCODER_REPLIES,
 }
