@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.operators.binning import fit_ranges
 from flagfall.operators.encode import Indicators
 from flagfall.operators.geocode import locate
 from flagfall.operators.ordering import row_index_of
-from flagfall.operators.rules import apply_rules, fit_rules
+from flagfall.operators.rules import apply_rules
 from flagfall.plans import dashboard, green_analyses
 from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
+from flagfall.plans.green_batch import TableNames, run_green_batch
 from flagfall.plans.green_cleaning import clean_columns
-from flagfall.plans.green_encoding import RANGES, fold_indicators, prepare_trips
-from flagfall.queries.inputs import MONTH, geocoder, green_trips, known_coordinates
+from flagfall.plans.green_encoding import RANGES, prepare_trips
+from flagfall.plans.warehouse_report import report_from_warehouse
+from flagfall.queries.inputs import MONTH, geocoder, green_trips, known_coordinates, new_cache, new_warehouse
 from flagfall.queries.jobs import FINISHED_COLUMNS
 from flagfall.runtime.concurrency import together
-from flagfall.runtime.scratch import checkpoint
+from flagfall.runtime.scratch import checkpoint, scratch_path
 from flagfall.sources.schemas import GREEN_PICKUP, ROUTE, ROW_ID
+from flagfall.sources.tables import table_path
 
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty longest trips as the monthly job would load them. Only they are encoded and geocoded."""
-    prepared = prepare_trips(green_trips(spark, data_dir), MONTH)
+    prepared = prepare_trips(green_trips(spark, data_dir), MONTH, folded=True)
     longest = checkpoint(green_analyses.longest_trips(prepared.cleaned)).frame
     index, coordinates = together(
         spark,
@@ -27,7 +31,7 @@ def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: locate(trip_locations(longest), known_coordinates(spark, data_dir), geocoder(spark, data_dir)),
     )
     finished = add_trip_coordinates(prepared.encoded(longest), coordinates).withColumn("index", index)
-    return fold_indicators(finished).select("position", *FINISHED_COLUMNS)
+    return finished.select("position", *FINISHED_COLUMNS)
 
 
 def fare_by_payment_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +61,22 @@ def late_afternoon_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return green_analyses.fare_in_daily_window(_cleaned(spark, data_dir, GREEN_PICKUP, "fare_amount"))
 
 
+def green_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the monthly job's tables and the seven answers above, as a later run finds them in storage.
+
+    The job runs twice, under different catalog names. The second run has only the files of the first to go by.
+    """
+    source, output = table_path(data_dir, "green_trips"), scratch_path(spark, "green_batch")
+    for _ in range(2):
+        warehouse = new_warehouse(spark, f"{output}/tables")
+        run_green_batch(spark, MONTH, source, output, new_cache(spark, data_dir), warehouse)
+    return report_from_warehouse(warehouse, TableNames.of(MONTH), f"{output}/answers")
+
+
 def distance_total_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance ranges crossed with total ranges, to see where totals are high for the distance."""
     trips = _cleaned(spark, data_dir, "trip_distance", "total_amount")
-    return green_analyses.distance_total_grid(apply_rules(trips, fit_rules(trips, RANGES)))
+    return green_analyses.distance_total_grid(apply_rules(trips, fit_ranges(trips, RANGES)))
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from flagfall.queries.cleaning_sql import CLEANED
 from flagfall.queries.encoding_sql import RANGES
-from flagfall.queries.jobs_sql import GREEN_BATCH_JOB
+from flagfall.queries.jobs_sql import GREEN_AUDIT_LOOKUP, GREEN_BATCH_JOB
 
 LONGEST_TRIPS = f"""
 SELECT row_number() OVER (ORDER BY trip_distance DESC NULLS LAST, row_id)::INT AS position, *
@@ -11,7 +11,7 @@ FROM ({GREEN_BATCH_JOB}) QUALIFY position <= 20
 
 FARE_BY_PAYMENT_LABEL = f"""
 WITH {CLEANED}
-SELECT CASE lower(payment_type) WHEN 'cash' THEN 'Cash' WHEN 'credit card' THEN 'Credit Card'
+SELECT CASE replace(lower(payment_type), '_', ' ') WHEN 'cash' THEN 'Cash' WHEN 'credit card' THEN 'Credit Card'
         WHEN 'no charge' THEN 'No Charge' WHEN 'dispute' THEN 'Dispute' ELSE 'Unknown' END AS payment_type,
     avg(fare_amount) AS average_fare_amount
 FROM cleaned GROUP BY 1
@@ -48,6 +48,18 @@ SELECT avg(fare_amount) AS average_fare_amount FROM cleaned
 WHERE lpep_pickup_datetime::TIME >= '16:00:00' AND lpep_pickup_datetime::TIME < '18:01:00'
 """
 
+GREEN_WAREHOUSE_REPORT = f"""
+SELECT 'tables' AS section, 1 AS position, 'trips' AS label, count(*)::DOUBLE AS value FROM (WITH {CLEANED} FROM step_0)
+UNION ALL SELECT 'tables', 2, 'lookup', count(*) FROM ({GREEN_AUDIT_LOOKUP})
+UNION ALL SELECT 'longest_trips', position, row_id::TEXT, trip_distance FROM ({LONGEST_TRIPS})
+UNION ALL SELECT 'fare_by_payment_label', row_number() OVER (ORDER BY payment_type)::INT, *
+    FROM ({FARE_BY_PAYMENT_LABEL})
+UNION ALL SELECT 'city_tip_extremes', if(extreme = 'most', 1, 2), city, average_tip FROM ({CITY_TIP_EXTREMES})
+UNION ALL SELECT 'busiest_weekend_destination', 1, * FROM ({BUSIEST_WEEKEND_DESTINATION})
+UNION ALL SELECT 'longest_trip_type', 1, * FROM ({LONGEST_TRIP_TYPE})
+UNION ALL SELECT 'late_afternoon_fare', 1, NULL, * FROM ({LATE_AFTERNOON_FARE})
+"""
+
 DISTANCE_TOTAL_GRID = f"""
 WITH {CLEANED}, grid AS (
     SELECT (cell // 5)::INT AS trip_distance_range, (cell % 5)::INT AS total_amount_range FROM range(25) cells(cell)
