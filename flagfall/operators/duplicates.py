@@ -13,6 +13,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.columns import columns_of_type
+from flagfall.operators.reshape import summary_rows
 
 
 def group_equal_rows(df: DataFrame, columns: Sequence[str]) -> GroupedData:
@@ -60,3 +61,13 @@ def count_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     copies = group_equal_rows(df, keys).agg(F.count("*").alias("_copies"))
     counts = copies.agg(sum_or_zero("_copies").alias("row_count"), F.count("*").alias("distinct_count"))
     return counts.withColumn("surplus", F.col("row_count") - F.col("distinct_count"))
+
+
+def count_row_and_key_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`count_repeats` for whole rows and ``by_key``, in one scan: keys are counted from the distinct rows."""
+    rows = group_equal_rows(df, df.columns).agg(F.count("*").alias("_copies"))
+    per_key = group_equal_rows(rows, keys).agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_variants"))
+    total = sum_or_zero("_copies")
+    cases = [(False, sum_or_zero("_variants")), (True, F.count("*"))]
+    names = ["by_key", "row_count", "distinct_count", "surplus"]
+    return summary_rows(per_key, names, [(by_key, total, distinct, total - distinct) for by_key, distinct in cases])

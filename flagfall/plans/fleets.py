@@ -7,7 +7,7 @@ from flagfall.functions.calendar import Month, week_start
 from flagfall.functions.geo import city_of
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.columns import rows_in_month
-from flagfall.operators.duplicates import count_repeats
+from flagfall.operators.duplicates import count_row_and_key_repeats
 from flagfall.operators.reshape import union_all
 from flagfall.operators.sketches import estimate_distinct, frequent_keys
 from flagfall.operators.tally import OCCURRENCES
@@ -19,11 +19,12 @@ NOTABLE_SHARE = 0.002
 
 def duplicate_report(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Each fleet's surplus rows: exact repeats (``whole_row``) and repeats of a ride (``trip_key``)."""
-    return union_all(
-        count_repeats(trips, keys).select(F.lit(fleet).alias("fleet"), F.lit(rule).alias("match_rule"), "*")
+    repeats = union_all(
+        count_row_and_key_repeats(trips, TRIP_KEYS[fleet]).select(F.lit(fleet).alias("fleet"), "*")
         for fleet, trips in _by_fleet(green, yellow).items()
-        for rule, keys in (("whole_row", trips.columns), ("trip_key", TRIP_KEYS[fleet]))
     )
+    rule = F.when(F.col("by_key"), "trip_key").otherwise("whole_row")
+    return repeats.withColumn("by_key", rule).withColumnRenamed("by_key", "match_rule")
 
 
 def distinct_estimates(green: DataFrame, yellow: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.names import cols
 from flagfall.operators.duplicates import count_repeats
+from flagfall.operators.encode import FrequencyCodes
 from flagfall.plans.yellow_cleaning import add_features, distinct_trips, fill_gaps, fit_codes, missing_report
 from flagfall.runtime.concurrency import together
 from flagfall.runtime.scratch import checkpoint
@@ -12,6 +14,7 @@ from flagfall.sources.formats import Csv
 from flagfall.sources.schemas import YELLOW_TRIP_KEY
 from flagfall.sources.tables import read_parquet
 
+ENCODED, CODE_BOOK = "encoded_trips", "code_book"
 CODE_BOOK_FORMAT = Csv(header=False)
 
 
@@ -22,8 +25,8 @@ class YellowBatchJob:
         self.spark = spark
         self.input_path = input_path
         self.distinct = Dataset(spark, f"{output_path}/distinct_trips")
-        self.encoded = Dataset(spark, f"{output_path}/encoded_trips")
-        self.code_book = Dataset(spark, f"{output_path}/code_book", CODE_BOOK_FORMAT)
+        self.encoded = Dataset(spark, f"{output_path}/{ENCODED}")
+        self.code_book = Dataset(spark, f"{output_path}/{CODE_BOOK}", CODE_BOOK_FORMAT)
         self.repeats_report = Dataset(spark, f"{output_path}/repeats_report", Csv())
         self.missing_report = Dataset(spark, f"{output_path}/missing_report", Csv())
 
@@ -57,8 +60,17 @@ class YellowBatchJob:
             return
         cleaned = self.cleaned_trips()
         codes = fit_codes(cleaned)
+        layout = {"coded_columns": codes.columns, "column_order": cleaned.columns}
         together(
             self.spark,
-            lambda: self.encoded.write_if_absent(lambda: codes.encode(cleaned)),
+            lambda: self.encoded.write_if_absent(lambda: codes.encode(cleaned), **layout),
             lambda: self.code_book.write_if_absent(lambda: codes.table),
         )
+
+
+def decoded_trips(spark: SparkSession, output_path: str) -> DataFrame:
+    """The job's stored trips with text in place of codes, from its stored code book. A code not in it gives null."""
+    encoded, book = (Dataset(spark, f"{output_path}/{name}") for name in (ENCODED, CODE_BOOK))
+    trips, layout = encoded.read(), encoded.notes()
+    codes = FrequencyCodes.from_table(book.read(), layout["coded_columns"])
+    return codes.decode(trips).select(cols(layout["column_order"]))

@@ -10,6 +10,7 @@ from flagfall.operators.duplicates import keep_greatest
 from flagfall.operators.encode import FrequencyCodes
 from flagfall.operators.impute import fill_numbers, fill_text
 from flagfall.operators.profile import missing_shares
+from flagfall.runtime.literal import literal_table
 from flagfall.sources.schemas import YELLOW_DROPOFF, YELLOW_PICKUP, YELLOW_TRIP_KEY
 
 
@@ -53,6 +54,11 @@ def fit_codes(cleaned: DataFrame) -> FrequencyCodes:
 
 
 def missing_report(distinct: DataFrame) -> DataFrame:
-    """Each column's gaps, and as ``missing_pct_after`` what filling leaves. Reads its input twice."""
-    after = missing_shares(fill_gaps(distinct)).select("column_name", F.col("missing_pct").alias("missing_pct_after"))
-    return missing_shares(distinct).join(after, "column_name")
+    """Each column's gaps, and as ``missing_pct_after`` what filling leaves, from one scan.
+
+    Filling goes by a column's type, so a row of nothing but gaps shows which columns keep theirs.
+    """
+    gaps = literal_table(distinct.sparkSession, [[None] * len(distinct.columns)], distinct.schema.toNullable())
+    unfilled = [name for name, value in fill_gaps(gaps).first().asDict().items() if value is None]
+    after = F.col("missing_pct") * F.col("column_name").isin(unfilled).cast("int")
+    return missing_shares(distinct).withColumn("missing_pct_after", after)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.plans import yellow_analyses, yellow_cleaning
-from flagfall.plans.yellow_batch import CODE_BOOK_FORMAT, YellowBatchJob
+from flagfall.plans.yellow_batch import CODE_BOOK_FORMAT, YellowBatchJob, decoded_trips
 from flagfall.queries.inputs import yellow_trips
 from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.dataset import Dataset
@@ -16,6 +16,13 @@ def yellow_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return YellowBatchJob(spark, table_path(data_dir, "yellow_trips"), scratch_path(spark, "yellow_batch")).run()
 
 
+def yellow_decoded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly job's stored table, turned back into text through its stored code book."""
+    output = scratch_path(spark, "yellow_batch")
+    YellowBatchJob(spark, table_path(data_dir, "yellow_trips"), output).run()
+    return decoded_trips(spark, output)
+
+
 def yellow_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ride, filled, with its duration, day type and week of the month."""
     return _cleaned(spark, data_dir)

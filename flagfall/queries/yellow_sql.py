@@ -27,6 +27,7 @@ _CLEANED = f"""{YELLOW}, kept AS (
 ), book AS ({each(_PAGE, _CODED, "UNION ALL")})"""
 
 YELLOW_CLEAN_TRIPS = f"WITH {_CLEANED} FROM cleaned"
+YELLOW_DECODED_TRIPS = YELLOW_CLEAN_TRIPS
 YELLOW_CODE_BOOK = f"WITH {_CLEANED} FROM book"
 
 YELLOW_BATCH_JOB = f"""
