@@ -2,29 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flagfall.functions.calendar import month_text
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.operators.duplicates import group_equal_rows, rows_not_held
+from flagfall.operators.duplicates import rows_not_held
 from flagfall.operators.lookup import Lookup
 from flagfall.plans.deliveries import FILE_MONTH, delivered_trips
-from flagfall.runtime.scratch import materialize
+from flagfall.runtime.scratch import checkpoint, materialize, temporary_tables
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.schemas import GREEN_COLUMNS, GREEN_PICKUP, GREEN_TRIP
+from flagfall.sources.schemas import GREEN_PICKUP, GREEN_TRIP
 
 PICKUP_MONTH = "pickup_month"
 
-# True for a trip that has only ever come in files of other months than its own.
-MOVED = "moved"
+# A moved trip has only ever come in files of other months than its own. Each month's few moved trips are filed
+# apart, under the month with this ending, so that confirming one never rewrites the month itself.
+MOVED, MOVED_ENDING = "moved", "-moved"
 
-SCHEMA = StructType([*GREEN_TRIP, StructField(MOVED, BooleanType()), StructField(PICKUP_MONTH, StringType())])
+SCHEMA = StructType([*GREEN_TRIP, StructField(PICKUP_MONTH, StringType())])
 
 
 class TripHistory:
     """Holds each distinct trip once, uncleaned.
 
-    A merge is a single commit and changes nothing when repeated, so after a stop it is enough to merge the
+    A merge is a single commit and writes no trips when repeated, so after a stop it is enough to merge the
     same deliveries again, in any order.
     """
 
@@ -33,32 +34,50 @@ class TripHistory:
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the deliveries in these lines, one file month after another."""
-        dated = delivered_trips(lines).dropna(subset=[GREEN_PICKUP])
-        trips = materialize(dated.withColumn(PICKUP_MONTH, month_text(F.col(GREEN_PICKUP))), partition_by=FILE_MONTH)
-        month_pairs = trips.select(FILE_MONTH, PICKUP_MONTH).distinct().collect()
-        for file_month in sorted({delivered for delivered, _ in month_pairs}):
-            pickup_months = {picked_up for delivered, picked_up in month_pairs if delivered == file_month}
-            self._merge_delivery(trips.where(F.col(FILE_MONTH) == file_month), file_month, pickup_months)
+        dated = _with_pickup_month(delivered_trips(lines).dropna(subset=[GREEN_PICKUP]))
+        with temporary_tables(self.table.spark):
+            trips = materialize(dated, partition_by=FILE_MONTH)
+            month_pairs = trips.select(FILE_MONTH, PICKUP_MONTH).distinct().collect()
+            for month in sorted({delivered for delivered, _ in month_pairs}):
+                pickup_months = {picked_up for delivered, picked_up in month_pairs if delivered == month}
+                self._merge_delivery(trips.where(F.col(FILE_MONTH) == month).select(SCHEMA.names), month, pickup_months)
+        self.table.compact()
+
+    def read(self) -> DataFrame:
+        """The trips with their ``pickup_month``, and whether they are ``moved``."""
+        return _with_pickup_month(self.table.read().withColumn(MOVED, F.col(PICKUP_MONTH).endswith(MOVED_ENDING)))
 
     def summary(self) -> DataFrame:
         """Per pickup month: its ``trips``, the ``moved_trips`` among them, and the sum of their totals."""
-        return self.table.read().groupBy(PICKUP_MONTH).agg(
+        return self.read().groupBy(PICKUP_MONTH).agg(
             F.count("*").alias("trips"),
             F.count_if(MOVED).alias("moved_trips"),
             sum_or_zero("total_amount").alias("total_sum"),
         )
 
     def _merge_delivery(self, delivery: DataFrame, month: str, pickup_months: set[str]) -> None:
-        """Rewrite the delivery's own month, where moved trips may now be confirmed, and add to the others.
-
-        Of the other months, only trips that share a pickup time with a late trip enter the shuffle.
-        """
-        arrived = delivery.withColumn(MOVED, F.col(PICKUP_MONTH) != month).select(SCHEMA.names)
-        own_month = self.table.read([month]).unionByName(arrived.where(~F.col(MOVED)))
-        own_month = group_equal_rows(own_month, [*GREEN_COLUMNS, PICKUP_MONTH]).agg(F.bool_and(MOVED).alias(MOVED))
-
-        late = arrived.where(MOVED).drop(MOVED)
-        late_times = Lookup.of(late.select(GREEN_PICKUP).distinct(), [GREEN_PICKUP])
-        held = late_times.narrow(self.table.read(pickup_months - {month})).drop(MOVED)
-        added = rows_not_held(late, held).withColumn(MOVED, F.lit(True)).hint("rebalance", PICKUP_MONTH)
-        self.table.append(own_month.unionByName(added).select(SCHEMA.names), replacing=[month])
+        """Add the trips that aren't held. Moved trips that now come in their own month's files change places."""
+        others_moved = {other + MOVED_ENDING for other in pickup_months - {month}}
+        new = rows_not_held(delivery, _at_times_of(delivery, self._held(pickup_months | others_moved)))
+        ending = F.when(F.col(PICKUP_MONTH) == month, "").otherwise(MOVED_ENDING)
+        rows, replaced = new.withColumn(PICKUP_MONTH, F.concat(PICKUP_MONTH, ending)), []
+
+        if (own_moved := month + MOVED_ENDING) in self.table.partitions():
+            moved = self._held({own_moved})
+            unconfirmed = checkpoint(rows_not_held(moved, _at_times_of(moved, delivery)))
+            if unconfirmed.rows < moved.count():
+                rows = rows.unionByName(unconfirmed.frame.withColumn(PICKUP_MONTH, F.lit(own_moved)))
+                replaced = [own_moved]
+        self.table.append(rows.hint("rebalance", PICKUP_MONTH), replacing=replaced)
+
+    def _held(self, partitions: set[str]) -> DataFrame:
+        return _with_pickup_month(self.table.read(partitions))
+
+
+def _with_pickup_month(trips: DataFrame) -> DataFrame:
+    return trips.withColumn(PICKUP_MONTH, month_text(F.col(GREEN_PICKUP)))
+
+
+def _at_times_of(few: DataFrame, trips: DataFrame) -> DataFrame:
+    """At least those ``trips`` that share a pickup time with one of the ``few``; no other can equal one of these."""
+    return Lookup.of(few.select(GREEN_PICKUP).distinct(), [GREEN_PICKUP]).narrow(trips)

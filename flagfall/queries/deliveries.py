@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans import deliveries
 from flagfall.plans.backfill import MonthlyBackfill
+from flagfall.plans.encoded_history import EncodedHistory
+from flagfall.plans.green_encoding import fold_indicators
 from flagfall.plans.trip_history import TripHistory
 from flagfall.queries.inputs import csv_lines
 from flagfall.runtime.scratch import scratch_path
 from flagfall.sources.csv_lines import infer_file_schemas
+from flagfall.sources.schemas import ROUTE, ROW_ID
 
 
 def green_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,17 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.summary()
 
 
+def encoded_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trip's codes, from a table that grew month by month without changing what any code means."""
+    backfill = MonthlyBackfill(spark, scratch_path(spark, "backfill"))
+    backfill.run(csv_lines(spark, data_dir))
+    history = EncodedHistory(spark, scratch_path(spark, "encoded_history"))
+    history.add_months(backfill.table)
+    trips = fold_indicators(history.read()).withColumnRenamed(ROW_ID, "line_id")
+    labels = [f"{name}_labels" for name in ROUTE]
+    return trips.select("line_id", deliveries.FILE_MONTH, "store_and_fwd_flag", "indicators", *ROUTE, *labels)
+
+
 def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup month, after merging every delivery into one history without repeats."""
     history = TripHistory(spark, scratch_path(spark, "history"))

@@ -1,6 +1,7 @@
 """The results of :mod:`flagfall.queries.deliveries` in DuckDB's SQL."""
 
 from flagfall.queries.cleaning_sql import cleaning_of
+from flagfall.queries.encoding_sql import CATEGORIES
 from flagfall.queries.inputs_sql import IS_NUMBER, LINES, TRIP_COLUMNS, each
 from flagfall.sources.schemas import GREEN_MEASURES
 
@@ -51,6 +52,17 @@ LEFT JOIN cleaned ON part = file_month
 GROUP BY ALL
 """
 
+ENCODED_TRIP_HISTORY = f"""
+WITH {LINES}, {cleaning_of(f"SELECT line_id AS row_id, {TRIP_COLUMNS}, file_month AS part FROM readable")}, book AS (
+    SELECT place, (row_number() OVER (ORDER BY min(part), place) - 1)::INT AS code
+    FROM (SELECT part, unnest([pu_location, do_location]) AS place FROM cleaned) WHERE place IS NOT NULL GROUP BY place
+)
+SELECT row_id AS line_id, part AS file_month, c.store_and_fwd_flag, indicators, pu_location, do_location,
+    a.code AS pu_location_labels, b.code AS do_location_labels
+FROM cleaned JOIN ({CATEGORIES.format(rows="cleaned")}) c USING (row_id)
+LEFT JOIN book a ON a.place = pu_location LEFT JOIN book b ON b.place = do_location
+"""
+
 LATE_TRIP_MERGE = f"""
 WITH {LINES}, history AS (
     SELECT {TRIP_COLUMNS}, list(file_month) AS came_in FROM readable

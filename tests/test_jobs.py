@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 
 from flagfall.functions.calendar import Month
-from flagfall.operators.encode import FrequencyCodes
 from flagfall.plans import green_analyses
 from flagfall.plans.backfill import MonthlyBackfill
+from flagfall.plans.encoded_history import EncodedHistory
 from flagfall.plans.green_batch import TableNames, run_green_batch
 from flagfall.plans.green_encoding import fold_indicators
 from flagfall.plans.green_staged import STAGES, GreenStagedJob
 from flagfall.plans.trip_history import TripHistory
-from flagfall.plans.yellow_batch import YellowBatchJob
+from flagfall.plans.yellow_batch import YellowBatchJob, decoded_trips
 from flagfall.queries import deliveries_sql, green_analyses_sql, jobs_sql, yellow_sql
 from flagfall.queries.inputs import MONTH, csv_lines, new_cache
 from flagfall.queries.jobs import FINISHED_COLUMNS
@@ -92,8 +92,7 @@ def test_the_yellow_job_resumes_and_its_code_book_decodes_it(spark, awkward_dir,
 
     cleaned, book = job().cleaned_trips(), job().code_book
     assert not any("column_name" in file.read_text() for file in Path(book.folders()[0]).glob("*.csv"))
-    codes = FrequencyCodes.from_table(book.read(), [name for name, kind in cleaned.dtypes if kind == "string"])
-    assert_same_rows(rows_of(codes.decode(encoded).select(cleaned.columns)), rows_of(cleaned))
+    assert_same_rows(rows_of(decoded_trips(spark, str(tmp_path))), rows_of(cleaned))
 
 
 def test_a_backfill_skips_complete_months_and_keeps_them_apart(spark, awkward_dir, tmp_path):
@@ -146,3 +145,33 @@ def test_the_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path,
         merge(month)
     summary = TripHistory(spark, str(tmp_path / "history")).summary()
     assert_same_rows(rows_of(summary), [("2018-11", 2, 1, 3.0), ("2018-12", 2, 0, 4.0)])
+
+    written = set(tmp_path.glob("history/**/*.parquet"))
+    for month in deliveries:
+        merge(month)
+    assert set(tmp_path.glob("history/**/*.parquet")) == written
+
+
+def test_later_months_change_no_label_and_no_stored_month(spark, tmp_path):
+    backfill = MonthlyBackfill(spark, str(tmp_path / "cleaned"))
+
+    def deliver(month, pu_location, do_location, vendor):
+        places = {"pu_location": pu_location, "do_location": do_location}
+        trip = green_trip(0, lpep_pickup_datetime=datetime(2018, month, 2), vendor=vendor, **places)
+        backfill.run(frame(spark, "green_csv_lines", as_lines({f"green_2018-{month}_1.csv": [as_csv_line(trip)]})))
+
+    def history():
+        return EncodedHistory(spark, str(tmp_path / "encoded"))
+
+    deliver(10, "Mill", "Dock", "Old")
+    assert history().add_months(backfill.table) == ["2018-10"]
+    october = history().trips.folders()
+    deliver(11, "Abbey", "Mill", "New")
+    with stop_before_committing("trips"):
+        history().add_months(backfill.table)
+    assert (history().add_months(backfill.table), history().add_months(backfill.table)) == (["2018-11"], [])
+
+    assert history().trips.folders(["2018-10"]) == october
+    assert_same_rows(rows_of(history().code_book.read()), [(0, "Dock"), (1, "Mill"), (2, "Abbey")])
+    codes = history().read().select("file_month", "vendor_old", "vendor_new", "pu_location_labels", "do_location_labels")
+    assert_same_rows(rows_of(codes), [("2018-10", 1, 0, 1, 0), ("2018-11", 0, 1, 2, 1)])
