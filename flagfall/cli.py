@@ -10,22 +10,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.calendar import Month
+from flagfall.operators.geocode import Geocoder
 from flagfall.operators.ordering import with_row_index
-from flagfall.plans import deliveries, exploration, green_analyses, green_cleaning, yellow_analyses
+from flagfall.plans import deliveries, exploration, geocoding, green_analyses, green_cleaning, yellow_analyses
 from flagfall.plans.backfill import MonthlyBackfill
+from flagfall.plans.encoded_history import EncodedHistory
 from flagfall.plans.fare_model import evaluate_fare_model
 from flagfall.plans.green_batch import INPUT_FORMATS, TableNames, read_green_trips, run_green_batch
 from flagfall.plans.green_staged import STAGES, GreenStagedJob
 from flagfall.plans.payment_model import evaluate_payment_model
 from flagfall.plans.reports import store_reports
 from flagfall.plans.trip_history import TripHistory
-from flagfall.plans.yellow_batch import YellowBatchJob
-from flagfall.runtime.session import build_session, size_shuffles_for
+from flagfall.plans.warehouse_report import report_from_warehouse
+from flagfall.plans.yellow_batch import YellowBatchJob, decoded_trips
+from flagfall.runtime.session import SHUFFLE_PARTITIONS, build_session, size_shuffles_for
 from flagfall.sources.coordinate_cache import CoordinateCache
 from flagfall.sources.csv_files import CsvExport, read_csv, read_lines
 from flagfall.sources.csv_lines import infer_file_schemas
 from flagfall.sources.dataset import Dataset
-from flagfall.sources.geocoders import http_geocoder, recorded_geocoder
+from flagfall.sources.geocoders import http_geocoder, recorded_geocoder, recorded_retries
 from flagfall.sources.saved_rules import load_rules, save_rules
 from flagfall.sources.schemas import COORDINATES, ROW_ID
 from flagfall.sources.tables import read_parquet
@@ -40,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     if not args.is_stream:
         size_shuffles_for(spark, args.input)
+    elif args.state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, args.state_partitions)
     args.run(spark, args)
 
 
@@ -61,10 +66,14 @@ def build_parser() -> ArgumentParser:
     command(green_batch, _trip_options, *monthly, _analyses_option)
     staged = command(green_staged, _line_options, *monthly)
     staged.add_argument("--stage", choices=STAGES, help="run only this stage")
+    command(green_report, _month_option, _warehouse_options, _table_name_options)
     command(yellow_batch, _analyses_option)
+    command(yellow_decode)
+    command(retry_lookups, _geocoder_options)
     command(ingest, _line_options)
     again = {"type": Month.parse, "nargs": "+", "default": [], "metavar": "YYYY-MM", "help": "redo these months"}
     command(backfill, _line_options).add_argument("--again", **again)
+    command(encode_history)
     command(merge_history, _line_options)
     command(export, _trip_options)
     command(load, _trip_options, _warehouse_options).add_argument("--table", required=True, help="the table's name")
@@ -106,6 +115,11 @@ def green_staged(spark: SparkSession, args: Namespace) -> None:
     job.run(args.stage)
 
 
+def green_report(spark: SparkSession, args: Namespace) -> None:
+    """Answer the standing questions from the loaded tables. The input is the output of green-batch."""
+    report_from_warehouse(_warehouse(spark, args, args.input), _table_names(args), args.output).show(50)
+
+
 def yellow_batch(spark: SparkSession, args: Namespace) -> None:
     """Clean and label-encode yellow trips."""
     job = YellowBatchJob(spark, args.input, args.output)
@@ -114,6 +128,17 @@ def yellow_batch(spark: SparkSession, args: Namespace) -> None:
         store_reports(job.cleaned_trips(), yellow_analyses.REPORTS, f"{args.output}/analyses")
 
 
+def yellow_decode(spark: SparkSession, args: Namespace) -> None:
+    """Turn encoded yellow trips back into text. The input is the output of yellow-batch."""
+    Dataset(spark, args.output).write(decoded_trips(spark, args.input))
+
+
+def retry_lookups(spark: SparkSession, args: Namespace) -> None:
+    """Ask again about the failed locations of the coordinate cache given as input, and store the outcomes."""
+    cache = CoordinateCache(spark, args.input, _geocoder(spark, args, recorded_retries))
+    Dataset(spark, args.output).write(geocoding.retry_failed_lookups(cache))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Split green CSV deliveries into typed trips and a quarantine, and report each file's schema."""
     lines = _lines(spark, args)
@@ -128,6 +153,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     job.summary().show()
 
 
+def encode_history(spark: SparkSession, args: Namespace) -> None:
+    """Add the months that an encoded green table lacks. The input is the output of backfill."""
+    EncodedHistory(spark, args.output).add_months(MonthlyBackfill(spark, args.input).table)
+
+
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge green CSV deliveries into the trip history."""
     history = TripHistory(spark, args.output)
@@ -226,6 +256,7 @@ def _analyses_option(options: ArgumentParser) -> None:
 def _stream_options(options: ArgumentParser) -> None:
     options.set_defaults(is_stream=True)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
+    options.add_argument("--state-partitions", type=int, metavar="N", help="how a new stream's state is divided")
 
 
 def _trip_options(options: ArgumentParser) -> None:
@@ -233,7 +264,7 @@ def _trip_options(options: ArgumentParser) -> None:
 
 
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_green_trips(spark, args.input, args.format)
+    return read_green_trips(spark, args.input, args.format, Dataset(spark, f"{args.output}/_quarantine"))
 
 
 def _line_options(options: ArgumentParser) -> None:
@@ -247,19 +278,25 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
 def _cache_options(options: ArgumentParser) -> None:
     options.add_argument("--cache", required=True, help="the folder of the coordinate cache, shared by all months")
     options.add_argument("--inherit", metavar="CSV", help="location, latitude and longitude to start a new cache from")
+    _geocoder_options(options)
+
+
+def _geocoder_options(options: ArgumentParser) -> None:
     geocoder = options.add_mutually_exclusive_group(required=True)
     geocoder.add_argument("--replies", help="a Parquet table of recorded geocoder replies")
     geocoder.add_argument("--geocoder-url", help="a geocoding web service")
     options.add_argument("--geocoder-key-env", metavar="NAME", help="the environment variable with the service's key")
 
 
-def _cache(spark: SparkSession, args: Namespace) -> CoordinateCache:
+def _geocoder(spark: SparkSession, args: Namespace, from_replies: Callable[[DataFrame], Geocoder]) -> Geocoder:
     if args.replies:
-        geocoder = recorded_geocoder(read_parquet(spark, args.replies))
-    else:
-        geocoder = http_geocoder(args.geocoder_url, _secret("key", args.geocoder_key_env))
+        return from_replies(read_parquet(spark, args.replies))
+    return http_geocoder(args.geocoder_url, _secret("key", args.geocoder_key_env))
+
+
+def _cache(spark: SparkSession, args: Namespace) -> CoordinateCache:
     inherited = read_csv(spark, args.inherit, COORDINATES, "entry_id", multi_line=True) if args.inherit else None
-    return CoordinateCache(spark, args.cache, geocoder, inherited)
+    return CoordinateCache(spark, args.cache, _geocoder(spark, args, recorded_geocoder), inherited)
 
 
 def _table_name_options(options: ArgumentParser) -> None:
@@ -276,9 +313,9 @@ def _warehouse_options(options: ArgumentParser) -> None:
     options.add_argument("--jdbc-password-env", metavar="NAME", help="the environment variable with the password")
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Namespace, folder: str | None = None) -> Warehouse:
     if not args.jdbc_url:
-        return CatalogWarehouse(spark, f"{args.output}/tables")
+        return CatalogWarehouse(spark, f"{folder or args.output}/tables")
     options = dict(option.split("=", 1) for option in args.jdbc_options)
     return JdbcWarehouse(spark, args.jdbc_url, options | _secret("password", args.jdbc_password_env))
 

@@ -62,6 +62,13 @@ def test_green_batch_from_a_csv_file(spark, small_dir, tmp_path, cache_options):
     tips = Dataset(spark, f"{output}/analyses/city_tip_extremes").read()
     assert_matches_sql(tips, green_analyses_sql.CITY_TIP_EXTREMES, small_dir)
 
+    spark.sql("DROP TABLE green_trips_2018_11")
+    run("green-report", "--input", output, "--output", tmp_path / "answers", "--month", "2018-11")
+    fares = Dataset(spark, f"{tmp_path}/answers/fare_by_payment_label").read()
+    assert_matches_sql(fares, green_analyses_sql.FARE_BY_PAYMENT_LABEL, small_dir)
+    run("retry-lookups", "--input", tmp_path / "cache", "--output", tmp_path / "retried", *cache_options[-2:])
+    assert Dataset(spark, f"{tmp_path}/retried").read().where("outcome = 'recovered'").count() > 0
+
 
 def test_green_staged_from_delivered_files(spark, small_dir, tmp_path, cache_options, delivered_files):
     arguments = ["green-staged", "--input", delivered_files, "--output", tmp_path, "--month", "2018-11", *cache_options]
@@ -82,6 +89,8 @@ def test_jobs_over_delivered_files(spark, small_dir, tmp_path, delivered_files):
     assert_matches_sql(months, deliveries_sql.MONTHLY_BACKFILL, small_dir)
     history = TripHistory(spark, f"{tmp_path}/merge-history").summary()
     assert_matches_sql(history, deliveries_sql.LATE_TRIP_MERGE, small_dir)
+    run("encode-history", "--input", tmp_path / "backfill", "--output", tmp_path / "encoded")
+    assert Dataset(spark, f"{tmp_path}/encoded/trips").read().count() == months.groupBy().sum("trips").first()[0]
 
 
 def test_yellow_batch_normalises_names_and_stores_its_analyses(spark, small_dir, tmp_path):
@@ -92,6 +101,8 @@ def test_yellow_batch_normalises_names_and_stores_its_analyses(spark, small_dir,
     for name in yellow_analyses.REPORTS:
         report = Dataset(spark, f"{tmp_path}/analyses/{name}").read()
         assert_matches_sql(report, getattr(yellow_sql, f"YELLOW_{name.upper()}"), small_dir)
+    run("yellow-decode", "--input", tmp_path, "--output", tmp_path / "decoded")
+    assert_matches_sql(Dataset(spark, f"{tmp_path}/decoded").read(), yellow_sql.YELLOW_CLEAN_TRIPS, small_dir)
 
 
 def test_saved_rules_reproduce_the_cleaning_of_their_own_month(spark, small_dir, tmp_path):
