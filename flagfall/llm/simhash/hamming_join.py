@@ -23,7 +23,6 @@ from flagfall.llm.support.arrays import nested, slices
 from flagfall.llm.support.workers import ship_library
 from flagfall.runtime.scratch import checkpoint
 
-PAGE_SIZE = 4096
 QUERIES_AT_ONCE = 512
 # Keys get longer, at the price of more tables, until chance puts no more than this many codes under one.
 CODES_PER_KEY = 1024
@@ -57,10 +56,10 @@ class Blocking:
             yield code
 
 
-def spanning_links(fingerprints: DataFrame, blocking: Blocking) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, blocking: Blocking, page_size: int = 4096) -> DataFrame:
     """Links from a ``node`` to a smaller ``parent`` that connect exactly what close pairs of ``fingerprint`` do."""
     ship_library(fingerprints.sparkSession)
-    pages = checkpoint(_pages(fingerprints, blocking)).frame
+    pages = checkpoint(_pages(fingerprints, blocking, page_size)).frame
     left, right = (
         pages.select(*(F.col(name).alias(f"{side}_{name}") for name in ("page", "codes", "fingerprints")))
         for side in ("left", "right")
@@ -69,22 +68,23 @@ def spanning_links(fingerprints: DataFrame, blocking: Blocking) -> DataFrame:
     return pairs.mapInArrow(functools.partial(_search_pairs, blocking), "node bigint, parent bigint")
 
 
-def _pages(fingerprints: DataFrame, blocking: Blocking) -> DataFrame:
+def _pages(fingerprints: DataFrame, blocking: Blocking, page_size: int) -> DataFrame:
     codes = F.posexplode(F.array(*blocking.codes(F.col("fingerprint")))).alias("table", "code")
     ranked = fingerprints.select("fingerprint", codes).withColumn("rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
     in_gray_order = ranked.repartitionByRange("table", "rank").sortWithinPartitions("table", "rank")
     pages = in_gray_order.mapInArrow(
-        _cut_pages, "table int, mask bigint, pattern bigint, codes array<bigint>, fingerprints array<bigint>"
+        functools.partial(_cut_pages, page_size),
+        "table int, mask bigint, pattern bigint, codes array<bigint>, fingerprints array<bigint>",
     )
     return pages.withColumn("page", F.concat_ws(":", "table", F.element_at("codes", 1)))
 
 
-def _cut_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_pages(page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tables, codes = batch["table"].to_numpy(), batch["code"].to_numpy()
-        starts = np.union1d(np.arange(0, len(codes), PAGE_SIZE), np.flatnonzero(np.diff(tables)) + 1)
+        starts = np.union1d(np.arange(0, len(codes), page_size), np.flatnonzero(np.diff(tables)) + 1)
         sizes = np.diff(starts, append=len(codes))
         set_in_all = np.bitwise_and.reduceat(codes, starts)
         yield pa.record_batch(
