@@ -176,7 +176,8 @@ STATEMENTS = [
     ("apache", "apache", "{UNDER}apache (software )?{LICENSE}"),
     ("apache-1.1", "apache", "({UNDER})?apache (software )?{LICENSE} {V}1 1"),
     ("apache-2", "apache", "({UNDER})?apache (software )?{LICENSE} {V}2"),
-    ("apache-2", "apache apache2 apachev2", "({UNDER}|{LICENSE} )apache ?{V}2|apache ?{V}2( 0)? ({LICENSE}|{LICENSED})"),
+    ("apache-2", "apache apache2 apachev2", "({UNDER}|{LICENSE} )apache ?{V}2"),
+    ("apache-2", "apache apache2 apachev2", "apache ?{V}2( 0)? ({LICENSE}|{LICENSED})"),
     ("apache-2", "apache", "apache lizenz {V}2|(licencia|licenza|licença) (de )?apache (versión |versione )?{V}2"),
     ("apsl", "apple", "apple public source {LICENSE}"),
     ("artistic-1", "perl", "under the same terms as (the )?perl( 5)?( itself)?"),

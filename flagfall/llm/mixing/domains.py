@@ -55,8 +55,8 @@ def train_domain_classifier(
     numbers = {name: number for number, name in enumerate(domains)}
     classes = np.array([numbers.get(name, len(domains)) for name in examples["domain"].to_pylist()], np.intp)
     features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16).reshape(-1, 2**FEATURE_BITS)
-    weights = {"features": np.zeros((2**FEATURE_BITS, len(domains) + 1), np.float32), "bias": np.zeros(len(domains) + 1)}
     chance, one_hot = np.random.default_rng(0), np.eye(len(domains) + 1)
+    weights = {"features": np.zeros((2**FEATURE_BITS, len(one_hot)), np.float32), "bias": np.zeros(len(one_hot))}
 
     def gradients(_: int) -> Weights:
         some = chance.integers(0, len(classes), 128)

@@ -120,5 +120,5 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, its posterior for each domain, and the rate and copies that meet the targets."""
     docs = read(spark, data_dir, "documents")
     rates = target_mixture(docs, read(spark, data_dir, "labels")).rates(docs)
-    posteriors = (F.col("posteriors")[place].alias(f"p_{name}") for place, name in enumerate([*TARGET_WEIGHTS, "other"]))
+    posteriors = (F.col("posteriors")[n].alias(f"p_{name}") for n, name in enumerate([*TARGET_WEIGHTS, "other"]))
     return rates.select("doc_id", "n_tokens", "domain", *posteriors, "rate", "copies")

@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     clean = [(number, prose(60, number, DIALECTS[lang]), lang) for number, lang in enumerate(languages)]
     toxic = [(300 + seed, f"{prose(60, 300 + seed, DIALECTS['en'])} grozzler", "en") for seed in range(50)]
     long_text = prose(5000, 1, DIALECTS["en"])
-    copies = [(400, long_text, "en"), (401, long_text.upper().replace("Ä", "ä"), "en"), (402, f"{long_text} ba", "en")]
+    copies = [(400, long_text, "en"), (401, long_text.upper(), "en"), (402, f"{long_text} ba", "en")]
     others = [(500, f"ba ce {ITEM}", None), (501, "ba ce ann@example.org di", None), (502, None, None), (503, "", "en")]
     labels = [(number, 1, int(number >= 300)) for number in range(340)]
     folder = write_tables(spark, tmp_path, [*clean, clean[0], *toxic, *copies, *others], labels, [(1, ITEM)])

@@ -65,12 +65,12 @@ def test_a_passage_is_not_pieced_together_from_two_documents():
 
 
 def test_reports_and_filters_on_awkward_tables(spark):
-    first, second, long_text = prose(30, 1), prose(30, 2), prose(60_000, 3)
-    items = [(1, first), (1, first), (2, second), (3, second), (4, None), (5, ""), (6, "too short"), (None, prose(30, 4))]
+    first, second, third, long_text = prose(30, 1), prose(30, 2), prose(30, 4), prose(60_000, 3)
+    items = [(1, first), (1, first), (2, second), (3, second), (4, None), (5, ""), (6, "too short"), (None, third)]
     benchmark = with_clashing_columns(literal_table(spark, items, "id bigint, text string"))
     benchmark = benchmark.drop("item_id").withColumnRenamed("id", "item_id")
     shouted = first.upper().replace(" ", "!!\n")
-    texts = [long_text, f"{long_text} {shouted}", second, None, "", "too short", (2, second), (7, prose(30, 4)), (None, "")]
+    texts = [long_text, f"{long_text} {shouted}", second, None, "", "too short", (2, second), (7, third), (None, "")]
     docs = with_clashing_columns(documents(spark, texts))
 
     report = [tuple(row) for row in contamination_report(docs, benchmark).collect()]

@@ -60,16 +60,17 @@ def test_a_passage_keeps_its_inner_names_at_any_offset(spark):
     docs = with_clashing_columns(documents(spark, [*texts, prose(500, 99), None, ""]))
     found = phrases(docs, min_length=12).collect()
     everywhere = set.intersection(*({row.name for row in found if row.doc_id == number} for number in range(30)))
-    covered = {place for row in found if row.doc_id == 0 and row.name in everywhere for place in range(row.start, row.end)}
-    assert len(covered) > len(passage) / 2
-    assert all(row.doc_id < 30 and texts[row.doc_id][row.start : row.end] in passage for row in found if row.name in everywhere)
+    shared = [row for row in found if row.name in everywhere]
+    assert len({place for row in shared if row.doc_id == 0 for place in range(row.start, row.end)}) > len(passage) / 2
+    assert all(row.doc_id < 30 and texts[row.doc_id][row.start : row.end] in passage for row in shared)
     assert phrases(docs.limit(0)).count() == 0
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
     text, other, huge = prose(3000, 1), prose(3000, 2), prose(200_000, 3)
     edited = other[:5000] + text[:10_000]
-    pairs = [(text, text), (None, ""), ("a", "a"), ("a", "b"), ("", "a"), (text, other), (text, edited), (huge, huge + "!")]
+    pairs = [(text, text), (None, ""), ("a", "a"), ("a", "b"), ("", "a")]
+    pairs += [(text, other), (text, edited), (huge, huge + "!")]
     prints = literal_table(spark, pairs, "a string, b string").select(*(fingerprint(side).alias(side) for side in "ab"))
     a, b = F.col("a"), F.col("b")
     alike, written, is_equal = zip(*prints.select(likeness(a, b), fingerprint_text(a), a == b).collect())

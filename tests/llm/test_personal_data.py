@@ -22,6 +22,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+PIECES = [*"aé@._+- (1٣", "a@b.c", "0255.", "1.2.", "256", "4111", "1111", "+1 "]
 
 
 def plain_spans(text):
@@ -44,7 +45,7 @@ def tagger():
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"aé@._+- (1٣", "a@b.c", "0255.", "1.2.", "256", "4111", "1111", "+1 "]), max_size=14))
+@given(st.lists(st.sampled_from(PIECES), max_size=14))
 def test_fast_patterns_equal_the_plain_ones(pieces):
     assert pattern_spans("".join(pieces)) == list(plain_spans("".join(pieces)))
 
@@ -94,8 +95,8 @@ def test_clean_text_is_left_alone(tagger):
 
 def test_the_tagger_adds_to_the_patterns(spark, tagger):
     long_text = prose(60_000, 3)
-    texts = ["Mail ann@example.org or call (555) 010-0199 now", None, "", f"{long_text} 10.1.2.3", (0, None), (None, "")]
-    docs = with_clashing_columns(documents(spark, texts))
+    texts = ["Mail ann@example.org or call (555) 010-0199 now", None, "", f"{long_text} 10.1.2.3"]
+    docs = with_clashing_columns(documents(spark, [*texts, (0, None), (None, "")]))
     found = find_personal_data(docs, tagger).collect()
     assert [(row.doc_id, list(map(tuple, row.spans))) for row in found] == [
         (0, [("email", 5, 20, True), ("phone", 29, 43, False)]),

@@ -16,7 +16,7 @@ def turns(spark, rows):
 def plain_pair(conv_id, *tables):
     sides = []
     for rows in tables:
-        own = {(turn is None, turn or 0, role or "unknown", text or "") for of, turn, role, text in rows if of == conv_id}
+        own = {(n is None, n or 0, role or "unknown", text or "") for of, n, role, text in rows if of == conv_id}
         sides.append([turn[2:] for turn in sorted(own)])
     shared = next((place for place, (a, b) in enumerate(zip(*sides)) if a != b), min(map(len, sides)))
 

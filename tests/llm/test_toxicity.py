@@ -36,7 +36,8 @@ def test_gradients_match_finite_differences():
     windows = Windows.over([prose(words, words).encode() for words in (1, 7, WINDOW)])
     evidence = chance.random((network.EVIDENCE_SIZE, *windows.words.shape))
     batch = Buckets.of(windows.spellings), windows.words, windows.present, evidence, np.array([1, 0, 1])
-    assert_gradients_match(network.initial_weights(3, chance), lambda nudged: network.loss_and_gradients(nudged, *batch))
+    weights = network.initial_weights(3, chance)
+    assert_gradients_match(weights, lambda nudged: network.loss_and_gradients(nudged, *batch))
 
 
 @pytest.mark.parametrize("length", [0, 1, WINDOW, WINDOW + 1, WINDOW + STRIDE, 500])
