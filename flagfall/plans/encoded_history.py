@@ -43,7 +43,8 @@ class EncodedHistory:
         return trips.withColumns({name: F.coalesce(col(name), F.lit(0)) for name in indicators})
 
     def _add(self, month: DataFrame) -> None:
-        labels, own = together(month.sparkSession, lambda: self._label(month), lambda: Indicators.fit(month, CATEGORIES))
+        spark = month.sparkSession
+        labels, own = together(spark, lambda: self._label(month), lambda: Indicators.fit(month, CATEGORIES))
         indicators = own.including(self.trips.notes().get("levels", {}))
         coded = FLAG_CODES.fit(month).apply(month)
         self.trips.append(labels.apply(indicators.apply(coded), ROUTE), levels=indicators.levels)

@@ -87,7 +87,7 @@ def test_an_outage_or_a_bad_key_fails_the_job_and_caches_nothing(spark, new_cach
 
 
 def test_a_retry_asks_only_about_failed_locations(spark, new_cache, requests_log):
-    entries = [("Failed", 0.0, 0.0), ("Refused", 0.0, 0.0), ("Unknown", 0.0, 0.0), ("Gap", None, 0.0), ("Far", 0.0, 9.0)]
+    entries = [("Failed", 0, 0), ("Refused", 0, 0), ("Unknown", 0, 0), ("Gap", None, 0), ("Far", 0, 9)]
     inherited = literal_table(spark, [(1, *entry) for entry in entries], LOCATION_CACHE)
     retried = [("Failed", 33.5, -41.5, "recovered"), ("Refused", 0, 0, "failed"), ("Unknown", 360, 360, "unknown")]
     outcomes = retry_failed_lookups(new_cache(inherited))

@@ -173,5 +173,6 @@ def test_later_months_change_no_label_and_no_stored_month(spark, tmp_path):
 
     assert history().trips.folders(["2018-10"]) == october
     assert_same_rows(rows_of(history().code_book.read()), [(0, "Dock"), (1, "Mill"), (2, "Abbey")])
-    codes = history().read().select("file_month", "vendor_old", "vendor_new", "pu_location_labels", "do_location_labels")
+    labels = ["pu_location_labels", "do_location_labels"]
+    codes = history().read().select("file_month", "vendor_old", "vendor_new", *labels)
     assert_same_rows(rows_of(codes), [("2018-10", 1, 0, 1, 0), ("2018-11", 0, 1, 2, 1)])

@@ -110,7 +110,7 @@ def test_yellow_hours(spark, awkward_dir, feed, stop_between_outputs):
     ],
     ids=["corrected", "routes", "hours"],
 )
-def test_a_batch_costs_what_arrived_and_not_what_is_held(spark, tmp_path, monkeypatch, new_job, as_record, rows_written):
+def test_a_batch_costs_what_arrived_not_what_is_held(spark, tmp_path, monkeypatch, new_job, as_record, rows_written):
     """After 300 trips, each batch brings one of them again and one late trip, both on days that are full."""
     trips = [green_trip(n, lpep_pickup_datetime=datetime(2018, 11, 1 + n % 3), pu_location=str(n)) for n in range(303)]
     job, inbox = new_job(spark, str(tmp_path / "output")), tmp_path / "inbox"
