@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.names import cols
 from flagfall.operators import lookup
-from flagfall.runtime.scratch import checkpoint
+from flagfall.runtime.scratch import Measured, checkpoint
 
 
 @dataclass(frozen=True)
 class DocumentIds:
-    """A computed table of ``doc_id``. It is broadcast only if it was measured to be small, and shuffled otherwise."""
+    """A computed table of ``doc_id``."""
 
     frame: DataFrame
     count: int
@@ -20,7 +20,7 @@ class DocumentIds:
     @classmethod
     def of(cls, df: DataFrame) -> "DocumentIds":
         ids = checkpoint(df.select("doc_id"))
-        return cls(F.broadcast(ids.frame) if ids.bytes <= lookup.BROADCAST_BYTES else ids.frame, ids.rows)
+        return cls(_join_side(ids), ids.rows)
 
     def keep_in(self, docs: DataFrame) -> DataFrame:
         return docs.join(self.frame, "doc_id", "left_semi").select(cols(docs.columns))
@@ -51,5 +51,10 @@ def bounded_sample(df: DataFrame, max_rows: int, key: str) -> DataFrame:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The documents that have a label, with it. Of several labels for one ``doc_id``, the greatest counts."""
-    known = lookup.Lookup.of(labels.groupBy("doc_id").agg(F.max(label).alias(label)).dropna(), ["doc_id"])
-    return known.attach(docs.drop(label)).where(F.col(label).isNotNull())
+    known = checkpoint(labels.groupBy("doc_id").agg(F.max(label).alias(label)).dropna())
+    return docs.drop(label).join(_join_side(known), "doc_id")
+
+
+def _join_side(table: Measured) -> DataFrame:
+    """Broadcast only if it was measured to be small, which spares the texts a shuffle."""
+    return F.broadcast(table.frame) if table.bytes <= lookup.BROADCAST_BYTES else table.frame
