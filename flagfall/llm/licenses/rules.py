@@ -16,6 +16,7 @@ FRAGMENTS = {
     "LICENSE": "licen[cs]e",
     "LICENSED": "licen[cs]ed",
     "V": "(?:version |ver |v ?)?",
+    "AT": "(?:v?| {V})",
     "GAP": "(?:[^ ]+ ){0,12}?",
     "GPL": "general public {LICENSE}",
     "FSF": "(?:as published by the free software foundation )?(?:either )?",
@@ -172,12 +173,12 @@ STATEMENTS = [
     ("0bsd", "0bsd zero", "0bsd|(zero clause bsd|bsd zero clause)( {LICENSE})?"),
     ("afl-3", "academic", "academic free {LICENSE}"),
     ("agpl-3", "affero", "({UNDER})?(gnu )?affero ({GPL}|gpl)( {FSF}{V}3)?"),
-    ("agpl-3", "agpl agplv3 agpl3", "({UNDER})?(gnu )?agpl ?{V}3|{UNDER}(gnu )?agpl"),
+    ("agpl-3", "agpl agplv3 agpl3", "({UNDER})?(gnu )?agpl{AT}3|{UNDER}(gnu )?agpl"),
     ("apache", "apache", "{UNDER}apache (software )?{LICENSE}"),
     ("apache-1.1", "apache", "({UNDER})?apache (software )?{LICENSE} {V}1 1"),
     ("apache-2", "apache", "({UNDER})?apache (software )?{LICENSE} {V}2"),
-    ("apache-2", "apache apache2 apachev2", "({UNDER}|{LICENSE} )apache ?{V}2"),
-    ("apache-2", "apache apache2 apachev2", "apache ?{V}2( 0)? ({LICENSE}|{LICENSED})"),
+    ("apache-2", "apache apache2 apachev2", "({UNDER}|{LICENSE} )apache{AT}2"),
+    ("apache-2", "apache apache2 apachev2", "apache{AT}2( 0)? ({LICENSE}|{LICENSED})"),
     ("apache-2", "apache", "apache lizenz {V}2|(licencia|licenza|licença) (de )?apache (versión |versione )?{V}2"),
     ("apsl", "apple", "apple public source {LICENSE}"),
     ("artistic-1", "perl", "under the same terms as (the )?perl( 5)?( itself)?"),
@@ -237,9 +238,9 @@ STATEMENTS = [
     ("gpl", "générale pública", "{LICENSE} publique générale gnu|licencia pública general (de )?gnu"),
     ("gpl-1", "general", "({UNDER})?(gnu )?{GPL} {FSF}{V}1"),
     ("gpl-2", "general", "({UNDER})?(gnu )?{GPL} (gpl )?{FSF}{V}2|version 2 of the gnu {GPL}"),
-    ("gpl-2", "gpl gplv2 gpl2", "({UNDER})?(gnu )?gpl ?{V}2"),
+    ("gpl-2", "gpl gplv2 gpl2", "({UNDER})?(gnu )?gpl{AT}2"),
     ("gpl-3", "general", "({UNDER})?(gnu )?{GPL} (gpl )?{FSF}{V}3|version 3 of the gnu {GPL}"),
-    ("gpl-3", "gpl gplv3 gpl3", "({UNDER})?(gnu )?gpl ?{V}3"),
+    ("gpl-3", "gpl gplv3 gpl3", "({UNDER})?(gnu )?gpl{AT}3"),
     ("hippocratic", "hippocratic", "hippocratic {LICENSE}"),
     ("ipl", "ibm", "ibm public {LICENSE}"),
     ("isc", "isc", "{UNDER}isc {LICENSE}|{LICENSE} isc"),
@@ -247,11 +248,11 @@ STATEMENTS = [
     ("lgpl", "lesser library", "({UNDER})?(gnu )?(lesser|library) (gnu )?({GPL}|gpl)"),
     ("lgpl", "lgpl", "{UNDER}(gnu )?lgpl"),
     ("lgpl-2", "lesser library", "({UNDER})?(gnu )?(lesser|library) (gnu )?({GPL}|gpl) {FSF}{V}2"),
-    ("lgpl-2", "lgpl lgplv2 lgpl2", "({UNDER})?(gnu )?lgpl ?{V}2"),
+    ("lgpl-2", "lgpl lgplv2 lgpl2", "({UNDER})?(gnu )?lgpl{AT}2"),
     ("lgpl-2.1", "lesser", "({UNDER})?(gnu )?lesser (gnu )?({GPL}|gpl) (lgpl )?{FSF}{V}2 1"),
-    ("lgpl-2.1", "lgpl lgplv2 lgpl2", "({UNDER})?(gnu )?lgpl ?{V}2 1"),
+    ("lgpl-2.1", "lgpl lgplv2 lgpl2", "({UNDER})?(gnu )?lgpl{AT}2 1"),
     ("lgpl-3", "lesser", "({UNDER})?(gnu )?lesser (gnu )?({GPL}|gpl) (lgpl )?{FSF}{V}3"),
-    ("lgpl-3", "lgpl lgplv3 lgpl3", "({UNDER})?(gnu )?lgpl ?{V}3"),
+    ("lgpl-3", "lgpl lgplv3 lgpl3", "({UNDER})?(gnu )?lgpl{AT}3"),
     ("lppl", "latex", "latex project public {LICENSE}"),
     ("mit", "mit expat x11", "{UNDER}(mit|expat|x11)( x11| expat| style| open source)? {LICENSE}"),
     ("mit", "mit", "({LICENSED}|released|distributed|available) {UNDER}mit|mit {LICENSED}|the mit {LICENSE} mit"),
@@ -259,7 +260,7 @@ STATEMENTS = [
     ("mit-0", "attribution 0", "({UNDER})?mit (no attribution|0 {LICENSE})"),
     ("mpl", "mozilla", "mozilla public {LICENSE}"),
     ("mpl-1.1", "mozilla mpl", "(mozilla public {LICENSE}|mpl) {V}1 1"),
-    ("mpl-2", "mozilla mpl mplv2", "(mozilla public {LICENSE} |mpl ?){V}2"),
+    ("mpl-2", "mozilla mpl mpl2 mplv2", "(mozilla public {LICENSE} {V}|mpl{AT})2"),
     ("ms-pl", "microsoft", "microsoft public {LICENSE}"),
     ("ms-rl", "reciprocal", "microsoft reciprocal {LICENSE}"),
     ("mulan", "mulan", "mulan (psl|permissive software {LICENSE})"),

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from flagfall.llm.licenses.rules import RULES, Rule
+from flagfall.llm.licenses.rules import RULES
 from flagfall.llm.licenses.scan import Finding, Scanner, resolve_overlaps, scan_licenses
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -50,10 +52,11 @@ def test_notices_get_their_most_specific_label(scanner, text, labels):
     assert [found.label for found in scanner.scan(text.encode())[2]] == labels
 
 
-def test_keywords_hide_no_match(scanner):
-    ungated = Scanner([Rule(rule.label, frozenset({"always"}), rule.expression, rule.confidence) for rule in RULES])
-    for text in NOTICES:
-        assert scanner.scan(f"always {text}".encode()) == ungated.scan(f"always {text}".encode())
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from(RULES), st.data())
+def test_whatever_a_rule_matches_holds_one_of_its_keywords(rule, data):
+    match = data.draw(st.from_regex(rule.expression, fullmatch=True))
+    assert not rule.keywords.isdisjoint(match.split(" "))
 
 
 def test_every_rule_compiles_and_needs_a_word():
