@@ -1,6 +1,7 @@
 """Which documents hold passages of a benchmark. The documents are scanned where they lie, and never shuffled."""
 
 import functools
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -8,55 +9,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.decontamination.qgram_filter import PassageIndex, Sensitivity
-from flagfall.llm.support.rows import DocumentIds
+from flagfall.llm.support.steps import stored_in_turn
 from flagfall.llm.support.text import decoded
 from flagfall.llm.support.workers import per_text, utf8
-from flagfall.operators.lookup import Lookup
 from flagfall.operators.ordering import BEFORE, with_running_total
 from flagfall.runtime.scratch import checkpoint
 
-# The most benchmark text that is broadcast and indexed together. Each block costs one scan of the documents.
+# The most benchmark text that is broadcast and indexed together. Each block costs one pass over the documents.
 BLOCK_CHARACTERS = 2_000_000
 # Longer items are cut into pieces that overlap, so that no single item can outgrow a block.
 PIECE_CHARACTERS, PIECE_OVERLAP = 100_000, 2000
 
-_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
+MATCHES = "array<struct<item_id: bigint, edits: int>>"
+_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """A row per document and item that it has a passage of: ``doc_id``, ``item_id`` and the fewest ``edits``.
+    """A row per row of ``docs``: ``doc_id``, and as ``leaks`` each ``item_id`` that it has a passage of, in order,
+    with the fewest ``edits`` that any of its passages needs.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Null and empty texts,
-    on either side, match nothing. Repeated rows on either side give one row, and null ids are passed on.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Null and empty texts, on
+    either side, match nothing, and long ones are searched whole. Repeated items count once, repeated documents
+    repeat their result, and null ids are passed on. With an empty benchmark, nothing leaks.
     """
-    pieces = _pieces_in_blocks(benchmark)
-    found = []
-    for block in range((pieces.agg(F.max("block")).first()[0] or 0) + 1):
-        matches = _matches(pieces.where(F.col("block") == block), sensitivity)
-        found.append(checkpoint(docs.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches"))))
-    leaks = functools.reduce(DataFrame.union, (part.frame for part in found))
-    return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    rows = docs.select("doc_id", "text", F.array().cast(MATCHES).alias("leaks"))
+    rows = _by_block(rows, benchmark, sensitivity, lambda df, found: df.withColumn("leaks", F.concat("leaks", found)))
+    items = F.col("leaks.item_id")
+    best = F.filter("leaks", lambda leak, place: (place == 0) | ~leak.item_id.eqNullSafe(F.get(items, place - 1)))
+    return rows.withColumn("leaks", F.sort_array("leaks")).select("doc_id", best.alias("leaks"))
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """A row per row of ``docs``: ``doc_id``, ``contaminated``, and of its leaks ``n_items`` and ``fewest_edits``.
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_leaks` finds nothing, with all their columns."""
+    return _by_block(docs, benchmark, sensitivity, lambda df, found: df.where(F.size(found) == 0))
 
-    ``item_id`` names the item that matches best, the smallest on a tie. Both it and the edits are null if clean.
-    """
-    leaks = find_leaks(docs, benchmark, sensitivity).groupBy("doc_id")
-    summary = leaks.agg(F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("best"))
-    return Lookup.of(summary, ["doc_id"]).attach(docs.select("doc_id")).select(
-        "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.col("best.item_id"),
-        F.col("best.edits").alias("fewest_edits"),
-    )
 
+def _by_block(
+    docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity, use: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """Let ``use`` apply each block's matches to the documents. Only one block's index is in memory at a time."""
+    pieces = _pieces_in_blocks(benchmark)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no leak, with all their columns. Rows without an id stay."""
-    return DocumentIds.of(find_leaks(docs, benchmark, sensitivity)).drop_from(docs)
+    def search(block: int, df: DataFrame) -> DataFrame:
+        return use(df, _matches(pieces.where(F.col("block") == block), sensitivity))
+
+    last = pieces.agg(F.max("block")).first()[0] or 0
+    return search(last, stored_in_turn(docs, (functools.partial(search, block) for block in range(last))))
 
 
 def _pieces_in_blocks(benchmark: DataFrame) -> DataFrame:
@@ -73,10 +71,10 @@ def _matches(block: DataFrame, sensitivity: Sensitivity) -> Column:
     items = block.toArrow()
     index = PassageIndex(decoded(items["text"].to_pylist()), sensitivity)
     shared = block.sparkSession.sparkContext.broadcast((items["item_id"].to_pylist(), index))
-    return per_text(functools.partial(_search, shared), "array<struct<item_id: bigint, edits: int>>", "text")
+    return per_text(functools.partial(_search, shared), MATCHES, "text")
 
 
 def _search(shared: Broadcast, texts: list[bytes]) -> pa.Array:
     item_ids, index = shared.value
     found = index.matches(decoded(texts))
-    return pa.array([[(item_ids[item], edits) for item, edits in matches.items()] for matches in found], _MATCHES)
+    return pa.array([[(item_ids[item], edits) for item, edits in matches.items()] for matches in found], _ARROW_MATCHES)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm.decontamination.leaks import contamination_report
+from flagfall.llm.decontamination.leaks import find_leaks
 from flagfall.llm.licenses.scan import scan_licenses
 from flagfall.llm.main_text.extraction import extract_main_text
 from flagfall.llm.mixing.domains import train_domain_classifier
@@ -58,8 +58,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds a benchmark passage, of how many items, and its closest match."""
-    return contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    """Per document: whether it holds a benchmark passage, of which items, and the edits of its closest match."""
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flagfall.llm.decontamination import leaks, qgram_filter
-from flagfall.llm.decontamination.leaks import contamination_report, drop_contaminated, find_leaks
+from flagfall.llm.decontamination.leaks import drop_contaminated, find_leaks
 from flagfall.llm.decontamination.qgram_filter import PassageIndex, Sensitivity
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -73,13 +73,14 @@ def test_reports_and_filters_on_awkward_tables(spark):
     texts = [long_text, f"{long_text} {shouted}", second, None, "", "too short", (2, second), (7, third), (None, "")]
     docs = with_clashing_columns(documents(spark, texts))
 
-    report = [tuple(row) for row in contamination_report(docs, benchmark).collect()]
-    assert len(report) == len(texts) and {row[1:] for row in report if not row[1]} == {(False, 0, None, None)}
-    flagged = [(1, True, 1, 1, 0), (2, True, 2, 2, 0), (2, True, 2, 2, 0), (7, True, 1, None, 0)]
-    assert sorted(row for row in report if row[1]) == flagged
+    twice = [(2, 0), (3, 0)]
+    expected = [(0, []), (1, [(1, 0)]), (2, twice), (3, []), (4, []), (5, []), (2, twice), (7, [(None, 0)]), (None, [])]
+    assert find_leaks(docs, benchmark).collect() == expected
     clean = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 7)")
     assert drop_contaminated(docs, benchmark).collect() == clean.collect()
-    assert find_leaks(docs, benchmark.limit(0)).count() == contamination_report(docs.limit(0), benchmark).count() == 0
+    assert drop_contaminated(documents(spark, [(None, first), (None, "")]), benchmark).collect() == [(None, "")]
+    assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+    assert find_leaks(docs.limit(0), benchmark).count() == 0
 
 
 def test_a_large_benchmark_is_searched_in_blocks_and_pieces(spark, monkeypatch):
@@ -88,4 +89,4 @@ def test_a_large_benchmark_is_searched_in_blocks_and_pieces(spark, monkeypatch):
     long_item = prose(1000, 0)
     docs = documents(spark, [long_item[start : start + 120] for start in range(0, len(long_item) - 120, 97)])
     found = find_leaks(docs, literal_table(spark, [(9, long_item)], BENCHMARK))
-    assert sorted(map(tuple, found.collect())) == [(number, 9, 0) for number in range(docs.count())]
+    assert sorted(map(tuple, found.collect())) == [(number, [(9, 0)]) for number in range(docs.count())]
