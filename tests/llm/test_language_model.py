@@ -82,7 +82,9 @@ def test_awkward_tables(spark, monkeypatch):
     assert score_documents(docs.limit(0), untrained).count() == 0
 
 
-def test_packets_and_mapped_arrays_return_what_was_put_in(spark):
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mapped in place", "sent to the executors"])
+def test_packets_and_mapped_arrays_return_what_was_put_in(spark, monkeypatch, is_mounted):
+    monkeypatch.setattr(HashArrays, "_is_mounted", is_mounted)
     chance = np.random.default_rng(0)
     grams = chance.integers(0, 2**64, (2, 400_000), np.uint64)
     weights = np.stack([chance.integers(1, 4, 400_000), chance.integers(0, 2, 400_000) * 2**40]).astype(np.uint64)
