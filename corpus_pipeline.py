@@ -5,6 +5,8 @@ return the columns that they were given, whatever these are. Null and empty text
 of each other, so one of them gets through. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,8 @@ from flagfall.llm.pii.examples import invented_examples
 from flagfall.llm.pii.tagger import Tagger
 from flagfall.llm.queries import read, target_mixture, toxicity_model
 from flagfall.llm.simhash.near_duplicates import drop_near_duplicates
+from flagfall.llm.support.steps import stored_in_turn
 from flagfall.llm.toxicity.classifier import drop_toxic
-from flagfall.runtime.folders import NewFolder
-from flagfall.runtime.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,16 +56,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``.
-
-    Each result is written as Parquet to the shared folder and read again, so a lost executor repeats work of one
-    stage at most. It is removed as soon as the next is complete; the last one lasts until the program ends.
-    """
-    docs, previous = read(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        folder = NewFolder(spark, scratch_path(spark, name))
-        stage(spark, docs, sf_dir).write.parquet(folder.path)
-        if previous:
-            previous.remove()
-        docs, previous = spark.read.parquet(folder.path), folder
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder, and read again."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return stored_in_turn(read(spark, sf_dir, "documents"), steps)
