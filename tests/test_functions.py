@@ -153,8 +153,10 @@ def test_only_valid_json_with_two_numbers_gives_coordinates(evaluate):
     good = reply_body(33.5, -41)
     bad = [None, "", "<html>", good[:-1], good + "]", good + "}", good + ",1", good.replace('"', "'"), "[]"]
     bad += [reply_body("33.5", -41), reply_body(True, 1), reply_body(1, None), reply_body(float("nan"), 1)]
-    found = evaluate([good, *bad], "string", lambda body: geo.reply_coordinates(F.lit(200), body))
-    assert found == [(33.5, -41.0)] + [None] * len(bad)
+    bad += [good + ',"parsed":true}', good + '],"parsed":true}', reply_body("NaN", 1), '{"a":"\n",' + good[1:]]
+    repeated_key = '{"status": "OK", "status": "OK", ' + good[1:]
+    found = evaluate([good, repeated_key, *bad], "string", lambda body: geo.reply_coordinates(F.lit(200), body))
+    assert found == [(33.5, -41.0)] * 2 + [None] * len(bad)
     by_status = evaluate([199, 200, 298, 299, None], "int", lambda status: geo.reply_coordinates(status, F.lit(good)))
     assert [point is not None for point in by_status] == [False, True, True, False, False]
 
