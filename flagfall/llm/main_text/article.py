@@ -1,125 +1,110 @@
-"""Choosing a page's article, from how widely its host repeats each word and from what the markup declares.
+"""Choosing a page's article, from how widely its host repeats each word and from how the page is built.
 
 Repetition alone can't decide. Reader comments and rotating adverts are unique, and articles quote each other and
-are published twice. So the markup narrows the choice to one element. Within it, a block that is set like the
-article's own prose is boilerplate only if most pages have it, and any other block as soon as it repeats.
+are published twice. So the choice is first narrowed to the element that holds the page's own text. Within it, a
+block that is set like the article's prose is boilerplate only if most pages have it, any other if some do.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 
-from flagfall.llm.main_text.blocks import HEADINGS, Block, Element
+from flagfall.llm.main_text.markup import HEADINGS
+from flagfall.llm.main_text.outline import Outline
 from flagfall.llm.support.arrays import true_runs
 
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-# A page whose longest block is this long, and yet part of the template, is a copy of other pages.
+# Pages that share their longest block, if it has this many words, are copies of one article.
 ARTICLE_WORDS = 30
 # The share of a page's own text that an element must hold to be the article: if the markup says so, and if not.
 DECLARED_SHARE, INFERRED_SHARE = 0.15, 0.35
+# This much text beside the headline is more than a teaser, however long the comments below are.
+WORDS_UNDER_HEADLINE = 80
 MAX_LINKED_SHARE = 0.8
 
 
 @dataclass(frozen=True)
 class Repetition:
-    """Substrings count from ``min_tokens`` tokens. A block repeats if they cover ``covered_share`` of its words.
+    """A substring of ``min_tokens`` repeats if ``repeated_share`` of its host's pages have it, and at least two.
 
-    A host's template is what ``template_share`` of its pages have, and at least ``min_template_pages``.
+    It belongs to the host's template if ``template_share`` of them do, and at least ``min_template_pages``. A block
+    is judged as a whole if such substrings cover ``covered_share`` of its words.
     """
 
     min_tokens: int = 8
-    covered_share: float = 0.8
+    repeated_share: float = 0.05
     template_share: float = 0.7
     min_template_pages: int = 5
+    covered_share: float = 0.8
+
 
+def article_text(page: Outline, sharing: list[np.ndarray], host_pages: int, repetition: Repetition) -> str:
+    """The kept runs of words, joined by spaces.
 
-def article_text(
-    elements: list[Element], sharing: dict[Block, np.ndarray], host_pages: int, repetition: Repetition
-) -> str:
-    """The kept words, joined by spaces. ``sharing`` says for each word of each block how many pages repeat it."""
-    blocks = _outside_furniture(elements, list(sharing))
-    if not blocks:
+    ``sharing`` has, for each word of each block, the most pages that share a repeated substring over it, or 0.
+    """
+    if not page.blocks:
         return ""
-    weights = {block: _own_words(block, sharing[block], host_pages) for block in blocks}
-    root = _article_element(elements, weights, [block for block in blocks if sharing[block].max() <= host_pages / 2 + 1])
+    # A block's own words: the unlinked ones, each counting less the more of the host's pages have it.
+    weights = [
+        (len(pages) - int(pages.sum()) / (host_pages + 1)) * (1 - block.linked_share)
+        for block, pages in zip(page.blocks, sharing, strict=True)
+    ]
+    boxes = [page.boxes[block.box] for block in page.blocks]
+    headlines = (box.parent for box, pages in zip(boxes, sharing) if box.tag == "h1" and pages.max() <= host_pages / 2)
+    root = _article_box(page, weights, next(headlines, None))
     inside = {root}
-    inside.update(element for element in elements if element.parent in inside)
-    blocks = [block for block in blocks if block.element in inside]
+    for place, box in enumerate(page.boxes):
+        if box.parent in inside:
+            inside.add(place)
+    blocks = [number for number, block in enumerate(page.blocks) if block.box in inside]
 
-    def repeats(block: Block, pages: float) -> bool:
-        return np.count_nonzero(sharing[block] >= pages) >= repetition.covered_share * len(block.words)
+    def is_on(block: int, pages: float) -> bool:
+        return np.count_nonzero(sharing[block] >= pages) >= repetition.covered_share * len(sharing[block])
 
-    weightiest, longest = max(blocks, key=weights.get), max(blocks, key=lambda block: len(block.words))
-    template_pages = max(repetition.min_template_pages, repetition.template_share * host_pages)
-    if len(longest.words) >= ARTICLE_WORDS and np.median(sharing[longest]) >= template_pages:
-        template_pages = np.inf
-    prose = PROSE | {block.element.signature for block in blocks if block is weightiest or not repeats(block, 2)}
+    longest = max((sharing[block] for block in blocks), key=len)
+    copies = np.sort(longest)[len(longest) // 2] if len(longest) >= ARTICLE_WORDS else 0
+    template_pages = max(repetition.min_template_pages, repetition.template_share * host_pages, copies + 1)
+    unique = [block for block in blocks if not is_on(block, copies + 1)]
+    prose = PROSE | {boxes[block].signature for block in [*unique, max(blocks, key=weights.__getitem__)]}
 
     kept = []
     for block in blocks:
-        is_prose = block.element.signature in prose or block.element.tag == "h1"
-        is_link_list = block.linked_share > MAX_LINKED_SHARE and not root.is_content and block.element.tag != "h1"
-        if not (is_link_list or repeats(block, template_pages if is_prose else 2)):
-            kept += _unique_runs(block.words, sharing[block] >= template_pages, repetition.min_tokens)
+        text, _, linked_share = page.blocks[block]
+        is_link_list = linked_share > MAX_LINKED_SHARE and not page.boxes[root].is_content
+        may_stay = boxes[block].tag == "h1" or (boxes[block].signature in prose and not is_link_list)
+        if may_stay and not is_on(block, template_pages):
+            kept += _unique_runs(text, sharing[block] >= template_pages, repetition.min_tokens)
     return " ".join(kept)
 
 
-def _own_words(block: Block, sharing: np.ndarray, host_pages: int) -> float:
-    """The block's unlinked words, each counting less the more of the host's pages have it."""
-    return (len(sharing) - sharing.sum() / (host_pages + 1)) * (1 - block.linked_share)
-
-
-def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """A form or a named box around the content is no furniture, and an article's header keeps its headings."""
-    around_main, around_content = set(), set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-        if element.is_content or element.tag == "h1" or element in around_content:
-            around_content.add(element.parent)
-
-    furniture, in_content, in_article_header = set(), set(), set()
-    for element in elements:
-        is_wrapper = element in around_main or (element.tag == "form" and element in around_content)
-        is_article_header = element.furniture == {"header"} and element.parent in in_content
-        if element.parent in furniture or (element.furniture and not is_wrapper and not is_article_header):
-            furniture.add(element)
-        if is_article_header or element.parent in in_article_header:
-            in_article_header.add(element)
-        if element.is_content or element.parent in in_content:
-            in_content.add(element)
-    furniture.update(element for element in in_article_header if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in furniture]
-
-
-def _article_element(elements: list[Element], weights: dict[Block, float], own_blocks: list[Block]) -> Element:
+def _article_box(page: Outline, weights: list[float], around_headline: int | None) -> int:
     """The innermost declared content with enough of the page's own text, preferably around its headline.
 
-    Failing that, the smallest element around the headline, or around the most paragraphs, that has enough.
+    Failing that, the smallest box around the headline, or around the most paragraphs, that has enough.
     """
-    held, in_children = defaultdict(float), defaultdict(float)
-    for block, weight in weights.items():
-        held[block.element] += weight
-        in_children[block.element.parent or block.element] += weight
-    for element in reversed(elements[1:]):
-        held[element.parent] += held[element]
-    total = held[elements[0]]
-
-    headline = next((block.element for block in own_blocks if block.element.tag == "h1"), None)
-    around = [headline.parent if headline else max(in_children, key=in_children.get)]
-    while around[-1].parent:
-        around.append(around[-1].parent)
-    declared = [element for element in elements if element.is_content and held[element] > DECLARED_SHARE * total]
+    held, in_children = [0.0] * len(page.boxes), [0.0] * len(page.boxes)
+    for block, weight in zip(page.blocks, weights, strict=True):
+        held[block.box] += weight
+        in_children[page.boxes[block.box].parent or 0] += weight
+    for place in range(len(page.boxes) - 1, 0, -1):
+        held[page.boxes[place].parent] += held[place]
+
+    around = [in_children.index(max(in_children)) if around_headline is None else around_headline]
+    while around[-1]:
+        around.append(page.boxes[around[-1]].parent)
+    declared = {n for n, box in enumerate(page.boxes) if box.is_content and held[n] > DECLARED_SHARE * held[0]}
     if declared:
-        return next(filter(set(declared).__contains__, around), None) or max(declared, key=held.get)
-    return next(element for element in around if held[element] >= INFERRED_SHARE * total)
+        return next((place for place in around if place in declared), max(sorted(declared), key=held.__getitem__))
+    enough = min(INFERRED_SHARE * held[0], held[0] if around_headline is None else WORDS_UNDER_HEADLINE)
+    return next(place for place in around if held[place] >= enough)
 
 
-def _unique_runs(words: list[str], covered: np.ndarray, min_length: int) -> list[str]:
+def _unique_runs(text: str, covered: np.ndarray, min_length: int) -> list[str]:
+    """The text without its covered runs of at least ``min_length`` words."""
     if not covered.any():
-        return words
-    kept, done = [], 0
+        return [text]
+    words, kept, done = text.split(" "), [], 0
     for start, end in zip(*true_runs(covered), strict=True):
         if end - start >= min_length:
             kept += words[done:start]

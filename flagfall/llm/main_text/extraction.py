@@ -1,77 +1,126 @@
-"""Extracting the main text of a table of pages, host by host."""
+"""Extracting the main text of a table of pages, host by host.
+
+A small host is one suffix array. A large one is dealt into groups of bounded size, and still gets the result of
+a single array, by the argument of Savasere, Omiecinski and Navathe (1995): a substring that some share of all
+pages have is common in enough groups. So each group's suffix array nominates substrings, all groups count the
+nominees, and the totals go back to every group. The three passes read the same shuffle.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.llm.main_text.article import Repetition, article_text
-from flagfall.llm.main_text.blocks import Block, parse_page
-from flagfall.llm.main_text.repeats import pages_sharing
-from flagfall.llm.support.arrays import owners_of
+from flagfall.llm.main_text.outline import Outline
+from flagfall.llm.main_text.repeats import TokenStream
 from flagfall.llm.support.text import decoded
-from flagfall.llm.support.workers import ship_library, utf8
+from flagfall.llm.support.workers import per_text
 from flagfall.operators.lookup import Lookup
 
-BYTES_PER_GROUP = 2 * 2**20
-BYTES_PER_PAGE_ROW = 200
+PAGES_PER_GROUP, BYTES_PER_GROUP = 200, 8 * 2**20
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
+_TEXTS = "page_id bigint, url string, text string"
+_HOST_COLUMNS = ["host", "groups", "host_pages"]
+_COUNTS = "host string, groups bigint, host_pages bigint, piece bigint, pages bigint"
+
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """A row per row of ``pages``: ``page_id``, ``url`` and ``text``, the article's blocks joined by single spaces.
 
-    The pages are shuffled once, by host. A host with more than ``BYTES_PER_GROUP`` is dealt at random into groups
-    of that size, each with its own suffix array. Every page is in one, and as a template is defined by its share
-    of the pages, each group sees it alike.
-
-    Null or empty ``html`` gives an empty text, and pages without a URL count as one host. Pages with the same
-    visible text count as one, so repeated rows don't make each other boilerplate. Other columns are ignored.
+    Each page is parsed and shuffled once. Null or empty ``html`` gives an empty text, and pages without a URL count
+    as one host. Repeated rows are copies of one article, which they all keep. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    ship_library(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("html"), host)
-    groups = F.ceil(F.sum(F.length("html") + BYTES_PER_PAGE_ROW) / BYTES_PER_GROUP).alias("groups")
-    large_hosts = Lookup.of(rows.groupBy("host").agg(groups).where("groups > 1"), ["host"])
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    grouped = large_hosts.attach(rows).withColumn("group", group).drop("groups").groupBy("host", "group")
-    return grouped.applyInArrow(lambda some: _extract(some, repetition), "page_id bigint, url string, text string")
-
-
-def _extract(pages: pa.Table, repetition: Repetition) -> pa.Table:
-    parsed = [parse_page(html) for html in decoded(pages["html"].to_pylist())]
-    sharing, distinct_pages = _sharing([blocks for _, blocks in parsed], repetition.min_tokens)
-    texts = [
-        article_text(elements, dict(zip(blocks, counts, strict=True)), distinct_pages, repetition)
-        for (elements, blocks), counts in zip(parsed, sharing, strict=True)
-    ]
-    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _sharing(pages: list[list[Block]], min_tokens: int) -> tuple[list[list[np.ndarray]], int]:
-    """For each word of each block, how many distinct pages repeat it; and how many distinct pages there are.
-
-    A block's tokens are its words between marks of its element, enough of them that any whole block is a long
-    substring. A token that equals no other follows, so no repeat runs on into the next block. Numbers are all
-    alike, as templates fill in dates and counters.
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", host)
+    groups = F.ceil(F.greatest(F.count("*") / PAGES_PER_GROUP, F.sum(F.octet_length("html")) / BYTES_PER_GROUP))
+    sizes = rows.groupBy("host").agg(groups.alias("groups"), F.count("*").alias("host_pages"))
+    large_hosts = Lookup.of(sizes.where("groups > 1"), ["host"])
+    rows = large_hosts.attach(rows).withColumn("group", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+    small, large = (_outlines_by_group(rows.where(f"groups IS {test}")) for test in ("NULL", "NOT NULL"))
+
+    def with_totals(counts: DataFrame, share: float, use: Callable, returns: str) -> DataFrame:
+        totals = _totals_by_group(counts, share)
+        return large.cogroup(totals).applyInArrow(lambda group, pieces: use(group, pieces, repetition), returns)
+
+    nominated = large.applyInArrow(lambda group: _nominate(group, repetition), _COUNTS)
+    counted = with_totals(nominated, repetition.repeated_share / 2, _count, _COUNTS)
+    texts = with_totals(counted, repetition.repeated_share, _extract_with_totals, _TEXTS)
+    return texts.union(small.applyInArrow(lambda group: _extract_whole_host(group, repetition), _TEXTS))
+
+
+def _outlines_by_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("outline", per_text(_outlines, "string", "html")).drop("html").groupBy("host", "group")
+
+
+def _totals_by_group(counts: DataFrame, share: float) -> GroupedData:
+    """For each group, its host's ``pieces`` that are counted on this share of the pages, with their ``pages``.
+
+    A host has at most 1 / share times as many of them as its average page has tokens.
     """
-    marks = min_tokens // 2
-    tokens, page_ends, block_ends, places_by_text, places = [], [0], [], {}, []
-    for blocks in pages:
-        text = "\n".join(" ".join(block.words) for block in blocks)
-        if text not in places_by_text:
-            places_by_text[text] = []
-            for block in blocks:
-                places_by_text[text].append(slice(len(tokens) + marks, len(tokens) + marks + len(block.words)))
-                tokens += [f"< {block.element.signature}"] * marks + block.words + ["> "] * (marks + 1)
-                block_ends.append(len(tokens) - 1)
-            page_ends.append(len(tokens))
-        places.append(places_by_text[text])
-
-    spelled = pa.array(tokens, pa.large_string()).dictionary_encode()
-    alike = pc.replace_substring_regex(spelled.dictionary, "[0-9]+", "0").dictionary_encode()
-    numbers = alike.indices.to_numpy()[spelled.indices.to_numpy()]
-    numbers[block_ends] = -1 - np.arange(len(block_ends))
-    counts = pages_sharing(numbers, owners_of(np.diff(page_ends)), min_tokens)
-    return [[counts[words] for words in blocks] for blocks in places], len(places_by_text.keys() - {""})
+    totals = counts.groupBy(*_HOST_COLUMNS, "piece").agg(F.sum("pages").alias("pages"))
+    common = totals.where(F.col("pages") >= share * F.col("host_pages")).groupBy("host", "groups")
+    listed = common.agg(F.collect_list(F.struct("piece", "pages")).alias("all"))
+    group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+    return listed.select("host", group, F.col("all.piece").alias("pieces"), "all.pages").groupBy("host", "group")
+
+
+def _outlines(pages: list[bytes]) -> pa.Array:
+    return pa.array([Outline.of(html).to_json() for html in decoded(pages)], pa.string())
+
+
+def _read(group: pa.Table, repetition: Repetition) -> tuple[list[Outline], TokenStream]:
+    outlines = list(map(Outline.from_json, group["outline"].to_pylist()))
+    return outlines, TokenStream(outlines, repetition.min_tokens)
+
+
+def _nominate(group: pa.Table, repetition: Repetition) -> pa.Table:
+    """The pieces that half the required share of this group has. What goes unreported is less than the other half."""
+    _, stream = _read(group, repetition)
+    pages = stream.pages_with_piece()
+    is_common = pages >= repetition.repeated_share / 2 * len(group)
+    pieces, firsts = np.unique(stream.piece_names()[is_common], return_index=True)
+    return _counts(group, pieces, pages[is_common][firsts])
+
+
+def _count(group: pa.Table, nominees: pa.Table, repetition: Repetition) -> pa.Table:
+    pieces = _listed(nominees, "pieces")
+    _, stream = _read(group if len(pieces) else group[:0], repetition)
+    places = pd.Index(pieces).get_indexer(stream.piece_names())
+    sightings = pd.unique((places * len(group) + stream.pages)[places >= 0])
+    seen, pages = np.unique(sightings // len(group), return_counts=True)
+    return _counts(group, pieces[seen], pages)
+
+
+def _extract_with_totals(group: pa.Table, totals: pa.Table, repetition: Repetition) -> pa.Table:
+    outlines, stream = _read(group, repetition)
+    places = pd.Index(_listed(totals, "pieces")).get_indexer(stream.piece_names())
+    host_pages = group["host_pages"][0].as_py() if len(group) else 0
+    return _extract(group, outlines, stream, np.append(_listed(totals, "pages"), 0)[places], host_pages, repetition)
+
+
+def _extract_whole_host(group: pa.Table, repetition: Repetition) -> pa.Table:
+    outlines, stream = _read(group, repetition)
+    return _extract(group, outlines, stream, stream.pages_with_piece(), len(group), repetition)
+
+
+def _extract(
+    group: pa.Table, outlines: list[Outline], stream: TokenStream, pages: np.ndarray, host_pages: int, rule: Repetition
+) -> pa.Table:
+    sharing = stream.per_word(pages * (pages >= max(rule.repeated_share * host_pages, 2)))
+    texts = [article_text(*page, host_pages, rule) for page in zip(outlines, sharing, strict=True)]
+    return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _counts(group: pa.Table, pieces: np.ndarray, pages: np.ndarray) -> pa.Table:
+    host = group.select(_HOST_COLUMNS).take(np.zeros(len(pieces), int))
+    return host.append_column("piece", pa.array(pieces)).append_column("pages", pa.array(pages))
+
+
+def _listed(totals: pa.Table, name: str) -> np.ndarray:
+    return totals[name].combine_chunks().flatten().to_numpy()

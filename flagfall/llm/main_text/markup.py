@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Groups of HTML elements: without content, never shown as text, flowing within a block, and so on.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,14 +51,13 @@ class Element:
     block_holder: "Element | None" = None
 
 
-@dataclass(eq=False, slots=True)
-class Block:
-    words: list[str]
+class TextBlock(NamedTuple):
+    text: str
     element: Element
     linked_share: float
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
+def parse_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     """The elements, parents before children, and the blocks in page order. Character references are decoded."""
     parser = _BlockParser()
     cut_off_tag = _TAG_START.search(html, html.rfind(">") + 1)
@@ -112,7 +112,7 @@ class _BlockParser(HTMLParser):
         if self.pieces:
             text = "".join(self.pieces)
             if words := text.split():
-                self.blocks.append(Block(words, self._holder(), min(self.linked / len(text.strip()), 1)))
+                self.blocks.append(TextBlock(" ".join(words), self._holder(), min(self.linked / len(text.strip()), 1)))
             self.pieces, self.linked = [], 0
 
     def _holder(self) -> Element:
@@ -120,7 +120,8 @@ class _BlockParser(HTMLParser):
 
 
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    element = Element(tag, tag, parent, FURNITURE & {tag}, tag in ("article", "main"), parent.is_unseen or tag in UNSEEN)
+    is_unseen = parent.is_unseen or tag in UNSEEN
+    element = Element(tag, tag, parent, FURNITURE & {tag}, tag in ("article", "main"), is_unseen)
     if attributes.keys() - {"href"} and tag not in ("html", "body"):
         classes, role = attributes.get("class", "").split(), attributes.get("role", "")
         element.signature = ".".join([tag, *classes])

@@ -1,8 +1,20 @@
-"""Which tokens lie in long substrings that several pages share, from a suffix array of their joined streams."""
+"""Long substrings that several pages share, from a suffix array of their joined token streams.
+
+A long repeat is the union of its pieces of just the minimum length, and the suffixes that start with one such
+piece form an interval of the suffix array. So suffixes need sorting only to that depth.
+"""
+
+import re
+from collections.abc import Sequence
 
 import numpy as np
 
-from flagfall.llm.support.arrays import changes
+from flagfall.llm.main_text.outline import Outline
+from flagfall.llm.support.arrays import GOLDEN, changes, offsets_of, owners_of, ranges
+from flagfall.llm.support.text import AT_WHITE_SPACE, Words, hashes_of
+
+_NUMBER = re.compile(rb"00+")
+_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,17 +36,49 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_depth += step
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring over it of at least ``min_length`` tokens.
+class TokenStream:
+    """The blocks of some pages, end to end. Case is ignored, and numbers are alike, as templates fill in dates.
 
-    ``pages`` numbers each token's page, ascending. A longer repeat is the union of its pieces of just that length,
-    and the suffixes that start with one such piece are an interval of the suffix array.
+    A block's words stand between marks of its element, enough of them that any whole block is a long substring.
+    No piece reaches from one block into the next.
     """
-    order, differs = suffix_array(tokens, min_length)
-    interval = np.cumsum(differs) - 1
-    from_here = np.empty(len(tokens), np.int64)
-    from_here[order] = np.bincount(interval[differs | changes(pages[order])])[interval]
-    covering = from_here.copy()
-    for back in range(1, min_length):
-        np.maximum(covering[back:], from_here[:-back], out=covering[back:])
-    return covering
+
+    def __init__(self, pages: Sequence[Outline], piece_length: int):
+        self.piece_length, self.marks = piece_length, piece_length // 2
+        texts = [
+            f"<{page.boxes[block.box].signature}> " * self.marks + block.text + " </>" * self.marks
+            for page in pages
+            for block in page.blocks
+        ]
+        alike = [_NUMBER.sub(b"0", text.encode().translate(_DIGITS_AS_ZERO)) for text in texts]
+        self.words = Words.of(alike, AT_WHITE_SPACE)
+        self.blocks_per_page = [len(page.blocks) for page in pages]
+        self.pages = np.repeat(owners_of(self.blocks_per_page), self.words.counts)
+        self.starts_piece = np.zeros(len(self.pages), bool)
+        self.starts_piece[ranges(offsets_of(self.words.counts)[:-1], self.words.counts - piece_length + 1)] = True
+
+    def pages_with_piece(self) -> np.ndarray:
+        """For each position, how many of these pages have the piece that starts there; 0 where none does."""
+        order, differs = suffix_array(self.words.indices, self.piece_length)
+        interval = np.cumsum(differs) - 1
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.bincount(interval[differs | changes(self.pages[order])])[interval]
+        return counts * self.starts_piece
+
+    def piece_names(self) -> np.ndarray:
+        """For each position, a hash by which other streams know the piece that starts there."""
+        tokens = hashes_of(self.words.distinct)[self.words.indices]
+        names = tokens.copy()
+        for shift in range(1, self.piece_length):
+            names *= GOLDEN
+            names[:-shift] += tokens[shift:]
+        return (names * self.starts_piece).view(np.int64)
+
+    def per_word(self, by_piece: np.ndarray) -> list[list[np.ndarray]]:
+        """For each word of each block of each page, the greatest value among the pieces that cover it."""
+        covering = by_piece.copy()
+        for back in range(1, self.piece_length):
+            np.maximum(covering[back:], by_piece[:-back], out=covering[back:])
+        bounds = offsets_of(self.words.counts).tolist()
+        blocks = (covering[start + self.marks : end - self.marks] for start, end in zip(bounds, bounds[1:]))
+        return [[next(blocks) for _ in range(count)] for count in self.blocks_per_page]

@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 
 from flagfall.llm.main_text import extraction
 from flagfall.llm.main_text.article import Repetition, article_text
-from flagfall.llm.main_text.blocks import parse_page
 from flagfall.llm.main_text.extraction import extract_main_text
-from flagfall.llm.main_text.repeats import pages_sharing, suffix_array
+from flagfall.llm.main_text.outline import Outline
+from flagfall.llm.main_text.repeats import TokenStream, suffix_array
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import prose, with_clashing_columns
 
@@ -25,6 +25,7 @@ LAYOUTS = {
     "<div class=ad-slot>{advert}</div><p>{second}</p></div><div class=comment-list><p>{comment}</p></div></div>",
     "unnamed": "<div class=a>{notice}</div><div class=b><h2>{title}</h2><div class=t>{first}</div><div class=c>"
     "Seen {number} times</div><div class=t>{second}</div></div><div class=d><div>{advert}</div></div>",
+    "discussed": "<div class=a><h1>{title}</h1><p>{first}<p>{second}</div><div class=b><p>{comment}<p>{comment}</div>",
     "flat": "<p>{notice}<p>Home<h1>{title}</h1><p>{first}<p>{second} {notice}<p>Page {number} of our site",
     "table": "<form><table><tr><td><a href=/>Home</a><br><a href=/x>{advert}</a><td><h1>{title}</h1>{first}<br>{second}"
     "<tr><td>{notice}</table></form>",
@@ -46,25 +47,33 @@ def extracted(spark, urls_and_html):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=5), st.integers(1, 7))
+@given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 9))
+def test_suffixes_are_sorted_to_the_given_depth(tokens, depth):
+    order, _ = suffix_array(np.array(tokens, int), depth)
+    assert order.tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start : start + depth])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=9), max_size=3), max_size=5), st.integers(1, 6))
 def test_repeats_match_a_search_of_all_substrings(pages, length):
-    ended = [[*tokens, -1 - number] for number, tokens in enumerate(pages)]
-    tokens, owners = sum(ended, []), [number for number, own in enumerate(ended) for _ in own]
-    order, _ = suffix_array(np.array(tokens, int), length)
-    assert order.tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start : start + length])
+    marks = length // 2
+    marked = [["<" * marks + block + ">" * marks for block in page] for page in pages]
 
-    def pages_with(start):
-        return len({owners[at] for at in range(len(tokens)) if tokens[at : at + length] == tokens[start : start + length]})
+    def most_pages(block, at):
+        pieces = (block[start : start + length] for start in range(max(at - length + 1, 0), at + 1))
+        return max(sum(piece in "|".join(page) for page in marked) for piece in pieces if len(piece) == length)
 
-    expected = [max(map(pages_with, range(max(at - length + 1, 0), at + 1))) for at in range(len(tokens))]
-    assert pages_sharing(np.array(tokens, int), np.array(owners, int), length).tolist() == expected
+    stream = TokenStream([Outline.of("".join(f"<p>{' '.join(block)}" for block in page)) for page in pages], length)
+    for found, page in zip(stream.per_word(stream.pages_with_piece()), marked, strict=True):
+        for counts, block in zip(found, page, strict=True):
+            assert counts.tolist() == [most_pages(block, at) for at in range(marks, len(block) - marks)]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> <a> <nav> </nav> <main> <h1> <svg> </div> <![ < & x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> <a> <nav> </nav> <main> <h1> <svg> <![ < & x".split())))
 def test_any_tag_soup_gives_a_text(pieces):
-    elements, blocks = parse_page("".join(pieces))
-    text = article_text(elements, {block: np.ones(len(block.words)) for block in blocks}, 1, Repetition())
+    outline = Outline.of("".join(pieces))
+    text = article_text(outline, [np.zeros(len(block.text.split())) for block in outline.blocks], 1, Repetition())
     assert text == " ".join(text.split())
 
 
@@ -75,6 +84,17 @@ def test_every_layout_gives_just_its_article(spark, monkeypatch, group_bytes):
     assert extracted(spark, [(url, html) for url, (html, _) in pages.items()]) == [text for _, text in pages.values()]
 
 
+@pytest.mark.parametrize("group_pages", [1, 7, 200])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, monkeypatch, group_pages):
+    """Of 40 pages, 28 make a paragraph part of the template and 27 don't. Two make a box boilerplate."""
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", group_pages)
+    template, common, box = prose(12, 100), prose(12, 101), f"<div class=x>{prose(12, 102)}</div>"
+    repeats = [f"<p>{template * (n < 28)}<p>{common * (n >= 13)}{box * (n % 20 == 0)}" for n in range(40)]
+    pages = [f"<p>{prose(40, n)}{repeated}" for n, repeated in enumerate(repeats)]
+    expected = [f"{prose(40, n)} {common * (n >= 13)}".strip() for n in range(40)]
+    assert extracted(spark, [("//a.example", html) for html in pages]) == expected
+
+
 def test_only_the_own_host_makes_a_text_boilerplate(spark):
     assert all(NOTICE in text for text in extracted(spark, [(f"//{n}.example/", page("flat", n)[0]) for n in range(8)]))
 
@@ -83,7 +103,7 @@ def test_copies_and_common_paragraphs_stay(spark):
     quoted = [page("unnamed", number, second=prose(30, 9)) for number in range(4)]
     mixed = [*quoted, *[page("unnamed", 4)] * 9, *(page("unnamed", number) for number in range(5, 12))]
     republished = [page("semantic", number, first=prose(50, 9)) for number in range(8)]
-    pages = [("http://a.example/", html) for html, _ in mixed] + [("http://b.example/", html) for html, _ in republished]
+    pages = [("//a.example", html) for html, _ in mixed] + [("//b.example", html) for html, _ in republished]
     assert extracted(spark, pages) == [text for _, text in mixed + republished]
 
 
