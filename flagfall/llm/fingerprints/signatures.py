@@ -18,12 +18,12 @@ CHUNK_BYTES = 2**17
 def fingerprint(text: Column | str, size: int = 128, min_length: int = 8) -> Column:
     """A struct of ``root``, the name of the whole text, and ``sketch``, which stands for its phrases.
 
-    The sketch holds the ``size`` smallest 32-bit names among the whole text and its phrases, of any level, with at
+    The sketch holds the ``size`` smallest 31-bit names among the whole text and its phrases, of any level, with at
     least ``min_length`` code points. Equal texts have equal fingerprints. That of a null or empty text has the root
     0 and an empty sketch.
     """
     compute = functools.partial(_fingerprints, size, min_length)
-    return per_text(compute, "struct<root: bigint, sketch: array<bigint>>", text, CHUNK_BYTES)
+    return per_text(compute, "struct<root: bigint, sketch: array<int>>", text, CHUNK_BYTES)
 
 
 def fingerprint_text(of: Column) -> Column:
@@ -59,11 +59,11 @@ def _fingerprints(size: int, min_length: int, raw_texts: list[bytes]) -> pa.Arra
         kept = np.flatnonzero((level.lengths >= min_length) | level.is_whole_text)
         owners, names = np.searchsorted(ends, level.starts[kept], "right"), level.names[kept]
         roots[owners[level.is_whole_text[kept]]] = level.names[level.is_whole_text]
-        owned_names.append(owners << 32 | (names >> 32).view(np.int64))
+        owned_names.append(owners << 32 | (names >> 33).view(np.int64))
     ordered = np.sort(np.concatenate(owned_names))
     owners, names = np.divmod(ordered[changes(ordered)], 2**32)
     counts = np.bincount(owners, minlength=len(texts))
-    sketches = nested(names[ranges(0, counts) < size], counts.clip(max=size))
+    sketches = nested(names[ranges(0, counts) < size].astype(np.int32), counts.clip(max=size))
     return pa.StructArray.from_arrays([pa.array(roots.view(np.int64)), sketches], ["root", "sketch"])
 
 
