@@ -57,12 +57,16 @@ class Indicators:
     def names(self) -> list[str]:
         return [f"{normal_name(name)}_{level}" for name, levels in self.levels.items() for level in levels]
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Replace the category columns by their indicators. A null or unseen value sets none."""
+    def apply(self, df: DataFrame, before: Sequence[str] = ()) -> DataFrame:
+        """Replace the category columns by their indicators, at the end or ``before`` some columns that go last.
+
+        A null or unseen value sets none. Spark plans every step over thousands of columns slowly, so do this last.
+        """
         normalised = df.withColumns({name: normal_name_of(col(name)) for name in self.levels})
         tests = [f"{quoted(name)} <=> {_sql_text(level)}" for name, levels in self.levels.items() for level in levels]
-        others = [quoted(name) for name in df.columns if name not in self.levels]
-        return normalised.selectExpr(*others, *(f"int({test}) {quoted(name)}" for test, name in zip(tests, self.names)))
+        indicators = [f"int({test}) AS {quoted(name)}" for test, name in zip(tests, self.names)]
+        others = [quoted(name) for name in df.columns if name not in self.levels and name not in before]
+        return normalised.selectExpr(*others, *indicators, *map(quoted, before))
 
 
 def _sql_text(text: str) -> str:

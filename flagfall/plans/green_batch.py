@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.calendar import Month
 from flagfall.operators.ordering import with_row_index
-from flagfall.plans.geocoding import add_trip_coordinates
 from flagfall.plans.green_encoding import prepare_trips
 from flagfall.runtime.concurrency import together
 from flagfall.runtime.scratch import temporary_tables
@@ -87,11 +86,7 @@ def run_green_batch(
             return None
         raw = read_green_trips(spark, input_path, input_format, Dataset(spark, f"{output_path}/quarantine"))
         prepared = prepare_trips(raw, month, cache.update)
-        together(
-            spark,
-            lambda: finished.write(add_trip_coordinates(prepared.encoded(), prepared.coordinates)),
-            lambda: audit.write(prepared.audit),
-        )
+        together(spark, lambda: finished.write(prepared.encoded()), lambda: audit.write(prepared.audit))
         return prepared.row_ids
 
     with temporary_tables(spark):

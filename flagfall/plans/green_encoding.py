@@ -21,7 +21,7 @@ from flagfall.operators.lookup import Lookup
 from flagfall.operators.reshape import split_generated_code
 from flagfall.operators.rules import AuditEntry, FittedRule, apply_rules, audit_entries, fit_rules
 from flagfall.operators.statistics import Statistics
-from flagfall.plans.geocoding import trip_locations
+from flagfall.plans.geocoding import add_trip_coordinates, trip_locations
 from flagfall.plans.green_cleaning import FILLS, apply_cleaning, correct_trips, learn_cleaning
 from flagfall.runtime.concurrency import together
 from flagfall.runtime.scratch import checkpoint, materialize
@@ -54,9 +54,14 @@ class Prepared:
         return audit_entries([*self.cleaning, *self.codes])
 
     def encoded(self, rows: DataFrame | None = None) -> DataFrame:
-        """The cleaned trips, or just some ``rows`` of them, with their features and codes."""
+        """The cleaned trips, or just some ``rows`` of them, with their features, codes and any coordinates."""
         coded = add_week_features(apply_rules(self.cleaned if rows is None else rows, self.codes))
-        return self.labels.apply(self.indicators.apply(coded) if self.indicators else fold_categories(coded), ROUTE)
+        placed = self.labels.apply(coded, ROUTE)
+        if self.coordinates:
+            placed = add_trip_coordinates(placed, self.coordinates)
+        if not self.indicators:
+            return fold_categories(placed)
+        return self.indicators.apply(placed, before=placed.columns[len(coded.columns) :])
 
 
 def add_week_features(trips: DataFrame) -> DataFrame:
