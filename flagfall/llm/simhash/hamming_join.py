@@ -37,6 +37,8 @@ class Blocking:
 
     @classmethod
     def suited_to(cls, fingerprints: int, max_distance: int) -> "Blocking":
+        if not 0 <= max_distance <= 16:
+            raise ValueError("The distance must be from 0 to 16 bits; beyond that, unrelated texts are linked")
         choices = (cls(max_distance, agreeing) for agreeing in itertools.count(1))
         return next(choice for choice in choices if fingerprints <= CODES_PER_KEY * 2**choice.key_bits)
 
