@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import pyarrow.fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -44,7 +44,7 @@ class HashArrays:
         keys = gram_keys(tally.grams)
         order = np.argsort(keys)
         keys, weights = keys[order], tally.weights.take(order, axis=1)
-        numbers = pa.array(gram_keys(weights)).dictionary_encode().indices.to_numpy()
+        numbers, _ = pd.factorize(gram_keys(weights))
         distinct = np.empty((self.measures, numbers.max() + 1), weights.dtype)
         distinct[:, numbers] = weights
         starts = offsets_of(np.bincount((keys >> 48).astype(np.intp), minlength=2**16))

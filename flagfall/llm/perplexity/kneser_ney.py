@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's index into them, and the texts' lengths in tokens."""
     words = Words.of(texts, AT_WHITE_SPACE)
     indices = np.insert(words.indices, offsets_of(words.counts)[1:], len(words.distinct))
-    return hashes_of([*words.distinct.to_pylist(), b""])[None], indices, words.counts + 1
+    return hashes_of([*words.distinct, b""])[None], indices, words.counts + 1
 
 
 def _padded(numbers: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,8 +210,8 @@ def _probabilities(model: KneserNeyModel, readers: list[Reader], numbers: np.nda
     _, once, twice, *more = model.orders[0].frequencies
     total, more = model.orders[0].total, sum(more)
     for n, (order, reader) in enumerate(zip(model.orders, readers, strict=True), start=1):
-        keys = pa.array(gram_keys([np.roll(stream, back) for back in reversed(range(n))])).dictionary_encode()
-        weights, entries = reader.weights(keys.dictionary.to_numpy()), keys.indices.to_numpy()
+        entries, keys = pd.factorize(gram_keys([np.roll(stream, back) for back in reversed(range(n))]))
+        weights = reader.weights(keys)
         count, discounts = weights[COUNT].view(np.int64)[entries[places]], order.discounts
         spared = discounts[1] * once + discounts[2] * twice + discounts[3] * more
         mass = count - discounts[count.clip(max=3)] + spared * probability

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -43,11 +44,10 @@ class Tally:
 
     def summed(self) -> "Tally":
         """One entry per distinct n-gram."""
-        groups = pa.array(gram_keys(self.grams)).dictionary_encode()
-        group, count = groups.indices.to_numpy().astype(np.intp), len(groups.dictionary)
-        member = np.empty(count, np.intp)
+        group, keys = pd.factorize(gram_keys(self.grams))
+        member = np.empty(len(keys), np.intp)
         member[group] = np.arange(len(group))
-        sums = [np.bincount(group, measure, count).astype(np.uint64) for measure in self.weights]
+        sums = [np.bincount(group, measure, len(keys)).astype(np.uint64) for measure in self.weights]
         return Tally(self.grams.take(member, axis=1), np.stack(sums))
 
 

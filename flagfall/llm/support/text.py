@@ -25,7 +25,7 @@ AT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for
 class Words:
     """The words of some texts in order, as ``indices`` into their ``distinct`` spellings, with ``counts`` per text."""
 
-    distinct: pa.LargeBinaryArray
+    distinct: list[bytes]
     indices: np.ndarray
     counts: np.ndarray
 
@@ -36,7 +36,7 @@ class Words:
         buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(joined.translate(None, b" "))]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
         counts = np.diff(np.searchsorted(starts, offsets_of(lengths_of(texts) + 1)))
-        return cls(words.dictionary, words.indices.to_numpy(), counts)
+        return cls(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), counts)
 
 
 def lengths_of(texts: Sequence[Sequence]) -> np.ndarray:

@@ -26,7 +26,7 @@ from flagfall.llm.toxicity.inputs import Buckets, TermCounts, Windows, term_hash
 THRESHOLD = 0.5
 WINDOWS_AT_ONCE, TRAINING_WINDOWS = 1000, 128
 MIN_STEPS = 80
-COUNTING_CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 4 * 2**20
 # Bounds a training window in bytes as well as in words; longer ones, of freak words, aren't trained on.
 MAX_WINDOW_BYTES = 2000
 
@@ -68,11 +68,12 @@ def train_toxicity_model(
     ways is toxic. Without a toxic example, the model scores everything 0.
     """
     ship_library(docs.sparkSession)
-    texts = labelled_texts(docs.select("doc_id", "text"), labels.where(F.col("toxic").isin(0, 1)), "toxic")
-    texts = texts.select("doc_id", utf8("text").alias("text"), "toxic")
-    counts = _count_terms(texts, max_terms)
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    known = labelled_texts(docs.select("doc_id"), labels.where(F.col("toxic").isin(0, 1)), "toxic")
+    toxic_share = known.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    counts = _count_terms(labelled_texts(texts, known, "toxic"), toxic_share, max_terms)
 
-    sample = bounded_sample(texts.select("doc_id", "toxic"), max_documents, "doc_id")
+    sample = bounded_sample(known, max_documents, "doc_id")
     choose = functools.partial(_suspect_windows, docs.sparkSession.sparkContext.broadcast(counts))
     chosen = labelled_texts(texts, sample, "toxic").mapInArrow(choose, "window binary, toxic int")
     chosen = chosen.where(F.length("window") <= MAX_WINDOW_BYTES).distinct()
@@ -96,26 +97,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double", "text", COUNTING_CHUNK_BYTES)
+    return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double", "text", CHUNK_BYTES)
 
 
-def _count_terms(texts: DataFrame, max_terms: int) -> TermCounts:
+def _count_terms(texts: DataFrame, toxic_share: float, max_terms: int) -> TermCounts:
     partial = texts.mapInArrow(_partial_term_counts, "term bigint, toxic bigint, clean bigint")
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     kept = totals.where("toxic > 0").orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
     hashes = kept["term"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     toxic, clean = (kept[name].to_numpy().astype(np.float32)[order] for name in ("toxic", "clean"))
-    toxic_share = texts.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
     return TermCounts(hashes[order], toxic, clean, toxic_share)
 
 
 def _partial_term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in chunks(batch["text"], COUNTING_CHUNK_BYTES):
+        for rows, texts in chunks(batch["text"], CHUNK_BYTES):
             words = Words.of(texts, AT_PUNCTUATION)
             labels, owners = batch["toxic"][rows].to_numpy(), owners_of(words.counts)
-            for hashes in term_hashes(words.distinct.to_pylist()):
+            for hashes in term_hashes(words.distinct):
                 terms, term_of_word = np.unique(hashes, return_inverse=True)
                 pairs = np.sort(owners << 32 | term_of_word[words.indices])
                 owner, term = np.divmod(pairs[changes(pairs)], 2**32)

@@ -69,7 +69,7 @@ class Windows:
         places = np.arange(WINDOW)[:, None] + offsets[owners] + STRIDE * ranges(0, per_text)
         padded = np.append(split.indices, len(split.distinct))
         words = padded[np.where(places < offsets[owners + 1], places, -1)]
-        return cls([*split.distinct.to_pylist(), b""], words, owners)
+        return cls([*split.distinct, b""], words, owners)
 
     @property
     def present(self) -> np.ndarray:

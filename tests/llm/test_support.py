@@ -23,7 +23,7 @@ from tests.llm.corpora import by_id, documents, with_clashing_columns
 def test_words_match_their_pattern(splitting, word, texts):
     words, expected = Words.of(texts, splitting), [re.findall(word, text.lower()) for text in texts]
     assert words.counts.tolist() == [len(found) for found in expected]
-    assert words.distinct.take(words.indices).to_pylist() == sum(expected, [])
+    assert [words.distinct[index] for index in words.indices] == sum(expected, [])
 
 
 def test_chunks_hold_every_text_whole():
@@ -40,7 +40,8 @@ def test_samples_are_bounded_and_ignore_partitioning(spark):
 
 
 def test_folds_follow_the_checksum_of_the_id(spark):
-    folds = by_id(documents(spark, [(n, "") for n in [*range(-9, 40), None]]).withColumn("out", in_first_fold(5)), "out")
+    docs = documents(spark, [(n, "") for n in [*range(-9, 40), None]])
+    folds = by_id(docs.withColumn("out", in_first_fold(5)), "out")
     assert folds == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in range(-9, 40)} | {None: False}
 
 
