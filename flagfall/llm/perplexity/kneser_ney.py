@@ -76,7 +76,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     by_word = Sharding.into((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / TEXT_BYTES_PER_WORD_SHARD)
     words = HashArrays.planned(spark, "words", by_word.shards, measures=2)
     packets = texts.mapInArrow(functools.partial(_count_words, by_word), PACKETS)
-    by_word.gather(packets, functools.partial(_number_words, words)).count()
+    _run(by_word.gather(packets, functools.partial(_number_words, words)))
     vocabulary = _summarize(spark, words)
 
     shardings = [by_word, *[Sharding.into(vocabulary.total / TOKENS_PER_SHARD)] * (order - 1)]
@@ -86,7 +86,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> KneserNeyModel:
         sharding, below = shardings[n - 1], shardings[n - 2] if n > 1 else None
         tables.insert(0, HashArrays.planned(spark, f"{n}-grams", sharding.shards, measures=1 if n == order else 5))
         packets = sharding.gather(packets, functools.partial(_store_order, tables[0], n == order, below))
-    packets.count()
+    _run(packets)
     orders = together(spark, *(functools.partial(_summarize, spark, table) for table in tables))
     return KneserNeyModel(vocabulary, tuple(orders))
 
@@ -104,6 +104,13 @@ def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     )
 
 
+def _run(job: DataFrame) -> None:
+    """Compute a job for the files that it writes, and free its shuffles now instead of at some garbage collection."""
+    tasks = job.rdd
+    tasks.count()
+    tasks.cleanShuffleDependencies(blocking=True)
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's index into them, and the texts' lengths in tokens."""
     words = Words.of(texts, AT_WHITE_SPACE)
