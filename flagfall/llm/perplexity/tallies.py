@@ -39,8 +39,9 @@ class Tally:
 
     @classmethod
     def received(cls, packets: pa.Table) -> "Tally":
-        grams, weights = (np.hstack([_unpack(cell.as_py()) for cell in packets[name]]) for name in ("grams", "weights"))
-        return cls(grams, weights).summed()
+        grams, weights = ([_unpack(cell.as_py()) for cell in packets[name]] for name in ("grams", "weights"))
+        grams = [np.vstack([np.cumsum(words[0], dtype=np.uint64), words[1:]]) for words in grams]
+        return cls(np.hstack(grams), np.hstack(weights)).summed()
 
     def summed(self) -> "Tally":
         """One entry per distinct n-gram."""
@@ -71,18 +72,25 @@ class Sharding:
         return self.fan_out**self.hops
 
     def deal(self, tally: Tally, hop: int = 1) -> pa.Table:
-        """Packets that settle one more digit of the shard. Until the last hop, senders spread over the others."""
+        """Packets that settle one more digit of the shard. Until the last hop, senders spread over the others.
+
+        A packet is sorted by first word, and holds these words as differences, which are mostly 0 or 1.
+        """
         keys, settled = gram_keys(tally.grams), self.fan_out**hop
         if not len(keys):
             return NO_PACKETS
         parts = _narrowed(keys % settled + settled * (int(keys.sum() >> 32) % (self.shards // settled)))
-        order = np.argsort(parts, kind="stable")
+        order = np.argsort(tally.grams[0])
+        order = order[np.argsort(parts[order], kind="stable")]
         starts = np.flatnonzero(changes(parts[order]))
         grams, weights = (
-            [_pack(piece) for piece in np.split(_narrowed(values).take(order, axis=1), starts[1:], axis=1)]
+            np.split(_narrowed(values).take(order, axis=1), starts[1:], axis=1)
             for values in (tally.grams, tally.weights)
         )
-        return pa.table([parts[order[starts]].astype(np.int64), grams, weights], schema=NO_PACKETS.schema)
+        for words in grams:
+            words[0, 1:] = np.diff(words[0])
+        columns = [parts[order[starts]].astype(np.int64), list(map(_pack, grams)), list(map(_pack, weights))]
+        return pa.table(columns, schema=NO_PACKETS.schema)
 
     def gather(self, packets: DataFrame, finish: Callable[[int, Tally], pa.Table]) -> DataFrame:
         """Call ``finish`` with each shard's number and complete sums. It returns packets for a further step."""
