@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.pii.patterns import KINDS, Span, pattern_spans
+from flagfall.llm.pii.patterns import KINDS, Span, confirmed_spans, pattern_spans
 from flagfall.llm.pii.tagger import Tagger
 from flagfall.llm.support.text import decoded
 from flagfall.llm.support.workers import per_text
@@ -19,8 +19,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``doc_id`` and ``spans``: each one's kind, start, exclusive end, and whether a pattern found it.
 
     Spans count code points and are ordered by kind, as in ``KINDS``, then by place. All that the patterns find
-    stay; the tagger's are added unless the patterns already cover them. Null and empty texts have no spans,
-    texts of any length are tagged whole, and repeated rows repeat their result.
+    stay. The tagger's are added unless the patterns already cover them, or their digits rule them out: a card
+    must pass Luhn's check, and no part of an IPv4 address exceeds 255. Null and empty texts have no spans, texts
+    of any length are tagged whole, and repeated rows repeat their result.
     """
     return docs.select("doc_id", per_text(functools.partial(_span_lists, tagger), SPANS, "text").alias("spans"))
 
@@ -41,7 +42,8 @@ def _all_spans(tagger: Tagger, texts: list[str]) -> list[dict[Span, bool]]:
     for text, tagged in zip(texts, tagger.spans(texts), strict=True):
         matched = pattern_spans(text)
         covered = {place for span in matched for place in range(span.start, span.end)}
-        added = [span for span in tagged if not covered.issuperset(range(span.start, span.end))]
+        confirmed = (part for span in tagged for part in confirmed_spans(text, span))
+        added = [span for span in confirmed if not covered.issuperset(range(span.start, span.end))]
         found.append(dict.fromkeys(matched, True) | dict.fromkeys(added, False))
     return found
 

@@ -4,6 +4,7 @@ import re
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+MAX_CARD_DIGITS = 19
 
 
 class Span(NamedTuple):
@@ -19,6 +20,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NUMBER = re.compile(r"\d+")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -36,19 +38,42 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def confirmed_spans(text: str, span: Span) -> list[Span]:
+    """What remains of a span that was found by its shape, once the values of its digits are tested.
+
+    An order number looks like a card and a version like an IP address, but they fail those kinds' tests.
+    """
+    value = text[span.start : span.end]
+    if span.kind == "card":
+        return _cards_among(text, [match.span() for match in _NUMBER.finditer(text, span.start, span.end)])
+    return [] if span.kind == "ip" and ":" not in value and not _is_ip(value) else [span]
+
+
+def _cards_among(text: str, groups: list[tuple[int, int]]) -> list[Span]:
+    """The leftmost longest runs of digit groups that are card numbers."""
+    cards, done = [], 0
+    for first, (start, _) in enumerate(groups):
+        ends = (end for _, end in reversed(groups[first : first + MAX_CARD_DIGITS]) if _is_card(text[start:end]))
+        if start >= done and (end := next(ends, None)):
+            cards.append(Span("card", start, end))
+            done = end
+    return cards
+
+
 def _has_domain(match: str) -> bool:
     return "@" in match
 
 
 def _is_ip(match: str) -> bool:
-    parts = [part.lstrip("0") for part in match.split(".")]
+    parts = [part.lstrip("0") for part in _NUMBER.findall(match)]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(match: str) -> bool:
     """13 to 19 digits that pass Luhn's check."""
-    digits = [int(character) for character in reversed(match) if character.isdigit()]
-    return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    digits = [int(character) for character in reversed(match) if character.isdecimal()]
+    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 13 <= len(digits) <= MAX_CARD_DIGITS and (sum(digits[::2]) + sum(doubled)) % 10 == 0
 
 
 def _is_phone(match: str) -> bool:

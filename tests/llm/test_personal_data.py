@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from flagfall.llm.pii import network
 from flagfall.llm.pii.detection import find_personal_data, redact_personal_data
 from flagfall.llm.pii.examples import Example, annotated_examples, examples_around, invented_examples
-from flagfall.llm.pii.patterns import Span, pattern_spans
+from flagfall.llm.pii.patterns import Span, confirmed_spans, pattern_spans
 from flagfall.llm.pii.tagger import CORE, Tagger
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import assert_gradients_match, by_id, documents, prose, with_clashing_columns
@@ -113,6 +113,32 @@ def test_the_tagger_adds_to_the_patterns(spark, tagger):
     assert find_personal_data(docs.limit(0), tagger).count() == redact_personal_data(docs.limit(0), tagger).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("kind", "value", "remaining"),
+    [
+        ("card", "4111.1111.1111.1111", ["4111.1111.1111.1111"]),
+        ("card", "4111 1111 1111 1112", []),
+        ("card", "4111111111111112 4111-1111-1111-1111 4111111111111111", ["4111-1111-1111-1111", "4111111111111111"]),
+        ("card", "41²11 " + "7" * 100_000, []),
+        ("ip", "10[.]1[.]2[.]255", ["10[.]1[.]2[.]255"]),
+        ("ip", "10.1.2.256", []),
+        ("ip", "2001:db8::8329", ["2001:db8::8329"]),
+        ("phone", "555-010-0199", ["555-010-0199"]),
+    ],
+    ids=lambda value: str(value)[:24],
+)
+def test_the_digits_of_a_tagged_span_must_fit_its_kind(kind, value, remaining):
+    text = f"9 {value} 9"
+    assert [text[start:end] for _, start, end in confirmed_spans(text, Span(kind, 2, len(text) - 2))] == remaining
+
+
+def test_an_order_number_stays_even_beside_a_card(spark, tagger):
+    texts = ["ba ce 4111111111111112 di fo", "ba ce 4111111111111112 4111111111111111 di fo"]
+    assert not any(map(pattern_spans, texts))
+    redacted = by_id(redact_personal_data(documents(spark, texts), tagger), "text")
+    assert redacted == {0: texts[0], 1: "ba ce 4111111111111112 [CARD] di fo"}
+
+
 def test_overlapping_spans_give_one_placeholder(spark, tagger):
     assert by_id(redact_personal_data(documents(spark, ["at 10.1.2.3@example.org ok"]), tagger), "text") == {
         0: "at [EMAIL] ok"
