@@ -3,12 +3,14 @@
 Everything is built from Spark's own functions, so no row leaves the JVM.
 """
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIDES = ("chosen", "rejected")
+MISSING_ROLE = "unknown"
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,6 @@ class ChatTemplate:
     separator: str = "\n"
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
-    missing_role: str = "unknown"
 
     def header(self, role: Column) -> Column:
         return F.concat(F.lit(self.opening), role, F.lit(self.separator))
@@ -42,32 +43,46 @@ class ChatTemplate:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """A row per ``conv_id``, from two tables of turns with ``conv_id``, ``turn``, ``role`` and ``text``.
+    """:func:`format_pairs` for two tables of turns, as :func:`gather_conversations` reads them."""
+    return format_pairs(gather_conversations(chosen=chosen, rejected=rejected), template)
 
-    ``prompt`` renders the ``prompt_turns`` leading turns in which both conversations agree, in role and text.
-    ``chosen`` and ``rejected`` render what follows, so that the prompt and either one give that conversation.
-    Their masks are spans of code points, the end exclusive. A pair is ``trainable`` if both masks hold something;
-    equal conversations, and those that one table lacks, are kept but aren't.
 
-    Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows count once. A null text is
-    empty, a null role is the template's ``missing_role``, and rows without ``conv_id`` belong to no pair. Other
-    columns are ignored, and empty tables give no rows.
+def gather_conversations(**tables: DataFrame) -> DataFrame:
+    """A row per ``conv_id``, with its turns from each table as an array of (role, text) under that table's name.
 
-    The turns are shuffled once, by ``conv_id``, so a prompt that many pairs share crowds no task. The only thing
-    that is gathered is a single pair, which the result must hold in one row anyway.
+    The tables have ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn``, nulls last, then by
+    role and text. Repeated rows count once. A null text is empty, a null role is ``MISSING_ROLE``, and rows without
+    ``conv_id`` belong to no conversation. Other columns are ignored, and empty tables give no rows.
+
+    The turns are shuffled once, by ``conv_id``, so a prompt that many conversations share crowds no task. All that
+    is gathered is a single conversation's turns, which the result must hold in one row anyway.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("long").alias("number"),
-        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        _filled(F.col("role"), F.col("text")).alias("said"),
     )
-    first, second = (turns.select("conv_id", turn.alias(side)) for side, turns in zip(SIDES, (chosen, rejected)))
-    turns = first.unionByName(second, allowMissingColumns=True).where(F.col("conv_id").isNotNull())
-    pairs = turns.repartition("conv_id").groupBy("conv_id").agg(*(_in_order(side).alias(side) for side in SIDES))
+    sides = (table.select("conv_id", turn.alias(name)) for name, table in tables.items())
+    turns = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sides)
+    by_conversation = turns.where(F.col("conv_id").isNotNull()).repartition("conv_id").groupBy("conv_id")
+    return by_conversation.agg(*(F.sort_array(F.collect_set(name))["said"].alias(name) for name in tables))
+
+
+def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """A row per row of ``pairs``, which has ``conv_id``, and ``chosen`` and ``rejected`` as arrays of (role, text).
 
+    ``prompt`` renders the ``prompt_turns`` leading turns in which both conversations agree, in role and text.
+    ``chosen`` and ``rejected`` render what follows, so that the prompt and either one give that conversation.
+    Their masks are spans of code points, the end exclusive. A pair is ``trainable`` if both masks hold something;
+    equal conversations, and pairs with an empty side, are kept but aren't.
+
+    A null conversation or text is empty, and a null role is ``MISSING_ROLE``. Repeated rows repeat their result,
+    other columns are ignored, and nothing is shuffled.
+    """
+    filled = (F.transform(F.coalesce(side, F.array()), lambda turn: _filled(turn.role, turn.text)) for side in SIDES)
     agreeing = F.array_append(F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other)), False)
-    split = pairs.withColumn("prompt_turns", (F.array_position(agreeing, False) - 1).cast("int"))
+    prompt_turns = (F.array_position(agreeing, False) - 1).cast("int")
+    split = pairs.select("conv_id", *filled).toDF("conv_id", *SIDES).withColumn("prompt_turns", prompt_turns)
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
     rendered = split.select(
         "conv_id",
@@ -79,6 +94,5 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     return rendered.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _in_order(side: str) -> Column:
-    turns = F.sort_array(F.collect_set(side))
-    return F.transform(turns, lambda turn: F.struct(turn.role.alias("role"), turn.text.alias("text")))
+def _filled(role: Column, text: Column) -> Column:
+    return F.struct(F.coalesce(role, F.lit(MISSING_ROLE)).alias("role"), F.coalesce(text, F.lit("")).alias("text"))

@@ -2,7 +2,7 @@
 
 import random
 
-from flagfall.llm.preferences import ChatTemplate, format_preferences
+from flagfall.llm.preferences import ChatTemplate, format_pairs, format_preferences
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import with_clashing_columns
 
@@ -57,6 +57,19 @@ def test_awkward_pairs_match_a_plain_version(spark):
     assert sorted(found) == [plain_pair(conv_id, chosen, rejected) for conv_id in ids]
 
 
+def test_pairs_that_come_as_arrays_need_no_shuffle(spark):
+    asked = ("user", "Hi")
+    rows = [(1, [asked, ("assistant", "a")], [asked, ("assistant", None)])] * 2 + [(None, None, [None, (None, "b")])]
+    conversation = "array<struct<role: string, text: string>>"
+    pairs = literal_table(spark, rows, f"conv_id bigint, chosen {conversation}, rejected {conversation}")
+    formatted = format_pairs(pairs.selectExpr("*", "7 AS prompt_turns", "'x' AS prompt"), TEMPLATE)
+    assert formatted.collect() == [
+        *[(1, 1, "<user>Hi|", "<assistant>a|", "<assistant>|", [(11, 13)], [(11, 12)], True)] * 2,
+        (None, 0, "", "", "<unknown>|<unknown>b|", [], [], False),
+    ]
+    assert "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark):
     some = turns(spark, [(1, 0, "user", "Hi")])
     plan = format_preferences(some, some)._jdf.queryExecution().executedPlan().toString()
