@@ -6,13 +6,13 @@ memory. These versions spread even a single busy group over the cluster.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import cols, quoted
 from flagfall.operators.ordering import BEFORE, TOTAL, with_running_total
 from flagfall.operators.statistics import Statistics
-from flagfall.operators.tally import OCCURRENCES, size_of
+from flagfall.operators.tally import OCCURRENCES, fits_one_task, size_of
 
 RIDGE = 1e-6
 
@@ -130,10 +130,18 @@ def _per_value(counts: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def _centred(counts: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
     """:func:`_present` with each column's group ``_mean`` and ``_offset`` from it.
 
-    Squaring offsets rather than values keeps a spread precise when it is small beside the mean.
+    Squaring offsets rather than values keeps a spread precise when it is small beside the mean. A small tally
+    gets its means from a window, within the job that uses them; those of a large one are computed first.
     """
     values = _present(counts, by, **columns)
-    formulas = {short: f"sum(_n * double({short})) / sum(_n)" for short in columns}
-    means = Statistics().including(_aggregate(values, by, **formulas), by)
-    with_means = means.attach(values).withColumns({f"{short}_mean": means[short] for short in columns})
+    sums = {short: f"sum(_n * double({short}))" for short in columns}
+    if fits_one_task(counts):
+        group = Window.partitionBy("_task", *cols(by))
+        values = values.coalesce(1).withColumn("_task", F.spark_partition_id())
+        means = {short: F.expr(total).over(group) / F.sum("_n").over(group) for short, total in sums.items()}
+    else:
+        formulas = {short: f"{total} / sum(_n)" for short, total in sums.items()}
+        means = Statistics().including(_aggregate(values, by, **formulas), by)
+        values = means.attach(values)
+    with_means = values.withColumns({f"{short}_mean": means[short] for short in columns})
     return with_means.selectExpr("*", *(f"{short} - {short}_mean AS {short}_offset" for short in columns))

@@ -6,15 +6,13 @@ passes over the table takes one. Nothing relies on that: a tally stays a distrib
 """
 
 from collections.abc import Collection, Iterable
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import cols
 from flagfall.functions.numeric import sum_or_zero
-from flagfall.runtime.concurrency import together
-from flagfall.runtime.scratch import checkpoint
+from flagfall.runtime.scratch import checkpoint, materialize
 
 OCCURRENCES = "occurrences"
 
@@ -24,7 +22,8 @@ ROWS_FOR_ONE_TASK = 200_000
 
 def tally(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Count and store the distinct rows of these columns, nulls included."""
-    return _stored(df.groupBy(cols(dict.fromkeys(columns))).agg(F.count("*").alias(OCCURRENCES)))
+    counts = checkpoint(df.groupBy(cols(dict.fromkeys(columns))).agg(F.count("*").alias(OCCURRENCES)))
+    return _sized(counts.frame, counts.rows)
 
 
 def tallies(df: DataFrame, column_sets: Iterable[Collection[str]]) -> list[DataFrame]:
@@ -45,19 +44,28 @@ def size_of(counts: DataFrame) -> int | None:
     return counts.schema[OCCURRENCES].metadata.get("tally_rows")
 
 
+def fits_one_task(counts: DataFrame) -> bool:
+    """Whether ``counts`` comes from a tally that was measured to be small."""
+    rows = size_of(counts)
+    return rows is not None and rows <= ROWS_FOR_ONE_TASK
+
+
 def _in_one_pass(df: DataFrame, column_sets: list[list[str]]) -> list[DataFrame]:
+    """The tallies are measured while they are written, each to its own folder, so none is read for another."""
     names = sorted(set().union(*column_sets))
+    set_ids = [int("".join("0" if name in columns else "1" for name in names), base=2) for columns in column_sets]
     grouped = df.groupingSets([cols(columns) for columns in column_sets], *cols(names))
-    everything = checkpoint(grouped.agg(F.grouping_id().alias("_set"), F.count("*").alias(OCCURRENCES))).frame
-
-    def one_set(columns: list[str]) -> DataFrame:
-        left_out = int("".join("0" if name in columns else "1" for name in names), base=2)
-        return _stored(everything.where(F.col("_set") == left_out).select(cols([*columns, OCCURRENCES])))
-
-    return together(df.sparkSession, *(partial(one_set, columns) for columns in column_sets))
-
-
-def _stored(counts: DataFrame) -> DataFrame:
-    measured = checkpoint(counts)
-    stored = measured.frame.withMetadata(OCCURRENCES, {"tally_rows": measured.rows})
-    return stored.coalesce(1) if measured.rows <= ROWS_FOR_ONE_TASK else stored
+    counts = grouped.agg(F.grouping_id().alias("_set"), F.count("*").alias(OCCURRENCES))
+    sizes = Observation()
+    per_set = (F.count_if(F.col("_set") == set_id).alias(str(set_id)) for set_id in set_ids)
+    stored = materialize(counts.observe(sizes, *per_set), partition_by="_set")
+    rows = sizes.get
+    return [
+        _sized(stored.where(F.col("_set") == set_id).select(cols([*columns, OCCURRENCES])), rows[str(set_id)])
+        for set_id, columns in zip(set_ids, column_sets)
+    ]
+
+
+def _sized(counts: DataFrame, rows: int) -> DataFrame:
+    sized = counts.withMetadata(OCCURRENCES, {"tally_rows": rows})
+    return sized.coalesce(1) if fits_one_task(sized) else sized

@@ -14,7 +14,7 @@ from flagfall.functions.calendar import Month
 from flagfall.operators import aggregates, columns, duplicates, lookup, ordering
 from flagfall.operators.impute import fill_numbers, fill_text
 from flagfall.operators.lookup import Lookup
-from flagfall.operators.tally import tallies, tally
+from flagfall.operators.tally import size_of, tallies, tally
 from flagfall.runtime.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -126,11 +126,18 @@ def test_tallies_of_one_pass_keep_real_nulls_apart(spark, either_scale):
     rows = [("a", None, 1), ("a", None, None), (None, 2.0, None)]
     table = literal_table(spark, rows, "t string, `d.x` double, i int")
     pairs, texts, numbers = tallies(table, [["t", "d.x"], ["t"], ["i"]])
-    assert texts is pairs
+    assert texts is pairs and (size_of(pairs), size_of(numbers)) == (2, 2)
     assert_same_rows(rows_of(pairs), [(None, "a", 2), (2.0, None, 1)])
     assert_same_rows(rows_of(numbers), [(1, 1), (None, 2)])
 
 
+def test_bounds_stay_precise_where_the_spread_is_tiny_beside_the_mean(spark, either_scale):
+    rows = [("far", 1e12 + offset) for offset in (-2, -2, 0, 2, 2)] + [("near", value) for value in (1.0, 2.0, 3.0)]
+    counts = tally(literal_table(spark, rows, "g string, v double"), ["g", "v"])
+    bounds = aggregates.sigma_bounds(counts, "v", 3, ["g"])
+    assert sorted(rows_of(bounds)) == [("far", 5, 1e12 - 6, 1e12 + 6, True), ("near", 3, -1.0, 5.0, True)]
+
+
 def test_quantiles_and_modes_are_exact(spark, either_scale):
     chance = random.Random(1)
     groups = {n: [chance.choice([0.5, round(chance.gauss(0, 3), 1)]) for _ in range(n)] for n in (1, 2, 5, 200)}
