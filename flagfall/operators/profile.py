@@ -4,11 +4,15 @@ Most of them start from :func:`value_counts`, one row per column and distinct va
 column once, is usually far smaller than the table, and can be stored and shared by several profiles.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import any_of, percentage
@@ -18,6 +22,7 @@ from flagfall.operators.ordering import with_position
 from flagfall.operators.reshape import cells, count_cells
 from flagfall.operators.tally import OCCURRENCES, rows_where
 from flagfall.runtime.literal import literal_table
+from flagfall.runtime.scratch import checkpoint
 
 # A value stands in one of these columns, by its type; the other two are null.
 VALUE_TYPES = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz"}
@@ -25,6 +30,9 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # A correlation smaller than this is floating-point noise.
 NO_CORRELATION = 1e-9
+MOMENTS = "n bigint, summaries array<struct<mean: double, least: double, greatest: double, covariances: array<double>>>"
+# Arrow batches, of 10,000 rows unless set otherwise, that a task summarises together.
+BATCHES_PER_BLOCK = 25
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -108,22 +116,31 @@ def missing_shares(df: DataFrame) -> DataFrame:
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair of the columns, each over the rows (``pairs``) that have both.
 
-    It is null where either column is constant over those rows. The pairs of columns are grouping keys of
-    one narrow aggregation, which stays in generated code, and each task shuffles one row per pair.
+    It is null where either column is constant over those rows. One scan summarises the rows that have their gaps
+    in the same columns. Only these summaries are split into pairs of columns, and pooled around each pair's means.
     """
-    x, y = F.col("x"), F.col("y")
-    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y)))
-    r = F.when(F.col("a") == F.col("b"), 1.0).when(F.abs(r) < NO_CORRELATION, 0.0).otherwise(r)
+    a, b, n, x, y = cols("abnxy")
+    parts = (
+        checkpoint(_moments_by_gaps(df, columns))
+        .frame.select("*", F.posexplode("summaries").alias("a", "x"))
+        .select("*", F.posexplode("summaries").alias("b", "y"))
+        .where((a <= b) & x.isNotNull() & y.isNotNull())
+    )
+    means = parts.groupBy("a", "b").agg(
+        (F.sum(n * x.mean) / F.sum(n)).alias("x_mean"), (F.sum(n * y.mean) / F.sum(n)).alias("y_mean")
+    )
+    dx, dy = x.mean - F.col("x_mean"), y.mean - F.col("y_mean")
+    xx, yy = F.sum(n * (x.covariances[a] + dx * dx)), F.sum(n * (y.covariances[b] + dy * dy))
+    r = F.try_divide(F.sum(n * (x.covariances[b] + dx * dy)), F.sqrt(xx) * F.sqrt(yy))
+    r = F.when(a == b, 1.0).when(F.abs(r) < NO_CORRELATION, 0.0).otherwise(r)
+    both_vary = (F.min(x.least) < F.max(x.greatest)) & (F.min(y.least) < F.max(y.greatest))
     triangle = (
-        df.select(F.array(*cols(columns)).cast("array<double>").alias("values"))
-        .select("values", F.posexplode_outer("values").alias("a", "x"))
-        .select("a", "x", F.posexplode_outer("values").alias("b", "y"))
-        .where(x.isNotNull() & y.isNotNull() & (F.col("a") <= F.col("b")))
+        parts.join(means, ["a", "b"])
         .groupBy("a", "b")
-        .agg(F.count("*").alias("pairs"), F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), r).alias("correlation"))
+        .agg(F.sum(n).alias("pairs"), F.when(both_vary, r).alias("correlation"))
     )
     places = list(enumerate(columns))
-    matrix = [(first, second, min(a, b), max(a, b)) for a, first in places for b, second in places]
+    matrix = [(first, second, min(i, j), max(i, j)) for i, first in places for j, second in places]
     return (
         literal_table(df.sparkSession, matrix, "column_a string, column_b string, a int, b int")
         .join(triangle, ["a", "b"], "left")
@@ -131,6 +148,30 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _moments_by_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per block of rows and pattern of gaps: the ``n`` rows, and ``summaries`` of the columns, null for a gap.
+
+    A matrix product gives all covariances at once. The function is nested so that executors needn't import it.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in itertools.batched(batches, BATCHES_PER_BLOCK):
+            values = np.stack([column.to_numpy() for column in pa.Table.from_batches(block).columns])
+            gaps = np.packbits(np.isnan(values), axis=0)
+            order = np.lexsort(gaps)
+            cuts = np.flatnonzero(np.diff(gaps[:, order]).any(0)) + 1
+            rows = []
+            for alike in np.split(values.take(order, axis=1), cuts, axis=1):
+                moments = zip(alike.mean(1), alike.min(1), alike.max(1), np.atleast_2d(np.cov(alike, bias=True)))
+                rows.append({"n": alike.shape[1], "summaries": [None if np.isnan(of[1]) else of for of in moments]})
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    schema = StructType.fromDDL(MOMENTS)
+    layout = to_arrow_schema(schema)
+    numbers = df.select(*(col(name).cast("double").alias(f"_{place}") for place, name in enumerate(columns)))
+    return numbers.mapInArrow(summarise, schema)
+
+
 def _counts_and_means(counts: DataFrame) -> DataFrame:
     number = F.col("number_value")
     non_null = rows_where(any_of(value.isNotNull() for value in cols(VALUE_TYPES)))

@@ -33,6 +33,19 @@ def test_description_and_correlations_match_pandas(spark, awkward_dir):
     np.testing.assert_allclose(matrix.loc[measures.columns, measures.columns], measures.corr(), atol=1e-9)
 
 
+def test_a_correlation_depends_only_on_the_rows_that_have_both_columns(spark):
+    chance = np.random.default_rng(0)
+    x = chance.integers(0, 50, 300).astype(float)
+    y = x + chance.normal(0, 10, len(x))
+    # x is far from 0, and is huge where y is missing. The third column varies only where x is missing.
+    rows = [(1e9 + a, b, 0.1 if place % 3 else None) for place, (a, b) in enumerate(zip(x, y))]
+    table = literal_table(spark, [*rows, (1e30, None, None), (None, 1.0, 7.0)], "x double, `n.y` double, a double")
+    found = {row[:2]: row[2:] for row in profile.correlations(table.repartition(5), table.columns).collect()}
+    assert found["x", "n.y"] == found["n.y", "x"] == (300, pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-8))
+    assert found["x", "a"] == (200, None) and found["a", "a"] == (201, 1.0)
+    assert rows_of(profile.correlations(table, ["x"])) == [("x", "x", 301, 1.0)]
+
+
 def test_the_exploration_stores_every_report(spark, awkward_dir, tmp_path):
     reports = exploration.explore(read_table(spark, awkward_dir, "green_trips"), str(tmp_path))
     statements = {name: sql for name, _, sql in all_queries()}
