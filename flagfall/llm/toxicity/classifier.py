@@ -1,8 +1,8 @@
 """Training the toxicity network from labels of whole documents, and scoring documents with it.
 
 A label doesn't say where a document is toxic. So Spark first counts every term in all toxic and all clean
-training documents. By these counts, each sampled document gives up its most suspect window to stand for it,
-and the network is fitted on those windows.
+training documents. By these counts, each sampled document gives up its few most suspect windows. The network is
+fitted on the first of each, and the pooling of windows into a document's score on all of them.
 """
 
 import functools
@@ -16,16 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.support.arrays import changes, owners_of, slices
-from flagfall.llm.support.learning import Weights, adam, sigmoid
+from flagfall.llm.support.learning import Weights, adam
 from flagfall.llm.support.rows import bounded_sample, labelled_texts
-from flagfall.llm.support.text import AT_PUNCTUATION, Words
+from flagfall.llm.support.text import AT_PUNCTUATION, Words, lengths_of
 from flagfall.llm.support.workers import chunks, per_text, ship_library, utf8
-from flagfall.llm.toxicity import network
+from flagfall.llm.toxicity import network, pooling
 from flagfall.llm.toxicity.inputs import Buckets, TermCounts, Windows, term_hashes
 
 THRESHOLD = 0.5
 WINDOWS_AT_ONCE, TRAINING_WINDOWS = 1000, 128
 MIN_STEPS = 80
+# A window is as suspect as this many of its words together; a sum over all of them would mostly be noise.
+TELLING_WORDS = 3
 CHUNK_BYTES = 4 * 2**20
 # Bounds a training window in bytes as well as in words; longer ones, of freak words, aren't trained on.
 MAX_WINDOW_BYTES = 2000
@@ -39,18 +41,17 @@ class ToxicityModel:
     weights: Weights | None
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's highest window probability; 0 for a text without words, or if nothing was learned."""
-        best = np.zeros(len(texts))
+        """Each text's probability of being toxic; 0 for a text without words, or if nothing was learned."""
         if self.weights is None:
-            return best
+            return np.zeros(len(texts))
         windows = Windows.over(texts)
         evidence = self.counts.evidence(self.counts.of(term_hashes(windows.spellings)))
         by_spelling = np.concatenate([network.embed(self.weights, Buckets.of(windows.spellings)), evidence])
-        present = windows.present
-        for batch in slices(len(windows.owners), WINDOWS_AT_ONCE):
-            logits = network.logits(self.weights, by_spelling.take(windows.words[:, batch], axis=1), present[:, batch])
-            np.maximum.at(best, windows.owners[batch], sigmoid(logits.astype(np.float64)))
-        return best
+        present, logits = windows.present, np.zeros(len(windows.owners))
+        for batch in slices(len(logits), WINDOWS_AT_ONCE):
+            features = by_spelling.take(windows.words[:, batch], axis=1)
+            logits[batch] = network.logits(self.weights, features, present[:, batch])
+        return pooling.probabilities(self.weights["pooling"], pooling.peak_logits(logits, windows.owners, len(texts)))
 
 
 def train_toxicity_model(
@@ -63,8 +64,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``. Only the text is an input.
 
-    Terms are counted in all of them, and the ``max_terms`` commonest in toxic ones are kept. The network is fitted
-    on one window from each of at most ``max_documents``. Null labels are ignored, and a document labelled both
+    Terms are counted in all of them, and the ``max_terms`` commonest in toxic ones are kept. The weights are fitted
+    on a few windows from each of at most ``max_documents``. Null labels are ignored, and a document labelled both
     ways is toxic. Without a toxic example, the model scores everything 0.
     """
     ship_library(docs.sparkSession)
@@ -75,15 +76,18 @@ def train_toxicity_model(
 
     sample = bounded_sample(known, max_documents, "doc_id")
     choose = functools.partial(_suspect_windows, docs.sparkSession.sparkContext.broadcast(counts))
-    chosen = labelled_texts(texts, sample, "toxic").mapInArrow(choose, "window binary, toxic int")
-    chosen = chosen.where(F.length("window") <= MAX_WINDOW_BYTES).distinct()
-    examples = chosen.orderBy(F.xxhash64("window", "toxic")).limit(max_documents).toArrow()
-    windows, toxic = examples["window"].to_pylist(), examples["toxic"].to_numpy()
-    return ToxicityModel(counts, _fit(counts, windows, toxic, hidden, epochs) if toxic.any() else None)
+    chosen = labelled_texts(texts, sample, "toxic").mapInArrow(choose, "windows array<binary>, toxic int")
+    chosen = chosen.where(F.array_max(F.transform("windows", lambda window: F.length(window))) <= MAX_WINDOW_BYTES)
+    examples = chosen.distinct().orderBy(F.xxhash64("windows", "toxic")).limit(max_documents).toArrow()
+    windows, toxic = examples["windows"].to_pylist(), examples["toxic"].to_numpy()
+    if not toxic.any():
+        return ToxicityModel(counts, None)
+    weights = _fit_network(counts, [own[0] for own in windows], toxic, hidden, epochs)
+    return ToxicityModel(counts, {**weights, "pooling": _fit_pooling(counts, weights, windows, toxic)})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1: that of the most toxic of all the text's overlapping windows.
+    """``doc_id`` and ``score``, from 0 to 1, pooled from the most toxic of all the text's overlapping windows.
 
     Null and empty texts score 0, and repeated rows repeat their result.
     """
@@ -124,18 +128,18 @@ def _partial_term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _suspect_windows(counts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the window with the word of the strongest evidence. For a clean one, that is a hard example."""
+    """Per document, the windows with the words of the strongest evidence. A clean one gives hard examples."""
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
             labels, windows = batch["toxic"][rows].to_numpy(), Windows.over(texts)
-            suspicion = windows.evidence_from_others(counts.value, labels).sum(0).max(0)
-            ranked = np.lexsort([-suspicion, windows.owners])
-            best = ranked[changes(windows.owners[ranked])]
-            chosen = pa.array([windows.text(window) for window in best], pa.binary())
-            yield pa.record_batch({"window": chosen, "toxic": pa.array(labels[windows.owners[best]], pa.int32())})
+            by_word = windows.evidence_from_others(counts.value, labels).sum(0)
+            suspicion = np.sort(by_word, axis=0)[-TELLING_WORDS:].sum(0)
+            peaks = pooling.peak_windows(suspicion, windows.owners, len(texts))
+            chosen = pa.array([list(map(windows.text, own[own >= 0])) for own in peaks.T], pa.list_(pa.binary()))
+            yield pa.record_batch({"windows": chosen, "toxic": labels.astype(np.int32)})
 
 
-def _fit(counts: TermCounts, texts: list[bytes], labels: np.ndarray, hidden: int, epochs: int) -> Weights:
+def _fit_network(counts: TermCounts, texts: list[bytes], labels: np.ndarray, hidden: int, epochs: int) -> Weights:
     batches = []
     for rows in np.array_split(np.arange(len(texts)), -(-len(texts) // TRAINING_WINDOWS)):
         windows = Windows.over([texts[row] for row in rows])
@@ -148,3 +152,14 @@ def _fit(counts: TermCounts, texts: list[bytes], labels: np.ndarray, hidden: int
 
     adam(weights, gradients, MIN_STEPS + epochs * len(batches), rate=0.02)
     return weights
+
+
+def _fit_pooling(counts: TermCounts, weights: Weights, passages: list[list[bytes]], labels: np.ndarray) -> np.ndarray:
+    texts, owners = [text for own in passages for text in own], owners_of(lengths_of(passages))
+    logits = np.zeros(len(texts))
+    for some in slices(len(texts), WINDOWS_AT_ONCE):
+        windows = Windows.over(texts[some])
+        embedded = network.embed(weights, Buckets.of(windows.spellings)).take(windows.words, axis=1)
+        features = np.concatenate([embedded, windows.evidence_from_others(counts, labels[owners[some]])])
+        logits[some] = network.logits(weights, features, windows.present)
+    return pooling.fit_pooling(pooling.peak_logits(logits, owners, len(passages)), labels)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from flagfall.llm.toxicity import network
+from flagfall.llm.toxicity import network, pooling
 from flagfall.llm.toxicity.classifier import drop_toxic, score_toxicity, train_toxicity_model
 from flagfall.llm.toxicity.inputs import STRIDE, WINDOW, Buckets, Windows
 from flagfall.runtime.literal import literal_table
@@ -48,6 +48,25 @@ def test_overlapping_windows_cover_every_word(length):
     assert all(earlier[STRIDE:] == later[: WINDOW - STRIDE] for earlier, later in zip(own, own[1:]))
 
 
+def test_peaks_do_not_overlap_and_stay_within_their_text():
+    values, owners = np.array([1.0, 5, 4, 3, 9, 9, 2, 2]), np.array([0, 0, 0, 0, 0, 2, 2, 2])
+    peaks = pooling.peak_windows(values, owners, texts=3)
+    assert [own[own >= 0].tolist() for own in peaks.T] == [[4, 1], [], [5, 7]]
+
+
+def test_pooling_learns_that_doubtful_passages_count_only_together():
+    alone, several = [0.5, -6, -6, -np.inf], [0.5, 0.5, 0.5, -6]
+    peaks, labels = np.array([alone, several] * 50).T, np.array([0, 1] * 50)
+    scores = pooling.probabilities(pooling.fit_pooling(peaks, labels), peaks)
+    assert ((scores >= 0.5) == labels).all()
+
+
+def test_labelled_texts_without_words_teach_nothing(spark):
+    docs = documents(spark, [None, "", "?!"])
+    model = train_toxicity_model(docs, literal_table(spark, [(0, 1), (1, 1), (2, 0)], LABELS))
+    assert by_id(score_toxicity(docs, model), "score") == {0: 0, 1: 0, 2: 0}
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     scores = by_id(score_toxicity(documents(spark, [(n, text_of(n)) for n in range(1000, 1500)]), model), "score")
     assert sum((score >= 0.5) == (number % 5 == 0) for number, score in scores.items()) >= 495
