@@ -2,18 +2,17 @@
 
 Repetition alone can't decide. Reader comments and rotating adverts are unique, and articles quote each other and
 are published twice. So the choice is first narrowed to the element that holds the page's own text. Within it, a
-block that is set like the article's prose is boilerplate only if most pages have it, any other if some do.
+block that is set like the article's prose is boilerplate only if most pages of its kind have it, any other if two do.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from flagfall.llm.main_text.markup import HEADINGS
+from flagfall.llm.main_text.markup import PROSE
 from flagfall.llm.main_text.outline import Outline
 from flagfall.llm.support.arrays import true_runs
 
-PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 # Pages that share their longest block, if it has this many words, are copies of one article.
 ARTICLE_WORDS = 30
 # The share of a page's own text that an element must hold to be the article: if the markup says so, and if not.
@@ -25,33 +24,43 @@ MAX_LINKED_SHARE = 0.8
 
 @dataclass(frozen=True)
 class Repetition:
-    """A substring of ``min_tokens`` repeats if ``repeated_share`` of its host's pages have it, and at least two.
+    """A substring of ``min_tokens`` repeats if two of its host's pages have it, however large the host is.
 
-    It belongs to the host's template if ``template_share`` of them do, and at least ``min_template_pages``. A block
-    is judged as a whole if such substrings cover ``covered_share`` of its words.
+    It belongs to a template if at least ``min_template_pages`` have it, and they are ``template_share`` of the host's
+    pages, or of those with the same layout and such an element. A block is judged as a whole if such substrings cover
+    ``covered_share`` of its words.
     """
 
     min_tokens: int = 8
-    repeated_share: float = 0.05
     template_share: float = 0.7
     min_template_pages: int = 5
     covered_share: float = 0.8
 
 
-def article_text(page: Outline, sharing: list[np.ndarray], host_pages: int, repetition: Repetition) -> str:
+def article_text(
+    page: Outline,
+    sharing: list[np.ndarray],
+    host_pages: int,
+    repetition: Repetition,
+    usual: list[np.ndarray] | None = None,
+) -> str:
     """The kept runs of words, joined by spaces.
 
     ``sharing`` has, for each word of each block, the most pages that share a repeated substring over it, or 0.
+    ``usual`` has the same within the block's setting, for the substrings that are on ``template_share`` of its pages.
     """
     if not page.blocks:
         return ""
+    usual = usual or list(map(np.zeros_like, sharing))
+    # A layout's template is no more a page's own than what the whole host has.
+    spread = [np.where(alike >= repetition.min_template_pages, host_pages, on) for on, alike in zip(sharing, usual)]
     # A block's own words: the unlinked ones, each counting less the more of the host's pages have it.
     weights = [
         (len(pages) - int(pages.sum()) / (host_pages + 1)) * (1 - block.linked_share)
-        for block, pages in zip(page.blocks, sharing, strict=True)
+        for block, pages in zip(page.blocks, spread, strict=True)
     ]
     boxes = [page.boxes[block.box] for block in page.blocks]
-    headlines = (box.parent for box, pages in zip(boxes, sharing) if box.tag == "h1" and pages.max() <= host_pages / 2)
+    headlines = (box.parent for box, pages in zip(boxes, spread) if box.tag == "h1" and pages.max() <= host_pages / 2)
     root = _article_box(page, weights, next(headlines, None))
     inside = {root}
     for place, box in enumerate(page.boxes):
@@ -59,13 +68,14 @@ def article_text(page: Outline, sharing: list[np.ndarray], host_pages: int, repe
             inside.add(place)
     blocks = [number for number, block in enumerate(page.blocks) if block.box in inside]
 
-    def is_on(block: int, pages: float) -> bool:
-        return np.count_nonzero(sharing[block] >= pages) >= repetition.covered_share * len(sharing[block])
+    def is_whole(covered: np.ndarray) -> bool:
+        return np.count_nonzero(covered) >= repetition.covered_share * len(covered)
 
     longest = max((sharing[block] for block in blocks), key=len)
     copies = np.sort(longest)[len(longest) // 2] if len(longest) >= ARTICLE_WORDS else 0
-    template_pages = max(repetition.min_template_pages, repetition.template_share * host_pages, copies + 1)
-    unique = [block for block in blocks if not is_on(block, copies + 1)]
+    layout_pages = max(repetition.min_template_pages, copies + 1)
+    template_pages = max(layout_pages, repetition.template_share * host_pages)
+    unique = [block for block in blocks if not is_whole(sharing[block] > copies)]
     prose = PROSE | {boxes[block].signature for block in [*unique, max(blocks, key=weights.__getitem__)]}
 
     kept = []
@@ -73,8 +83,9 @@ def article_text(page: Outline, sharing: list[np.ndarray], host_pages: int, repe
         text, _, linked_share = page.blocks[block]
         is_link_list = linked_share > MAX_LINKED_SHARE and not page.boxes[root].is_content
         may_stay = boxes[block].tag == "h1" or (boxes[block].signature in prose and not is_link_list)
-        if may_stay and not is_on(block, template_pages):
-            kept += _unique_runs(text, sharing[block] >= template_pages, repetition.min_tokens)
+        in_template = (sharing[block] >= template_pages) | (usual[block] >= layout_pages)
+        if may_stay and not is_whole(in_template):
+            kept += _unique_runs(text, in_template, repetition.min_tokens)
     return " ".join(kept)
 
 

@@ -1,17 +1,14 @@
 """Extracting the main text of a table of pages, host by host.
 
 A small host is one suffix array. A large one is dealt into groups of bounded size, and still gets the result of
-a single array, by the argument of Savasere, Omiecinski and Navathe (1995): a substring that some share of all
-pages have is common in enough groups. So each group's suffix array nominates substrings, all groups count the
-nominees, and the totals go back to every group. The three passes read the same shuffle.
+a single array. Each group counts the pages of all its pieces, and Spark adds these up by host and piece. The pieces
+on two pages or more are then counted by setting, and each group gets back the totals of those that it has.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.main_text.article import Repetition, article_text
@@ -25,18 +22,18 @@ PAGES_PER_GROUP, BYTES_PER_GROUP = 200, 8 * 2**20
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _TEXTS = "page_id bigint, url string, text string"
-_HOST_COLUMNS = ["host", "groups", "host_pages"]
-_COUNTS = "host string, groups bigint, host_pages bigint, piece bigint, pages bigint"
+_COUNTS = "host bigint, piece bigint, pages bigint"
+_PLACED_COUNTS = "host bigint, group bigint, piece bigint, placed bigint, alike bigint"
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """A row per row of ``pages``: ``page_id``, ``url`` and ``text``, the article's blocks joined by single spaces.
 
-    Each page is parsed and shuffled once. Null or empty ``html`` gives an empty text, and pages without a URL count
-    as one host. Repeated rows are copies of one article, which they all keep. Other columns are ignored, and an
-    empty table gives no rows.
+    A large host's pages are parsed and shuffled twice, others once. Null or empty ``html`` gives an empty text, and
+    pages without a URL count as one host. Repeated rows are copies of one article, which they all keep. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host")
+    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host)
     groups = F.ceil(F.greatest(F.count("*") / PAGES_PER_GROUP, F.sum(F.octet_length("html")) / BYTES_PER_GROUP))
     sizes = rows.groupBy("host").agg(groups.alias("groups"), F.count("*").alias("host_pages"))
@@ -44,13 +41,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     rows = large_hosts.attach(rows).withColumn("group", F.pmod(F.xxhash64("page_id", "url"), "groups"))
     small, large = (_outlines_by_group(rows.where(f"groups IS {test}")) for test in ("NULL", "NOT NULL"))
 
-    def with_totals(counts: DataFrame, share: float, use: Callable, returns: str) -> DataFrame:
-        totals = _totals_by_group(counts, share)
-        return large.cogroup(totals).applyInArrow(lambda group, pieces: use(group, pieces, repetition), returns)
-
-    nominated = large.applyInArrow(lambda group: _nominate(group, repetition), _COUNTS)
-    counted = with_totals(nominated, repetition.repeated_share / 2, _count, _COUNTS)
-    texts = with_totals(counted, repetition.repeated_share, _extract_with_totals, _TEXTS)
+    totals = _totals_by_group(large, repetition)
+    texts = large.cogroup(totals).applyInArrow(lambda group, own: _extract_with_totals(group, own, repetition), _TEXTS)
     return texts.union(small.applyInArrow(lambda group: _extract_whole_host(group, repetition), _TEXTS))
 
 
@@ -58,16 +50,18 @@ def _outlines_by_group(rows: DataFrame) -> GroupedData:
     return rows.withColumn("outline", per_text(_outlines, "string", "html")).drop("html").groupBy("host", "group")
 
 
-def _totals_by_group(counts: DataFrame, share: float) -> GroupedData:
-    """For each group, its host's ``pieces`` that are counted on this share of the pages, with their ``pages``.
+def _totals_by_group(groups: GroupedData, repetition: Repetition) -> GroupedData:
+    """For each group, a row per setting and per repeated piece in a setting, under the name ``placed``.
 
-    A host has at most 1 / share times as many of them as its average page has tokens.
+    ``pages`` of the host have the piece anywhere, and ``alike`` have it in that setting, or have the setting at all.
     """
-    totals = counts.groupBy(*_HOST_COLUMNS, "piece").agg(F.sum("pages").alias("pages"))
-    common = totals.where(F.col("pages") >= share * F.col("host_pages")).groupBy("host", "groups")
-    listed = common.agg(F.collect_list(F.struct("piece", "pages")).alias("all"))
-    group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
-    return listed.select("host", group, F.col("all.piece").alias("pieces"), "all.pages").groupBy("host", "group")
+    counts = groups.applyInArrow(lambda group: _count(group, repetition), _COUNTS)
+    repeated = counts.groupBy("host", "piece").agg(F.sum("pages").alias("pages")).where("pages > 1")
+    placed = groups.applyInArrow(lambda group: _count_by_setting(group, repetition), _PLACED_COUNTS)
+    placed = Lookup.of(repeated, ["host", "piece"]).attach(placed).where("pages IS NOT NULL OR piece = 0")
+    alike = F.sum("alike").over(Window.partitionBy("host", "placed")).alias("alike")
+    totals = placed.select("host", "group", "placed", F.coalesce("pages", F.lit(0)).alias("pages"), alike)
+    return totals.groupBy("host", "group")
 
 
 def _outlines(pages: list[bytes]) -> pa.Array:
@@ -79,48 +73,52 @@ def _read(group: pa.Table, repetition: Repetition) -> tuple[list[Outline], Token
     return outlines, TokenStream(outlines, repetition.min_tokens)
 
 
-def _nominate(group: pa.Table, repetition: Repetition) -> pa.Table:
-    """The pieces that half the required share of this group has. What goes unreported is less than the other half."""
+def _count(group: pa.Table, repetition: Repetition) -> pa.Table:
     _, stream = _read(group, repetition)
-    pages = stream.pages_with_piece()
-    is_common = pages >= repetition.repeated_share / 2 * len(group)
-    pieces, firsts = np.unique(stream.piece_names()[is_common], return_index=True)
-    return _counts(group, pieces, pages[is_common][firsts])
+    pieces = stream.piece_names()
+    return _row_per_name(group, ["host"], pieces, piece=pieces, pages=stream.pages_with_piece())
 
 
-def _count(group: pa.Table, nominees: pa.Table, repetition: Repetition) -> pa.Table:
-    pieces = _listed(nominees, "pieces")
-    _, stream = _read(group if len(pieces) else group[:0], repetition)
-    places = pd.Index(pieces).get_indexer(stream.piece_names())
-    sightings = pd.unique((places * len(group) + stream.pages)[places >= 0])
-    seen, pages = np.unique(sightings // len(group), return_counts=True)
-    return _counts(group, pieces[seen], pages)
+def _count_by_setting(group: pa.Table, repetition: Repetition) -> pa.Table:
+    """The rows of the settings themselves have the piece 0."""
+    _, stream = _read(group, repetition)
+    pieces = stream.piece_names()
+    placed = stream.placed_names(pieces)
+    pieces, alike = np.pad(pieces, (0, len(stream.settings))), stream.pages_with_placed(placed)
+    return _row_per_name(group, ["host", "group"], placed, piece=pieces, placed=placed, alike=alike)
 
 
 def _extract_with_totals(group: pa.Table, totals: pa.Table, repetition: Repetition) -> pa.Table:
     outlines, stream = _read(group, repetition)
-    places = pd.Index(_listed(totals, "pieces")).get_indexer(stream.piece_names())
-    host_pages = group["host_pages"][0].as_py() if len(group) else 0
-    return _extract(group, outlines, stream, np.append(_listed(totals, "pages"), 0)[places], host_pages, repetition)
+    places = pd.Index(totals["placed"].to_numpy()).get_indexer(stream.placed_names(stream.piece_names()))
+    pages, alike = (np.append(totals[name].to_numpy(), 0)[places] for name in ("pages", "alike"))
+    host_pages = group["host_pages"][0].as_py()
+    return _extract(group, outlines, stream, pages[: len(stream.pages)], alike, host_pages, repetition)
 
 
 def _extract_whole_host(group: pa.Table, repetition: Repetition) -> pa.Table:
     outlines, stream = _read(group, repetition)
-    return _extract(group, outlines, stream, stream.pages_with_piece(), len(group), repetition)
+    alike = stream.pages_with_placed(stream.placed_names(stream.piece_names()))
+    return _extract(group, outlines, stream, stream.pages_with_piece(), alike, len(group), repetition)
 
 
 def _extract(
-    group: pa.Table, outlines: list[Outline], stream: TokenStream, pages: np.ndarray, host_pages: int, rule: Repetition
+    group: pa.Table,
+    outlines: list[Outline],
+    stream: TokenStream,
+    pages: np.ndarray,
+    alike: np.ndarray,
+    host_pages: int,
+    rule: Repetition,
 ) -> pa.Table:
-    sharing = stream.per_word(pages * (pages >= max(rule.repeated_share * host_pages, 2)))
-    texts = [article_text(*page, host_pages, rule) for page in zip(outlines, sharing, strict=True)]
+    alike, with_setting = np.split(alike, [len(pages)])
+    is_usual = (pages > 1) & (alike >= rule.template_share * np.repeat(with_setting, stream.words.counts))
+    counted = zip(outlines, stream.per_word(pages * (pages > 1)), stream.per_word(alike * is_usual), strict=True)
+    texts = [article_text(page, sharing, host_pages, rule, usual) for page, sharing, usual in counted]
     return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _counts(group: pa.Table, pieces: np.ndarray, pages: np.ndarray) -> pa.Table:
-    host = group.select(_HOST_COLUMNS).take(np.zeros(len(pieces), int))
-    return host.append_column("piece", pa.array(pieces)).append_column("pages", pa.array(pages))
-
-
-def _listed(totals: pa.Table, name: str) -> np.ndarray:
-    return totals[name].combine_chunks().flatten().to_numpy()
+def _row_per_name(group: pa.Table, keys: list[str], names: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    firsts = np.flatnonzero(~pd.Index(names).duplicated())
+    own = {key: np.full(len(firsts), group[key][0].as_py()) for key in keys}
+    return pa.table(own | {name: values[firsts] for name, values in columns.items()})

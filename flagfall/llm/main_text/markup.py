@@ -16,6 +16,8 @@ INLINE = frozenset(
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+AROUND_PROSE = frozenset("dl figure ol table tbody tfoot thead tr ul".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
 # Elements whose end tag may be left out, by the start tag that then ends them.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}

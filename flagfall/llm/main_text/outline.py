@@ -1,9 +1,15 @@
 """What is kept of a parsed page: the blocks that its markup doesn't call furniture, and the elements around them."""
 
 import json
+import re
 from typing import NamedTuple
 
-from flagfall.llm.main_text.markup import HEADINGS, Element, parse_page
+from xxhash import xxh64_intdigest
+
+from flagfall.llm.main_text.markup import AROUND_PROSE, HEADINGS, PROSE, Element, TextBlock, parse_page
+
+NUMBER = re.compile(r"[0-9]+")
+PLAIN = PROSE | AROUND_PROSE
 
 
 class Box(NamedTuple):
@@ -22,8 +28,11 @@ class Block(NamedTuple):
 
 
 class Outline(NamedTuple):
+    """Pages whose text is framed by the same kinds of elements have the same ``layout``."""
+
     boxes: list[Box]
     blocks: list[Block]
+    layout: int
 
     @classmethod
     def of(cls, html: str) -> "Outline":
@@ -38,17 +47,34 @@ class Outline(NamedTuple):
         return cls(
             [Box(places.get(element.parent), element.tag, element.signature, element.is_content) for element in places],
             [Block(text, places[element], linked_share) for text, element, linked_share in texts],
+            _layout(elements, furniture, texts),
         )
 
     @classmethod
     def from_json(cls, text: str) -> "Outline":
-        boxes, blocks = json.loads(text)
-        return cls(list(map(Box._make, boxes)), list(map(Block._make, blocks)))
+        boxes, blocks, layout = json.loads(text)
+        return cls(list(map(Box._make, boxes)), list(map(Block._make, blocks)), layout)
 
     def to_json(self) -> str:
         return json.dumps(self, ensure_ascii=False, separators=(",", ":"))
 
 
+def _layout(elements: list[Element], furniture: set[Element], texts: list[TextBlock]) -> int:
+    """A hash of the signatures in use, without their numbers. What differs from one article to the next is left out:
+    plain prose, and whatever lies within furniture or within the box around the longest block."""
+    body = max(texts, key=lambda block: len(block.text)).element.parent if texts else None
+    while body and body.signature in PLAIN:
+        body = body.parent
+    within = {body, *furniture}
+    frame = set()
+    for element in elements:
+        if element.parent in within:
+            within.add(element)
+        elif element.block_holder is None:
+            frame.add(element.signature)
+    return xxh64_intdigest(" ".join(sorted({NUMBER.sub("0", signature) for signature in frame - PLAIN})).encode())
+
+
 def _furniture(elements: list[Element]) -> set[Element]:
     """A form or a named box around the content is no furniture, and an article's header keeps its headings."""
     around_main, around_content = set(), set()

@@ -8,6 +8,7 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
 from flagfall.llm.main_text.outline import Outline
 from flagfall.llm.support.arrays import GOLDEN, changes, offsets_of, owners_of, ranges
@@ -40,7 +41,7 @@ class TokenStream:
     """The blocks of some pages, end to end. Case is ignored, and numbers are alike, as templates fill in dates.
 
     A block's words stand between marks of its element, enough of them that any whole block is a long substring.
-    No piece reaches from one block into the next.
+    No piece reaches from one block into the next. A block's setting is its page's layout with its element's signature.
     """
 
     def __init__(self, pages: Sequence[Outline], piece_length: int):
@@ -54,6 +55,8 @@ class TokenStream:
         self.words = Words.of(alike, AT_WHITE_SPACE)
         self.blocks_per_page = [len(page.blocks) for page in pages]
         self.pages = np.repeat(owners_of(self.blocks_per_page), self.words.counts)
+        settings = [f"{page.layout} {page.boxes[block.box].signature}" for page in pages for block in page.blocks]
+        self.settings = hashes_of([setting.encode() for setting in settings]).view(np.int64)
         self.starts_piece = np.zeros(len(self.pages), bool)
         self.starts_piece[ranges(offsets_of(self.words.counts)[:-1], self.words.counts - piece_length + 1)] = True
 
@@ -74,6 +77,15 @@ class TokenStream:
             names[:-shift] += tokens[shift:]
         return (names * self.starts_piece).view(np.int64)
 
+    def placed_names(self, pieces: np.ndarray) -> np.ndarray:
+        """For each position, a hash of its piece's name and its setting. Those of the blocks' settings follow."""
+        return np.append(pieces ^ np.repeat(self.settings, self.words.counts), self.settings)
+
+    def pages_with_placed(self, names: np.ndarray) -> np.ndarray:
+        """For each of the :meth:`placed_names`, how many of these pages have it."""
+        numbers, pages = pd.factorize(names)[0], np.append(self.pages, owners_of(self.blocks_per_page))
+        return np.bincount(pd.unique(numbers * len(self.blocks_per_page) + pages) // len(self.blocks_per_page))[numbers]
+
     def per_word(self, by_piece: np.ndarray) -> list[list[np.ndarray]]:
         """For each word of each block of each page, the greatest value among the pieces that cover it."""
         covering = by_piece.copy()

@@ -95,6 +95,26 @@ def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, monk
     assert extracted(spark, [("//a.example", html) for html in pages]) == expected
 
 
+@pytest.mark.parametrize("group_pages", [50, 1000], ids=["split host", "whole host"])
+def test_a_large_host_loses_rare_boxes_and_the_notice_of_each_template(spark, monkeypatch, group_pages):
+    """No template has half of the 600 pages, and one has ten. A box is on two, and a paragraph is quoted on 60."""
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", group_pages)
+    notices = {"news": f"<p>{NOTICE}", "blog": f"<p>{prose(12, 900)}", "shop": f"<ul><li>{prose(12, 901)}</ul>"}
+    box, quote = f"<div class=x>{prose(12, 902)}</div>", prose(12, 903)
+    templates = ["news"] * 295 + ["blog"] * 295 + ["shop"] * 10
+    articles = [[prose(40, n), *[quote] * (n % 10 == 0)] for n in range(600)]
+    pages = [
+        f"<article class='{name} post-{n}'><p>{'<p>'.join(articles[n])}{box * (n in (1, 400))}{notices[name]}</article>"
+        for n, name in enumerate(templates)
+    ]
+    assert extracted(spark, [("//a.example", html) for html in pages]) == list(map(" ".join, articles))
+
+
+def test_a_split_host_may_have_groups_without_text(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 1)
+    assert extracted(spark, [("//a.example", html) for html in [None, "", "<p>ba"] * 2]) == ["", "", "ba"] * 2
+
+
 def test_only_the_own_host_makes_a_text_boilerplate(spark):
     assert all(NOTICE in text for text in extracted(spark, [(f"//{n}.example/", page("flat", n)[0]) for n in range(8)]))
 
