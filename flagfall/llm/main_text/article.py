@@ -5,20 +5,19 @@ are published twice. So the choice is first narrowed to the element that holds t
 block that is set like the article's prose is boilerplate only if most pages of its kind have it, any other if two do.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 
 from flagfall.llm.main_text.markup import PROSE
-from flagfall.llm.main_text.outline import Outline
+from flagfall.llm.main_text.outline import NUMBER, Box, Outline
 from flagfall.llm.support.arrays import true_runs
 
 # Pages that share their longest block, if it has this many words, are copies of one article.
 ARTICLE_WORDS = 30
 # The share of a page's own text that an element must hold to be the article: if the markup says so, and if not.
 DECLARED_SHARE, INFERRED_SHARE = 0.15, 0.35
-# This much text beside the headline is more than a teaser, however long the comments below are.
-WORDS_UNDER_HEADLINE = 80
 MAX_LINKED_SHARE = 0.8
 
 
@@ -54,9 +53,10 @@ def article_text(
     usual = usual or list(map(np.zeros_like, sharing))
     # A layout's template is no more a page's own than what the whole host has.
     spread = [np.where(alike >= repetition.min_template_pages, host_pages, on) for on, alike in zip(sharing, usual)]
-    # A block's own words: the unlinked ones, each counting less the more of the host's pages have it.
+    # A block's own words: the unlinked ones, each counting less the more of the host's pages have it, and once a page.
+    times = Counter(block.text for block in page.blocks)
     weights = [
-        (len(pages) - int(pages.sum()) / (host_pages + 1)) * (1 - block.linked_share)
+        (len(pages) - int(pages.sum()) / (host_pages + 1)) * (1 - block.linked_share) / times[block.text]
         for block, pages in zip(page.blocks, spread, strict=True)
     ]
     boxes = [page.boxes[block.box] for block in page.blocks]
@@ -77,6 +77,11 @@ def article_text(
     template_pages = max(layout_pages, repetition.template_share * host_pages)
     unique = [block for block in blocks if not is_whole(sharing[block] > copies)]
     prose = PROSE | {boxes[block].signature for block in [*unique, max(blocks, key=weights.__getitem__)]}
+    if not page.boxes[root].is_content:
+        unlinked = (number for number, block in enumerate(page.blocks) if block.linked_share <= MAX_LINKED_SHARE)
+        own = [block for block in unlinked if not is_whole(sharing[block] > copies)]
+        blocks = _widened(page, inside, blocks, own)
+        prose |= {boxes[block].signature for block in set(own).intersection(blocks)}
 
     kept = []
     for block in blocks:
@@ -92,7 +97,8 @@ def article_text(
 def _article_box(page: Outline, weights: list[float], around_headline: int | None) -> int:
     """The innermost declared content with enough of the page's own text, preferably around its headline.
 
-    Failing that, the smallest box around the headline, or around the most paragraphs, that has enough.
+    Failing that, the smallest box around the headline, or around the most paragraphs, that has enough. That box is
+    only where the article is known to be, and :func:`_widened` finds the rest.
     """
     held, in_children = [0.0] * len(page.boxes), [0.0] * len(page.boxes)
     for block, weight in zip(page.blocks, weights, strict=True):
@@ -107,8 +113,35 @@ def _article_box(page: Outline, weights: list[float], around_headline: int | Non
     declared = {n for n, box in enumerate(page.boxes) if box.is_content and held[n] > DECLARED_SHARE * held[0]}
     if declared:
         return next((place for place in around if place in declared), max(sorted(declared), key=held.__getitem__))
-    enough = min(INFERRED_SHARE * held[0], held[0] if around_headline is None else WORDS_UNDER_HEADLINE)
-    return next(place for place in around if held[place] >= enough)
+    return next(place for place in around if held[place] >= INFERRED_SHARE * held[0])
+
+
+def _widened(page: Outline, inside: set[int], blocks: list[int], own: list[int]) -> list[int]:
+    """The ``blocks`` of the boxes ``inside``, with every sibling that continues them and all that lies in between.
+
+    A sibling of the outermost box, or of a box around it, continues the article if it has one of the page's ``own``
+    blocks that is set like the article: no element on the way to it has only classes that the article doesn't use.
+    Sections are parts of one text whatever their classes.
+    """
+    around = [min(inside)]
+    while around[-1]:
+        around.append(page.boxes[around[-1]].parent)
+    known = inside.union(around)
+    used = set().union(*(_classes(page.boxes[place]) for place in known))
+    alike, sibling_of = set(known), {}
+    for place, box in enumerate(page.boxes):
+        if place not in known:
+            sibling_of[place] = sibling_of.get(box.parent, place)
+            if box.parent in alike and (box.tag in ("section", box.signature) or _classes(box) & used):
+                alike.add(place)
+    continuing = {sibling_of[place] for place in {page.blocks[block].box for block in own} & alike - known}
+    reached = blocks + [number for number, block in enumerate(page.blocks) if sibling_of.get(block.box) in continuing]
+    reached += [block for block in own if page.blocks[block].box in known]
+    return list(range(min(reached), max(reached) + 1))
+
+
+def _classes(box: Box) -> set[str]:
+    return set(NUMBER.sub("0", box.signature).split(".")[1:])
 
 
 def _unique_runs(text: str, covered: np.ndarray, min_length: int) -> list[str]:

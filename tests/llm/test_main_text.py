@@ -115,6 +115,25 @@ def test_a_split_host_may_have_groups_without_text(spark, monkeypatch):
     assert extracted(spark, [("//a.example", html) for html in [None, "", "<p>ba"] * 2]) == ["", "", "ba"] * 2
 
 
+@pytest.mark.parametrize("lengths", [(100, 5000, 30), (400, 300, 300), (5000, 20, 3), (20, 5000, 20)])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<section>{}<p>{}</p></section><section>{}</section><section><p>{}</p></section>",
+        "<section class=a>{}<p>{}</section><section class=b><p>{}</section><section class=c><ul><li>{}</ul></section>",
+        "<div class=part-1><div>{}<p>{}</div></div><div class='part-2 wide'><div><p>{}</div></div><p>{}</p>",
+        "<div>{}<p>{}</div><div><p>{}</div>{}",
+    ],
+)
+def test_an_undeclared_article_keeps_all_its_sections(parts, heading, lengths):
+    title, texts = prose(5, 9), [prose(words, seed) for seed, words in enumerate(lengths)]
+    article = parts.format(f"<{heading}>{title}</{heading}>", *texts)
+    outline = Outline.of(f"<div><a href=/>Home</a></div><div>{article}</div><div class=x><p>{prose(40, 8)}</div>")
+    sharing = [np.zeros(len(block.text.split())) for block in outline.blocks]
+    assert article_text(outline, sharing, 1, Repetition()).split() == " ".join([title, *texts]).split()
+
+
 def test_only_the_own_host_makes_a_text_boilerplate(spark):
     assert all(NOTICE in text for text in extracted(spark, [(f"//{n}.example/", page("flat", n)[0]) for n in range(8)]))
 
