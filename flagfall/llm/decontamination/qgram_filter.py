@@ -3,6 +3,7 @@
 By the q-gram lemma, a passage of n characters that matches with at most k edits shares at least
 n + 1 - (k + 1) q character q-grams with the text, and these lie on at most k + 1 adjacent diagonals. So shared
 q-grams are counted in overlapping bands of diagonals, and only regions that reach the bound are aligned.
+Verbatim quotes, which may be shorter than a passage, are looked up by a 64-bit hash of their words.
 """
 
 import functools
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flagfall.llm.support.arrays import changes, offsets_of, owners_of, ranges, slices
+from flagfall.llm.support.arrays import GOLDEN, changes, offsets_of, owners_of, ranges, scramble, slices, true_runs
 from flagfall.llm.support.text import SPACE, all_characters, code_points, lengths_of
 
 HITS_AT_ONCE, ALIGNMENTS_AT_ONCE = 2**20, 2**13
@@ -21,22 +22,23 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What counts as a leak: a passage of an item, with up to ``error_rate`` edits per character.
+    """What counts as a leak: a passage of an item with up to ``error_rate`` edits per character, or ``quote_words``
+    of its words in a row with none.
 
-    A passage starts every ``stride`` characters, and the last one ends with its item. A shorter item is one
-    passage, allowed no more edits than leave a q-gram whole. Items under ``min_length`` are ignored, as clean
-    text holds them by chance. Lengths count normalised characters.
+    A passage starts at every character. A shorter item is one passage, allowed no more edits than leave a q-gram
+    whole. Items under ``min_length`` are ignored, as clean text holds them by chance. Lengths count normalised
+    characters.
     """
 
     passage_length: int = 80
-    stride: int = 16
     error_rate: float = 0.1
     q: int = 8
     min_length: int = 24
+    quote_words: int = 13
 
     def __post_init__(self):
-        if not self.q <= self.min_length <= self.passage_length:
-            raise ValueError("Expected q <= min_length <= passage_length")
+        if not self.q <= self.min_length <= self.passage_length or self.quote_words < 1:
+            raise ValueError("Expected q <= min_length <= passage_length, and quote_words >= 1")
 
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(np.floor(self.error_rate * length + 1e-9), length // self.q - 1).astype(int)
@@ -66,6 +68,20 @@ class Normalized:
         folded[gaps[1:][trailing_space] - 1] = 0
         return cls(folded, gaps[:-1] + gap, np.diff(gaps) - gap - trailing_space)
 
+    def quotes(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of so many words within a text, and that text's number."""
+        is_letter = self.characters > SPACE
+        starts, ends = true_runs(is_letter)
+        letters = scramble(ranges(0, ends - starts).view(np.uint64) << 32 | self.characters[is_letter])
+        of_words = scramble(np.add.reduceat(letters, offsets_of(ends - starts)[:-1]))
+        hashes = np.zeros(max(len(starts) - words + 1, 0), np.uint64)
+        for shift in range(words):
+            hashes += of_words[shift : shift + len(hashes)]
+            hashes *= GOLDEN
+        owners = np.searchsorted(self.starts, starts, "right") - 1
+        within = np.flatnonzero(owners[: len(hashes)] == owners[words - 1 :])
+        return hashes[within], owners[within]
+
 
 class PassageIndex:
     """The q-grams of some items, by hash. Positions are those in ``items.characters``."""
@@ -77,10 +93,12 @@ class PassageIndex:
         self.passage_length = np.minimum(lengths, sensitivity.passage_length)
         self.budget = sensitivity.edit_budget(self.passage_length)
 
-        passages = usable * (1 - (self.passage_length - lengths) // sensitivity.stride)
-        self.passage_item = owners_of(passages)
-        last_start = (lengths - self.passage_length)[self.passage_item]
-        self.passage_start = starts[self.passage_item] + (sensitivity.stride * ranges(0, passages)).clip(max=last_start)
+        passages = usable * (lengths - self.passage_length + 1)
+        self.passage_item, self.passage_start = owners_of(passages).astype(np.int32), ranges(starts, passages)
+
+        hashes, owners = self.items.quotes(sensitivity.quote_words)
+        quotes = np.stack([hashes, owners.astype(np.uint64)])[:, usable[owners]]
+        self.quote_hash, self.quote_item = np.ascontiguousarray(np.unique(quotes, axis=1))
 
         grams = usable * (lengths - q + 1)
         positions = ranges(starts, grams)
@@ -96,7 +114,7 @@ class PassageIndex:
         self.is_filled = np.diff(self.bucket_starts) > 0
 
     def matches(self, texts: Sequence[str]) -> list[dict[int, int]]:
-        """For each text, the numbers of the items that it has a passage of, with the fewest edits that any needs."""
+        """For each text, the numbers of the items that it has a passage or quote of, with the fewest edits needed."""
         searched = Normalized.of(texts, self.sensitivity.passage_length)
         found: list[dict[int, int]] = [{} for _ in texts]
         for diagonals, passages in self._candidates(searched.characters):
@@ -106,8 +124,21 @@ class PassageIndex:
                 owners = np.searchsorted(searched.starts, ends) - 1
                 for owner, item, count in np.stack([owners, items, edits]).T[edits <= self.budget[items]].tolist():
                     found[owner][item] = min(count, found[owner].get(item, count))
+        for owner, item in self._quoted(searched):
+            found[owner][item] = 0
         return found
 
+    def _quoted(self, searched: Normalized) -> Iterator[tuple[int, int]]:
+        """The text's and the item's number for each verbatim quote."""
+        if not len(self.quote_hash):
+            return
+        hashes, owners = searched.quotes(self.sensitivity.quote_words)
+        firsts = np.searchsorted(self.quote_hash, hashes)
+        known = self.quote_hash.take(firsts, mode="clip") == hashes
+        stops = np.searchsorted(self.quote_hash, hashes[known], "right")
+        for owner, first, stop in set(zip(owners[known].tolist(), firsts[known].tolist(), stops.tolist(), strict=True)):
+            yield from ((owner, item) for item in self.quote_item[first:stop].tolist())
+
     def _buckets(self, characters: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(characters) - self.sensitivity.q + 1, 0), np.uint32)
         for shift in range(self.sensitivity.q):
@@ -137,10 +168,12 @@ class PassageIndex:
                 crowded = np.flatnonzero(spread < self.sensitivity.passage_length)
                 band, first = np.divmod(hits[crowded], size)
                 last = hits.take(crowded + self.needed_at[first] - 1, mode="clip") - band * size
-                lowest = np.searchsorted(self.passage_start, last - self.reach_at[first])
-                covering = (np.searchsorted(self.passage_start, first, "right") - lowest).clip(min=0)
-                pairs = np.sort(np.repeat(band, covering) * size + ranges(lowest, covering))
-                band, passages = np.divmod(pairs[changes(pairs)], size)
+                lowest = band * size + np.searchsorted(self.passage_start, last - self.reach_at[first])
+                stop = band * size + np.searchsorted(self.passage_start, first, "right")
+                lowest, stop = lowest[lowest < stop], stop[lowest < stop]
+                # Both ends rise from hit to hit, so starting where the previous hit stopped lists each passage once.
+                lowest[1:] = np.maximum(lowest[1:], stop[:-1])
+                band, passages = np.divmod(ranges(lowest, stop - lowest), size)
                 yield band * width - shift, passages
 
     def _align(

@@ -15,14 +15,19 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 BENCHMARK = "item_id bigint, text string"
 
 
-def fewest_edits(passage, text):
-    """The edit distance to the closest piece of the text, from the full table."""
-    letters, columns = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        row = np.minimum(row + 1, np.append(row[0] + 1, row[:-1] + (letters != letter)))
-        row = np.minimum.accumulate(row - columns) + columns
-    return int(row.min())
+def fewest_edits(passages, text):
+    """The least edit distance from any of the equally long passages to a piece of the text, from the full tables."""
+    letters, columns = np.array(list(map(ord, text)), int), np.arange(len(text) + 1)
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for wanted in np.array([list(map(ord, passage)) for passage in passages], int).T:
+        rows = np.minimum(rows + 1, np.hstack([rows[:, :1] + 1, rows[:, :-1] + (letters != wanted[:, None])]))
+        rows = np.minimum.accumulate(rows - columns, axis=1) + columns
+    return int(rows.min())
+
+
+def quotes(text, length):
+    words = text.split()
+    return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
 
 
 def plain_matches(items, text, sensitivity):
@@ -30,8 +35,10 @@ def plain_matches(items, text, sensitivity):
     found = {}
     for number, item in enumerate(items):
         length = min(len(item), sensitivity.passage_length)
-        starts = [*range(0, len(item) - length, sensitivity.stride), len(item) - length]
-        edits = min(fewest_edits(item[start : start + length], text) for start in starts)
+        starts = range(len(item) - length + 1)
+        edits = fewest_edits([item[start : start + length] for start in starts], text)
+        if quotes(item, sensitivity.quote_words) & quotes(text, sensitivity.quote_words):
+            edits = 0
         if length >= sensitivity.min_length and edits <= sensitivity.edit_budget(length):
             found[number] = edits
     return found
@@ -44,7 +51,7 @@ def mistyped(text, edits, chance):
     return text
 
 
-@pytest.mark.parametrize("sensitivity", [Sensitivity(), Sensitivity(30, 7, 0.2, 3, 10), Sensitivity(30, 30, 0, 5, 20)])
+@pytest.mark.parametrize("sensitivity", [Sensitivity(), Sensitivity(30, 0.2, 3, 10), Sensitivity(30, 0, 5, 20)])
 def test_the_filter_loses_nothing_that_full_alignment_finds(sensitivity, monkeypatch):
     monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", 500)
     chance = random.Random(0)
@@ -59,6 +66,22 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(sensitivity, monkeyp
     assert 20 < sum(map(bool, expected)) < 140
 
 
+def test_an_excerpt_with_all_allowed_typos_is_found_wherever_it_starts():
+    item = prose(60, 0).replace(" ", "")
+    excerpts = [item[start : start + 80] for start in range(len(item) - 79)]
+    texts = ["".join("y" if place % 10 == 5 else letter for place, letter in enumerate(text)) for text in excerpts]
+    assert PassageIndex([item], Sensitivity()).matches(texts) == [{0: 8}] * len(texts)
+
+
+def test_thirteen_words_in_a_row_are_a_leak_however_short():
+    words = [word[:3] for word in prose(60, 0).split()]
+    index = PassageIndex([" ".join(words)], Sensitivity())
+    for length, expected in [(13, {0: 0}), (12, {})]:
+        texts = [f"As was said, {' '.join(words[start : start + length])}. So it goes on" for start in range(48)]
+        assert index.matches(texts) == [expected] * 48
+    assert index.matches([" ".join(words[:7]), " ".join(words[7:14])]) == index.matches(["", "?"]) == [{}, {}]
+
+
 def test_a_passage_is_not_pieced_together_from_two_documents():
     item = prose(40, 0)[:80]
     assert PassageIndex([item], Sensitivity()).matches([item[:40], item[40:]]) == [{}, {}]
