@@ -15,13 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.llm.perplexity.hash_arrays import HashArrays
+from flagfall.llm.perplexity.tallies import Tally, gram_keys
 from flagfall.llm.support.arrays import changes, owners_of, slices
 from flagfall.llm.support.learning import Weights, adam
 from flagfall.llm.support.rows import bounded_sample, labelled_texts
 from flagfall.llm.support.text import AT_PUNCTUATION, Words, lengths_of
 from flagfall.llm.support.workers import chunks, per_text, ship_library, utf8
 from flagfall.llm.toxicity import network, pooling
-from flagfall.llm.toxicity.inputs import Buckets, TermCounts, Windows, term_hashes
+from flagfall.llm.toxicity.inputs import Buckets, SortedCounts, StoredCounts, TermCounts, Windows, term_hashes
+from flagfall.runtime.scratch import checkpoint
 
 THRESHOLD = 0.5
 WINDOWS_AT_ONCE, TRAINING_WINDOWS = 1000, 128
@@ -31,11 +34,13 @@ TELLING_WORDS = 3
 CHUNK_BYTES = 4 * 2**20
 # Bounds a training window in bytes as well as in words; longer ones, of freak words, aren't trained on.
 MAX_WINDOW_BYTES = 2000
+# So many counted terms, of 16 bytes each, are broadcast. More are stored in shards of about that many.
+TERMS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """At most ``max_terms`` counted terms of 16 bytes each, and 140 kB of weights."""
+    """The counts of every term that a toxic training document has, and 140 kB of weights."""
 
     counts: TermCounts
     weights: Weights | None
@@ -58,21 +63,20 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_terms: int = 200_000,
     hidden: int = 8,
     epochs: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``. Only the text is an input.
 
-    Terms are counted in all of them, and the ``max_terms`` commonest in toxic ones are kept. The weights are fitted
-    on a few windows from each of at most ``max_documents``. Null labels are ignored, and a document labelled both
-    ways is toxic. Without a toxic example, the model scores everything 0.
+    Terms are counted in all of them, and every term of a toxic one is kept, as no other has evidence.
+    The weights are fitted on a few windows from each of at most ``max_documents``. Null labels are ignored, and a
+    document labelled both ways is toxic. Without a toxic example, the model scores everything 0.
     """
     ship_library(docs.sparkSession)
     texts = docs.select("doc_id", utf8("text").alias("text"))
     known = labelled_texts(docs.select("doc_id"), labels.where(F.col("toxic").isin(0, 1)), "toxic")
     toxic_share = known.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    counts = _count_terms(labelled_texts(texts, known, "toxic"), toxic_share, max_terms)
+    counts = _count_terms(labelled_texts(texts, known, "toxic"), toxic_share)
 
     sample = bounded_sample(known, max_documents, "doc_id")
     choose = functools.partial(_suspect_windows, docs.sparkSession.sparkContext.broadcast(counts))
@@ -104,14 +108,33 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double", "text", CHUNK_BYTES)
 
 
-def _count_terms(texts: DataFrame, toxic_share: float, max_terms: int) -> TermCounts:
+def _count_terms(texts: DataFrame, toxic_share: float) -> TermCounts:
     partial = texts.mapInArrow(_partial_term_counts, "term bigint, toxic bigint, clean bigint")
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    kept = totals.where("toxic > 0").orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
+    totals = checkpoint(totals.where("toxic > 0")).frame
+    if (shards := -(-totals.count() // TERMS_AT_ONCE)) > 1:
+        return TermCounts(_store_counts(totals, shards), toxic_share)
+    kept = totals.toArrow()
     hashes = kept["term"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     toxic, clean = (kept[name].to_numpy().astype(np.float32)[order] for name in ("toxic", "clean"))
-    return TermCounts(hashes[order], toxic, clean, toxic_share)
+    return TermCounts(SortedCounts(hashes[order], toxic, clean), toxic_share)
+
+
+def _store_counts(totals: DataFrame, shards: int) -> StoredCounts:
+    table = HashArrays.planned(totals.sparkSession, "terms", shards, measures=2)
+
+    @F.arrow_udf("bigint")
+    def shard_of(terms: pa.Array) -> pa.Array:
+        return pa.array((gram_keys([terms.to_numpy().view(np.uint64)]) % shards).view(np.int64))
+
+    def write(rows: pa.Table) -> pa.Table:
+        columns = np.stack([rows[name].to_numpy() for name in ("term", "toxic", "clean")]).view(np.uint64)
+        table.write(rows["shard"][0].as_py(), Tally(columns[:1], columns[1:]))
+        return rows.select(["shard"])[:1]
+
+    totals.withColumn("shard", shard_of("term")).groupBy("shard").applyInArrow(write, "shard bigint").collect()
+    return StoredCounts(table.published(totals.sparkSession))
 
 
 def _partial_term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from flagfall.llm.perplexity.hash_arrays import HashArrays, Reader
+from flagfall.llm.perplexity.tallies import gram_keys
 from flagfall.llm.support.arrays import GOLDEN, offsets_of, owners_of, ranges, scramble
 from flagfall.llm.support.text import AT_PUNCTUATION, Words, hashes_of, lengths_of
 
@@ -22,21 +24,41 @@ def term_hashes(spellings: Sequence[bytes]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class TermCounts:
-    """In how many toxic and clean training documents each term occurs, sorted by the terms' hashes."""
+class SortedCounts:
+    """The terms' counts in memory, sorted by their hashes."""
 
     hashes: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
-    toxic_share: float
 
     def of(self, terms: np.ndarray) -> np.ndarray:
-        """The toxic counts stacked on the clean ones; zeros for unknown terms."""
         if not len(self.hashes):
             return np.zeros((2, *terms.shape), np.float32)
         places = np.searchsorted(self.hashes, terms).clip(max=len(self.hashes) - 1)
         return np.stack([self.toxic[places], self.clean[places]]) * (self.hashes[places] == terms)
 
+
+@dataclass(frozen=True)
+class StoredCounts:
+    """The terms' counts in files that the workers map into memory."""
+
+    table: HashArrays
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return Reader(self.table).weights(gram_keys([terms.ravel()])).astype(np.float32).reshape(2, *terms.shape)
+
+
+@dataclass(frozen=True)
+class TermCounts:
+    """In how many toxic and clean training documents each term occurs."""
+
+    table: SortedCounts | StoredCounts
+    toxic_share: float
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        """The toxic counts stacked on the clean ones; zeros for unknown terms."""
+        return self.table.of(terms)
+
     def evidence(self, counts: np.ndarray) -> np.ndarray:
         """Two measures per term, stacked, both 0 for a term that doesn't speak for toxicity.
 

@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from flagfall.llm.toxicity import network, pooling
+from flagfall.llm.toxicity import classifier, network, pooling
 from flagfall.llm.toxicity.classifier import drop_toxic, score_toxicity, train_toxicity_model
-from flagfall.llm.toxicity.inputs import STRIDE, WINDOW, Buckets, Windows
+from flagfall.llm.toxicity.inputs import STRIDE, WINDOW, Buckets, Windows, term_hashes
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import assert_gradients_match, by_id, documents, prose, with_clashing_columns
 
@@ -67,6 +67,18 @@ def test_labelled_texts_without_words_teach_nothing(spark):
     assert by_id(score_toxicity(docs, model), "score") == {0: 0, 1: 0, 2: 0}
 
 
+@pytest.mark.parametrize("at_once", [2**20, 100_000], ids=["broadcast", "stored"])
+def test_every_term_of_a_toxic_text_keeps_its_counts(spark, monkeypatch, at_once):
+    monkeypatch.setattr(classifier, "TERMS_AT_ONCE", at_once, raising=False)
+    rare = [f"w{number:05x}" for number in range(110_000)]
+    docs = documents(spark, [" ".join(["ba", *rare]), "ba ce", "ba di"])
+    model = train_toxicity_model(docs, literal_table(spark, [(0, 1), (1, 0), (2, 0)], LABELS))
+    toxic, clean = model.counts.of(term_hashes([word.encode() for word in rare]))
+    assert (toxic == 1).all() and not clean.any()
+    assert model.counts.of(term_hashes([b"ba", b"zu"]))[:, 0].tolist() == [[1, 0], [2, 0]]
+    assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).collect())
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     scores = by_id(score_toxicity(documents(spark, [(n, text_of(n)) for n in range(1000, 1500)]), model), "score")
     assert sum((score >= 0.5) == (number % 5 == 0) for number, score in scores.items()) >= 495
