@@ -1,7 +1,7 @@
 """A sampling rate for every document, such that the expected tokens per domain meet their targets.
 
 A document of t tokens, posteriors p and rate r adds r t p to the domains' totals. The rates minimise the squared
-distance of these totals from the targets, within 0 <= r <= max_rate, by projected gradient descent. Distance
+distance of these totals from the targets, with r >= 0, by projected gradient descent. Distance
 is measured in the metric that whitens the posteriors, in which a step of length 1 is safe and often exact.
 
 A document's gradient is its posteriors times one short vector that all documents share. So a step is a single
@@ -50,7 +50,7 @@ class Mixture:
         """Each row of ``docs``, with all its columns, as many times as :meth:`rates` gives it ``copies``."""
         read = docs.select(F.struct(*cols(docs.columns)).alias("row"), self.classifier.memberships("text").alias("of"))
         copies = _copies(_rate(F.col("of.posteriors"), self.steps, self.size, self.max_rate), F.col("row.doc_id"))
-        return read.select(F.inline(F.array_repeat("row", copies)))
+        return read.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def fit_mixture(
@@ -58,15 +58,16 @@ def fit_mixture(
     classifier: DomainClassifier,
     targets: Mapping[str, float],
     size: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 40,
 ) -> Mixture:
     """Fit rates to all of ``docs``, for a result of ``size`` times its tokens that is split as ``targets`` says.
 
     Domains without a target keep their present share. The others divide the rest by their weights, leaving out
-    those that the corpus lacks. Targets out of reach give the nearest totals that ``max_steps`` find. Null and
-    empty texts weigh nothing, repeated rows weigh repeatedly, and without any token every rate is ``size``.
+    those that are no document's likeliest. Rates have no upper bound unless ``max_rate`` sets one. Targets out of
+    reach give the nearest totals that ``max_steps`` find. Null and empty texts weigh nothing, repeated rows weigh
+    repeatedly, and without any token every rate is ``size``.
     """
     if not set(targets) <= set(classifier.domains) or min(targets.values(), default=0) < 0 or size > max_rate:
         raise ValueError("Expected non-negative targets for the classifier's domains, and size <= max_rate")
@@ -78,7 +79,9 @@ def fit_mixture(
     tokens = max(overlap.sum(), 1)
     overlap = overlap.reshape(count, count) / tokens
     present = overlap.sum(1)
-    wanted = size * _target_shares([*map(targets.get, classifier.domains), None], present)
+    # A domain that the corpus lacks still has traces in the posteriors, and chasing them would inflate all rates.
+    leading = _token_sums(table, F.transform(posteriors, lambda p: (p == F.array_max(posteriors)).cast("int")), count)
+    wanted = size * _target_shares([*map(targets.get, classifier.domains), None], present, leading > 0)
     whitening = np.linalg.pinv(overlap + RIDGE * np.diag(present), hermitian=True)
 
     steps: list[tuple[float, ...]] = []
@@ -92,9 +95,9 @@ def fit_mixture(
     return Mixture(classifier, size, max_rate, tuple(steps), tuple(wanted.tolist()), tuple(expected.tolist()))
 
 
-def _target_shares(weights: Sequence[float | None], present: np.ndarray) -> np.ndarray:
+def _target_shares(weights: Sequence[float | None], present: np.ndarray, occurs: np.ndarray) -> np.ndarray:
     is_steered = np.array([weight is not None for weight in weights])
-    reachable = np.array([weight or 0 for weight in weights]) * (present > 0)
+    reachable = np.array([weight or 0 for weight in weights]) * occurs
     return np.where(is_steered, present[is_steered].sum() * reachable / (reachable.sum() or 1), present)
 
 

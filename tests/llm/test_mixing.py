@@ -48,6 +48,14 @@ def test_expected_tokens_meet_the_targets(docs, classifier):
     assert Counter(row.doc_id for row in resampled.collect()) == Counter({row.doc_id: row.copies for row in rows})
 
 
+def test_a_rare_domain_reaches_its_target_and_a_lacking_one_is_left_out(spark, classifier):
+    docs = documents(spark, [prose(100, number, DIALECTS["web" if number else "books"]) for number in range(50)])
+    mixture = fit_mixture(docs, classifier, {"web": 1, "books": 1, "code": 1})
+    rows = mixture.rates(docs).collect()
+    np.testing.assert_allclose(token_shares(rows, lambda row: row.rate), [0.5, 0.5, 0, 0, 0], atol=0.01)
+    assert mixture.resample(docs).where("doc_id = 0").count() == pytest.approx(25, abs=1)
+
+
 def test_rates_stay_in_bounds_when_targets_are_out_of_reach(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"web": 0, "books": 0, "code": 1}, max_rate=2, max_steps=8)
     rows = mixture.rates(docs).collect()
