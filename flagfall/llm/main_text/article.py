@@ -69,13 +69,14 @@ def article_text(
     blocks = [number for number, block in enumerate(page.blocks) if block.box in inside]
 
     def is_whole(covered: np.ndarray) -> bool:
-        return np.count_nonzero(covered) >= repetition.covered_share * len(covered)
+        return int(np.count_nonzero(covered)) >= repetition.covered_share * len(covered)
 
     longest = max((sharing[block] for block in blocks), key=len)
     copies = np.sort(longest)[len(longest) // 2] if len(longest) >= ARTICLE_WORDS else 0
     layout_pages = max(repetition.min_template_pages, copies + 1)
     template_pages = max(layout_pages, repetition.template_share * host_pages)
-    unique = [block for block in blocks if not is_whole(sharing[block] > copies)]
+    unusual = (block for block in blocks if boxes[block].signature not in PROSE)
+    unique = [block for block in unusual if not is_whole(sharing[block] > copies)]
     prose = PROSE | {boxes[block].signature for block in [*unique, max(blocks, key=weights.__getitem__)]}
     if not page.boxes[root].is_content:
         unlinked = (number for number, block in enumerate(page.blocks) if block.linked_share <= MAX_LINKED_SHARE)

@@ -1,44 +1,54 @@
 """Extracting the main text of a table of pages, host by host.
 
 A small host is one suffix array. A large one is dealt into groups of bounded size, and still gets the result of
-a single array. Each group counts the pages of all its pieces, and Spark adds these up by host and piece. The pieces
-on two pages or more are then counted by setting, and each group gets back the totals of those that it has.
+a single array. Most pieces are on one page only, so the groups first compare sketches to rule those out. Each group
+then counts the pages of its other pieces, these counts are added up over the host, and it gets back the totals.
 """
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.llm.main_text.article import Repetition, article_text
 from flagfall.llm.main_text.outline import Outline
 from flagfall.llm.main_text.repeats import TokenStream
+from flagfall.llm.main_text.sketch import Slots, compressed, decompressed, overlaps
+from flagfall.llm.support.arrays import nested
 from flagfall.llm.support.text import decoded
 from flagfall.llm.support.workers import per_text
 from flagfall.operators.lookup import Lookup
 
 PAGES_PER_GROUP, BYTES_PER_GROUP = 200, 8 * 2**20
+# A large host's pieces are compared in one shard for each so many bytes of its HTML.
+BYTES_PER_SHARD = 16 * 2**20
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _TEXTS = "page_id bigint, url string, text string"
-_COUNTS = "host bigint, piece bigint, pages bigint"
-_PLACED_COUNTS = "host bigint, group bigint, piece bigint, placed bigint, alike bigint"
+_KEYS = "host bigint, group bigint, shard bigint"
+_SKETCHES = f"{_KEYS}, sketch binary"
+_COUNTS = f"{_KEYS}, piece array<bigint>, setting array<bigint>, pages array<bigint>, alike array<bigint>"
+_TOTALS = f"{_KEYS}, placed array<bigint>, pages array<bigint>, alike array<bigint>"
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """A row per row of ``pages``: ``page_id``, ``url`` and ``text``, the article's blocks joined by single spaces.
 
-    A large host's pages are parsed and shuffled twice, others once. Null or empty ``html`` gives an empty text, and
-    pages without a URL count as one host. Repeated rows are copies of one article, which they all keep. Other
-    columns are ignored, and an empty table gives no rows.
+    Pages are parsed and shuffled once. Null or empty ``html`` gives an empty text, and pages without a URL count as
+    one host. Repeated rows are copies of one article, which they all keep. Other columns are ignored, and an empty
+    table gives no rows.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))).alias("host")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    groups = F.ceil(F.greatest(F.count("*") / PAGES_PER_GROUP, F.sum(F.octet_length("html")) / BYTES_PER_GROUP))
-    sizes = rows.groupBy("host").agg(groups.alias("groups"), F.count("*").alias("host_pages"))
+    count, size = F.count("*"), F.coalesce(F.sum(F.octet_length("html")), F.lit(0))
+    groups = F.ceil(F.greatest(count / PAGES_PER_GROUP, size / BYTES_PER_GROUP))
+    sizes = rows.groupBy("host").agg(groups.alias("groups"), count.alias("host_pages"), size.alias("host_bytes"))
     large_hosts = Lookup.of(sizes.where("groups > 1"), ["host"])
-    rows = large_hosts.attach(rows).withColumn("group", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+    shards = F.floor(F.col("host_bytes") / BYTES_PER_SHARD) + 1
+    group = F.pmod(F.xxhash64("page_id", "url"), "groups")
+    rows = large_hosts.attach(rows).withColumns({"group": group, "shards": shards})
     small, large = (_outlines_by_group(rows.where(f"groups IS {test}")) for test in ("NULL", "NOT NULL"))
 
     totals = _totals_by_group(large, repetition)
@@ -47,51 +57,82 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
 
 
 def _outlines_by_group(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("outline", per_text(_outlines, "string", "html")).drop("html").groupBy("host", "group")
+    return rows.withColumn("outline", per_text(_outlines, "binary", "html")).drop("html").groupBy("host", "group")
 
 
 def _totals_by_group(groups: GroupedData, repetition: Repetition) -> GroupedData:
-    """For each group, a row per setting and per repeated piece in a setting, under the name ``placed``.
+    """For each group, lists with an entry per setting and per repeated piece in a setting, under the name ``placed``.
 
     ``pages`` of the host have the piece anywhere, and ``alike`` have it in that setting, or have the setting at all.
+    Nothing is computed ahead, so that all passes over ``groups`` are in one query and read the same shuffle.
     """
-    counts = groups.applyInArrow(lambda group: _count(group, repetition), _COUNTS)
-    repeated = counts.groupBy("host", "piece").agg(F.sum("pages").alias("pages")).where("pages > 1")
-    placed = groups.applyInArrow(lambda group: _count_by_setting(group, repetition), _PLACED_COUNTS)
-    placed = Lookup.of(repeated, ["host", "piece"]).attach(placed).where("pages IS NOT NULL OR piece = 0")
-    alike = F.sum("alike").over(Window.partitionBy("host", "placed")).alias("alike")
-    totals = placed.select("host", "group", "placed", F.coalesce("pages", F.lit(0)).alias("pages"), alike)
-    return totals.groupBy("host", "group")
+    sketches = groups.applyInArrow(lambda group: _sketch(group, repetition), _SKETCHES)
+    shared = sketches.groupBy("host", "shard").applyInArrow(_keep_shared, _SKETCHES).groupBy("host", "group")
+    counts = groups.cogroup(shared).applyInArrow(lambda group, own: _count(group, own, repetition), _COUNTS)
+    return counts.groupBy("host", "shard").applyInArrow(_add_up, _TOTALS).groupBy("host", "group")
 
 
 def _outlines(pages: list[bytes]) -> pa.Array:
-    return pa.array([Outline.of(html).to_json() for html in decoded(pages)], pa.string())
+    return pa.array([compressed(Outline.of(html).to_json().encode(), level=5) for html in decoded(pages)], pa.binary())
 
 
 def _read(group: pa.Table, repetition: Repetition) -> tuple[list[Outline], TokenStream]:
-    outlines = list(map(Outline.from_json, group["outline"].to_pylist()))
+    outlines = [Outline.from_json(decompressed(page).decode()) for page in group["outline"].to_pylist()]
     return outlines, TokenStream(outlines, repetition.min_tokens)
 
 
-def _count(group: pa.Table, repetition: Repetition) -> pa.Table:
-    _, stream = _read(group, repetition)
-    pieces = stream.piece_names()
-    return _row_per_name(group, ["host"], pieces, piece=pieces, pages=stream.pages_with_piece())
+def _slots(group: pa.Table) -> Slots:
+    return Slots.of(group["host_bytes"][0].as_py(), group["shards"][0].as_py())
 
 
-def _count_by_setting(group: pa.Table, repetition: Repetition) -> pa.Table:
-    """The rows of the settings themselves have the piece 0."""
+def _sketch(group: pa.Table, repetition: Repetition) -> pa.Table:
     _, stream = _read(group, repetition)
-    pieces = stream.piece_names()
+    shards, sketches = _slots(group).sketch(stream.piece_names()[stream.starts_piece])
+    return _row_per_shard(group, shards, sketch=pa.array(sketches, pa.binary()))
+
+
+def _keep_shared(shard: pa.Table) -> pa.Table:
+    shared = pa.array(overlaps(shard["sketch"].to_pylist()), pa.binary())
+    return shard.drop_columns("sketch").append_column("sketch", shared)
+
+
+def _count(group: pa.Table, shared: pa.Table, repetition: Repetition) -> pa.Table:
+    """The group's counts of the pieces that repeat within it or may be in another group, in each of their settings.
+
+    Only a piece's first entry has its ``pages``. A setting's own entry is named like the setting, and has none.
+    """
+    (_, stream), slots = _read(group, repetition), _slots(group)
+    pieces, pages = stream.piece_names(), stream.pages_with_piece()
+    elsewhere = slots.may_hold(shared["shard"].to_pylist(), shared["sketch"].to_pylist(), pieces) & stream.starts_piece
+    wanted = np.flatnonzero(np.append(elsewhere | (pages > 1), np.ones(len(stream.settings), bool)))
     placed = stream.placed_names(pieces)
-    pieces, alike = np.pad(pieces, (0, len(stream.settings))), stream.pages_with_placed(placed)
-    return _row_per_name(group, ["host", "group"], placed, piece=pieces, placed=placed, alike=alike)
+    alike = stream.pages_with_placed(placed, wanted)
+    is_first = ~pd.Index(placed[wanted]).duplicated()
+    wanted, alike = wanted[is_first], alike[is_first]
+    pieces = np.append(pieces, stream.settings)[wanted]
+    pages = np.pad(pages, (0, len(stream.settings)))[wanted] * ~pd.Index(pieces).duplicated()
+    entries = {"piece": pieces, "setting": placed[wanted] ^ pieces, "pages": pages, "alike": alike}
+
+    homes = slots.shards_of(pieces)
+    order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
+    return _row_per_shard(group, shards, **{name: nested(values[order], sizes) for name, values in entries.items()})
+
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    """The groups' entries with the host's totals, except for the pieces that turn out to be on one page only."""
+    pieces, settings, pages, alike = (_entries(shard, name) for name in ("piece", "setting", "pages", "alike"))
+    placed = pieces ^ settings
+    totals = {"placed": placed, "pages": _sums_by(pieces, pages), "alike": _sums_by(placed, alike)}
+    kept = totals["pages"] != 1
+    sizes = np.bincount(pc.list_parent_indices(shard["piece"]).to_numpy()[kept], minlength=len(shard))
+    keys = {key: shard[key] for key in ("host", "group", "shard")}
+    return pa.table(keys | {name: nested(values[kept], sizes) for name, values in totals.items()})
 
 
 def _extract_with_totals(group: pa.Table, totals: pa.Table, repetition: Repetition) -> pa.Table:
     outlines, stream = _read(group, repetition)
-    places = pd.Index(totals["placed"].to_numpy()).get_indexer(stream.placed_names(stream.piece_names()))
-    pages, alike = (np.append(totals[name].to_numpy(), 0)[places] for name in ("pages", "alike"))
+    places = pd.Index(_entries(totals, "placed")).get_indexer(stream.placed_names(stream.piece_names()))
+    pages, alike = (np.append(_entries(totals, name), 0)[places] for name in ("pages", "alike"))
     host_pages = group["host_pages"][0].as_py()
     return _extract(group, outlines, stream, pages[: len(stream.pages)], alike, host_pages, repetition)
 
@@ -118,7 +159,14 @@ def _extract(
     return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _row_per_name(group: pa.Table, keys: list[str], names: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    firsts = np.flatnonzero(~pd.Index(names).duplicated())
-    own = {key: np.full(len(firsts), group[key][0].as_py()) for key in keys}
-    return pa.table(own | {name: values[firsts] for name, values in columns.items()})
+def _row_per_shard(group: pa.Table, shards: np.ndarray, **columns: pa.Array) -> pa.Table:
+    own = {key: np.full(len(shards), group[key][0].as_py()) for key in ("host", "group")}
+    return pa.table(own | {"shard": shards} | columns)
+
+
+def _entries(rows: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy()
+
+
+def _sums_by(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return pd.Series(counts).groupby(names, sort=False).transform("sum").to_numpy()

@@ -34,6 +34,10 @@ FURNITURE_WORDS = frozenset(
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
+# Most tags are prose or links, spelled so plainly that they need none of the parser's slow tolerance.
+_PLAIN_NAMES = PROSE | AROUND_PROSE | INLINE | FURNITURE | {"article", "div", "main", "section"}
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&<>]*)")?>')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
@@ -106,6 +110,24 @@ class _BlockParser(HTMLParser):
             self.pieces.append(data)
             self.linked += len(data) if self.open_tags["a"] else 0
 
+    def parse_starttag(self, i: int) -> int:
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if not plain or plain[1] not in _PLAIN_NAMES:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], [plain.group(2, 3)] if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines and columns aren't needed, so they aren't counted."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![`` as the start of a comment. Some versions of Python fail on it."""
         return self.parse_bogus_comment(i, report)

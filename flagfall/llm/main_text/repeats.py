@@ -23,18 +23,23 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
     This is prefix doubling (Manber and Myers, 1993), stopped at the depth that is needed. Ties stay in text order.
     """
-    keys, sorted_depth = tokens, 1
-    while True:
-        order = np.argsort(keys, kind="stable" if sorted_depth == depth else None)
-        differs = changes(keys[order])
-        if sorted_depth == depth:
-            return order, differs
-        ranks = np.empty(len(tokens), np.int64)
-        ranks[order] = np.cumsum(differs)
-        step = min(sorted_depth, depth - sorted_depth)
-        keys = ranks * (len(tokens) + 1)
+    keys, sorted_depth = tokens.astype(np.int64) - tokens.min(initial=0) + 1, 1
+    while sorted_depth < depth:
+        ranks, step = _ranks(keys), min(sorted_depth, depth - sorted_depth)
+        keys = ranks * (ranks.max(initial=0) + 1)
         keys[:-step] += ranks[step:]
         sorted_depth += step
+    order = np.sort(_ranks(keys, 2**62 // (len(keys) + 1)) * len(keys) + np.arange(len(keys))) % len(keys)
+    return order, changes(keys[order])
+
+
+def _ranks(keys: np.ndarray, limit: int = 2**31) -> np.ndarray:
+    """Positive numbers that compare like the keys. Keys below ``limit`` serve as they are, which saves a sort."""
+    if keys.max(initial=0) < limit:
+        return keys
+    order, ranks = np.argsort(keys), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(changes(keys[order]))
+    return ranks
 
 
 class TokenStream:
@@ -81,9 +86,9 @@ class TokenStream:
         """For each position, a hash of its piece's name and its setting. Those of the blocks' settings follow."""
         return np.append(pieces ^ np.repeat(self.settings, self.words.counts), self.settings)
 
-    def pages_with_placed(self, names: np.ndarray) -> np.ndarray:
-        """For each of the :meth:`placed_names`, how many of these pages have it."""
-        numbers, pages = pd.factorize(names)[0], np.append(self.pages, owners_of(self.blocks_per_page))
+    def pages_with_placed(self, names: np.ndarray, among: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For each of the :meth:`placed_names`, or those ``among`` some positions, how many pages have it there."""
+        numbers, pages = pd.factorize(names[among])[0], np.append(self.pages, owners_of(self.blocks_per_page))[among]
         return np.bincount(pd.unique(numbers * len(self.blocks_per_page) + pages) // len(self.blocks_per_page))[numbers]
 
     def per_word(self, by_piece: np.ndarray) -> list[list[np.ndarray]]:

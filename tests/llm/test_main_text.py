@@ -1,17 +1,21 @@
 """The sites and pages in this module are made up for the tests."""
 
+from html.parser import HTMLParser
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flagfall.llm.main_text import extraction
+from flagfall.llm.main_text import extraction, markup
 from flagfall.llm.main_text.article import Repetition, article_text
 from flagfall.llm.main_text.extraction import extract_main_text
 from flagfall.llm.main_text.outline import Outline
 from flagfall.llm.main_text.repeats import TokenStream, suffix_array
+from flagfall.llm.main_text.sketch import Slots, overlaps
 from flagfall.runtime.literal import literal_table
 from tests.llm.corpora import prose, with_clashing_columns
+from tests.traffic import with_shuffled_bytes
 
 PAGES = "page_id bigint, url string, html string"
 NOTICE = "We use small files to remember you and you agree to that by reading on"
@@ -110,6 +114,62 @@ def test_a_large_host_loses_rare_boxes_and_the_notice_of_each_template(spark, mo
     assert extracted(spark, [("//a.example", html) for html in pages]) == list(map(" ".join, articles))
 
 
+def test_a_split_host_shuffles_less_than_its_html(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 20)
+    articles = [prose(2000, n) for n in range(100)]
+    pages = [("//a.example", f"<p>{article}<p>{NOTICE}") for article in articles]
+    texts, shuffled = with_shuffled_bytes(spark, lambda: extracted(spark, pages))
+    assert texts == articles
+    assert 0 < shuffled < sum(map(len, articles))
+
+
+@pytest.mark.parametrize("shard_bytes", [50, 5000])
+def test_a_box_on_any_two_pages_goes_however_the_pieces_are_sharded(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 7)
+    monkeypatch.setattr(extraction, "BYTES_PER_SHARD", shard_bytes)
+    boxes = [prose(12, 500 + (n // 2 if n < 40 else n)) for n in range(60)]
+    pages = [f"<article><p>{prose(40, n)}<div class=x>{box}</div><p>{NOTICE}" for n, box in enumerate(boxes)]
+    expected = [f"{prose(40, n)} {box * (n >= 40)}".strip() for n, box in enumerate(boxes)]
+    assert extracted(spark, [("//a.example", html) for html in pages]) == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-40, 40)), max_size=4), st.sampled_from([0, 5, 2**24]), st.integers(1, 5))
+def test_sketches_miss_no_piece_that_another_group_has(groups, host_bytes, shards):
+    slots, arrays = Slots.of(host_bytes, shards), [np.array(pieces, np.int64) for pieces in groups]
+    sketches = [dict(zip(*slots.sketch(pieces), strict=True)) for pieces in arrays]
+    for shard in set().union(*sketches):
+        filling = [own for own in sketches if shard in own]
+        for own, shared in zip(filling, overlaps([own[shard] for own in filling]), strict=True):
+            own[shard] = shared
+    for pieces, own in zip(arrays, sketches, strict=True):
+        found = set(pieces[slots.may_hold(list(own), list(own.values()), pieces)])
+        elsewhere = {piece for piece in pieces if sum(piece in group for group in groups) > 1}
+        assert found == elsewhere if host_bytes == 2**24 else found >= elsewhere
+
+
+@pytest.mark.parametrize("vocabulary", [2**15, 2**20, 2**40])
+@pytest.mark.parametrize("depth", [1, 4, 7, 8])
+def test_suffixes_of_large_token_numbers_are_sorted(vocabulary, depth):
+    tokens = np.random.default_rng(0).choice([0, 1, vocabulary - 1], 3000).tolist()
+    order, _ = suffix_array(np.array(tokens), depth)
+    assert order.tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start : start + depth])
+
+
+TAGS = '<p>|</p>|</P>|<a href="/x">|</a>|<div class="ad">|<div class="a&amp;b">|<p hidden="">|</div>|<br>|<br/>|<h1>'
+TAGS += '|<script>|</script>|<title>|</title>|<xmp>|<b id="|">|<!--|-->|<|&amp;|x| '
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from(TAGS.split("|"))).map("".join))
+def test_plain_tags_are_read_as_the_tolerant_parser_reads_them(html):
+    quick = Outline.of(html)
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parse_starttag", "parse_endtag", "updatepos"):
+            patch.setattr(markup._BlockParser, method, getattr(HTMLParser, method))
+        assert quick == Outline.of(html)
+
+
 def test_a_split_host_may_have_groups_without_text(spark, monkeypatch):
     monkeypatch.setattr(extraction, "PAGES_PER_GROUP", 1)
     assert extracted(spark, [("//a.example", html) for html in [None, "", "<p>ba"] * 2]) == ["", "", "ba"] * 2
