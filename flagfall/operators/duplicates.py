@@ -13,8 +13,12 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from flagfall.functions.names import col, cols
 from flagfall.functions.numeric import sum_or_zero
 from flagfall.operators.columns import columns_of_type
+from flagfall.operators.lookup import Lookup
 from flagfall.operators.reshape import summary_rows
 
+# Up to here, one shuffle costs less than the passes that would avoid it, and it spreads a small file over the cores.
+ROWS_SHUFFLED_WHOLE = 1_000_000
+
 
 def group_equal_rows(df: DataFrame, columns: Sequence[str]) -> GroupedData:
     """Group by many columns, the times first.
@@ -26,10 +30,25 @@ def group_equal_rows(df: DataFrame, columns: Sequence[str]) -> GroupedData:
     return df.groupBy(cols(sorted(columns, key=lambda name: name not in times)))
 
 
-def drop_repeats(df: DataFrame, order_key: str) -> DataFrame:
-    """Of rows equal in everything but ``order_key``, keep the one where that is lowest."""
+def drop_repeats(df: DataFrame, order_key: str, stored: bool = False) -> DataFrame:
+    """Of rows equal in everything but ``order_key``, keep the one where that is lowest.
+
+    A ``stored`` table is cheap to read again. Of a large one, hashes of the rows are counted first, and only the rows
+    whose hash repeats are shuffled and compared in full. If too many hashes repeat to broadcast them, all rows are.
+    """
     content = [name for name in df.columns if name != order_key]
-    return group_equal_rows(df, content).agg(F.min(col(order_key)).alias(order_key)).select(cols(df.columns))
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return group_equal_rows(rows, content).agg(F.min(col(order_key)).alias(order_key)).select(cols(df.columns))
+
+    if not stored or df.count() <= ROWS_SHUFFLED_WHOLE:
+        return lowest(df)
+    hashed = df.withColumn("_hash", F.xxhash64(*cols(content)))
+    repeated = Lookup.of(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), ["_hash"])
+    if not repeated.is_small:
+        return lowest(df)
+    single = hashed.join(F.broadcast(repeated.frame), "_hash", "left_anti")
+    return single.select(cols(df.columns)).union(lowest(repeated.narrow(hashed)))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

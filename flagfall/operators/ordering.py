@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.names import col, cols
+from flagfall.operators import lookup
 from flagfall.operators.lookup import Lookup
 from flagfall.runtime.scratch import checkpoint
 
@@ -17,6 +18,8 @@ ROWS_PER_RANGE = 200_000
 MAX_ROWS_PER_RANGE = 10_000_000
 
 INDEX_BLOCK_BITS = 15
+# A bitmap has a bit for each key of a span, in words of 64. With its counts, it takes about so many bytes.
+SPAN_BITS, WORD_BITS, BYTES_PER_SPAN = 11, 6, 480
 
 
 def with_running_total(
@@ -72,12 +75,20 @@ def with_rank(df: DataFrame, name: str, count: str) -> DataFrame:
 def with_row_index(df: DataFrame, order_key: str, name: str = "index", keys: DataFrame | None = None) -> DataFrame:
     """Put first a column that numbers the rows from 0, without gaps, by a unique integer key.
 
-    Keys that share their high bits form a block, which can't hold more rows than it has key values. The
-    wide rows are shuffled just once, by block. The blocks' sizes come from the key column alone, or from
-    ``keys``, a table with the same keys that is cheaper to read.
+    If bitmaps of the keys are small enough to broadcast, each row counts the smaller keys in them and stays where
+    it is. Otherwise the wide rows are shuffled just once, by block: keys that share their high bits form a block,
+    which can't hold more rows than it has key values. Bitmaps and blocks' sizes come from the key column alone, or
+    from ``keys``, a table with the same keys that is cheaper to read.
     """
-    block = F.shiftright(col(order_key).cast("long"), INDEX_BLOCK_BITS).alias("_block")
-    blocks = with_running_total((df if keys is None else keys).groupBy(block).count(), ["_block"], F.col("count"))
+    keys, key = df if keys is None else keys, col(order_key).cast("long")
+    if (bitmaps := _key_bitmaps(keys, key)) is not None:
+        span, word, bit = _place_in_bitmap(key)
+        lower_bits = F.get("_words", word).bitwiseAND(F.bitwise_not(_shifted(-1, bit)))
+        index = F.col(BEFORE) + F.get("_earlier", word) + F.bit_count(lower_bits)
+        return bitmaps.attach(df.select("*", span)).select(index.alias(name), *cols(df.columns))
+
+    block = F.shiftright(key, INDEX_BLOCK_BITS).alias("_block")
+    blocks = with_running_total(keys.groupBy(block).count(), ["_block"], F.col("count"))
     within = F.row_number().over(Window.partitionBy("_block").orderBy(col(order_key))) - 1
     return (
         df.select("*", block)
@@ -100,6 +111,41 @@ def top_rows(df: DataFrame, count: int, order_by: Sequence[Column | str], positi
     return placed.select((F.col(BEFORE) + 1).cast("int").alias(position), *cols(df.columns))
 
 
+def _key_bitmaps(keys: DataFrame, key: Column) -> Lookup | None:
+    """For each span with keys: its ``_words``, its keys ``_earlier`` than each word, and the keys before the span.
+
+    There are none if they would be too large to broadcast, or if a null or repeated key has no bit of its own.
+    """
+    span, word, bit = _place_in_bitmap(key)
+    if keys.agg(F.approx_count_distinct(span)).first()[0] * BYTES_PER_SPAN > lookup.BROADCAST_BYTES:
+        return None
+    size = F.count("*").alias("_rows")
+    by_word = keys.groupBy(span, word.alias("_word")).agg(size, F.bit_or(_shifted(1, bit)).alias("_bits"))
+    words = [F.max(F.when(F.col("_word") == n, F.col("_bits"))) for n in range(2 ** (SPAN_BITS - WORD_BITS))]
+    bitmap = F.array(*(F.coalesce(bits, F.lit(0)) for bits in words)).alias("_words")
+    is_exact = F.bool_and(F.bit_count("_bits").eqNullSafe(F.col("_rows"))).alias("_is_exact")
+    spans = checkpoint(by_word.groupBy("_span").agg(F.sum("_rows").alias("_rows"), bitmap, is_exact))
+    if spans.rows * BYTES_PER_SPAN > lookup.BROADCAST_BYTES or not spans.frame.where(~F.col("_is_exact")).isEmpty():
+        return None
+
+    def earlier(_: Column, place: Column) -> Column:
+        return F.aggregate(F.slice("_words", 1, place), F.lit(0), lambda count, bits: count + F.bit_count(bits))
+
+    placed = with_running_total(spans.frame, ["_span"], F.col("_rows"), max_rows=spans.rows)
+    bitmaps = placed.select("_span", "_words", F.transform("_words", earlier).alias("_earlier"), BEFORE)
+    return Lookup(bitmaps, ("_span",), is_small=True)
+
+
+def _place_in_bitmap(key: Column) -> tuple[Column, Column, Column]:
+    """A key's ``_span``, its word within that, and its bit within the word."""
+    word = F.shiftright(key.bitwiseAND(2**SPAN_BITS - 1), WORD_BITS)
+    return F.shiftright(key, SPAN_BITS).alias("_span"), word.cast("int"), key.bitwiseAND(2**WORD_BITS - 1).cast("int")
+
+
+def _shifted(bits: int, left: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), left)
+
+
 def _before_and_total(weight: str, window: WindowSpec) -> tuple[Column, Column]:
     through = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -85,7 +85,7 @@ def run_green_batch(
             log.info("The cleaned trips of %s and their audit lookup exist; skipping the cleaning", month)
             return None
         raw = read_green_trips(spark, input_path, input_format, Dataset(spark, f"{output_path}/quarantine"))
-        prepared = prepare_trips(raw, month, cache.update)
+        prepared = prepare_trips(raw, month, cache.update, stored=input_format == "parquet")
         together(spark, lambda: finished.write(prepared.encoded()), lambda: audit.write(prepared.audit))
         return prepared.row_ids
 

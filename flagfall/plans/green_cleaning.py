@@ -60,9 +60,12 @@ def correct_values(trips: DataFrame) -> DataFrame:
     return replace_values(absolute_values(trips), TYPING_ERRORS)
 
 
-def correct_trips(trips: DataFrame, month: Month) -> DataFrame:
-    """The month's trips, each once and corrected. Repeats share their pickup, so the month is cut first."""
-    return correct_values(drop_repeats(rows_in_month(trips, GREEN_PICKUP, month), ROW_ID))
+def correct_trips(trips: DataFrame, month: Month, stored: bool = False) -> DataFrame:
+    """The month's trips, each once and corrected. Repeats share their pickup, so the month is cut first.
+
+    Trips that are ``stored``, rather than parsed or computed on the way, may be read several times to save a shuffle.
+    """
+    return correct_values(drop_repeats(rows_in_month(trips, GREEN_PICKUP, month), ROW_ID, stored))
 
 
 def learn_cleaning(corrected: DataFrame, scope: Sequence[str] = ()) -> list[FittedRule]:

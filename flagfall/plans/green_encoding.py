@@ -70,14 +70,20 @@ def add_week_features(trips: DataFrame) -> DataFrame:
 
 
 def prepare_trips(
-    trips: DataFrame, month: Month, locate: Callable[[DataFrame], Lookup] | None = None, folded: bool = False
+    trips: DataFrame,
+    month: Month,
+    locate: Callable[[DataFrame], Lookup] | None = None,
+    folded: bool = False,
+    stored: bool = False,
 ) -> Prepared:
     """Clean a month of raw trips, and learn the ranges, indicators and labels to encode them with.
 
     ``locate`` is given the same distinct locations as the labels. With ``folded``, no indicators are learned,
-    and encoded rows name theirs as :func:`fold_indicators` would.
+    and encoded rows name theirs as :func:`fold_indicators` would. Trips that aren't ``stored`` as Parquet already
+    are stored first, as their repeats are found in several passes.
     """
-    spark, corrected = trips.sparkSession, materialize(correct_trips(trips, month))
+    spark, trips = trips.sparkSession, trips if stored else materialize(trips)
+    corrected = materialize(correct_trips(trips, month, stored=True))
 
     def clean_and_fit_codes() -> tuple[DataFrame, list[FittedRule], list[FittedRule]]:
         cleaning = learn_cleaning(corrected)

@@ -23,7 +23,7 @@ from flagfall.sources.tables import table_path
 
 def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty longest trips as the monthly job would load them. Only they are encoded and geocoded."""
-    prepared = prepare_trips(green_trips(spark, data_dir), MONTH, folded=True)
+    prepared = prepare_trips(green_trips(spark, data_dir), MONTH, folded=True, stored=True)
     longest = checkpoint(green_analyses.longest_trips(prepared.cleaned)).frame
     index, coordinates = together(
         spark,

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from flagfall.operators import duplicates
 from flagfall.plans.green_encoding import prepare_trips
 from flagfall.queries.inputs import MONTH, csv_lines, green_trips
 from flagfall.sources.csv_lines import parse_lines
@@ -88,6 +89,15 @@ def test_copies_are_collapsed_before_the_only_shuffle(plans_of, name):
     ]
 
 
+@pytest.mark.parametrize("name", ["green_batch_job"])
+def test_the_monthly_job_shuffles_no_whole_trips_but_possible_repeats(plans_of, monkeypatch, name):
+    monkeypatch.setattr(duplicates, "ROWS_SHUFFLED_WHOLE", 0)
+    plans = plans_of(name)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    assert len([columns for columns in shuffled if "lpep_dropoff_datetime" in columns]) == 1
+    assert re.search(r"Right keys \[1\]: \[_hash#\w+\]\nJoin type: LeftSemi", plans)
+
+
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -17,6 +17,7 @@ from flagfall.operators.lookup import Lookup
 from flagfall.operators.tally import size_of, tallies, tally
 from flagfall.runtime.literal import literal_table
 from tests.compare import assert_same_rows, rows_of
+from tests.traffic import with_shuffled_bytes
 
 
 def test_names_are_normalised_and_clashes_refused(spark):
@@ -63,6 +64,22 @@ def test_repeats_keep_their_lowest_order_key(spark):
     assert rows_of(duplicates.count_repeats(table, ["t", "n"])) == [(4, 3, 1)]
 
 
+def test_stored_rows_with_equal_hashes_are_still_compared_in_full(spark, monkeypatch, either_scale):
+    """Spark's hash skips nulls, so the rows 2 and 4 have the same one."""
+    monkeypatch.setattr(duplicates, "ROWS_SHUFFLED_WHOLE", 0)
+    kept = [(1, None, None, 0.0), (2, "a", None, 1.0), (4, None, "a", 1.0), (5, "b", "b", 1.0), (None, "c", "c", 1.0)]
+    table = literal_table(spark, [(3, None, None, -0.0), *kept, kept[3]], "id int, s string, t string, n double")
+    assert_same_rows(rows_of(duplicates.drop_repeats(table, "id", stored=True)), kept)
+
+
+def test_only_the_repeats_of_a_stored_table_are_shuffled_whole(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_SHUFFLED_WHOLE", 0)
+    table = spark.range(10_100).withColumn("text", F.sha2((F.col("id") % 10_000).cast("string"), 512))
+    rows, shuffled = with_shuffled_bytes(spark, lambda: duplicates.drop_repeats(table, "id", stored=True).collect())
+    assert sorted(row.id for row in rows) == list(range(10_000))
+    assert 0 < shuffled < 30 * len(rows)
+
+
 def test_a_key_keeps_one_whole_row(spark):
     rows = [(None, None, 9), ("a", None, 1), ("a", None, 2), (None, "k", 5), ("z", "k", 6)]
     table = literal_table(spark, rows, "t string, key string, n int")
@@ -116,6 +133,21 @@ def test_the_row_index_is_dense_for_any_spread_of_keys(spark, either_scale):
     assert_same_rows(rows_of(ordering.with_row_index(table, "key")), list(enumerate(sorted(keys))))
 
 
+def test_the_row_index_of_close_keys_shuffles_no_rows(spark):
+    table = spark.range(-9000, 21_000, 3).withColumn("text", F.sha2(F.col("id").cast("string"), 512))
+    rows, shuffled = with_shuffled_bytes(spark, lambda: ordering.with_row_index(table, "id").collect())
+    assert sorted(row[:2] for row in rows) == list(enumerate(range(-9000, 21_000, 3)))
+    assert 0 < shuffled < 10 * len(rows)
+
+
+@pytest.mark.parametrize(
+    "expected", [[(0, 5), (1, 5), (2, 9)], [(None, None), (1, 5), (2, 9)], []], ids=["repeated", "null", "none"]
+)
+def test_the_row_index_counts_rows_whose_keys_have_no_bit_of_their_own(spark, expected):
+    table = literal_table(spark, [(key,) for _, key in expected], "key bigint")
+    assert_same_rows(rows_of(ordering.with_row_index(table, "key")), expected)
+
+
 def test_tied_rows_share_a_rank(spark, either_scale):
     rows = [(i, 1 if i % 2 else i // 9) for i in range(120)]
     ranked = ordering.with_rank(literal_table(spark, rows, "id int, n bigint"), "rank", "n")
