@@ -89,7 +89,7 @@ def test_copies_are_collapsed_before_the_only_shuffle(plans_of, name):
     ]
 
 
-@pytest.mark.parametrize("name", ["green_batch_job"])
+@pytest.mark.parametrize("name", ["green_batch_job", "green_warehouse_report"])
 def test_the_monthly_job_shuffles_no_whole_trips_but_possible_repeats(plans_of, monkeypatch, name):
     monkeypatch.setattr(duplicates, "ROWS_SHUFFLED_WHOLE", 0)
     plans = plans_of(name)
