@@ -70,13 +70,13 @@ def run_green_batch(
 ) -> DataFrame:
     """Clean, encode and geocode a month of trips, and return the loaded table.
 
-    The trips and their audit lookup are written as CSV to ``trips`` and ``audit_lookup`` under
+    The trips and their audit lookup are written as CSV to ``trips`` (gzipped) and ``audit_lookup`` under
     ``output_path``, and loaded from there into ``tables``, by default named after the month. A delivery's
     unreadable records go to ``quarantine``. Work whose output is complete is skipped, so the job can be run
     again after a stop.
     """
     tables = tables or TableNames.of(month)
-    finished = Dataset(spark, f"{output_path}/trips", Csv())
+    finished = Dataset(spark, f"{output_path}/trips", Csv(gzip=True))
     audit = AuditLookup(spark, f"{output_path}/audit_lookup")
 
     def clean() -> DataFrame | None:

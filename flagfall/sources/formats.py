@@ -17,6 +17,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Rows of CSV have so much in common that the fastest level already saves most of their size.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 @dataclass(frozen=True)
 class Parquet:
@@ -34,17 +37,18 @@ class Csv:
     """CSV in which a null is an empty field, empty text is ``""`` and text may span lines.
 
     A file with line breaks inside fields can't be split between tasks, so ``rows_per_file`` bounds the
-    work of each reading task.
+    work of each reading task. For the same reason, nothing is lost by ``gzip``, which can't be split either.
     """
 
     header: bool = True
     rows_per_file: int = 500_000
+    gzip: bool = False
 
     def write(self, df: DataFrame, path: str, partition_by: str | None) -> None:
         # A cast writes the fraction of a second only where there is one, and is faster than a pattern.
         times = {f.name: col(f.name).cast("string") for f in df.schema if f.dataType == TimestampNTZType()}
         writer = df.withColumns(times).write.options(maxRecordsPerFile=self.rows_per_file, **self._options())
-        writer.save(path, format="csv", partitionBy=partition_by)
+        writer.save(path, format="csv", partitionBy=partition_by, **(FAST_GZIP if self.gzip else {}))
 
     def read(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
         # Spark reads "" as null unless some other text stands for null. A fresh random one is in no file.

@@ -1,5 +1,8 @@
 """The batch jobs when they are stopped, run again, or fed in another order."""
 
+import csv
+import gzip
+import io
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -22,7 +25,7 @@ from flagfall.runtime.folders import Folder
 from flagfall.sources.tables import table_path
 from flagfall.sources.warehouse import CatalogWarehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import as_csv_line, as_lines, frame, green_trip
+from tests.samples import as_csv_line, as_lines, frame, green_trip, write_data_dir
 from tests.stops import stop_at
 
 
@@ -56,6 +59,22 @@ def test_the_green_job_resumes_and_then_skips_its_work(spark, awkward_dir, tmp_p
     assert_matches_sql(green_analyses.longest_trip_type(loaded), green_analyses_sql.LONGEST_TRIP_TYPE, awkward_dir)
 
 
+def test_the_green_job_writes_every_trip_as_csv_in_a_fraction_of_its_size(spark, tmp_path, empty_dir, warehouse):
+    trips = [green_trip(i, lpep_pickup_datetime=datetime(2018, 11, 1, i // 60, i % 60)) for i in range(1000)]
+    source = table_path(write_data_dir(tmp_path, green_trips=trips), "green_trips")
+    loaded = run_green_batch(spark, MONTH, source, str(tmp_path), new_cache(spark, empty_dir), warehouse)
+
+    files = list(tmp_path.glob("trips/version=1/part-*"))
+    assert sum(file.stat().st_size for file in files) < 50 * len(trips)
+    row_ids = []
+    for file in files:
+        header, *records = csv.reader(io.StringIO(gzip.decompress(file.read_bytes()).decode()))
+        assert ["index", *header] == loaded.columns
+        row_ids += [int(record[header.index("row_id")]) for record in records]
+    assert sorted(row_ids) == list(range(len(trips)))
+    assert_same_rows(rows_of(loaded.select("index", "row_id")), [(i, i) for i in row_ids])
+
+
 def test_the_staged_job_redoes_only_what_is_unfinished(spark, awkward_dir, tmp_path, warehouse):
     cache = new_cache(spark, awkward_dir)
 

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -90,6 +91,25 @@ def test_csv_keeps_every_short_text_and_other_readers_agree(spark, tmp_path):
     assert_same_rows(plain, [(text or "", i, text or "") for text, i, _ in rows])
 
 
+def test_gzipped_csv_keeps_every_short_text_in_files_of_bounded_length(spark, tmp_path):
+    characters = 'a",\\ \n\r\0#\t\ufeff\ufdd0'
+    texts = ["".join(parts) for length in range(4) for parts in itertools.product(characters, repeat=length)]
+    rows = [(text, i, text) for i, text in enumerate([*texts, None])]
+    dataset = Dataset(spark, str(tmp_path), Csv(rows_per_file=100, gzip=True))
+    dataset.write(literal_table(spark, rows, "first string, i int, last string"))
+    assert_same_rows(rows_of(Dataset(spark, str(tmp_path)).read()), rows)
+    assert len(list(tmp_path.glob("version=1/part-*.csv.gz"))) >= len(rows) / 100
+
+
+def test_plain_csv_whose_manifest_says_nothing_of_gzip_is_still_read(spark, tmp_path):
+    Dataset(spark, str(tmp_path), Csv()).write(spark.range(3))
+    version = Folder(spark, str(tmp_path / "version=1"))
+    manifest = json.loads(version.read_text("_manifest.json"))
+    del manifest["format"]["options"]["gzip"]
+    Folder(spark, str(tmp_path / "version=2")).write_text("_manifest.json", json.dumps(manifest))
+    assert_same_rows(rows_of(Dataset(spark, str(tmp_path), Csv(gzip=True)).read()), [(0,), (1,), (2,)])
+
+
 def test_an_export_keeps_numbers_and_times_in_full(spark, tmp_path):
     rows = [(0.1 + 0.2, datetime(2018, 11, 4, 0, 30, 0, 1)), (-1e-300, datetime(1, 1, 1)), (1.7e308, None)]
     export = CsvExport(spark, str(tmp_path))
